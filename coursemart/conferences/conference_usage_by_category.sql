@@ -1,11 +1,14 @@
-WITH named AS (
+WITH paths AS (
+    SELECT *, len(string_split(path, '/'))::INT AS lenght,
+           [TRY_CAST(regexp_extract(piece, '^ *[+-]?[0-9]+ *$') AS BIGINT)
+            FOR piece IN string_split(path, '/')[2:-2]] AS ancestors
+    FROM mdl_course_categories
+), named AS (
     SELECT c.id, c.fullname AS course_name, a.name AS principal_category, b.name AS main_category
     FROM mdl_course c
-    LEFT JOIN mdl_course_categories k ON k.id = c.category
-    LEFT JOIN mdl_course_categories a
-        ON a.id = TRY_CAST(string_split(k.path, '/')[2:-2][1] AS BIGINT)
-    LEFT JOIN mdl_course_categories b
-        ON b.id = TRY_CAST(string_split(k.path, '/')[2:-2][2] AS BIGINT)
+    LEFT JOIN paths k ON k.id = c.category
+    LEFT JOIN paths a ON a.id = k.ancestors[1]
+    LEFT JOIN paths b ON b.id = k.ancestors[2]
 ), log AS (
     SELECT *, make_timestamp(timecreated * 1000000) AS time FROM mdl_logstore_standard_log
 ), used AS (

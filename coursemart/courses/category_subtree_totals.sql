@@ -1,6 +1,7 @@
 WITH paths AS (
     SELECT *, len(string_split(path, '/'))::INT AS lenght,
-           TRY_CAST(string_split(path, '/')[2:-2] AS BIGINT[]) AS ancestors
+           [TRY_CAST(regexp_extract(piece, '^ *[+-]?[0-9]+ *$') AS BIGINT)
+            FOR piece IN string_split(path, '/')[2:-2]] AS ancestors
     FROM mdl_course_categories
 ), members AS (
     SELECT DISTINCT m.courseid AS course_id, u.id AS user_id, r.shortname AS role

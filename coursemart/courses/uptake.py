@@ -97,12 +97,14 @@ def first_access_delay(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*MEMBER_KEY)
         .agg(F.min("timestart").alias("start"))
     )
+    # Grouped by the join keys themselves, the minimum would pin a hot member to one join task.
     delays = materialize(
         by_member(platform.log)
         .join(starts, MEMBER_KEY)
         .where("timecreated >= start")
-        .groupBy(*MEMBER_KEY)
+        .groupBy(F.struct(*MEMBER_KEY).alias("member"))
         .agg(F.expr("min(timecreated - start) AS delay"))
+        .select("member.course_id", "delay")
     )
     started = delays.groupBy("course_id").agg(F.count("*").alias("started"))
 

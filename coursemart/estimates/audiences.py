@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.defaults import AS_OF
-from coursemart.functions.columns import or_zero
 from coursemart.functions.epochs import DAY, midnight, utc_date, utc_month
-from coursemart.operators.running import with_preceding
+from coursemart.operators.running import with_position
 from coursemart.plans.events import course_events, user_events
 from coursemart.plans.hierarchy import course_names
 from coursemart.sources.platform import Platform, Source
@@ -42,19 +41,25 @@ def approx_course_users(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _category_events(platform: Platform) -> DataFrame:
+def _with_category(per_course: DataFrame, platform: Platform) -> DataFrame:
+    """Name the category of sketches made per course, so that the log itself joins nothing."""
     names = course_names(platform.courses, platform.categories)
-    return user_events(platform.log).join(names.select("courseid", "principal_category"), "courseid")
+    return per_course.join(names.select("courseid", "principal_category"), "courseid")
 
 
 def summarise_days(platform: Platform, summaries: Table, day: date | None = None) -> None:
     """Store one sketch per principal category and date: for the whole log, or anew for one date."""
-    events = _category_events(platform)
+    events = user_events(platform.log)
     if day:
         events = events.where(F.col("timecreated").between(midnight(day), midnight(day) + DAY - 1))
-    daily = events.groupBy("principal_category", utc_date("timecreated").alias("day")).agg(
+    per_course = events.groupBy("courseid", utc_date("timecreated").alias("day")).agg(
         F.count("*").alias("events"), F.hll_sketch_agg("userid", DAILY_SKETCH_BITS).alias("sketch")
     )
+    daily = (
+        _with_category(per_course, platform)
+        .groupBy("principal_category", "day")
+        .agg(F.sum("events").alias("events"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     summaries.replace(daily, partitions=[str(day)] if day else None)
 
 
@@ -98,22 +103,23 @@ def approx_category_overlap(spark: SparkSession, source: Source) -> DataFrame:
     Users are never paired. Each category is reduced to one sketch and numbered, and each row of the
     report looks its two sketches up by number.
     """
+    platform = Platform(spark, source)
+    per_course = (
+        user_events(platform.log)
+        .groupBy("courseid")
+        .agg(F.theta_sketch_agg("userid", OVERLAP_SKETCH_BITS).alias("sketch"))
+    )
     sketches = materialize(
-        _category_events(Platform(spark, source))
+        _with_category(per_course, platform)
         .where("principal_category IS NOT NULL")
         .groupBy(F.col("principal_category").alias("name"))
-        .agg(F.theta_sketch_agg("userid", OVERLAP_SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", OVERLAP_SKETCH_BITS).alias("sketch"))
     )
-    numbered = with_preceding(
-        sketches.select("name"),
-        keys=[],
-        slices=[F.shiftright(F.xxhash64("name"), 56)],
-        order=["name"],
-        aggregates={"number": (F.sum, F.lit(1).cast("long"))},
-    ).withColumn("number", or_zero("number"))
+    lane = F.pmod(F.xxhash64("name"), 256)
+    numbered = with_position(sketches.select("name"), "number", slices=[lane], order=["name"])
     pairs = (
-        numbered.where("number > 0")
-        .selectExpr("name AS other", "explode(sequence(0, number - 1)) AS number")
+        numbered.where("number > 1")
+        .selectExpr("name AS other", "explode(sequence(1, number - 1)) AS number")
         .join(numbered, "number")
         .selectExpr("least(name, other) AS category_a", "greatest(name, other) AS category_b")
     )

@@ -29,6 +29,10 @@ def monday_after(day: date) -> date:
     return day + timedelta(days=7 - day.weekday())
 
 
+def _in_calendar(seconds: Column) -> Column:
+    return seconds.between(midnight(date.min), midnight(date.max) + DAY - 1)
+
+
 def utc_time(seconds: ColumnOrName, *, zero_as_null: bool = False) -> Column:
     """Epoch seconds as a zoneless UTC timestamp.
 
@@ -36,18 +40,33 @@ def utc_time(seconds: ColumnOrName, *, zero_as_null: bool = False) -> Column:
     years 1 to 9999 gives null, so that one corrupt time cannot stop a load.
     """
     seconds = as_column(seconds)
-    usable = seconds.between(midnight(date.min), midnight(date.max) + DAY - 1)
-    if zero_as_null:
-        usable &= seconds != 0
+    usable = _in_calendar(seconds) & (seconds != 0) if zero_as_null else _in_calendar(seconds)
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.when(usable, F.timestamp_add("SECOND", seconds, epoch))
 
 
+def local_seconds(seconds: ColumnOrName, zone: str) -> Column:
+    """Epoch seconds shifted so that, read as UTC, they show the wall clock of a zone."""
+    seconds = as_column(seconds)
+    if zone == "UTC":
+        return seconds
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)
+    return F.when(_in_calendar(seconds), F.unix_seconds(shifted))
+
+
 def local_time(seconds: ColumnOrName, zone: str) -> Column:
     """Epoch seconds as the wall-clock time of a zone, by the zone's rules at that instant."""
-    if zone == "UTC":
-        return utc_time(seconds)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(seconds))
+    return utc_time(local_seconds(seconds, zone))
+
+
+def hour_of_day(seconds: ColumnOrName) -> Column:
+    """The UTC hour, from 0 to 23."""
+    return floor_div(F.pmod(seconds, DAY), HOUR).cast("int")
+
+
+def day_of_week(seconds: ColumnOrName) -> Column:
+    """The UTC weekday, from 1 for Monday to 7 for Sunday."""
+    return floor_div(F.pmod(as_column(seconds) - _FIRST_MONDAY, WEEK), DAY).cast("int") + 1
 
 
 def clock_text(time: ColumnOrName) -> Column:

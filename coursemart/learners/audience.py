@@ -9,7 +9,9 @@ from coursemart.functions.epochs import (
     WEEK,
     date_of_day,
     day_number,
-    local_time,
+    day_of_week,
+    hour_of_day,
+    local_seconds,
     utc_date,
     week_start,
 )
@@ -84,14 +86,12 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 def usage_heatmap(spark: SparkSession, source: Source, *, zone: str = CAMPUS_ZONE) -> DataFrame:
     """Show the use of each tool by local weekday (1 is Monday) and hour, to plan support."""
-    wall_clock = local_time("timecreated", zone)
+    of_tool = F.sum("events").over(Window.partitionBy("component"))
     return (
         user_events(Platform(spark, source).log)
-        .groupBy(
-            "component",
-            (F.weekday(wall_clock) + 1).alias("weekday"),
-            F.hour(wall_clock).alias("hour"),
-        )
+        .withColumn("local", local_seconds("timecreated", zone))
+        .withColumns({"weekday": day_of_week("local"), "hour": hour_of_day("local")})
+        .groupBy("component", "weekday", "hour")
         .agg(F.count("*").alias("events"), F.count_distinct("userid").alias("users"))
-        .withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("component")))
+        .withColumn("share", F.col("events") / of_tool)
     )

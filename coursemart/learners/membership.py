@@ -1,6 +1,6 @@
 """When users were members of a course, and whether their activity stayed within that time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.columns import or_zero
@@ -17,22 +17,27 @@ from coursemart.plans.membership import MEMBER_KEY, by_member, course_enrolments
 from coursemart.sources.platform import Platform, Source
 
 
-def enrolment_spans(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge each user's overlapping or touching enrolments in a course into unbroken spans.
+def _unbroken_spans(enrolments: DataFrame, start: Column) -> DataFrame:
+    """Merge each member's overlapping or touching enrolments.
 
-    Enrolments that start in the same second are merged first, then those that start on the same
-    day, so a pair with very many enrolments is already reduced when its days meet.
+    Those that start in the same second are merged first, then those that start on the same day, so
+    a member with very many enrolments is already reduced when their days meet in one task.
     """
     by_second = (
-        course_enrolments(Platform(spark, source))
-        .select(*MEMBER_KEY, or_zero("timestart").alias("start"), open_end("timeend").alias("end"))
+        enrolments.select(*MEMBER_KEY, start.alias("start"), open_end("timeend").alias("end"))
         .where("start < end")
         .groupBy(*MEMBER_KEY, "start")
         .agg(F.max("end").alias("end"), F.count("*").alias("enrolments"))
         .withColumn("day", day_number("start"))
     )
     by_day = merge_intervals(by_second, [*MEMBER_KEY, "day"], sums=["enrolments"])
-    return merge_intervals(by_day, MEMBER_KEY, sums=["enrolments"]).select(
+    return merge_intervals(by_day, MEMBER_KEY, sums=["enrolments"])
+
+
+def enrolment_spans(spark: SparkSession, source: Source) -> DataFrame:
+    """Merge each user's overlapping or touching enrolments in a course into unbroken spans."""
+    enrolments = course_enrolments(Platform(spark, source))
+    return _unbroken_spans(enrolments, or_zero("timestart")).select(
         "user_id",
         "course_id",
         F.col("start").alias("span_start"),
@@ -47,15 +52,11 @@ def access_outside_enrolment(spark: SparkSession, source: Source) -> DataFrame:
     Courses outside the category tree, such as the front page, are open to all and left out.
     """
     platform = Platform(spark, source)
-    enrolments = course_enrolments(platform).select(
-        *MEMBER_KEY,
-        F.coalesce("timestart", F.lit(NO_START)).alias("start"),
-        open_end("timeend").alias("end"),
-        F.lit(True).alias("cover"),
-    )
+    enrolments = course_enrolments(platform)
+    spans = _unbroken_spans(enrolments, F.coalesce("timestart", F.lit(NO_START)))
     events = by_member(user_events(platform.log)).select(*MEMBER_KEY, "timecreated")
     uncovered = (
-        with_best_cover(events, "timecreated", enrolments, MEMBER_KEY)
+        with_best_cover(events, "timecreated", spans.withColumn("cover", F.lit(True)), MEMBER_KEY)
         .where("cover IS NULL")
         .groupBy(*MEMBER_KEY)
         .agg(
@@ -65,8 +66,8 @@ def access_outside_enrolment(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     closed_courses = platform.courses.where("category > 0").selectExpr("id AS course_id")
-    enrolled = enrolments.select(*MEMBER_KEY, "cover").distinct()
-    reason = F.when(F.col("cover"), "outside_dates").otherwise("never_enrolled")
+    enrolled = enrolments.selectExpr(*MEMBER_KEY, "true AS enrolled").distinct()
+    reason = F.when(F.col("enrolled"), "outside_dates").otherwise("never_enrolled")
     return (
         uncovered.join(enrolled, MEMBER_KEY, "left")
         .join(closed_courses, "course_id", "left_semi")

@@ -12,6 +12,7 @@ from coursemart.marts.events import (
     component_events,
     conference_events,
     conference_events_local_time,
+    load_new_events,
 )
 from coursemart.marts.exports import database_mart_load, export_delimited, sort_by_reads
 from coursemart.marts.refresh import refresh_all_marts
@@ -31,6 +32,7 @@ __all__ = [
     "enrolment_roster",
     "export_delimited",
     "flatten_hierarchy",
+    "load_new_events",
     "refresh_all_marts",
     "sort_by_reads",
 ]

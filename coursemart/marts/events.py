@@ -52,6 +52,22 @@ def conference_events(
     return mart.read()
 
 
+def load_new_events(
+    spark: SparkSession, source: Source, target: Target = None, *, before: date | None = None
+) -> DataFrame:
+    """Add the conference events that the keyed mart lacks, however late they reached the log.
+
+    A rerun, also after a stop, adds only what is still missing. `before` limits one load to older
+    events.
+    """
+    log = component_log(Platform(spark, source).log)
+    if before:
+        log = log.where(F.col("timecreated") < midnight(before))
+    mart = Store(spark, target).event_mart(KEYED_EVENTS, F.col("time"))
+    append_unseen(mart, readable_events(log), "id")
+    return mart.read()
+
+
 def append_new_events(
     spark: SparkSession,
     source: Source,
@@ -59,20 +75,15 @@ def append_new_events(
     *,
     history_before: date = date(2024, 4, 1),
 ) -> DataFrame:
-    """Add the conference events that the keyed mart lacks, however late they reached the log.
+    """Fill the keyed event mart in three loads: the older history, the whole log, and a catch-up.
 
-    A missing mart is first filled with the history before `history_before`, so the long first load
-    has a point to resume from. The log is then offered twice: the second pass picks up what a live
-    source logged during the first, and otherwise adds nothing.
+    The first gives a long backfill a point to resume from. The last reads the source afresh, and
+    adds only what was logged while the others ran.
     """
-    log = component_log(Platform(spark, source).log)
-    mart = Store(spark, target).event_mart(KEYED_EVENTS, F.col("time"))
-    if not mart.exists():
-        history = log.where(F.col("timecreated") < midnight(history_before))
-        append_unseen(mart, readable_events(history), "id")
-        append_unseen(mart, readable_events(log), "id")
-    append_unseen(mart, readable_events(log), "id")
-    return mart.read()
+    target = Store(spark, target).target
+    load_new_events(spark, source, target, before=history_before)
+    load_new_events(spark, source, target)
+    return load_new_events(spark, source, target)
 
 
 def conference_events_local_time(

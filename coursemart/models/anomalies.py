@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemart.defaults import CAMPUS_ZONE
 from coursemart.functions.codes import is_failed_login, network_of
 from coursemart.functions.columns import floor_div
-from coursemart.functions.epochs import HOUR, local_time
+from coursemart.functions.epochs import HOUR, hour_of_day, local_seconds
 from coursemart.plans.events import user_events
 from coursemart.plans.membership import by_member
 from coursemart.sources.platform import Platform, Source
@@ -34,7 +34,7 @@ _QUARTILE_SPAN = 1.349
 def account_traits(log: DataFrame, zone: str) -> DataFrame:
     """Per `user_id`: when, how fast and from where the account is used."""
     events = by_member(user_events(log))
-    at_night = F.hour(local_time(F.col("hour") * HOUR, zone)).between(*NIGHT_HOURS)
+    at_night = hour_of_day(local_seconds(F.col("hour") * HOUR, zone)).between(*NIGHT_HOURS)
     days = F.count_distinct(floor_div("hour", 24))
     rhythm = (
         events.groupBy("user_id", floor_div("timecreated", HOUR).alias("hour"))

@@ -20,7 +20,7 @@ def word_votes(training: DataFrame, min_share: float) -> DataFrame:
     """The model: the `vote` that a `word` gives to a `label`.
 
     A word speaks for the labels that hold at least `min_share` of its titles, so for a bounded
-    number of them. The vote is that share squared, which lets one subject word outweigh several
+    number of them. The vote rises steeply with that share, so one subject word outweighs many
     general ones, and is damped for words seen rarely. Votes are integers, so sums are exact.
     """
     counts = (
@@ -30,7 +30,7 @@ def word_votes(training: DataFrame, min_share: float) -> DataFrame:
     return (
         join_totals(counts, titles, "word")
         .where(F.col("count") >= min_share * F.col("titles"))
-        .selectExpr("word", "label", "ceil(1e6 * pow(count / (titles + 2), 2)) AS vote")
+        .selectExpr("word", "label", "ceil(1e12 * pow(count / (titles + 0.5), 6)) AS vote")
     )
 
 

@@ -15,7 +15,7 @@ from coursemart.functions.codes import CONFERENCE_COMPONENT, is_write
 from coursemart.functions.columns import floor_div
 from coursemart.functions.epochs import DAY, week_start, window_start
 from coursemart.models.quality import is_held_out, report_quality
-from coursemart.operators.joins import join_totals, stack
+from coursemart.operators.joins import stack
 from coursemart.plans.events import course_events
 from coursemart.plans.membership import MEMBER_KEY, by_member
 from coursemart.sources.platform import Platform, Source
@@ -46,15 +46,25 @@ def _signals() -> dict[str, Column]:
 
 
 def early_profiles(log: DataFrame, as_of: date) -> DataFrame:
-    """One row of signals per user and course whose outcome is known by the reporting date."""
-    events = by_member(course_events(log))
+    """One row of signals per user and course whose outcome is known by the reporting date.
+
+    Events meet their pair's start fortnight by fortnight, which spreads a very busy pair.
+    """
+
+    def fortnight(seconds: Column) -> Column:
+        return floor_div(seconds, 14 * DAY)
+
+    events = by_member(course_events(log)).withColumn("fortnight", fortnight(F.col("timecreated")))
+    start = F.col("start")
+    observed = F.sequence(fortnight(start), fortnight(start + OUTCOME_DAYS * DAY))
     starts = (
         events.groupBy(*MEMBER_KEY)
         .agg(F.min("timecreated").alias("start"))
-        .where(F.col("start") <= window_start(as_of, OUTCOME_DAYS))
+        .where(start <= window_start(as_of, OUTCOME_DAYS))
+        .withColumn("fortnight", F.explode(observed))
     )
     return (
-        join_totals(events, starts, MEMBER_KEY)
+        events.join(starts, [*MEMBER_KEY, "fortnight"])
         .withColumn("age", floor_div(F.expr("timecreated - start"), DAY))
         .where(F.col("age") < OUTCOME_DAYS)
         .groupBy("user_id", "course_id", week_start("start").cast("string").alias("intake"))

@@ -46,24 +46,32 @@ def _cases(series: DataFrame, origins: list[date]) -> DataFrame:
     )
 
 
-def _forecast() -> Column:
-    """`factor` times the recent weeks' mean, in which a week weighs `decay` times the next one.
+def _level() -> Column:
+    """The mean of the recent weeks, in which a week weighs `decay` times the one after it.
 
-    A single week is cut down to twice the second highest, so that a crawler is not forecast.
+    A single week is cut down to about twice the second highest, so that a crawler is not forecast.
     """
     ceiling = 2 * F.sort_array("recent", asc=False)[1] + 1
     weights = [F.pow("decay", back) for back in range(RECENT_WEEKS)]
     weighted = (F.least(F.col("recent")[back], ceiling) * by for back, by in enumerate(weights))
-    return F.greatest(F.col("factor") * sum(weighted) / sum(weights), F.lit(0.0))
+    return F.greatest(sum(weighted) / sum(weights), F.lit(0.0))
 
 
 def _best_settings(examples: DataFrame) -> DataFrame:
-    """For each number of weeks ahead, the settings with the least absolute error in the past."""
+    """For each number of weeks ahead, the settings with the least absolute error in the past.
+
+    An example's error is its level times the distance of the factor from actual / level. Levels
+    are therefore tallied by that ratio first, and the factors are tried on the tallies.
+    """
+    ratio = F.least(F.round(F.try_divide("actual", "level"), 2), F.lit(max(FACTORS)))
     return (
         examples.withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .withColumn("level", _level())
+        .groupBy("ahead", "decay", ratio.alias("ratio"))
+        .agg(F.sum("level").alias("level"), F.sum("actual").alias("actual"))
         .withColumn("factor", F.explode(F.lit(list(FACTORS))))
         .groupBy("ahead", "decay", "factor")
-        .agg(F.round(F.sum(F.abs(_forecast() - F.col("actual"))), 3).alias("error"))
+        .agg(F.round(F.expr("sum(abs(factor * level - actual))"), 3).alias("error"))
         .groupBy("ahead")
         .agg(F.expr("min(struct(error, abs(factor - 1) AS change, decay, factor)) AS best"))
         .select("ahead", "best.decay", "best.factor")
@@ -94,7 +102,7 @@ def course_activity_forecast(
             "week_end",
             "actual",
             F.col("recent")[0].alias("last_known"),
-            _forecast().alias("forecast"),
+            (F.col("factor") * _level()).alias("forecast"),
         )
     )
     figures = forecasts.agg(

@@ -8,7 +8,7 @@ from coursemart.functions.codes import STUDENT_ROLE
 from coursemart.functions.columns import or_zero
 from coursemart.models.quality import is_held_out, report_quality
 from coursemart.operators.joins import join_totals, stack
-from coursemart.operators.running import top_rows, with_preceding
+from coursemart.operators.running import top_rows, with_position
 from coursemart.plans.membership import MEMBER_KEY, course_enrolments, with_role_name
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
@@ -23,9 +23,8 @@ def _taken_courses(platform: Platform) -> DataFrame:
         .groupBy(*MEMBER_KEY)
         .agg(F.max("id").alias("enrolment"))
     )
-    newest = (
-        taken.groupBy("user_id")
-        .agg(F.max("enrolment").alias("newest"), F.count("*").alias("courses"))
+    newest = taken.groupBy("user_id").agg(
+        F.max("enrolment").alias("newest"), F.count("*").alias("courses")
     )
     hidden = is_held_out("user_id") & F.expr("courses > 1 AND enrolment = newest")
     return join_totals(taken, newest, "user_id").select(*MEMBER_KEY, hidden.alias("hidden"))
@@ -33,15 +32,9 @@ def _taken_courses(platform: Platform) -> DataFrame:
 
 def _by_popularity(known: DataFrame) -> DataFrame:
     """Every course's `rank` from 1, by most students and then by lowest id."""
-    sizes = known.groupBy("course_id").agg((-F.count("*")).alias("order"))
-    ranked = with_preceding(
-        sizes,
-        keys=[],
-        slices=["order", F.shiftright("course_id", 20)],
-        order=["course_id"],
-        aggregates={"rank": (F.sum, F.lit(1).cast("long"))},
-    )
-    return ranked.select("course_id", (or_zero("rank") + 1).alias("rank"))
+    sizes = known.groupBy("course_id").count()
+    slices = [-F.col("count"), F.shiftright("course_id", 20)]
+    return with_position(sizes, "rank", slices=slices, order=["course_id"]).drop("count")
 
 
 def _rule_votes(known: DataFrame, min_confidence: float) -> DataFrame:

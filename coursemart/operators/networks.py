@@ -7,6 +7,10 @@ from coursemart.functions.columns import or_zero, total
 from coursemart.operators.joins import join_totals
 from coursemart.sources.scratch import LoopState, materialize
 
+# A node with more outgoing links than this has them spread over several tasks.
+LINKS_PER_LANE = 25_000
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges with `high` > `low`, one edge from every node to the least of its component.
@@ -38,51 +42,72 @@ def pagerank(nodes: DataFrame, links: DataFrame, passes: int, damping: float = 0
     """Add a `score` to nodes (`id`), from links (`source`, `target`, `weight`) among them.
 
     A score is a base that all nodes share, plus the damped sum of what the node received. Only
-    those sums are carried between passes. Whatever nobody received was held by nodes without links,
-    and goes into the next base.
+    those sums travel between passes; the links are partitioned once, a hub's in several lanes.
+    Whatever nobody received was held by nodes without links, and goes into the next base.
     """
     count = max(nodes.count(), 1)
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    sources = links.groupBy(F.col("source").alias("id")).agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+    )
+    hubs = sources.where("lanes > 1").selectExpr("id AS target", "lanes AS target_lanes")
     shares = materialize(
-        join_totals(links, outgoing, "source").selectExpr(
-            "source AS id", "target", "weight / outgoing AS share"
+        join_totals(links.withColumnRenamed("source", "id"), sources, "id")
+        .transform(join_totals, hubs, "target", "left")
+        .selectExpr(
+            "id",
+            "pmod(xxhash64(target), lanes) AS lane",
+            "weight / outgoing AS share",
+            "target",
+            "coalesce(target_lanes, 1) AS target_lanes",
         )
     )
+    most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shares.count() // LINKS_PER_TASK + 1, most_tasks)
+    shares = shares.repartition(tasks, "id", "lane").sortWithinPartitions("id", "lane").persist()
+
     state = LoopState()
-    received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
+    received = nodes.selectExpr("id", "1L AS lanes", "0D AS received").limit(0)
     score = F.lit(1 / count)
-    for _ in range(passes):
-        passed_on = (
-            shares.join(received, "id", "left")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.sum(score * F.col("share")).alias("received"))
-        )
-        received, delivered = state.save(passed_on, total("received"))
-        score = (1 - damping * delivered) / count + damping * or_zero("received")
-    return nodes.join(received, "id", "left").withColumn("score", score).drop("received")
+    try:
+        for _ in range(passes):
+            held = received.selectExpr("id", "explode(sequence(0, lanes - 1)) AS lane", "received")
+            passed_on = (
+                shares.join(held, ["id", "lane"], "left")
+                .groupBy(F.col("target").alias("id"), F.col("target_lanes").alias("lanes"))
+                .agg(F.sum(score * F.col("share")).alias("received"))
+            )
+            received, delivered = state.save(passed_on, total("received"))
+            score = (1 - damping * delivered) / count + damping * or_zero("received")
+    finally:
+        shares.unpersist()
+    return nodes.join(received, "id", "left").select(*nodes.columns, score.alias("score"))
 
 
 def propagate_labels(links: DataFrame, max_passes: int = 30) -> DataFrame:
     """Give each linked node (`id`) the `label` with the most weight among its neighbours.
 
-    `links` (`source`, `target`, `weight`) must hold both directions. A node also votes for its own
-    label with its strongest link, and ties go to the smaller label; this stops two nodes from
-    swapping labels for ever. Integer weights make the result independent of summation order.
+    `links` (`source`, `target`, `weight`) must hold both directions, with integer weights so that
+    the order of summation cannot matter. A node keeps its label on a tie. In every pass a different
+    quarter of the nodes waits, which stops two neighbours from swapping labels for ever.
     """
-    own_votes = links.groupBy("source").agg(F.max("weight").alias("weight"))
-    votes = materialize(links.unionByName(own_votes.withColumn("target", F.col("source"))))
+    own_votes = links.selectExpr("source", "source AS target", "0L AS weight").distinct()
+    votes = materialize(links.unionByName(own_votes))
     labels = votes.where("source = target").selectExpr("source AS id", "source AS label")
     state = LoopState()
-    for _ in range(max_passes):
+    for number in range(max_passes):
+        waits = F.xxhash64("id", F.lit(number)).bitwiseAND(3) == 0
         elected = (
             votes.join(labels, F.expr("source = id"))
             .groupBy("target", "label")
             .agg(F.sum("weight").alias("weight"), F.expr("bool_or(source = target) AS held"))
             .groupBy(F.col("target").alias("id"))
-            .agg(F.expr("min(struct(-weight AS rank, label, held)) AS winner"))
-            .select("id", "winner.label", "winner.held")
+            .agg(
+                F.expr("min_by(label, struct(-weight, NOT held, label)) AS winner"),
+                F.expr("max(if(held, label, NULL)) AS own"),
+            )
+            .withColumn("label", F.when(waits, F.col("own")).otherwise(F.col("winner")))
         )
-        labels, changed = state.save(elected, F.count_if(~F.col("held")))
-        if not changed:
+        labels, unsettled = state.save(elected, F.expr("count_if(winner <> own)"))
+        if not unsettled:
             break
     return labels.select("id", "label")

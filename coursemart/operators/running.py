@@ -56,6 +56,17 @@ def with_preceding(
     return accumulate(prepared, list(slice_columns), order).drop(*slice_columns)
 
 
+def with_position(
+    rows: DataFrame, name: str, *, slices: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Number all rows from 1, by their slices and then by `order`."""
+    one = F.lit(1).cast("long")
+    counted = with_preceding(
+        rows, keys=[], slices=slices, order=order, aggregates={name: (F.sum, one)}
+    )
+    return counted.withColumn(name, or_zero(name) + 1)
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str, slice_width: int) -> DataFrame:
     """Per key and distinct integer value, how many rows are `equal` to it and `below` it.
 

@@ -7,7 +7,7 @@ over the cluster. A burst that overfills even one such period is cut further, by
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.columns import floor_div
@@ -17,13 +17,15 @@ from coursemart.sources.scratch import materialize
 
 PERIOD_SECONDS = 6 * HOUR
 
-# A period counts as a burst above this many rows, if that is also more than one task's share.
-BURST_ROWS = 100_000
-
 # A burst is cut into blocks of 2 ** ID_BLOCK_BITS consecutive ids.
 ID_BLOCK_BITS = 16
 
 
+def burst_limit(spark: SparkSession, all_rows: int) -> int:
+    """A period is a burst above one task's share of the rows, unless any task sorts it in no time."""
+    return max(all_rows // int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+
+
 def event_mark(*fields: str) -> Column:
     """An event as a struct that compares in the log's order and carries some of its fields."""
     return F.struct("timecreated", "id", *fields)
@@ -43,8 +45,7 @@ class Timeline:
         events = events.withColumn("_period", floor_div("timecreated", PERIOD_SECONDS))
         sizes = events.groupBy(key, "_period").agg(F.count("*").alias("_rows"))
         largest, all_rows = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
-        tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = max(BURST_ROWS, (all_rows or 0) // tasks)
+        limit = burst_limit(events.sparkSession, all_rows or 0)
         if (largest or 0) <= limit:
             return cls(events, key, ("_period",))
 

@@ -3,14 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.functions.codes import (
-    CONFERENCE_COMPONENT,
-    context_label,
-    is_read,
-    is_write,
-)
+from coursemart.functions.codes import CONFERENCE_COMPONENT, context_label, is_read, is_write
 from coursemart.functions.epochs import local_time
 
+# The log columns that `readable_events` needs.
+READABLE_FROM = (
+    "id",
+    "timecreated",
+    "component",
+    "eventname",
+    "contextlevel",
+    "action",
+    "origin",
+    "ip",
+    "courseid",
+    "userid",
+)
+
 
 def user_events(log: DataFrame) -> DataFrame:
     """Events that somebody caused."""

@@ -1,5 +1,7 @@
 """Shipped log lines, each meant to hold one event as a JSON object."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ LOG_FIELDS = {
     "userid": "bigint",
     "other": "string",
 }
-LOG_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LOG_FIELDS.items())
 LINE_SCHEMA = "line_id bigint, file_name string, received_at bigint, payload string"
 
 # A line is late if it is received more than this many seconds after its event.
@@ -35,6 +36,11 @@ _STRICT_JSON = {
 }
 
 
+def log_schema(columns: Iterable[str]) -> str:
+    """The declared schema of some of the log's columns."""
+    return ", ".join(f"{name} {LOG_FIELDS[name]}" for name in columns)
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's parsed `event`, and the `reason` for rejecting it: null for a valid line.
 
@@ -66,7 +72,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     # A generator runs once per row; a plain column would be parsed again by every later filter.
-    parsed = lines.withColumn("_parsed", F.explode(F.array(parse(LOG_SCHEMA))))
+    parsed = lines.withColumn("_parsed", F.explode(F.array(parse(log_schema(LOG_FIELDS)))))
     return parsed.select(*lines.columns, event.alias("event"), reason.alias("reason"))
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.sources.scratch import scratch_folder, staged
@@ -15,6 +16,7 @@ from coursemart.sources.scratch import scratch_folder, staged
 INSERT_BATCH_ROWS = 1000
 
 _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+_KEY_TYPES = ("int", "bigint", "decimal(20,0)", "timestamp_ntz")
 
 # SQLSTATE for a missing table or schema in PostgreSQL, MySQL and Derby.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
@@ -51,47 +53,56 @@ class Database:
         mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
         return mark + column.replace(mark, mark * 2) + mark
 
+    def columns_of(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """A table's columns and their Spark types, in the order that the database reports."""
+        return dict(self._read(spark, self.qualified(table)).dtypes)
+
     def read_query(self, spark: SparkSession, query: str, key: str | None = None) -> DataFrame:
         """The result of a query that the database evaluates.
 
-        Given an integer result column as `key`, each connection fetches one range of it.
+        Given an integer or timestamp column as `key`, each connection fetches one range of it.
         """
+        result = f"({query}) answer"
         if key is None:
-            return self._reader(spark).option("query", query).load()
-        result, column = f"({query}) answer", self.quoted(key)
+            return self._read(spark, result)
+        column = self.quoted(key)
         extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}"
         low, high = self.read_query(spark, extent).first()
-        return self._reader(spark).load(
-            dbtable=result,
-            partitionColumn=key,
-            lowerBound=low or 0,
-            upperBound=high or 0,
-            numPartitions=self.connections,
-        )
-
-    def read_table(self, spark: SparkSession, table: str, key: str = "id") -> DataFrame:
-        """A whole table, with the columns and column order that the database reports.
-
-        The ranges of `key` are cut at its quantiles, so each connection fetches a like share
-        however unevenly the ids are spread. They are open-ended, so no row can fall outside them.
+        steps = range(1, self.connections) if low != high else ()
+        cuts = {low + (high - low) * step // self.connections for step in steps}
+        return self._read(spark, result, _key_ranges(column, sorted(cuts)))
+
+    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
+        """A whole table, fetched in ranges of its first integer or timestamp column.
+
+        The ranges are cut at that column's quantiles, so each connection gets a like share however
+        unevenly the ids are spread. They are open-ended, so no row can fall outside them.
         """
-        name, column = self.qualified(table), self.quoted(key)
-        keys = self.read_query(spark, f"SELECT {column} FROM {name}", key)
+        name = self.qualified(table)
+        kinds = self.columns_of(spark, table)
+        key = next((column for column, kind in kinds.items() if kind in _KEY_TYPES), None)
+        if key is None:
+            return self._read(spark, name)
+        keys = self.read_query(spark, f"SELECT {self.quoted(key)} FROM {name}", key)
         shares = [step / self.connections for step in range(self.connections)]
         quantiles = keys.agg(F.percentile_approx(key, shares)).first()[0] or []
-        ranges = _key_ranges(column, sorted(set(quantiles))[1:])
-        properties = _READ_OPTIONS | dict(self.options)
-        return spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
+        return self._read(spark, name, _key_ranges(self.quoted(key), sorted(set(quantiles))[1:]))
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, **_READ_OPTIONS | dict(self.options))
+    def _read(
+        self, spark: SparkSession, relation: str, ranges: list[str] | None = None
+    ) -> DataFrame:
+        # Spark stores text in Derby as CLOB, which Derby cannot compare; so Spark filters there.
+        filters = {"pushDownPredicate": str(not self.url.startswith("jdbc:derby:"))}
+        properties = _READ_OPTIONS | filters | dict(self.options)
+        return spark.read.jdbc(self.url, relation, predicates=ranges, properties=properties)
 
 
-def _key_ranges(column: str, cuts: list[int]) -> list[str]:
+def _key_ranges(column: str, cuts: list[int] | list[datetime]) -> list[str] | None:
     if not cuts:
-        return ["1 = 1"]
-    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+        return None
+    marks = [f"'{cut}'" if isinstance(cut, datetime) else cut for cut in cuts]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(marks)]
+    return [f"({column} < {marks[0]} OR {column} IS NULL)", *inner, f"{column} >= {marks[-1]}"]
 
 
 @dataclass(frozen=True)
@@ -105,7 +116,7 @@ class DatabaseTable:
     def exists(self) -> bool:
         """Whether the table is there. Any other failure, such as a refused login, is raised."""
         try:
-            self.read()
+            self.database.columns_of(self.spark, self.name)
         except (Py4JJavaError, CapturedException) as error:
             if _sql_state(error) in _NO_SUCH_TABLE:
                 return False
@@ -114,7 +125,7 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The table's rows; filters and column choices are passed on to the database."""
-        return self.database._reader(self.spark).load(dbtable=self.database.qualified(self.name))
+        return self.database.read_table(self.spark, self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Drop, create and load the table.
@@ -123,18 +134,26 @@ class DatabaseTable:
         a failing source then leaves the old table as it was.
         """
         with staged(rows) as computed:
-            self._insert(computed, "overwrite")
+            self._insert(computed, "overwrite", already_stored=0)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing. `rows` may be derived from this table."""
         with staged(rows) as computed:
-            self._insert(computed, "append")
+            self._insert(computed, "append", self._row_count() if self.exists() else 0)
 
-    def _insert(self, rows: DataFrame, mode: str) -> None:
+    def _insert(self, rows: DataFrame, mode: str, already_stored: int) -> None:
         database = self.database
         options = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(database.connections)}
         table = database.qualified(self.name)
         rows.write.jdbc(database.url, table, mode, options | dict(database.options))
+        # Each task is one transaction, but one lost just after its commit is run a second time.
+        expected, found = already_stored + rows.count(), self._row_count()
+        if found != expected:
+            raise RuntimeError(f"{table} holds {found} rows after the load instead of {expected}")
+
+    def _row_count(self) -> int:
+        query = f"SELECT COUNT(*) AS stored_rows FROM {self.database.qualified(self.name)}"
+        return self.database.read_query(self.spark, query).first()[0]
 
 
 def _sql_state(error: Py4JJavaError | CapturedException) -> str | None:

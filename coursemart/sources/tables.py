@@ -1,6 +1,6 @@
 """Parquet tables that are replaced, whole or by partition, without a moment of being incomplete.
 
-Every partition has two folders, `slot=a` and `slot=b`. Spark overwrites the one that is not in
+Every partition has two folders, its slots `a` and `b`. Spark overwrites the one that is not in
 use, and a small file in `_published` then names the folders that make up the table. A stop at any
 point therefore leaves the old rows or the new ones, a job may read the table it is replacing, and
 rows are written only once. A table takes one writer at a time.
@@ -9,6 +9,7 @@ rows are written only once. A table takes one writer at a time.
 import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Labels of the partitions that these rows belong to."""
+        if self._partition is None:
+            return [_WHOLE]
         return sorted(rows.agg(F.collect_set(self._label())).first()[0])
 
     def folders(self) -> list[str]:
@@ -57,9 +60,9 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders of earlier loads that the table no longer uses, for storage housekeeping."""
-        in_use = {tuple(folder.split("/")[-2:]) for folder in self.folders()}
-        found = self._root.matches("data/part=*/slot=*")
-        return [folder for folder in found if tuple(folder.split("/")[-2:]) not in in_use]
+        in_use = {basename(folder) for folder in self.folders()}
+        found = self._root.matches("data/part=*")
+        return [folder for folder in found if basename(folder) not in in_use]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
@@ -110,14 +113,15 @@ class Table:
             return {_WHOLE: idle_slot(_WHOLE)}
 
         written = Observation()
+        slot = F.when(F.col("part").isin(sorted(in_a)), "b").otherwise("a")
         (
             rows.withColumn("part", self._label())
             .hint("rebalance", "part")
-            .withColumn("slot", F.when(F.col("part").isin(sorted(in_a)), "b").otherwise("a"))
             .observe(written, F.collect_set("part").alias("labels"))
+            .withColumn("part", F.concat_ws(".", "part", slot))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part", "slot")
+            .partitionBy("part")
             .parquet((self._root / "data").uri)
         )
         return {label: idle_slot(label) for label in written.get["labels"]}
@@ -128,7 +132,7 @@ class Table:
         return F.coalesce(self._partition.cast("string"), F.lit("none"))
 
     def _folder(self, label: str, slot: str) -> str:
-        return (self._root / f"data/part={label}/slot={slot}").uri
+        return (self._root / f"data/part={label}.{slot}").uri
 
     def _edition(self) -> _Edition:
         newest = (self._root / "_published").last_match("*.json")

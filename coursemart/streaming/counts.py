@@ -14,7 +14,6 @@ from coursemart.operators.joins import stack
 from coursemart.operators.merges import upsert_batch
 from coursemart.plans.events import course_events, user_events
 from coursemart.plans.hierarchy import course_names
-from coursemart.plans.log_lines import LOG_SCHEMA
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Store
@@ -27,6 +26,9 @@ LOGIN_ALERTS = "failed_login_alerts"
 ALERT_FAILURES = 10
 ALERT_WINDOW_SECONDS = 600
 
+_WORK_COLUMNS = ("timecreated", "courseid", "userid", "crud")
+_LOGIN_COLUMNS = ("timecreated", "action", "target", "ip", "userid")
+
 
 def count_with_users(
     events: DataFrame, keys: Sequence[str], users: str, counts: Mapping[str, Column]
@@ -51,7 +53,7 @@ def follow_course_activity(feed: Feed, store: Store, platform: Platform) -> Stre
     names = materialize(course_names(platform.courses, platform.categories).drop("main_category"))
     table = store.table(COURSE_WEEKS, partition=month_of("timeend"))
     key = ["courseid", "timeend"]
-    events = course_events(feed.read(store, LOG_SCHEMA)).withColumn(
+    events = course_events(feed.read_log(store, _WORK_COLUMNS)).withColumn(
         "timeend", utc_time(week_end("timecreated"))
     )
     weeks = count_with_users(events, key, "users", {"statsreads": is_read(), "statswrites": is_write()})
@@ -68,7 +70,7 @@ def stream_course_activity(
     """Stream the log into weekly users, reads and writes per course, and return those totals."""
     platform, store = Platform(spark, source), Store(spark, target)
     follow = partial(follow_course_activity, platform=platform)
-    replay(platform.log, in_any_order("id"), store, COURSE_WEEKS, follow)
+    replay(in_any_order(platform.log, "id", _WORK_COLUMNS), store, COURSE_WEEKS, follow)
     return store.table(COURSE_WEEKS).read()
 
 
@@ -80,7 +82,7 @@ def follow_failed_logins(feed: Feed, store: Store) -> StreamingQuery:
     latest_start = floor_div("timecreated", slide) * slide
     starts = F.array(utc_time(latest_start - slide), utc_time(latest_start))
     failures = (
-        feed.read(store, LOG_SCHEMA)
+        feed.read_log(store, _LOGIN_COLUMNS)
         .where(is_failed_login() & F.col("ip").isNotNull())
         .withColumn("window_start", F.explode(starts))
     )
@@ -97,5 +99,6 @@ def stream_failed_login_alerts(
 ) -> DataFrame:
     """Stream the log into alerts for addresses with ten or more failed logins in ten minutes."""
     store = Store(spark, target)
-    replay(Platform(spark, source).log, in_any_order("id"), store, LOGIN_ALERTS, follow_failed_logins)
+    deliveries = in_any_order(Platform(spark, source).log, "id", _LOGIN_COLUMNS)
+    replay(deliveries, store, LOGIN_ALERTS, follow_failed_logins)
     return store.table(LOGIN_ALERTS).read()

@@ -81,5 +81,5 @@ def stream_enrolment_counts(
     """Stream the change feed into each course's numbers of active and suspended enrolments."""
     platform, store = Platform(spark, source), Store(spark, target)
     follow = partial(follow_enrolment_changes, platform=platform)
-    replay(platform.enrolment_changes, in_any_order("change_id"), store, ENROLMENT_COUNTS, follow)
+    replay(in_any_order(platform.enrolment_changes, "change_id"), store, ENROLMENT_COUNTS, follow)
     return store.table(ENROLMENT_COUNTS).read()

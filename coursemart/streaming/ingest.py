@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from coursemart.functions.epochs import HOUR, month_of, utc_time
 from coursemart.operators.appends import append_unseen, not_yet_in
 from coursemart.operators.merges import add_batch
-from coursemart.plans.events import component_log, readable_events
+from coursemart.plans.events import READABLE_FROM, component_log, readable_events
 from coursemart.plans.log_lines import (
     LATE_AFTER,
     LINE_SCHEMA,
-    LOG_SCHEMA,
     check_lines,
     delivery_delay,
     first_deliveries,
@@ -33,7 +32,7 @@ def follow_conference_events(feed: Feed, store: Store) -> StreamingQuery:
     Spark's file sink records which files each batch wrote, so a batch that runs again after a stop
     is seen once.
     """
-    events = readable_events(component_log(feed.read(store, LOG_SCHEMA)))
+    events = readable_events(component_log(feed.read_log(store, READABLE_FROM)))
     writer = (
         events.withColumn("month", month_of("time"))
         .writeStream.format("parquet")
@@ -48,7 +47,7 @@ def stream_component_events(
 ) -> DataFrame:
     """Stream the log into the live conference event mart, and return that mart."""
     log, store = Platform(spark, source).log, Store(spark, target)
-    replay(log, in_any_order("id"), store, LIVE_EVENTS, follow_conference_events)
+    replay(in_any_order(log, "id", READABLE_FROM), store, LIVE_EVENTS, follow_conference_events)
     schema = readable_events(log).schema
     return spark.read.schema(schema).parquet(store.folder(LIVE_EVENTS)).select(schema.names)
 
@@ -82,5 +81,5 @@ def follow_log_lines(feed: Feed, store: Store) -> StreamingQuery:
 def stream_log_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream the shipped log lines into hourly counts of events and late events per tool."""
     lines, store = Platform(spark, source).log_lines, Store(spark, target)
-    replay(lines, in_order_of(lines, "line_id"), store, HOURLY_COUNTS, follow_log_lines)
+    replay(in_order_of(lines, "line_id"), store, HOURLY_COUNTS, follow_log_lines)
     return store.table(HOURLY_COUNTS).read()

@@ -11,7 +11,6 @@ from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.merges import merge_batch
 from coursemart.operators.timeline import event_mark
 from coursemart.plans.events import room_events, user_events
-from coursemart.plans.log_lines import LOG_SCHEMA
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import staged
 from coursemart.sources.store import Store
@@ -24,6 +23,7 @@ VIEWS = "live_room_views"
 # A join answers a view of the room's page if it follows within this many seconds.
 JOIN_WITHIN = 600
 
+_COLUMNS = ("id", "timecreated", "component", "contextinstanceid", "action", "target", "userid")
 _VISITOR = ["room_id", "userid"]
 
 
@@ -38,7 +38,7 @@ def follow_room_occupancy(feed: Feed, store: Store) -> StreamingQuery:
     each user's latest join or leave since then. Spark's state store picks out first-time visitors.
     """
     rooms, moves = store.table(ROOMS), store.table("live_room_moves")
-    events = room_events(feed.read(store, LOG_SCHEMA))
+    events = room_events(feed.read_log(store, _COLUMNS))
     marks = events.where(is_action("created", "joined", "left", "ended")).select(
         *_VISITOR,
         event_mark("action").alias("latest"),
@@ -81,7 +81,8 @@ def stream_room_occupancy(
 ) -> DataFrame:
     """Stream the log into the number of users now in each conference room, and return the rooms."""
     store = Store(spark, target)
-    replay(Platform(spark, source).log, in_any_order("id"), store, ROOMS, follow_room_occupancy)
+    deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
+    replay(deliveries, store, ROOMS, follow_room_occupancy)
     rooms = store.table(ROOMS).read()
     return rooms.select(
         "room_id",
@@ -139,7 +140,7 @@ def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
         views.replace(_match_views(waiting, answers), partitions=affected, batch_id=batch_id)
 
     events = (
-        user_events(room_events(feed.read(store, LOG_SCHEMA)))
+        user_events(room_events(feed.read_log(store, _COLUMNS)))
         .where(is_action("joined") | is_view_of("activity"))
         .select("id", "timecreated", *_VISITOR, is_action("joined").alias("joined"))
     )
@@ -149,7 +150,8 @@ def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
 def stream_view_to_join(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stream the log into views of room pages and the joins after them, to see who did not get in."""
     store = Store(spark, target)
-    replay(Platform(spark, source).log, in_any_order("id"), store, VIEWS, follow_room_views)
+    deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
+    replay(deliveries, store, VIEWS, follow_room_views)
     views = store.table(VIEWS).read()
     return views.select(
         F.col("id").alias("view_id"),

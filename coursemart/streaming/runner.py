@@ -1,12 +1,13 @@
 """Starting the streams, and replaying a stored table through one of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coursemart.plans.log_lines import log_schema
 from coursemart.sources.files import Location, OwnFolder
 from coursemart.sources.store import Store
 
@@ -33,6 +34,10 @@ class Feed:
             .parquet(self.inbox)
         )
 
+    def read_log(self, store: Store, columns: Sequence[str]) -> DataFrame:
+        """Some columns of arriving log files."""
+        return self.read(store, log_schema(columns))
+
     def start(self, writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
         """Start a stream that keeps its progress beside the table `name`."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -57,24 +62,21 @@ class Feed:
         return self.start(writer, store, name)
 
 
-def in_any_order(key: str) -> Column:
-    """Deals rows out over the deliveries of a replay regardless of their time."""
-    return F.pmod(F.xxhash64(key), REPLAY_DELIVERIES)
+def in_any_order(rows: DataFrame, key: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Deal rows out over the deliveries of a replay by a hash of `key`, regardless of their time."""
+    return rows.select(*columns, F.pmod(F.xxhash64(key), REPLAY_DELIVERIES).alias("delivery"))
 
 
-def in_order_of(rows: DataFrame, key: str) -> Column:
-    """Cuts rows into deliveries of like size in ascending order of `key`."""
+def in_order_of(rows: DataFrame, key: str) -> DataFrame:
+    """Cut rows into deliveries of like size in ascending order of `key`."""
     shares = [step / REPLAY_DELIVERIES for step in range(1, REPLAY_DELIVERIES)]
     cuts = rows.agg(F.percentile_approx(key, shares)).first()[0] or []
-    return sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0))
+    passed = ((F.col(key) > cut).cast("int") for cut in cuts)
+    return rows.withColumn("delivery", sum(passed, F.lit(0)))
 
 
 def replay(
-    rows: DataFrame,
-    delivery: Column,
-    store: Store,
-    name: str,
-    start: Callable[[Feed, Store], StreamingQuery],
+    deliveries: DataFrame, store: Store, name: str, start: Callable[[Feed, Store], StreamingQuery]
 ) -> None:
     """Backfill a stream's table from stored rows, which arrive in its inbox in several deliveries.
 
@@ -84,11 +86,11 @@ def replay(
     inbox = Location(store.spark, store.folder(f"_inbox/{name}"))
     inbox.create_folder()
     waiting = OwnFolder(Location(store.spark, store.folder("_outbox")), name).location
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.uri, "append")
+    deliveries.write.mode("append").partitionBy("delivery").parquet(waiting.uri)
     for number in range(REPLAY_DELIVERIES):
         files = f"delivery={number}"
         if not (inbox / files).exists():
             if not (waiting / files).exists():
-                rows.limit(0).write.parquet((waiting / files).uri)
+                deliveries.drop("delivery").limit(0).write.parquet((waiting / files).uri)
             (waiting / files).move_to(inbox / files)
         start(Feed(inbox.uri), store).awaitTermination()

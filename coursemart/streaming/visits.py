@@ -12,7 +12,6 @@ from coursemart.functions.columns import floor_div
 from coursemart.functions.epochs import utc_month, utc_time
 from coursemart.operators.intervals import merge_intervals
 from coursemart.plans.events import course_events
-from coursemart.plans.log_lines import LOG_SCHEMA
 from coursemart.plans.membership import MEMBER_KEY, by_member
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.store import Store
@@ -20,6 +19,8 @@ from coursemart.streaming.runner import Feed, in_any_order, replay
 
 VISITS = "live_course_visits"
 
+_COLUMNS = ("timecreated", "courseid", "userid", "crud")
+
 
 def follow_course_visits(feed: Feed, store: Store, gap: int = SESSION_GAP) -> StreamingQuery:
     """Keep `live_course_visits` current, merging two visits when a late event bridges them.
@@ -50,10 +51,8 @@ def follow_course_visits(feed: Feed, store: Store, gap: int = SESSION_GAP) -> St
         visits = merge_intervals(pieces, MEMBER_KEY, gap=gap, sums=["events", "writes"])
         table.replace(visits, partitions=in_reach, batch_id=batch_id)
 
-    events = by_member(course_events(feed.read(store, LOG_SCHEMA)))
-    return feed.for_each_batch(
-        events.select(*MEMBER_KEY, "timecreated", "crud"), store, VISITS, extend_visits
-    )
+    events = by_member(course_events(feed.read_log(store, _COLUMNS)))
+    return feed.for_each_batch(events, store, VISITS, extend_visits)
 
 
 def stream_course_visits(
@@ -61,7 +60,8 @@ def stream_course_visits(
 ) -> DataFrame:
     """Stream the log into each user's visits to each course, and return those visits."""
     store = Store(spark, target)
-    replay(Platform(spark, source).log, in_any_order("id"), store, VISITS, follow_course_visits)
+    deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
+    replay(deliveries, store, VISITS, follow_course_visits)
     visits = store.table(VISITS).read()
     return visits.select(
         "user_id",

@@ -3,13 +3,17 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from coursemart.jobs import sql_of
@@ -116,3 +120,32 @@ def assert_matches_sql(result: DataFrame, job, source: str) -> None:
 def parquet_files(folder: Path) -> dict[Path, int]:
     """Every Parquet file below a folder with its modification time, to tell what was rewritten."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose computation fails partway with 'source is down'."""
+    return rows.where("id < 3 OR raise_error('source is down') IS NULL")
+
+
+class Stop(Exception):
+    """Stands for a job being ended from outside."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, after: int = 0) -> Iterator[None]:
+    """End the block when it calls a method, once that has been called `after` times."""
+    original, calls = getattr(owner, method), count()
+
+    def stop_or_proceed(*args, **kwargs):
+        if next(calls) >= after:
+            raise Stop
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stop_or_proceed), pytest.raises(Stop):
+        yield
