@@ -93,7 +93,7 @@ def category_tree_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def roster_gap_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Say why each roster row shows no role: a user without enrolments, or a broken method or role."""
+    """Say why each roster row shows no role: no enrolment at all, or a broken method or role."""
     platform = Platform(spark, source)
     roles = platform.roles.selectExpr("id AS roleid", "shortname", "true AS role_known")
     methods = platform.methods.selectExpr(

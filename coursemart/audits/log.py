@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.columns import floor_div, or_zero
-from coursemart.functions.epochs import HOUR
+from coursemart.functions.epochs import DAY, HOUR, utc_month
 from coursemart.operators.layout import with_utc_times
 from coursemart.operators.running import with_preceding
 from coursemart.plans.log_lines import LATE_AFTER, check_lines, delivery_delay, first_deliveries
@@ -72,3 +72,25 @@ def log_silences(spark: SparkSession, source: Source, *, longer_than: int = HOUR
         .agg(F.sum("count").alias("events_hour_before"))
     )
     return with_utc_times(counted, ["silent_from", "silent_until"])
+
+
+def log_lateness_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per month how late events reached the log, which a load that goes by time would miss.
+
+    Ids are given out on arrival, so an event is as late as it is older than the newest event with
+    a lower id.
+    """
+    events = with_preceding(
+        Platform(spark, source).log,
+        keys=[],
+        slices=[F.shiftright("id", 30), F.shiftright("id", 15)],
+        order=["id"],
+        aggregates={"clock": (F.max, "timecreated")},
+    )
+    lateness = F.expr("greatest(clock - timecreated, 0)")
+    return events.groupBy(utc_month("timecreated").alias("month")).agg(
+        F.count("*").alias("events"),
+        F.count_if(lateness > HOUR).alias("over_an_hour"),
+        F.count_if(lateness > DAY).alias("over_a_day"),
+        F.max(lateness).alias("max_seconds"),
+    )

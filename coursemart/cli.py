@@ -47,10 +47,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         parameters = inspect.signature(job).parameters
         command.add_argument("--source", type=_place, required=True, help=_PLACE_HELP)
-        command.add_argument("--target", type=_place, required="target" in parameters, help=_PLACE_HELP)
+        command.add_argument(
+            "--target", type=_place, required="target" in parameters, help=_PLACE_HELP
+        )
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -58,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run a job. A report, which stores nothing itself, is stored under its name in a given target."""
+    """Run a job. A report is stored under its name if there is a target."""
     options = vars(arguments).copy()
     name, source, target = (options.pop(key) for key in ("job", "source", "target"))
     job = JOBS[name]

@@ -15,7 +15,7 @@ from coursemart.sources.platform import Platform, Source
 
 
 def conference_usage_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Report each principal category's monthly conference use, and how many courses held meetings."""
+    """Report each principal category's monthly conference use, and its courses with meetings."""
     platform = Platform(spark, source)
     courses = course_names(platform.courses, platform.categories).selectExpr(
         "courseid", "courseid AS known_course", "principal_category"
@@ -60,7 +60,9 @@ def conference_event_roles(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns({"start": or_zero("timestart"), "end": open_end("timeend")})
         .select(*MEMBER_KEY, "start", "end", F.struct("start", "id", "role_name").alias("cover"))
     )
-    events = by_member(component_log(platform.log)).select("id", "timecreated", "action", *MEMBER_KEY)
+    events = by_member(component_log(platform.log)).select(
+        "id", "timecreated", "action", *MEMBER_KEY
+    )
     return with_best_cover(events, "timecreated", enrolments, MEMBER_KEY).select(
         "id",
         utc_time("timecreated").alias("time"),

@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.codes import STUDENT_ROLE, TEACHER_ROLES, is_action
+from coursemart.functions.codes import CONTEXT_LEVELS, STUDENT_ROLE, TEACHER_ROLES, is_action
 from coursemart.functions.columns import or_zero, total
+from coursemart.functions.epochs import WEEK
 from coursemart.operators.joins import join_totals
+from coursemart.operators.timeline import Timeline, event_mark
 from coursemart.plans.events import component_log
-from coursemart.plans.membership import course_members
+from coursemart.plans.membership import MEMBER_KEY, by_member, course_members
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 
+# The tools in which students hand something in.
+CONTRIBUTION_COMPONENTS = ("mod_forum", "mod_assign")
+
 
 def _member_roles(platform: Platform) -> DataFrame:
     """One row per course and member, saying which kinds of role they hold there."""
     role = F.coalesce("role_name", F.lit(""))
     return (
         course_members(platform)
-        .groupBy("course_id", "user_id")
+        .groupBy(*MEMBER_KEY)
         .agg(
             F.bool_or(role == STUDENT_ROLE).alias("studies"),
             F.bool_or(role.isin(*TEACHER_ROLES)).alias("teaches"),
@@ -60,15 +65,15 @@ def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
     students = members.where("studies").selectExpr("course_id", "user_id AS student")
     sizes = students.groupBy("course_id").agg(F.count("*").alias("seats"))
     meetings = (
-        component_log(platform.log)
+        by_member(component_log(platform.log))
         .where(is_action("created"))
-        .groupBy(F.col("courseid").alias("course_id"), F.col("userid").alias("user_id"))
+        .groupBy(*MEMBER_KEY)
         .agg(F.count("*").alias("meetings"))
     )
-    taught = members.where("teaches").select("course_id", "user_id")
+    taught = members.where("teaches").select(*MEMBER_KEY)
     teachers = materialize(
         join_totals(taught, sizes, "course_id", "left")
-        .join(meetings, ["course_id", "user_id"], "left")
+        .join(meetings, MEMBER_KEY, "left")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("courses"),
@@ -91,3 +96,36 @@ def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
     return teachers.join(further, "user_id", "left").select(
         "user_id", "courses", "seats", distinct_students.alias("students"), "meetings"
     )
+
+
+def teacher_response_time(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure per course how long students' posts and submissions wait for a teacher to look.
+
+    A contribution is seen once a teacher of the course has a later event in the same forum or
+    assignment. What teachers contribute themselves waits for nobody.
+    """
+    platform = Platform(spark, source)
+    in_activities = by_member(platform.log).where(
+        F.col("component").isin(*CONTRIBUTION_COMPONENTS)
+        & (F.col("contextlevel") == CONTEXT_LEVELS["activity"])
+        & F.col("contextinstanceid").isNotNull()
+    )
+    events = materialize(
+        join_totals(in_activities, _member_roles(platform), MEMBER_KEY)
+        .where(F.col("teaches") | (F.col("studies") & is_action("created")))
+        .select("id", "timecreated", "course_id", "contextinstanceid", "teaches")
+    )
+    look = F.when(F.col("teaches"), event_mark())
+    wait = F.expr("look.timecreated - timecreated")
+    return (
+        Timeline.of(events, "course_id")
+        .with_nearest("look", look, later=True, among=["contextinstanceid"])
+        .events.where("NOT teaches")
+        .groupBy("course_id")
+        .agg(
+            F.count("*").alias("contributions"),
+            F.count(wait).alias("seen"),
+            F.count_if(wait <= WEEK).alias("seen_within_week"),
+            F.avg(wait).alias("mean_wait_seconds"),
+        )
+    )

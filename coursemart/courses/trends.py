@@ -54,7 +54,10 @@ def course_activity_outliers(
         .groupBy("courseid", "timeend")
         .agg(total("statsreads").alias("statsreads"))
         .withColumns(
-            {"weeks": F.count("*").over(course), "median_reads": F.median("statsreads").over(course)}
+            {
+                "weeks": F.count("*").over(course),
+                "median_reads": F.median("statsreads").over(course),
+            }
         )
         .where(F.col("weeks") >= min_weeks)
         .withColumn("median_deviation", F.median(F.abs(offset)).over(course))

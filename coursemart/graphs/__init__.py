@@ -2,7 +2,7 @@
 
 from coursemart.graphs.accounts import account_clusters
 from coursemart.graphs.ancestry import category_closure, category_path_rebuild, course_lineage
-from coursemart.graphs.communities import course_communities
+from coursemart.graphs.communities import community_alignment, course_communities
 from coursemart.graphs.navigation import activity_pagerank
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "activity_pagerank",
     "category_closure",
     "category_path_rebuild",
+    "community_alignment",
     "course_communities",
     "course_lineage",
 ]

@@ -20,7 +20,8 @@ def account_clusters(spark: SparkSession, source: Source) -> DataFrame:
     users = Platform(spark, source).users
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     marks = users.select(
-        F.col("id").alias("high"), F.posexplode(F.array(email, F.trim("idnumber"))).alias("kind", "mark")
+        F.col("id").alias("high"),
+        F.posexplode(F.array(email, F.trim("idnumber"))).alias("kind", "mark"),
     ).where("mark <> ''")
     shared = (
         marks.groupBy("kind", "mark")

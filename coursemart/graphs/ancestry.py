@@ -1,4 +1,4 @@
-"""What follows from parent links alone: the true category tree, and the families of course copies."""
+"""What follows from parent links alone: the true category tree and families of course copies."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ def _category_links(categories: DataFrame) -> DataFrame:
 
 
 def category_closure(spark: SparkSession, source: Source) -> DataFrame:
-    """List every category with each of its ancestors, for reports that distrust the stored paths."""
+    """List every category with each of its ancestors, for reports that distrust stored paths."""
     categories = Platform(spark, source).categories
     names = categories.selectExpr("id AS ancestor", "name AS ancestor_name")
     return (
@@ -79,6 +79,10 @@ def course_lineage(spark: SparkSession, source: Source) -> DataFrame:
         courses.select("id")
         .join(join_totals(walks, families, "top"), "id", "left")
         .selectExpr(
-            "id AS course_id", "top AS origin_id", "origin_name", "steps AS generation", "family_size"
+            "id AS course_id",
+            "top AS origin_id",
+            "origin_name",
+            "steps AS generation",
+            "family_size",
         )
     )

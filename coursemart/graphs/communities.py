@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from coursemart.courses.combinations import course_pairs
 from coursemart.operators.joins import join_totals
 from coursemart.operators.networks import propagate_labels
-from coursemart.plans.membership import course_students
+from coursemart.plans.hierarchy import course_names
+from coursemart.plans.membership import by_member, course_students
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 
@@ -45,3 +46,28 @@ def course_communities(spark: SparkSession, source: Source, *, min_shared: int =
     return join_totals(courses, groups, "label").select(
         "course_id", "community_id", "community_size", "students", "cohesion"
     )
+
+
+def community_alignment(spark: SparkSession, source: Source) -> DataFrame:
+    """Set each community of courses against the category tree, to find programmes that cross it.
+
+    `principal_category` is the commonest among the community's courses, and `alignment` the share
+    of its courses with a known principal category that lie there.
+    """
+    platform = Platform(spark, source)
+    names = by_member(course_names(platform.courses, platform.categories))
+    placed = F.expr("if(principal_category IS NULL, 0, count)")
+    return (
+        course_communities(spark, source)
+        .join(names, "course_id", "left")
+        .groupBy("community_id", "principal_category")
+        .count()
+        .groupBy("community_id")
+        .agg(
+            F.sum("count").alias("courses"),
+            F.count("principal_category").alias("categories"),
+            F.min_by("principal_category", F.struct(-placed, "principal_category")).alias("top"),
+            F.try_divide(F.max(placed), F.sum(placed)).alias("alignment"),
+        )
+        .withColumnRenamed("top", "principal_category")
+    )

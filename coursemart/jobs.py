@@ -1,4 +1,4 @@
-"""All jobs by name. A job is a function of a Spark session and a source that returns a DataFrame."""
+"""All jobs by name. A job takes a Spark session and a source, and returns a DataFrame."""
 
 import inspect
 from collections.abc import Callable

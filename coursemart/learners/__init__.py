@@ -5,6 +5,7 @@ from coursemart.learners.engagement import (
     inactive_students,
     learner_summary,
     student_engagement_rank,
+    study_streaks,
 )
 from coursemart.learners.membership import access_outside_enrolment, enrolment_spans
 from coursemart.learners.sessions import component_transitions, study_time, user_sessions
@@ -18,6 +19,7 @@ __all__ = [
     "inactive_students",
     "learner_summary",
     "student_engagement_rank",
+    "study_streaks",
     "study_time",
     "usage_heatmap",
     "user_sessions",

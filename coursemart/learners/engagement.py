@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.defaults import AS_OF
@@ -13,6 +13,7 @@ from coursemart.operators.intervals import open_end
 from coursemart.operators.joins import join_totals
 from coursemart.operators.running import value_counts
 from coursemart.plans.counters import course_work, recent
+from coursemart.plans.events import course_events
 from coursemart.plans.membership import (
     MEMBER_KEY,
     active_users,
@@ -89,7 +90,7 @@ def student_engagement_rank(
 
 
 def learner_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Build one profile row per active user from enrolments and the log, even if they never came."""
+    """Profile every active user from enrolments and the log, even if they never came."""
     platform = Platform(spark, source)
     log = by_member(platform.log)
     joined = (F.col("component") == CONFERENCE_COMPONENT) & is_action("joined")
@@ -116,3 +117,28 @@ def learner_summary(spark: SparkSession, source: Source) -> DataFrame:
     for part in (courses, activity, favourites):
         profile = profile.join(part, "user_id", "left")
     return profile.fillna(0, ["courses", "events", "active_days", "conference_joins"])
+
+
+def study_streaks(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+    """Give each user's longest run of consecutive days of course work, to tell habit from cramming.
+
+    `current_days` is the run that reaches the day before the reporting date. Events are reduced to
+    days first, so the calendar bounds a user's rows.
+    """
+    now = midnight(as_of)
+    run = F.col("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    runs = (
+        by_member(course_events(Platform(spark, source).log))
+        .where(F.col("timecreated") < now)
+        .select("user_id", day_number("timecreated").alias("day"))
+        .distinct()
+        .withColumn("run", run)
+        .groupBy("user_id", "run")
+        .agg(F.count("*").alias("days"), F.max("day").alias("last_day"))
+    )
+    return runs.groupBy("user_id").agg(
+        F.sum("days").alias("study_days"),
+        F.count("*").alias("streaks"),
+        F.max("days").alias("longest_days"),
+        total(F.when(F.col("last_day") == now // DAY - 1, F.col("days"))).alias("current_days"),
+    )

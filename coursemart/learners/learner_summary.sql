@@ -14,7 +14,8 @@ WITH active AS (
 SELECT u.id AS user_id, username,
        (SELECT count(DISTINCT courseid) FROM enrolled e WHERE e.userid = u.id) AS courses,
        count(l.id) AS events, count(DISTINCT time::DATE) AS active_days,
-       count(*) FILTER (component = 'mod_bigbluebuttonbn' AND action = 'joined') AS conference_joins,
+       count(*) FILTER (component = 'mod_bigbluebuttonbn' AND action = 'joined')
+           AS conference_joins,
        min(time) AS first_seen, max(time) AS last_seen, top_component
 FROM active u
 LEFT JOIN log l ON l.userid = u.id

@@ -36,7 +36,9 @@ def user_sessions(spark: SparkSession, source: Source, *, gap: int = SESSION_GAP
         .withColumns({"start": F.col("entry.timecreated"), "end": F.col("exit.timecreated")})
     )
     number = F.dense_rank().over(Window.partitionBy("user_id").orderBy("span_start"))
-    cells = materialize(with_span_start(cells, ["user_id"], gap).withColumn("session_number", number))
+    cells = materialize(
+        with_span_start(cells, ["user_id"], gap).withColumn("session_number", number)
+    )
 
     session = ["user_id", "session_number"]
     courses = (

@@ -17,9 +17,8 @@ def course_differences(stored: DataFrame, extract: DataFrame) -> DataFrame:
     Values are compared because the platform does not always move `timemodified` on an edit.
     """
     compared = sorted(set(stored.columns) & set(extract.columns) - {"id"})
-    differing = F.concat_ws(
-        ",", *(F.when(F.expr(f"old.`{name}` IS DISTINCT FROM new.`{name}`"), name) for name in compared)
-    )
+    differs = {name: F.expr(f"old.`{name}` IS DISTINCT FROM new.`{name}`") for name in compared}
+    differing = F.concat_ws(",", *(F.when(test, name) for name, test in differs.items()))
     change = (
         F.when(F.col("old.id").isNull(), "insert")
         .when(F.col("new.id").isNull(), "delete")

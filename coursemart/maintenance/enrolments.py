@@ -133,7 +133,10 @@ def enrolment_history(spark: SparkSession, source: Source, target: Target = None
             counted.select("id", "changed_at", "state", F.inline(F.array_compact(ends)))
             .groupBy("id", "version")
             .agg(
-                *(F.expr(f"max(if(first, state.{name}, NULL)) AS {name}") for name in STATE_COLUMNS),
+                *(
+                    F.expr(f"max(if(first, state.{name}, NULL)) AS {name}")
+                    for name in STATE_COLUMNS
+                ),
                 F.expr("max(if(first, changed_at, NULL)) AS opened_at"),
                 F.expr("max(if(first, NULL, changed_at)) AS closed_at"),
             )

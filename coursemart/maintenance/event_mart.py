@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.columns import total
-from coursemart.marts.events import EVENT_LAYOUT, EVENTS, KEYED_EVENTS, component_events
+from coursemart.marts.events import EVENTS, KEYED_EVENTS, component_events, event_rows
 from coursemart.operators.appends import append_unseen
 from coursemart.operators.joins import count_copies, repeat_rows
 from coursemart.sources.ledgers import Ledger
@@ -42,7 +42,7 @@ def repair_conference_events(
     spark: SparkSession, source: Source, target: str, *, zone: str = "UTC"
 ) -> DataFrame:
     """Remove the copies that repeated whole-history loads left in the `conference_events` mart."""
-    events = EVENT_LAYOUT.apply(component_events(spark, source, zone=zone))
+    events = event_rows(Platform(spark, source), zone)
     return remove_surplus_copies(Store(spark, target).ledger(EVENTS, F.col("time")), events)
 
 
@@ -68,7 +68,9 @@ def erase_users(mart: Ledger, user_ids: DataFrame) -> None:
     mart.rewrite(rows.select(stored.columns), keep_other_months=True)
 
 
-def erase_deleted_users(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def erase_deleted_users(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Erase the accounts that the platform has deleted from every event mart in the target.
 
     No row is removed, so event counts stay right. Returns `erasable_conference_events`, a keyed

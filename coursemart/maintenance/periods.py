@@ -20,7 +20,7 @@ class ActivityWindow:
     """Stored activity totals that follow a moving window.
 
     Periods that had ended when they were loaded are filed under their closing date and never
-    touched again until they expire. Those still running share one partition, which each load renews.
+    touched again until they expire. Those still running share a partition that each load renews.
     """
 
     def __init__(self, store: Store, days: int = WINDOW_DAYS) -> None:
@@ -46,7 +46,8 @@ def activity_window_advance(
 ) -> DataFrame:
     """Move the stored 180-day totals forward to a date, without rewriting the periods that stay.
 
-    A missing table is first loaded with the periods that had ended by the previous month's last day.
+    A missing table is first loaded with the periods that had ended by the last day of the previous
+    month. Expired periods leave the table at once; `Table.retired_folders` lists their files.
     """
     counters = both_grains(Platform(spark, source))
     window = ActivityWindow(Store(spark, target))

@@ -1,7 +1,7 @@
 """The event marts: what happened in the video-conference module.
 
 There are two. `conference_events` has the nine columns that reports read, and no key.
-`keyed_conference_events` keeps the log's id as well, so a load can tell which events it already has.
+`keyed_conference_events` keeps the log's id too, so a load can tell which events it has.
 """
 
 from datetime import date
@@ -23,6 +23,11 @@ KEYED_EVENTS = "keyed_conference_events"
 EVENT_LAYOUT = Layout()
 
 
+def event_rows(platform: Platform, zone: str) -> DataFrame:
+    """The keyless event mart as it is stored."""
+    return EVENT_LAYOUT.apply(readable_events(component_log(platform.log), zone).drop("id"))
+
+
 def component_events(
     spark: SparkSession, source: Source, *, component: str = CONFERENCE_COMPONENT, zone: str = "UTC"
 ) -> DataFrame:
@@ -43,7 +48,7 @@ def conference_events(
     Every run appends them all, so two runs leave each event twice. With `only_missing`, a row is
     appended only as often as the log has more copies of it than the mart.
     """
-    rows = EVENT_LAYOUT.apply(component_events(spark, source, zone=zone).drop("id"))
+    rows = event_rows(Platform(spark, source), zone)
     mart = Store(spark, target).event_mart(EVENTS, F.col("time"))
     if only_missing:
         append_missing_copies(mart, rows)

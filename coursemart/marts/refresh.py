@@ -21,6 +21,12 @@ from coursemart.sources.store import Store, Target
 logger = logging.getLogger(__name__)
 
 
+def read_mart(store: Store, mart: str) -> DataFrame:
+    """The stored rows of one of the five marts."""
+    table = store.event_mart(mart, F.col("time")) if mart == EVENTS else store.mart(mart)
+    return table.read()
+
+
 class RefreshRun:
     """The five loads for one reporting date, with a journal of their starts and successes.
 
@@ -28,7 +34,7 @@ class RefreshRun:
     """
 
     def __init__(
-        self, store: Store, source: Source, as_of: date, journal: str | None = None
+        self, store: Store, source: Source, as_of: date, zone: str, journal: str | None = None
     ) -> None:
         self._store = store
         self._source = source
@@ -39,7 +45,7 @@ class RefreshRun:
             CATALOG_V2: course_catalog_v2,
             ROSTER: enrolment_roster,
             ACTIVITY: partial(course_activity, as_of=as_of),
-            EVENTS: partial(conference_events, only_missing=True),
+            EVENTS: partial(conference_events, zone=zone, only_missing=True),
         }
 
     def remaining(self) -> list[str]:
@@ -57,11 +63,9 @@ class RefreshRun:
 
     def row_counts(self) -> DataFrame:
         """How many rows each mart holds."""
-        tables = {mart: self._store.mart(mart) for mart in self._loads}
-        tables[EVENTS] = self._store.event_mart(EVENTS, F.col("time"))
         return stack(
-            table.read().agg(F.lit(mart).alias("mart"), F.count("*").alias("row_count"))
-            for mart, table in tables.items()
+            read_mart(self._store, mart).selectExpr(f"'{mart}' AS mart", "count(*) AS row_count")
+            for mart in self._loads
         )
 
     def _record(self, mart: str, step: str) -> None:
@@ -76,6 +80,7 @@ def refresh_all_marts(
     target: Target = None,
     *,
     as_of: date = AS_OF,
+    zone: str = "UTC",
     journal: str | None = None,
 ) -> DataFrame:
     """Load both catalogs, the roster, the activity and the events; return each mart's row count.
@@ -85,7 +90,7 @@ def refresh_all_marts(
     this date are skipped, and events are never appended twice. A database target needs `journal`.
     """
     store = Store(spark, target)
-    RefreshRun(store, source, as_of, journal).proceed(stop_after=CATALOG_V2)
-    resumed = RefreshRun(store, source, as_of, journal)
+    RefreshRun(store, source, as_of, zone, journal).proceed(stop_after=CATALOG_V2)
+    resumed = RefreshRun(store, source, as_of, zone, journal)
     resumed.proceed()
     return resumed.row_counts()

@@ -76,12 +76,12 @@ def joined_roster(platform: Platform) -> DataFrame:
 
 
 def roster_rows(platform: Platform) -> DataFrame:
-    """The roster with its defaults and timestamps; a time of 0 means "never" and gives null."""
+    """The roster as it is stored. A time of 0 means "never" and gives null."""
     rows = joined_roster(platform).fillna(ROSTER_DEFAULTS)
-    return with_utc_times(rows, filter(ROSTER_LAYOUT.is_time, rows.columns), zero_as_null=True)
+    times = filter(ROSTER_LAYOUT.is_time, rows.columns)
+    return ROSTER_LAYOUT.apply(with_utc_times(rows, times, zero_as_null=True))
 
 
 def enrolment_roster(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Replace the roster mart: active users with their enrolments, methods and roles."""
-    rows = ROSTER_LAYOUT.apply(roster_rows(Platform(spark, source)))
-    return Store(spark, target).publish(ROSTER, rows)
+    return Store(spark, target).publish(ROSTER, roster_rows(Platform(spark, source)))

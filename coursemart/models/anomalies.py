@@ -83,7 +83,10 @@ def unusual_accounts(
 
     score = F.sqrt(sum(excess * excess for excess in excesses.values()))
     largest = F.greatest(
-        *(F.struct(excess.alias("by"), F.lit(name).alias("trait")) for name, excess in excesses.items())
+        *(
+            F.struct(excess.alias("by"), F.lit(name).alias("trait"))
+            for name, excess in excesses.items()
+        )
     )
     accounts = platform.users.selectExpr(
         "id AS user_id",

@@ -91,7 +91,9 @@ def train_dropout_model(profiles: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=[*signals, "intake_vector"], outputCol="features"),
         LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("dropped").cast("double")))
+    return Pipeline(stages=stages).fit(
+        examples.withColumn("label", F.col("dropped").cast("double"))
+    )
 
 
 def _area_under_curve(rows: DataFrame, score: Column) -> float:
@@ -134,7 +136,9 @@ def dropout_risk(
     figures = tested.agg(
         F.count("*").alias("held_out_pairs"),
         F.when(both_outcomes, _area_under_curve(tested, F.col("risk"))).alias("auc"),
-        F.when(both_outcomes, _area_under_curve(tested, -F.col("early_events"))).alias("baseline_auc"),
+        F.when(both_outcomes, _area_under_curve(tested, -F.col("early_events"))).alias(
+            "baseline_auc"
+        ),
     )
     report_quality(store, "dropout_risk", figures)
     return risks

@@ -29,7 +29,7 @@ def _reads(weeks_later: Column | int) -> Column:
 
 
 def _cases(series: DataFrame, origins: list[date]) -> DataFrame:
-    """Per course, origin and weeks `ahead`: the `recent` reads, newest first, and the `actual` ones."""
+    """Per course, origin and weeks `ahead`: the `recent` reads, newest first, and the `actual`."""
     recent = [_reads(-back) for back in range(RECENT_WEEKS)]
     return (
         series.withColumn("origin", F.explode(F.lit(origins)))
@@ -83,8 +83,8 @@ def course_activity_forecast(
 ) -> DataFrame:
     """Forecast each running course's reads for the last four full weeks, from the weeks before.
 
-    One smoothing model is learned across all courses, from earlier weeks only. Its error is reported
-    beside that of repeating the last known week.
+    One smoothing model is learned across all courses, from earlier weeks only. Its error is
+    reported beside that of repeating the last known week.
     """
     last = as_of - timedelta(days=as_of.weekday())
     origin = last - timedelta(weeks=HORIZON_WEEKS)
@@ -92,7 +92,9 @@ def course_activity_forecast(
     first = earlier[-1] - timedelta(weeks=RECENT_WEEKS - 1)
     series = materialize(weekly_reads(Platform(spark, source).weekly, first, last))
 
-    settings = materialize(_best_settings(_cases(series, earlier).where(F.col("week_end") <= origin)))
+    settings = materialize(
+        _best_settings(_cases(series, earlier).where(F.col("week_end") <= origin))
+    )
     forecasts = (
         _cases(series, [origin])
         .join(settings, "ahead", "left")

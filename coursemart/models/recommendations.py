@@ -67,8 +67,8 @@ def course_recommendations(
     """Suggest further courses to every student, and store the suggestions.
 
     A course's score is the sum of the shares of students, over the user's own courses, who take it
-    too. Equal scores, 0 among them, go to the more popular course. To test this, one course of every
-    fifth student is hidden; how often it is suggested is reported beside plain popularity's rate.
+    too. Equal scores, 0 among them, go to the more popular course. To test this, one course of
+    every fifth student is hidden; how often it is suggested is reported beside popularity's rate.
     """
     store = Store(spark, target)
     taken = materialize(_taken_courses(Platform(spark, source)))

@@ -29,10 +29,8 @@ def with_span_start(intervals: DataFrame, keys: Sequence[str], gap: int = 0) ->
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start") - gap > reach), F.col("start"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        intervals.withColumn("span_start", opening)
-        .withColumn("span_start", F.max("span_start").over(so_far))
-    )
+    opened = intervals.withColumn("span_start", opening)
+    return opened.withColumn("span_start", F.max("span_start").over(so_far))
 
 
 def merge_intervals(
@@ -46,16 +44,16 @@ def merge_intervals(
     )
 
 
-def with_best_cover(
-    points: DataFrame, at: str, intervals: DataFrame, keys: list[str]
-) -> DataFrame:
+def with_best_cover(points: DataFrame, at: str, intervals: DataFrame, keys: list[str]) -> DataFrame:
     """Add to each point the greatest `cover` of its key's intervals with `start` <= at < `end`.
 
     Points are never paired with intervals. Nearly every key has a few intervals, which travel as
     one short list; the points of the other keys are answered, just as exactly, by a sweep.
     """
     intervals = (
-        intervals.where("start < end").groupBy(*keys, "start", "end").agg(F.max("cover").alias("cover"))
+        intervals.where("start < end")
+        .groupBy(*keys, "start", "end")
+        .agg(F.max("cover").alias("cover"))
     )
     lists = materialize(
         top_rows(intervals, keys, [F.col("start"), F.col("end")], LIST_LENGTH + 1)

@@ -33,12 +33,17 @@ class Layout:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Cast every column to its type. Refuse to guess that a number is a time."""
         misfits = [
-            column for column, kind in rows.dtypes if self.is_time(column) and kind != "timestamp_ntz"
+            column
+            for column, kind in rows.dtypes
+            if self.is_time(column) and kind != "timestamp_ntz"
         ]
         if misfits:
             raise LayoutError(f"named like a timestamp, but not known as one: {', '.join(misfits)}")
         return rows.selectExpr(
-            *(f"CAST(`{column}` AS {self.type_of(column)}) AS `{column}`" for column in rows.columns)
+            *(
+                f"CAST(`{column}` AS {self.type_of(column)}) AS `{column}`"
+                for column in rows.columns
+            )
         )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.columns import or_zero, total
 from coursemart.operators.joins import join_totals
+from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import LoopState, materialize
 
 # A node with more outgoing links than this has them spread over several tasks.
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def with_least_below(links: DataFrame, end: str) -> DataFrame:
-        least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", end)
+        least = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
         return join_totals(links, least, end, "left")
 
     state = LoopState()
@@ -61,8 +62,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, passes: int, damping: float = 0
             "coalesce(target_lanes, 1) AS target_lanes",
         )
     )
-    most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(shares.count() // LINKS_PER_TASK + 1, most_tasks)
+    tasks = min(shares.count() // LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
     shares = shares.repartition(tasks, "id", "lane").sortWithinPartitions("id", "lane").persist()
 
     state = LoopState()

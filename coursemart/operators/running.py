@@ -82,7 +82,9 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str, slice_width:
     return counts.withColumn("below", or_zero("below"))
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
+) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `place`.
 
     Spark applies this limit in every input partition before the shuffle, so a hot key sends at

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.columns import floor_div
 from coursemart.functions.epochs import HOUR
 from coursemart.operators.running import with_preceding
+from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import materialize
 
 PERIOD_SECONDS = 6 * HOUR
@@ -22,8 +23,8 @@ ID_BLOCK_BITS = 16
 
 
 def burst_limit(spark: SparkSession, all_rows: int) -> int:
-    """A period is a burst above one task's share of the rows, unless any task sorts it in no time."""
-    return max(all_rows // int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+    """A period is a burst above one task's share of the rows, unless it is small anyway."""
+    return max(all_rows // shuffle_partitions(spark), 100_000)
 
 
 def event_mark(*fields: str) -> Column:

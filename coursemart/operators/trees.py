@@ -68,7 +68,9 @@ def ancestor_closure(links: DataFrame) -> DataFrame:
             .selectExpr("id", "higher AS ancestor", "distance + further AS distance")
         )
         nearest = (
-            pairs.unionByName(found).groupBy("id", "ancestor").agg(F.min("distance").alias("distance"))
+            pairs.unionByName(found)
+            .groupBy("id", "ancestor")
+            .agg(F.min("distance").alias("distance"))
         )
         reach *= 2
         pairs, farthest = state.save(nearest, F.max("distance"))

@@ -37,7 +37,7 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, schema: str | None = None) -> "Database":
-        """A new Derby database for trial runs. Only this process sees it, so it needs local mode."""
+        """A new Derby database for trial runs. Only this process sees it: local mode only."""
         folder = urlparse(scratch_folder(spark))
         if folder.scheme not in ("", "file"):
             raise ValueError("an embedded database needs a local disk; pass a Database instead")

@@ -18,7 +18,7 @@ _DIALECT = {
 
 
 def write_delimited(rows: DataFrame, folder: str, separator: str = "|") -> None:
-    """Replace a folder of UTF-8 files with headers. Null is written as nothing, '' as two quotes."""
+    """Replace a folder of UTF-8 files with headers. Null becomes nothing, and '' two quotes."""
     rows.write.mode("overwrite").options(sep=separator, **_DIALECT).csv(folder)
 
 

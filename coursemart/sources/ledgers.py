@@ -5,6 +5,7 @@ skip the months it does not need. A ledger takes one writer at a time.
 """
 
 import json
+from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,8 +45,14 @@ class Ledger:
             self._schema.create_text(rows.schema.json())
         elif self.read().dtypes != rows.dtypes:
             raise ValueError(f"{self._data.uri} holds other columns than {rows.dtypes}")
-        by_month = rows.withColumn("month", self._month)
-        by_month.write.mode("append").partitionBy("month").parquet(self._data.uri)
+        # Under a shared attempt id, the commit would also publish what a killed load left behind.
+        (
+            rows.withColumn("month", self._month)
+            .write.mode("append")
+            .option("mapreduce.job.application.attempt.id", randbelow(2**31))
+            .partitionBy("month")
+            .parquet(self._data.uri)
+        )
 
     def rewrite(self, rows: DataFrame, *, keep_other_months: bool) -> None:
         """Overwrite stored rows, leaving no trace of them. `rows` may be read from this table.
@@ -54,7 +61,7 @@ class Ledger:
         next use of the table completes it from that copy.
         """
         self._finish_rewrite()
-        by_month = rows.withColumn("month", self._month).hint("rebalance", "month")
+        by_month = rows.withColumn("month", self._month)
         by_month.write.mode("overwrite").parquet((self._rewrite / "rows").uri)
         number = len(self._rewrite.matches("*.ready")) + 1
         mode = "dynamic" if keep_other_months else "static"

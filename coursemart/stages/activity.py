@@ -14,8 +14,7 @@ from coursemart.sources.platform import Platform, Source
 
 
 def _catalog(spark: SparkSession, source: Source) -> DataFrame:
-    platform = Platform(spark, source)
-    return catalog_rows(platform.courses, platform.categories, levels=2)
+    return catalog_rows(Platform(spark, source), levels=2)
 
 
 def tag_grain(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,7 +28,7 @@ def union_grains(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trailing_cutoff(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
-    """Show for every period whether it ends after the window's cutoff, and its number of counters."""
+    """Show every period's number of counters, and whether it ends after the window's cutoff."""
     return (
         union_grains(spark, source)
         .groupBy("type_stat", "timeend")

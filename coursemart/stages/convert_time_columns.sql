@@ -1,7 +1,8 @@
 WITH active AS (
     SELECT * FROM mdl_user WHERE deleted <> 1 AND suspended <> 1
 )
-SELECT u.id, make_timestamp(nullif(u.firstaccess, 0) * 1000000) AS firstaccesstime,
+SELECT u.id::VARCHAR AS id,
+       make_timestamp(nullif(u.firstaccess, 0) * 1000000) AS firstaccesstime,
        make_timestamp(nullif(u.lastaccess, 0) * 1000000) AS lastaccesstime,
        make_timestamp(nullif(u.lastlogin, 0) * 1000000) AS lastlogintime,
        make_timestamp(nullif(u.currentlogin, 0) * 1000000) AS currentlogintime,

@@ -29,7 +29,7 @@ def select_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def join_enrolments(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the method, course and role that each roster row reaches; null where a link is missing."""
+    """Show the method, course and role that each roster row reaches; null for a missing link."""
     return joined_roster(Platform(spark, source)).select(*_LINKS)
 
 

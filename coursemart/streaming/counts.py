@@ -56,7 +56,9 @@ def follow_course_activity(feed: Feed, store: Store, platform: Platform) -> Stre
     events = course_events(feed.read_log(store, _WORK_COLUMNS)).withColumn(
         "timeend", utc_time(week_end("timecreated"))
     )
-    weeks = count_with_users(events, key, "users", {"statsreads": is_read(), "statswrites": is_write()})
+    weeks = count_with_users(
+        events, key, "users", {"statsreads": is_read(), "statswrites": is_write()}
+    )
 
     def store_weeks(changed: DataFrame, batch_id: int) -> None:
         upsert_batch(table, changed.join(names, "courseid", "left"), batch_id, key)

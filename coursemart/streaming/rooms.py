@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.codes import is_action, is_view_of
-from coursemart.functions.columns import floor_div, or_zero, total
+from coursemart.functions.columns import floor_div, total
 from coursemart.functions.epochs import utc_month, utc_time
 from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.merges import merge_batch
@@ -58,7 +58,9 @@ def follow_room_occupancy(feed: Feed, store: Store) -> StreamingQuery:
                 total("visitors").alias("visitors"),
             )
         )
-        new_moves = user_events(batch).where("emptied IS NULL").selectExpr(*_VISITOR, "latest AS move")
+        new_moves = (
+            user_events(batch).where("emptied IS NULL").selectExpr(*_VISITOR, "latest AS move")
+        )
         with staged(summaries) as current:
             moves.replace(
                 _with_stored(new_moves, moves)
@@ -68,9 +70,10 @@ def follow_room_occupancy(feed: Feed, store: Store) -> StreamingQuery:
                 .where("emptied IS NULL OR move > emptied")
                 .select(new_moves.columns)
             )
-            present = moves.read().where("move.action = 'joined'").groupBy("room_id").count()
-            occupied = current.join(present, "room_id", "left").withColumn("present", or_zero("count"))
-            rooms.replace(occupied.drop("count"), batch_id=batch_id)
+            inside = moves.read().where("move.action = 'joined'")
+            present = inside.groupBy("room_id").agg(F.count("*").alias("present"))
+            occupied = current.join(present, "room_id", "left").fillna({"present": 0})
+            rooms.replace(occupied, batch_id=batch_id)
 
     changes = stack([marks, first_visits.selectExpr("room_id", "1L AS visitors")])
     return feed.for_each_batch(changes, store, ROOMS, update_rooms)
@@ -93,6 +96,10 @@ def stream_room_occupancy(
     )
 
 
+def _first_per_second(joins: DataFrame) -> DataFrame:
+    return joins.groupBy(*_VISITOR, "timecreated").agg(F.min("id").alias("id"))
+
+
 def _match_views(views: DataFrame, joins: DataFrame) -> DataFrame:
     """Add to each view the same user's first `join` of the room within the time allowed.
 
@@ -101,8 +108,7 @@ def _match_views(views: DataFrame, joins: DataFrame) -> DataFrame:
     """
     cell = floor_div("timecreated", JOIN_WITHIN)
     nearby = (
-        joins.groupBy(*_VISITOR, "timecreated")
-        .agg(F.min("id").alias("id"))
+        _first_per_second(joins)
         .withColumn("cell", F.explode(F.array(cell - 1, cell)))
         .groupBy(*_VISITOR, "cell")
         .agg(F.collect_list(event_mark()).alias("nearby"))
@@ -129,7 +135,8 @@ def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
         return events.select(F.explode(times).alias("timecreated"))
 
     def match_batch(events: DataFrame, batch_id: int) -> None:
-        merge_batch(joins, events.where("joined").drop("joined"), batch_id, DataFrame.unionByName)
+        new_joins = _first_per_second(events.where("joined"))
+        merge_batch(joins, new_joins, batch_id, DataFrame.unionByName)
         if views.has_batch(batch_id):
             return
         affected = views.partitions_of(shifted(events, -JOIN_WITHIN, 0))
@@ -147,8 +154,10 @@ def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
     return feed.for_each_batch(events, store, VIEWS, match_batch)
 
 
-def stream_view_to_join(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stream the log into views of room pages and the joins after them, to see who did not get in."""
+def stream_view_to_join(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Stream the log into room-page views and the joins after them, to see who did not get in."""
     store = Store(spark, target)
     deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
     replay(deliveries, store, VIEWS, follow_room_views)

@@ -3,16 +3,27 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coursemart.plans.log_lines import log_schema
+from coursemart.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from coursemart.sources.files import Location, OwnFolder
 from coursemart.sources.store import Store
 
 REPLAY_DELIVERIES = 3
 
+# Without a watermark a stream's state only grows. Unless the session says otherwise it is kept on
+# disk rather than in the heap, and a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -20,11 +31,13 @@ class Feed:
 
     With `every`, such as '1 minute', a stream keeps running. Without, it takes what has arrived and
     stops; its next start goes on from there. No stream drops a row for being late.
+    `state_partitions` overrides the session's shuffle partitions, and is fixed by the first start.
     """
 
     inbox: str
     every: str | None = None
     batch_bytes: int = 64 * 2**30
+    state_partitions: int | None = None
 
     def read(self, store: Store, schema: str) -> DataFrame:
         """The arriving rows, read with a declared schema."""
@@ -42,12 +55,17 @@ class Feed:
         """Start a stream that keeps its progress beside the table `name`."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = store.folder(f"_checkpoints/{name}")
-        return writer.option("checkpointLocation", progress).trigger(**pace).start()
+        spark = store.spark
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        with overridden(spark, settings):
+            return writer.option("checkpointLocation", progress).trigger(**pace).start()
 
     def for_each_batch(
         self, rows: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Start a stream that hands each batch's new or changed rows, computed once, to `handle`."""
+        """Start a stream that gives `handle` each batch's new or changed rows, computed once."""
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
@@ -63,7 +81,7 @@ class Feed:
 
 
 def in_any_order(rows: DataFrame, key: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Deal rows out over the deliveries of a replay by a hash of `key`, regardless of their time."""
+    """Deal rows out over the deliveries of a replay by a hash of `key`, whatever their time."""
     return rows.select(*columns, F.pmod(F.xxhash64(key), REPLAY_DELIVERIES).alias("delivery"))
 
 
@@ -87,10 +105,15 @@ def replay(
     inbox.create_folder()
     waiting = OwnFolder(Location(store.spark, store.folder("_outbox")), name).location
     deliveries.write.mode("append").partitionBy("delivery").parquet(waiting.uri)
+    # Every state partition writes files in every batch, so small input gets no more than it fills.
+    useful = max(
+        len(waiting.matches("delivery=*/part-*")), store.spark.sparkContext.defaultParallelism
+    )
+    feed = Feed(inbox.uri, state_partitions=min(useful, shuffle_partitions(store.spark)))
     for number in range(REPLAY_DELIVERIES):
         files = f"delivery={number}"
         if not (inbox / files).exists():
             if not (waiting / files).exists():
                 deliveries.drop("delivery").limit(0).write.parquet((waiting / files).uri)
             (waiting / files).move_to(inbox / files)
-        start(Feed(inbox.uri), store).awaitTermination()
+        start(feed, store).awaitTermination()

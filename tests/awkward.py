@@ -11,7 +11,9 @@ from tests.support import at
 BIG = 2**62
 CONFERENCE = "mod_bigbluebuttonbn"
 
-TEXTS = ["", " ", "Arts", "arts", " Arts ", "Ñandú 🎓", 'a|b "c" \\', "two\nlines", "cr\r\nlf", "007"]
+TEXTS = [
+    "", " ", "Arts", "arts", " Arts ", "Ñandú 🎓", 'a|b "c" \\', "two\nlines", "cr\r\nlf", "007"
+]
 USER_IDS = [*range(1, 13), BIG + 1, BIG + 6]
 COURSE_IDS = [*range(1, 11), BIG + 1, BIG + 3]
 CATEGORY_IDS = [*range(1, 15), BIG + 2]
@@ -66,7 +68,9 @@ def _categories(dice: _Dice) -> list[dict]:
     for key in CATEGORY_IDS:
         parent = dice.choice([0, *list(paths)[-3:]]) if key > 3 else 0
         paths[key] = f"{paths.get(parent, '')}/{key}"
-        rows.append({"id": key, "parent": parent, "path": paths[key], "depth": paths[key].count("/")})
+        rows.append(
+            {"id": key, "parent": parent, "path": paths[key], "depth": paths[key].count("/")}
+        )
     broken_paths = [None, "", "/", "7", "/x/1/5", "/1/1/2/6", "/1//2/7", "/999/2/8/", "/2.0/3/9"]
     broken_parents = [None, 999, 22, 24, 23, 23, 20, 1, 21]
     for key, (path, parent) in enumerate(zip(broken_paths, broken_parents, strict=True), start=20):
@@ -131,7 +135,9 @@ def _counter(dice: _Dice) -> dict:
 
 def _event(dice: _Dice, key: int) -> dict:
     target, action = dice.choice(_ACTIONS)
-    addresses = ("192.0.2.1", "192.0.2.1", "010.4.0.9", "192.0.2.1\n", " 192.0.2.1", "2001:db8::1", "")
+    addresses = (
+        "192.0.2.1", "192.0.2.1", "010.4.0.9", "192.0.2.1\n", " 192.0.2.1", "2001:db8::1", ""
+    )
     return {
         "id": key,
         "timecreated": dice.time(),
@@ -162,7 +168,9 @@ def _log(dice: _Dice) -> list[dict]:
 def _line(dice: _Dice) -> dict:
     event = _event(dice, dice.choice([5, BIG + 500, *range(3000, 3080)]))
     whole = json.dumps(event)
-    wrong_field = {dice.choice(["id", "timecreated", "userid"]): dice.choice(["7", 1.0, 2**63, None])}
+    wrong_field = {
+        dice.choice(["id", "timecreated", "userid"]): dice.choice(["7", 1.0, 2**63, None])
+    }
     odd_text = {"other": dice.choice([{"b": [1, "é"], "a": None}, 5, True, 'q"\\\n']), "node": {}}
     payloads = [
         *[whole] * 6,

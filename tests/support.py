@@ -114,7 +114,9 @@ def assert_matches_sql(result: DataFrame, job, source: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in answer.types]
         expected = dict(zip(answer.columns, types, strict=True))
         assert dict(result.dtypes) == expected, f"{result.dtypes} != {expected}"
-        assert_same_rows(list(map(tuple, result.select(answer.columns).collect())), answer.fetchall())
+        assert_same_rows(
+            list(map(tuple, result.select(answer.columns).collect())), answer.fetchall()
+        )
 
 
 def parquet_files(folder: Path) -> dict[Path, int]:

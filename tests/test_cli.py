@@ -42,13 +42,17 @@ def test_a_report_is_stored_under_its_name(spark, source, target):
 
     run(spark, parse(f"log_silences --source {folder} --target {target} --longer-than 100"))
 
-    assert_rows(Store(spark, target).table("log_silences").read(), "seconds events_hour_before", (101, 2))
+    assert_rows(
+        Store(spark, target).table("log_silences").read(), "seconds events_hour_before", (101, 2)
+    )
 
 
 def test_a_settings_file_names_a_database(spark, sources, tmp_path):
     database, folder = Database.embedded(spark, "reporting"), sources["awkward"]
     settings = tmp_path / "reporting.toml"
-    settings.write_text(f'url = "{database.url}"\nschema = "reporting"\n[options]\nbatchsize = "50"\n')
+    settings.write_text(
+        f'url = "{database.url}"\nschema = "reporting"\n[options]\nbatchsize = "50"\n'
+    )
 
     run(spark, parse(f"course_activity --source {folder} --target {settings} --as-of 2024-06-29"))
 

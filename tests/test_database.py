@@ -44,11 +44,14 @@ def test_all_marts_load_from_one_database_into_another(
         assert_matches_sql(reporting.mart(job.__name__).read(), job, sources["awkward"])
 
 
-def test_an_extract_equals_its_table_and_serves_as_a_source(spark, sources, platform_database, target):
+def test_an_extract_equals_its_table_and_serves_as_a_source(
+    spark, sources, platform_database, target
+):
     for _ in range(2):
         extract_table(spark, platform_database, target, table=COURSES)
 
-    original, extracted = Platform(spark, sources["awkward"]).courses, Platform(spark, target).courses
+    original = Platform(spark, sources["awkward"]).courses
+    extracted = Platform(spark, target).courses
     assert extracted.dtypes == original.dtypes
     assert bag(extracted) == bag(original)
 
@@ -62,7 +65,9 @@ def test_the_database_joins_enrolments_as_spark_does(spark, sources, platform_da
 
 
 def test_ad_hoc_sql_runs_in_the_database(spark, platform_database):
-    answer = stages.query_scan(spark, platform_database, query="SELECT COUNT(*) AS n FROM {mdl_role}")
+    answer = stages.query_scan(
+        spark, platform_database, query="SELECT COUNT(*) AS n FROM {mdl_role}"
+    )
 
     assert_rows(answer, "n", (5,))
 

@@ -41,7 +41,11 @@ def crowd(spark, source):
         spark,
         source(
             categories=table(
-                "id name path", (1, "Arts", "/1"), (2, "Health", "/2"), (3, "", "/1/3"), (4, "", "/2/4")
+                "id name path",
+                (1, "Arts", "/1"),
+                (2, "Health", "/2"),
+                (3, "", "/1/3"),
+                (4, "", "/2/4"),
             ),
             courses=table("id category", (1, 3), (2, 4)),
         ),

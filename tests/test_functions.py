@@ -43,7 +43,13 @@ CASES = {
     "network": (
         "string",
         network_of,
-        {"010.4.0.9": "010.4", "::1": "ipv6", "10.4.0.9\n": "unknown", "1.2.3": "unknown", None: "unknown"},
+        {
+            "010.4.0.9": "010.4",
+            "::1": "ipv6",
+            "10.4.0.9\n": "unknown",
+            "1.2.3": "unknown",
+            None: "unknown",
+        },
     ),
     "utc time": (
         "long",

@@ -57,6 +57,10 @@ def test_a_course_that_everybody_takes_does_not_merge_programmes(spark, source):
         roles=[{"id": 5, "shortname": "student"}],
         methods=table("id courseid", *{(course, course) for _, course in enrolments}, roleid=5),
         enrolments=table("userid enrolid", *enrolments),
+        courses=table("id category", (20, 3), (21, 4), (22, 4)),
+        categories=table(
+            "id name path", (1, "Arts", "/1"), (2, "Law", "/2"), (3, "", "/1/3"), (4, "", "/2/4")
+        ),
     )
 
     courses = {row.course_id: row for row in graphs.course_communities(spark, folder).collect()}
@@ -66,3 +70,11 @@ def test_a_course_that_everybody_takes_does_not_merge_programmes(spark, source):
     assert len(set.union(*groups)) == 3
     assert courses[induction].cohesion < 0.5 < courses[20].cohesion
     assert tuple(courses[40]) == (40, 40, 1, 1, None)
+
+    alignment = graphs.community_alignment(spark, folder)
+    assert_rows(
+        alignment.where("categories > 0 OR community_id = 40"),
+        "categories principal_category alignment",
+        (2, "Law", 2 / 3),
+        (0, None, None),
+    )

@@ -26,7 +26,9 @@ from tests.support import assert_matches_sql, assert_rows, at, bag, parquet_file
         (maintenance.erase_deleted_users, DataFrameWriter, "partitionBy"),
     ],
 )
-def test_a_stopped_job_is_finished_by_a_rerun_and_then_stable(spark, sources, target, job, owner, step):
+def test_a_stopped_job_is_finished_by_a_rerun_and_then_stable(
+    spark, sources, target, job, owner, step
+):
     folder = sources["awkward"]
     with stopped_at(owner, step, after=1):
         job(spark, folder, target)
@@ -61,7 +63,9 @@ def test_the_roster_refresh_recomputes_only_affected_users(spark, source, target
     handed_over = [{"id": 10, "op": "update", "changed_at": 1, "userid": 2}]
     roster = maintenance.roster_incremental_refresh(spark, platform("new", handed_over), target)
 
-    assert_rows(roster, "user_id username enrolment_id", (1, "new", None), (2, "new", 10), (3, "old", 30))
+    assert_rows(
+        roster, "user_id username enrolment_id", (1, "new", None), (2, "new", 10), (3, "old", 30)
+    )
 
 
 def test_history_skips_changes_that_change_nothing(spark, source):
@@ -119,7 +123,9 @@ def test_rebuilding_a_period_replaces_that_period_alone(spark, source, target):
         return source(log=table("timecreated", *zip(times), userid=1, courseid=1, crud=crud))
 
     maintenance.rebuild_user_stats(spark, platform("r"), target)
-    counters = maintenance.rebuild_user_stats(spark, platform("c"), target, ending=date(2024, 3, 11))
+    counters = maintenance.rebuild_user_stats(
+        spark, platform("c"), target, ending=date(2024, 3, 11)
+    )
 
     assert_rows(
         counters,
@@ -131,7 +137,9 @@ def test_rebuilding_a_period_replaces_that_period_alone(spark, source, target):
 
 
 def test_repair_keeps_real_repeats_and_rows_that_the_log_has_lost(spark, source, target):
-    log = table("timecreated userid", (100, 7), (100, 7), (200, None), (50, 8), component=CONFERENCE)
+    log = table(
+        "timecreated userid", (100, 7), (100, 7), (200, None), (50, 8), component=CONFERENCE
+    )
     for _ in range(2):
         marts.conference_events(spark, source(log=log), target)
     pruned = source(log=log[:3])
@@ -161,7 +169,9 @@ def test_erasure_leaves_no_trace_in_any_file_of_any_event_mart(spark, source, ta
         mart = maintenance.erase_deleted_users(spark, source(log=log, users=users), target)
 
     assert_rows(mart, "id erased", (1, True), (2, True), (3, True), (4, False))
-    stored = [row for file in parquet_files(Path(target)) for row in pq.read_table(file).to_pylist()]
+    stored = [
+        row for file in parquet_files(Path(target)) for row in pq.read_table(file).to_pylist()
+    ]
     assert {row["ip_address"] for row in stored} == {None, "192.0.2.3"}
     assert {row["user_id"] for row in stored} == {None, 3, "3"}
     assert parquet_files(untouched) == before
@@ -169,7 +179,9 @@ def test_erasure_leaves_no_trace_in_any_file_of_any_event_mart(spark, source, ta
 
 def test_a_text_roster_gets_its_integers_back(spark):
     columns = "enrolment_id string, user_id string, enrol_courseid string, enrol_roleid string"
-    text = spark.createDataFrame([("2", "9007199254740993.0", "nan", "nan"), ("3", None, "7", "5")], columns)
+    text = spark.createDataFrame(
+        [("2", "9007199254740993.0", "nan", "nan"), ("3", None, "7", "5")], columns
+    )
 
     typed = maintenance.retype_roster(spark, {"text_roster": text})
 
@@ -189,4 +201,6 @@ def test_corrected_categories_leave_orphans_and_loops_as_they_were(spark, source
     graphs.category_path_rebuild(spark, source(categories=categories), target)
 
     corrected = Store(spark, target).table("corrected_categories").read()
-    assert_rows(corrected, "id path depth", (1, "/1", 1), (2, "/1/2", 2), (3, "/old", 9), (4, "/old", 9))
+    assert_rows(
+        corrected, "id path depth", (1, "/1", 1), (2, "/1/2", 2), (3, "/old", 9), (4, "/old", 9)
+    )

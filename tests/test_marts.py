@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from coursemart import Platform, marts
+from coursemart import Platform, audits, marts
 from coursemart.marts.refresh import RefreshRun
 from coursemart.operators.layout import LayoutError
 from coursemart.sources.platform import COURSES, NEXT_COURSES
@@ -24,7 +24,11 @@ CATEGORIES = table(
     (20, "Orphan", "/99/20"),
 )
 COURSE_ROWS = table(
-    "id category enddate", (1, 0, 0), (2, 1, at("2023-07-01")), (3, 12, at("2100-01-01")), (4, 20, None)
+    "id category enddate",
+    (1, 0, 0),
+    (2, 1, at("2023-07-01")),
+    (3, 12, at("2100-01-01")),
+    (4, 20, None),
 )
 
 
@@ -92,7 +96,9 @@ def test_the_roster_keeps_unenrolled_users_and_reads_zero_as_never(spark, source
     )
 
 
-def test_activity_has_a_strict_cutoff_and_takes_names_from_the_stored_catalog(spark, source, target):
+def test_activity_has_a_strict_cutoff_and_takes_names_from_the_stored_catalog(
+    spark, source, target
+):
     marts.course_catalog(spark, source(categories=CATEGORIES, courses=COURSE_ROWS), target)
     columns = "courseid timeend userid statsreads statswrites"
     february = at("2023-02-01")
@@ -151,6 +157,24 @@ def test_a_stopped_refresh_is_finished_by_the_next_start(spark, sources, target,
     assert len(list(journal.glob("*.started-*Z"))) == 5 + records_written % 2
 
 
+def test_drift_from_the_source_is_counted_per_mart(spark, source, target):
+    marts.refresh_all_marts(spark, source(courses=COURSE_ROWS, log=events((1, 100, 7))), target)
+    moved_on = source(
+        courses=[COURSE_ROWS[0] | {"fullname": "Renamed"}, *COURSE_ROWS[1:3]],
+        log=events((1, 100, 7), (2, 100, 7)),
+    )
+
+    assert_rows(
+        audits.mart_drift_audit(spark, moved_on, target),
+        "mart stored_rows missing_rows surplus_rows",
+        ("course_catalog", 4, 1, 2),
+        ("course_catalog_v2", 4, 1, 2),
+        ("enrolment_roster", 0, 0, 0),
+        ("course_activity", 0, 0, 0),
+        ("conference_events", 1, 1, 0),
+    )
+
+
 def test_an_export_replaces_the_one_before(spark, source, target):
     marts.export_delimited(spark, source(courses=COURSE_ROWS), target)
     marts.export_delimited(spark, source(courses=[{"id": 8, "fullname": 'a|"b"'}]), target)

@@ -18,7 +18,8 @@ DROPOUT_FACTS = """
     SELECT userid, courseid, count(*) FILTER (age < 28), NOT bool_or(age >= 28 AND age < 84),
            userid % 5 = 0
     FROM (
-        SELECT *, (timecreated - min(timecreated) OVER (PARTITION BY userid, courseid)) / 86400 AS age
+        SELECT *,
+               (timecreated - min(timecreated) OVER (PARTITION BY userid, courseid)) / 86400 AS age
         FROM mdl_logstore_standard_log WHERE userid > 0 AND courseid > 0
     )
     GROUP BY userid, courseid
@@ -76,7 +77,9 @@ def test_dropout_risk_ranks_better_than_counting_early_events(spark, target):
 def test_dropout_risk_sees_neither_later_events_nor_held_out_outcomes(spark, sources, target):
     folder = sources["awkward"]
     risks = models.dropout_risk(spark, folder, target)
-    assert_rows(risks, "user_id course_id early_events dropped held_out", *ask(folder, DROPOUT_FACTS))
+    assert_rows(
+        risks, "user_id course_id early_events dropped held_out", *ask(folder, DROPOUT_FACTS)
+    )
     before = bag(risks, "user_id course_id risk")
     assert all(0 <= risk <= 1 for _, _, risk in before)
 
@@ -206,7 +209,9 @@ def test_category_suggestions_come_from_the_training_titles_alone(spark, source)
         *[(1, 11, "Drawing"), (2, 11, "Painting"), (3, 12, "Nursing basics")],
         *[(5, 13, "Torts"), (6, None, " NURSING BASICS "), (7, 99, None)],
     )
-    suggested = models.course_category_suggestion(spark, source(categories=categories, courses=courses))
+    suggested = models.course_category_suggestion(
+        spark, source(categories=categories, courses=courses)
+    )
 
     by_course = {row.course_id: row[-2:] for row in suggested.collect()}
     assert by_course[3] == by_course[6] == ("Health", 1.0)

@@ -1,4 +1,4 @@
-"""The general operators against brute force, with limits low enough to force their hot-key paths."""
+"""The general operators against brute force, with limits low enough to force the hot-key paths."""
 
 from collections import Counter
 from itertools import combinations
@@ -18,7 +18,9 @@ from tests.support import assert_matches_sql, assert_rows, bag
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_aggregates_carry_across_slices(spark, descending):
     dice = Random(1)
-    rows = [(dice.choice([1, 1, 2, None]), n, dice.choice([None, 1, 5, -3])) for n in range(-50, 250)]
+    rows = [
+        (dice.choice([1, 1, 2, None]), n, dice.choice([None, 1, 5, -3])) for n in range(-50, 250)
+    ]
     result = with_preceding(
         spark.createDataFrame(rows, "key long, place long, value long"),
         keys=["key"],
@@ -70,7 +72,9 @@ def test_best_cover(spark, monkeypatch, list_length):
     spans = [(3, 0, 5, 1), (1, intervals.NO_START, -60, 2), (1, 70, intervals.NO_END, 3)]
     for cover in dice.sample(range(4, 200), 70):
         start = dice.randrange(-70, 70)
-        spans.append((dice.choice([1, 1, 2]), start, start + dice.choice([-1, 0, 1, 2, 7, 40]), cover))
+        spans.append(
+            (dice.choice([1, 1, 2]), start, start + dice.choice([-1, 0, 1, 2, 7, 40]), cover)
+        )
     points = [(key, time) for key in (1, 1, 2, 3, 4, None) for time in range(-80, 120)]
 
     result = intervals.with_best_cover(
@@ -81,7 +85,9 @@ def test_best_cover(spark, monkeypatch, list_length):
     )
 
     def best(key, time):
-        return max((c for k, start, end, c in spans if k == key and start <= time < end), default=None)
+        return max(
+            (c for k, start, end, c in spans if k == key and start <= time < end), default=None
+        )
 
     assert_rows(result, "key time cover", *((*point, best(*point)) for point in points))
 
@@ -90,7 +96,9 @@ def test_best_cover(spark, monkeypatch, list_length):
 def test_frequent_sets_with_wide_baskets(spark, monkeypatch, min_baskets):
     monkeypatch.setattr(itemsets, "WIDE_BASKET", 4)
     dice = Random(3)
-    baskets = [sorted(dice.sample(range(14), size)) for size in (14, 11, 9, 7, 6, 5, *[4, 3, 1] * 6)]
+    baskets = [
+        sorted(dice.sample(range(14), size)) for size in (14, 11, 9, 7, 6, 5, *[4, 3, 1] * 6)
+    ]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     found = itemsets.frequent_sets(
@@ -113,9 +121,8 @@ def test_the_widest_basket_is_not_expanded(spark):
 def parents():
     """A chain of 70 in shuffled id order, a loop of 5 with a tail, a self-loop and a lone node."""
     chain = Random(4).sample(range(100, 170), 70)
-    return dict(zip(chain, [None, *chain], strict=False)) | {
-        1: 2, 2: 3, 3: 4, 4: 5, 5: 1, 6: 1, 7: 6, 8: 8, 9: None,
-    }
+    others = {1: 2, 2: 3, 3: 4, 4: 5, 5: 1, 6: 1, 7: 6, 8: 8, 9: None}
+    return dict(zip(chain, [None, *chain], strict=False)) | others
 
 
 def walk(parents, node):
@@ -141,7 +148,9 @@ def test_walks_reach_the_top_unless_they_loop(spark, parents):
 def test_closure_gives_the_least_distances(spark, parents):
     links = spark.createDataFrame(list(parents.items()), "id long, up long")
 
-    expected = [(node, up, steps) for node in parents for steps, up in enumerate(walk(parents, node))]
+    expected = [
+        (node, up, steps) for node in parents for steps, up in enumerate(walk(parents, node))
+    ]
     assert_rows(ancestor_closure(links), "id ancestor distance", *expected)
 
 
@@ -152,7 +161,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
     components = networks.connected_components(spark.createDataFrame(edges, "high long, low long"))
 
-    expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in [*range(501, 600), 999]]
+    expected = [(node, 0) for node in range(1, 300)] + [
+        (node, 500) for node in [*range(501, 600), 999]
+    ]
     assert_rows(components, "high low", *expected)
 
 

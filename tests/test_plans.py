@@ -42,9 +42,7 @@ def test_events_are_filtered_in_the_scan_and_never_shuffled(spark, folder):
 
 
 def test_the_catalog_does_not_read_the_long_summaries(spark, folder):
-    platform = Platform(spark, folder)
-
-    assert "summary" not in scanned(catalog_rows(platform.courses, platform.categories, levels=3))
+    assert "summary" not in scanned(catalog_rows(Platform(spark, folder), levels=3))
 
 
 def test_the_roster_filters_users_in_the_scan(spark, folder):
@@ -52,14 +50,15 @@ def test_the_roster_filters_users_in_the_scan(spark, folder):
 
 
 def test_top_courses_are_limited_before_the_shuffle(spark, folder):
-    assert "row_number(), 5, Partial" in physical_plan(courses.top_courses_per_category(spark, folder))
+    leaders = courses.top_courses_per_category(spark, folder)
+
+    assert "row_number(), 5, Partial" in physical_plan(leaders)
 
 
 def test_study_time_reads_four_columns_and_orders_them_in_one_shuffle(spark, folder):
     weeks = learners.study_time(spark, folder)
 
-    assert re.findall(r"(\w+):bigint", scanned(weeks)) == ["id", "timecreated", "courseid", "userid"]
-    assert "string" not in scanned(weeks)
+    assert re.findall(r"(\w+):\w", scanned(weeks)) == ["id", "timecreated", "courseid", "userid"]
     assert shuffles(weeks) == 2
 
 

@@ -70,6 +70,17 @@ def test_a_ledger_refuses_other_columns(spark, store):
         ledger.append(spark.range(1).selectExpr("string(id) AS id"))
 
 
+def test_what_a_killed_append_left_behind_is_not_published_later(spark, store, target):
+    ledger = store.ledger("events", F.lit("2024-01-01"))
+    ledger.append(spark.range(1))
+    finished_task = "_temporary/0/task_202401010000_0001_m_000000/month=2024-01-01"
+    spark.range(1, 2).write.parquet(f"{target}/events/data/{finished_task}")
+
+    ledger.append(spark.range(1, 2))
+
+    assert_rows(ledger.read(), "id", (0,), (1,))
+
+
 def test_an_interrupted_rewrite_is_completed_by_the_next_use(spark, store, target):
     ledger = store.ledger("events", F.col("time"))
     rows = [(1, datetime(2024, 1, 5)), (2, datetime(2024, 2, 5)), (3, None)]

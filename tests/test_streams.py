@@ -42,7 +42,9 @@ def room_log(*rows):
     return table(columns, *rows, component=CONFERENCE, contextinstanceid=1, target="activity")
 
 
-def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(spark, sources, tmp_path, monkeypatch):
+def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
+    spark, sources, tmp_path, monkeypatch
+):
     folder = sources["awkward"]
     replace = Table.replace
 
@@ -95,7 +97,9 @@ def test_a_late_event_bridges_two_visits(store, deliver):
 def test_occupancy_follows_event_time_not_arrival(store, deliver):
     def room_after(*rows):
         follow_room_occupancy(deliver(log=room_log(*rows)), store).awaitTermination()
-        return tuple(store.table(ROOMS).read().select("present", "visitors", "latest.action").first())
+        return tuple(
+            store.table(ROOMS).read().select("present", "visitors", "latest.action").first()
+        )
 
     assert room_after((3, 30, "joined", 1), (4, 40, "left", 2)) == (1, 1, "left")
     assert room_after((1, 10, "joined", 2), (2, 20, "joined", 3)) == (2, 3, "left")
