@@ -16,7 +16,7 @@ from coursemart.session import build_session
 from coursemart.sources.database import Database
 from coursemart.sources.store import Store
 
-_PLACE_HELP = "a folder, or a .toml file with a database's url, schema, connections and [options]"
+_PLACE_HELP = "a folder, or a .toml file with a database's settings"
 
 
 def _place(text: str) -> str | Database:

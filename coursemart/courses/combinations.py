@@ -1,41 +1,14 @@
 """Courses that students take together."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coursemart.operators.itemsets import frequent_sets, pair_occurrences
-from coursemart.operators.joins import join_totals
+from coursemart.operators.itemsets import frequent_sets
+from coursemart.plans.co_enrolment import as_baskets, course_pairs
 from coursemart.plans.membership import course_students
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 
 
-def _baskets(students: DataFrame) -> DataFrame:
-    return students.selectExpr("user_id AS basket", "course_id AS item")
-
-
-def course_pairs(students: DataFrame, min_shared: int = 2) -> DataFrame:
-    """The pairs of courses with `min_shared` students in common, with their sizes and overlap."""
-    sizes = students.groupBy("course_id").count()
-    pairs = (
-        pair_occurrences(_baskets(students), min_shared)
-        .groupBy(F.col("item").alias("course_a"), F.col("other").alias("course_b"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-    for side in "ab":
-        size = sizes.selectExpr(f"course_id AS course_{side}", f"count AS students_{side}")
-        pairs = join_totals(pairs, size, f"course_{side}")
-    return pairs.selectExpr(
-        "course_a",
-        "course_b",
-        "shared",
-        "students_a",
-        "students_b",
-        "shared / (students_a + students_b - shared) AS overlap",
-    )
-
-
 def course_co_enrolment(spark: SparkSession, source: Source, *, min_shared: int = 2) -> DataFrame:
     """Find the pairs of courses that share students, to avoid clashes and spot duplicate shells."""
     return course_pairs(materialize(course_students(Platform(spark, source))), min_shared)
@@ -44,7 +17,7 @@ def course_co_enrolment(spark: SparkSession, source: Source, *, min_shared: int
 def course_bundles(spark: SparkSession, source: Source, *, min_students: int = 3) -> DataFrame:
     """Find the sets of three or four courses that students take together, for planning cohorts."""
     students = materialize(course_students(Platform(spark, source)))
-    sets = frequent_sets(_baskets(students), min_students, max_size=4)
+    sets = frequent_sets(as_baskets(students), min_students, max_size=4)
     return sets.selectExpr(
         "array_join(CAST(items AS array<string>), ',') AS courses",
         "array_size(items) AS size",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coursemart.defaults import AS_OF
 from coursemart.functions.epochs import DAY, midnight, utc_date, utc_month
+from coursemart.operators.joins import repeat_rows
 from coursemart.operators.running import with_position
 from coursemart.plans.events import course_events, user_events
 from coursemart.plans.hierarchy import course_names
@@ -118,8 +119,8 @@ def approx_category_overlap(spark: SparkSession, source: Source) -> DataFrame:
     lane = F.pmod(F.xxhash64("name"), 256)
     numbered = with_position(sketches.select("name"), "number", slices=[lane], order=["name"])
     pairs = (
-        numbered.where("number > 1")
-        .selectExpr("name AS other", "explode(sequence(1, number - 1)) AS number")
+        repeat_rows(numbered, F.col("number") - 1, "earlier")
+        .selectExpr("name AS other", "earlier AS number")
         .join(numbered, "number")
         .selectExpr("least(name, other) AS category_a", "greatest(name, other) AS category_b")
     )

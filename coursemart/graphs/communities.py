@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.courses.combinations import course_pairs
 from coursemart.operators.joins import join_totals
 from coursemart.operators.networks import propagate_labels
+from coursemart.plans.co_enrolment import course_pairs
 from coursemart.plans.hierarchy import course_names
 from coursemart.plans.membership import by_member, course_students
 from coursemart.sources.platform import Platform, Source

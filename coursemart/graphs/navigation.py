@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from coursemart.defaults import SESSION_GAP
 from coursemart.functions.codes import CONTEXT_LEVELS
 from coursemart.functions.columns import or_zero
-from coursemart.learners.sessions import steps_of
 from coursemart.operators.networks import pagerank
-from coursemart.plans.events import user_events
+from coursemart.plans.events import steps_of, user_events
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 

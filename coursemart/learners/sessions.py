@@ -7,19 +7,13 @@ from coursemart.defaults import SESSION_GAP
 from coursemart.functions.columns import floor_div, or_zero, total
 from coursemart.functions.epochs import utc_date, utc_time, week_start
 from coursemart.operators.intervals import with_span_start
-from coursemart.operators.timeline import Timeline, event_mark
-from coursemart.plans.events import user_events
+from coursemart.operators.timeline import event_mark
+from coursemart.plans.events import steps_of, user_events
 from coursemart.plans.membership import by_member
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 
 
-def steps_of(events: DataFrame, gap: int, *fields: str) -> DataFrame:
-    """Add the user's `next` event of the sitting, with these fields, and the `seconds` until it."""
-    steps = Timeline.of(events, "userid").with_next("next", event_mark(*fields), within=gap).events
-    return steps.withColumn("seconds", F.expr("next.timecreated - timecreated"))
-
-
 def user_sessions(spark: SparkSession, source: Source, *, gap: int = SESSION_GAP) -> DataFrame:
     """Cut each user's events into sessions, separated by more than `gap` seconds of silence.
 

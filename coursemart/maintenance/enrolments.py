@@ -4,17 +4,16 @@ The feed may be in any order and may repeat changes. Each run is given the whole
 extract, or at least every enrolment's latest change.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.columns import or_zero
 from coursemart.functions.epochs import utc_time
 from coursemart.marts.roster import ROSTER_DEFAULTS
-from coursemart.operators.intervals import NO_START
 from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.merges import replace_keys
-from coursemart.operators.running import with_preceding
-from coursemart.plans.changes import deciding_changes, is_delete
+from coursemart.operators.running import Fold, with_preceding
+from coursemart.plans.changes import EXTRACT_CHANGE_ID, deciding_changes, is_delete
 from coursemart.plans.membership import active_users, with_method, with_role_name
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import staged
@@ -88,7 +87,7 @@ def roster_incremental_refresh(
     return table.read()
 
 
-def _along_changes(steps: DataFrame, **aggregates) -> DataFrame:
+def _along_changes(steps: DataFrame, **aggregates: tuple[Fold, Column]) -> DataFrame:
     """Running aggregates over each enrolment's changes, of which one may have very many."""
     return with_preceding(
         steps,
@@ -102,7 +101,9 @@ def _along_changes(steps: DataFrame, **aggregates) -> DataFrame:
 def _turning_points(enrolments: DataFrame, changes: DataFrame) -> DataFrame:
     """The steps that alter an enrolment's `state`, which is null once it is deleted."""
     state = F.struct(*STATE_COLUMNS)
-    extracted = enrolments.select("id", F.lit(NO_START).alias("change_id"), state.alias("state"))
+    extracted = enrolments.select(
+        "id", F.lit(EXTRACT_CHANGE_ID).alias("change_id"), state.alias("state")
+    )
     delivered = changes.select(
         "id", "change_id", "changed_at", F.when(~is_delete(), state).alias("state")
     ).distinct()

@@ -7,15 +7,16 @@ from coursemart.functions.columns import total
 from coursemart.marts.events import EVENTS, KEYED_EVENTS, component_events, event_rows
 from coursemart.operators.appends import append_unseen
 from coursemart.operators.joins import count_copies, repeat_rows
+from coursemart.sources.database import DatabaseTable
 from coursemart.sources.ledgers import Ledger
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
-from coursemart.sources.store import Store
+from coursemart.sources.store import Store, Target
 
 ERASABLE_EVENTS = "erasable_conference_events"
 
 
-def remove_surplus_copies(mart: Ledger, events: DataFrame) -> DataFrame:
+def remove_surplus_copies(mart: Ledger | DatabaseTable, events: DataFrame) -> DataFrame:
     """Rewrite a keyless mart so that it has each row as often as `events`; list the rows it cut.
 
     Dropping duplicates would be wrong, because different events can agree in every stored column.
@@ -31,19 +32,18 @@ def remove_surplus_copies(mart: Ledger, events: DataFrame) -> DataFrame:
         total("kept_copies"), F.count_if(F.expr("kept_copies <> stored_copies"))
     ).first()
     if wrong:
-        repaired = repeat_rows(copies, F.col("kept_copies")).select(stored.columns)
-        mart.rewrite(repaired, keep_other_months=False)
+        mart.replace(repeat_rows(copies, F.col("kept_copies")).select(stored.columns))
     if (found := mart.read().count()) != expected:
         raise RuntimeError(f"the repaired mart has {found} rows instead of {expected}")
     return copies.where("stored_copies > kept_copies").drop("logged")
 
 
 def repair_conference_events(
-    spark: SparkSession, source: Source, target: str, *, zone: str = "UTC"
+    spark: SparkSession, source: Source, target: Target, *, zone: str = "UTC"
 ) -> DataFrame:
     """Remove the copies that repeated whole-history loads left in the `conference_events` mart."""
     events = event_rows(Platform(spark, source), zone)
-    return remove_surplus_copies(Store(spark, target).ledger(EVENTS, F.col("time")), events)
+    return remove_surplus_copies(Store(spark, target).event_mart(EVENTS, F.col("time")), events)
 
 
 def erase_users(mart: Ledger, user_ids: DataFrame) -> None:
@@ -65,7 +65,7 @@ def erase_users(mart: Ledger, user_ids: DataFrame) -> None:
     if "erased" in stored.columns:
         changes["erased"] = F.col("erased") | ~spared
     rows = stored.where(affected).join(users, "user_id", "left").withColumns(changes)
-    mart.rewrite(rows.select(stored.columns), keep_other_months=True)
+    mart.replace_months(rows.select(stored.columns))
 
 
 def erase_deleted_users(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.courses.combinations import course_pairs
 from coursemart.functions.codes import STUDENT_ROLE
 from coursemart.functions.columns import or_zero
 from coursemart.models.quality import is_held_out, report_quality
-from coursemart.operators.joins import join_totals, stack
+from coursemart.operators.joins import join_totals, repeat_rows, stack
 from coursemart.operators.running import top_rows, with_position
+from coursemart.plans.co_enrolment import course_pairs
 from coursemart.plans.membership import MEMBER_KEY, course_enrolments, with_role_name
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
@@ -78,14 +78,8 @@ def course_recommendations(
 
     # Courses without votes differ only in rank, so the best of them are among the first
     # `places` ranks beyond as many as the user already takes.
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + places))
-    popular = materialize(
-        known.groupBy("user_id")
-        .count()
-        .select("user_id", ranks.alias("rank"))
-        .join(popularity, "rank")
-        .join(known, MEMBER_KEY, "left_anti")
-    )
+    ranks = repeat_rows(known.groupBy("user_id").count(), F.col("count") + places, "rank")
+    popular = materialize(ranks.join(popularity, "rank").join(known, MEMBER_KEY, "left_anti"))
     scores = (
         stack([_rule_votes(known, min_confidence), popular.select(*MEMBER_KEY)])
         .groupBy(*MEMBER_KEY)

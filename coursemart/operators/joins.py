@@ -54,14 +54,16 @@ def count_copies(**frames: DataFrame) -> DataFrame:
     return tagged.groupBy(*columns).agg(*counts)
 
 
-def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row as many times as `copies` says; the copies of one row can span many tasks."""
-    steps = F.sequence(copies, F.lit(1).cast("long"), F.lit(-_COPIES_PER_STEP).cast("long"))
-    in_step = F.least("_remaining", F.lit(_COPIES_PER_STEP)).cast("int")
+def repeat_rows(rows: DataFrame, copies: Column, number: str = "_copy") -> DataFrame:
+    """Each row as many times as `copies` says, with each copy's `number` from 1.
+
+    Copies are made in two steps with a shuffle between, so those of one row can span many tasks.
+    """
+    firsts = F.sequence(F.lit(1), copies.cast("long"), F.lit(_COPIES_PER_STEP))
+    last = F.least(F.col(number) + _COPIES_PER_STEP - 1, copies)
     return (
         rows.where(copies > 0)
-        .withColumn("_remaining", F.explode(steps))
+        .withColumn(number, F.explode(firsts))
         .hint("rebalance")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_step)))
-        .drop("_remaining", "_copy")
+        .withColumn(number, F.explode(F.sequence(number, last)))
     )

@@ -9,6 +9,9 @@ CHANGE_SCHEMA = (
     "timemodified bigint"
 )
 
+# Stands for the extract itself, which comes before every change.
+EXTRACT_CHANGE_ID = -(2**63)
+
 
 def is_delete() -> Column:
     """Whether a change removes its enrolment. Any other change sets the whole row."""

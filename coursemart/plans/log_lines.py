@@ -45,19 +45,22 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's parsed `event`, and the `reason` for rejecting it: null for a valid line.
 
     A 'malformed' line is not exactly one JSON object. An 'invalid' one is, but lacks an integer
-    id or time, or has something other than an integer in another numeric field.
+    id or time, or has something other than an integer in another numeric field. Only such lines
+    keep their `payload`.
     """
     # Spark stops parsing after the first value, so text behind the object would go unnoticed.
     # Each payload is therefore parsed inside a list, and must be followed directly by a seal that
     # it cannot contain itself: its own hash.
-    sealed = F.format_string('{"items":[%s,{"id":%d}]}', "payload", F.xxhash64("payload"))
+    seal = F.xxhash64("payload")
+    sealed = F.concat(
+        F.lit('{"items":['), "payload", F.lit(',{"id":'), seal.cast("string"), F.lit("}]}")
+    )
 
     def parse(fields: str) -> Column:
         return F.from_json(sealed, f"items array<struct<{fields}>>, unparsed string", _STRICT_JSON)
 
     def is_one_object(items: Column) -> Column:
-        seal = F.get(items, 1)["id"].try_cast("long")
-        return F.get(items, 0).isNotNull() & (seal == F.xxhash64("payload"))
+        return F.get(items, 0).isNotNull() & (F.get(items, 1)["id"].try_cast("long") == seal)
 
     event = F.get("_parsed.items", 0)
     valid = (
@@ -73,7 +76,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     # A generator runs once per row; a plain column would be parsed again by every later filter.
     parsed = lines.withColumn("_parsed", F.explode(F.array(parse(log_schema(LOG_FIELDS)))))
-    return parsed.select(*lines.columns, event.alias("event"), reason.alias("reason"))
+    checked = parsed.select(*lines.columns, event.alias("event"), reason.alias("reason"))
+    return checked.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

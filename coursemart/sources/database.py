@@ -27,12 +27,14 @@ class Database:
     """Connection settings, all supplied by the caller.
 
     `options` go to Spark's JDBC source unchanged and carry the login. `schema` qualifies table
-    names. `connections` limits how many tasks talk to the database at once.
+    names, and `tables` gives the database's own name for any table or mart that has another there.
+    `connections` limits how many tasks talk to the database at once.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: str | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
     @classmethod
@@ -46,7 +48,8 @@ class Database:
 
     def qualified(self, table: str) -> str:
         """A table's name as SQL statements need it."""
-        return f"{self.schema}.{table}" if self.schema else table
+        name = self.tables.get(table, table)
+        return f"{self.schema}.{name}" if self.schema else name
 
     def quoted(self, column: str) -> str:
         """A column's name as SQL statements need it."""

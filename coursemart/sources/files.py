@@ -1,10 +1,14 @@
 """Small metadata files on whatever file system Spark reaches: HDFS, an object store or a disk."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -18,21 +22,21 @@ class Location:
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._file_system().exists(self._path())
+        return self._file_system.exists(self._path)
 
     def last_match(self, pattern: str) -> "Location | None":
         """Of the children that match a glob, the last in name order."""
-        matches = self._file_system().globStatus((self / pattern)._path())
+        matches = self._file_system.globStatus((self / pattern)._path)
         return self / matches[-1].getPath().getName() if matches else None
 
     def matches(self, pattern: str) -> list[str]:
         """The URIs below this folder that match a glob, in name order."""
-        found = self._file_system().globStatus((self / pattern)._path())
+        found = self._file_system.globStatus((self / pattern)._path)
         return [status.getPath().toString() for status in found or ()]
 
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
-        stream = self._file_system().open(self._path())
+        stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,7 +45,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Create a small file so that readers see either all of it or no file."""
         draft = Location(self.spark, f"{self.uri}.{uuid4().hex}.draft")
-        stream = self._file_system().create(draft._path(), False)
+        stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -50,20 +54,22 @@ class Location:
 
     def create_folder(self) -> None:
         """Create this folder and any missing parents."""
-        self._file_system().mkdirs(self._path())
+        self._file_system.mkdirs(self._path)
 
     def move_to(self, destination: "Location") -> None:
         """Give this file or folder a name that is still free."""
         if destination.exists():
             raise FileExistsError(destination.uri)
-        if not self._file_system().rename(self._path(), destination._path()):
+        if not self._file_system.rename(self._path, destination._path):
             raise OSError(f"could not move {self.uri} to {destination.uri}")
 
-    def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, _HADOOP_PATH)(self.uri)
 
-    def _file_system(self):
-        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnFolder:
@@ -75,8 +81,8 @@ class OwnFolder:
     def __init__(self, parent: Location, purpose: str) -> None:
         self.location = parent / f"{purpose}-{uuid4().hex}"
         self.location.create_folder()
-        self.location._file_system().deleteOnExit(self.location._path())
+        self.location._file_system.deleteOnExit(self.location._path)
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""
-        self.location._file_system().delete(self.location._path(), True)
+        self.location._file_system.delete(self.location._path, True)

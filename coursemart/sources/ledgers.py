@@ -54,17 +54,20 @@ class Ledger:
             .parquet(self._data.uri)
         )
 
-    def rewrite(self, rows: DataFrame, *, keep_other_months: bool) -> None:
-        """Overwrite stored rows, leaving no trace of them. `rows` may be read from this table.
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the whole table. `rows` may be derived from it."""
+        self._overwrite(rows, "static")
 
-        The new rows are first saved beside the table. If a stop interrupts the overwrite, the
-        next use of the table completes it from that copy.
-        """
+    def replace_months(self, rows: DataFrame) -> None:
+        """Overwrite the months that have any of these rows, leaving no trace of their old ones."""
+        self._overwrite(rows, "dynamic")
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        """Save the rows beside the table first, so that its next use can finish after a stop."""
         self._finish_rewrite()
         by_month = rows.withColumn("month", self._month)
         by_month.write.mode("overwrite").parquet((self._rewrite / "rows").uri)
         number = len(self._rewrite.matches("*.ready")) + 1
-        mode = "dynamic" if keep_other_months else "static"
         (self._rewrite / f"{number:012d}.ready").create_text(mode)
         self._finish_rewrite()
 

@@ -22,6 +22,8 @@ class Store:
         """The folder for a result that has to be files."""
         if isinstance(self.target, Database):
             raise ValueError(f"{name} is kept in files, so the target must be a folder")
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} does not name a folder inside the target")
         return f"{self.target}/{name}"
 
     def table(self, name: str, partition: Column | None = None) -> Table:

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.columns import or_zero
 from coursemart.functions.epochs import utc_time
-from coursemart.operators.intervals import NO_START
 from coursemart.operators.merges import add_batch
-from coursemart.plans.changes import CHANGE_SCHEMA, deciding_changes, is_delete
+from coursemart.plans.changes import CHANGE_SCHEMA, EXTRACT_CHANGE_ID, deciding_changes, is_delete
 from coursemart.plans.membership import with_method
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import staged
@@ -43,7 +42,11 @@ def follow_enrolment_changes(feed: Feed, store: Store, platform: Platform) -> St
     counts = store.table(ENROLMENT_COUNTS)
     applied = store.ledger("applied_enrolment_changes", utc_time("changed_at"))
     extracted = platform.enrolments.select(
-        "id", F.lit(NO_START).alias("change_id"), "enrolid", "status", F.lit(1).alias("weight")
+        "id",
+        F.lit(EXTRACT_CHANGE_ID).alias("change_id"),
+        "enrolid",
+        "status",
+        F.lit(1).alias("weight"),
     )
     if not counts.exists():
         counts.replace(_course_counts(extracted, platform.methods))

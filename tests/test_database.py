@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from coursemart import Database, Platform, marts, stages
+from coursemart import Database, Platform, maintenance, marts, stages
 from coursemart.sources.extracts import extract_active_enrolments, extract_table
 from coursemart.sources.platform import COURSES, LOG_LINES
 from coursemart.sources.store import Store
@@ -44,6 +44,17 @@ def test_all_marts_load_from_one_database_into_another(
         assert_matches_sql(reporting.mart(job.__name__).read(), job, sources["awkward"])
 
 
+def test_a_mart_is_repaired_under_the_name_that_the_database_has_for_it(spark, sources, reporting):
+    folder = sources["awkward"]
+    database = replace(reporting.target, tables={"conference_events": "video_events"})
+    for _ in range(2):
+        marts.conference_events(spark, folder, database)
+
+    maintenance.repair_conference_events(spark, folder, database)
+
+    assert_matches_sql(reporting.mart("video_events").read(), marts.conference_events, folder)
+
+
 def test_an_extract_equals_its_table_and_serves_as_a_source(
     spark, sources, platform_database, target
 ):

@@ -129,7 +129,7 @@ def payloads(draw):
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(st.lists(payloads(), min_size=40, max_size=80))
 def test_lines_are_judged_as_a_strict_json_parser_would(spark, lines):
-    checked = check_lines(spark.createDataFrame([(line,) for line in lines], "payload string"))
+    numbered = spark.createDataFrame(list(enumerate(lines)), "line_id long, payload string")
 
-    found = {row.payload: row.reason for row in checked.collect()}
+    found = {lines[row.line_id]: row.reason for row in check_lines(numbered).collect()}
     assert found == {line: reason_by_python(line) for line in lines}

@@ -12,7 +12,7 @@ from coursemart.operators import intervals, itemsets, networks, timeline
 from coursemart.operators.joins import repeat_rows, unseen
 from coursemart.operators.running import with_preceding
 from coursemart.operators.trees import ancestor_closure, walk_to_top
-from tests.support import assert_matches_sql, assert_rows, bag
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -171,8 +171,8 @@ def test_repeat_rows(spark):
     counts = {"none": 0, "negative": -2, "one": 1, "step": 10_000, "many": 20_001}
     rows = spark.createDataFrame(list(counts.items()), "name string, copies long")
 
-    repeated = bag(repeat_rows(rows, F.col("copies")), "name")
-    assert repeated == {(name,): copies for name, copies in counts.items() if copies > 0}
+    expected = [(name, n + 1) for name, copies in counts.items() for n in range(copies)]
+    assert_rows(repeat_rows(rows, F.col("copies"), "number"), "name number", *expected)
 
 
 def test_unseen_keeps_old_and_new_keys_alike(spark):

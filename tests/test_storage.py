@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coursemart.sources.delimited import read_delimited, write_delimited
 from coursemart.sources.files import Location
-from coursemart.sources.scratch import materialize, staged
+from coursemart.sources.scratch import materialize, scratch_folder, staged
 from tests.support import assert_rows, failing, parquet_files, stopped_at
 
 
@@ -57,6 +58,12 @@ def test_a_load_leaves_other_files_in_the_target_alone(spark, store, target):
     assert note.read_text() == "mine"
 
 
+@pytest.mark.parametrize("name", ["", "..", "../elsewhere", "/elsewhere"])
+def test_a_name_cannot_lead_out_of_the_target(store, name):
+    with pytest.raises(ValueError, match="inside the target"):
+        store.folder(name)
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(FileNotFoundError, match="nothing_here"):
         store.table("nothing_here").read()
@@ -88,7 +95,7 @@ def test_an_interrupted_rewrite_is_completed_by_the_next_use(spark, store, targe
 
     with stopped_at(DataFrameWriter, "partitionBy"):
         changed = ledger.read().where("id > 1").withColumn("id", F.col("id") * 10)
-        ledger.rewrite(changed, keep_other_months=True)
+        ledger.replace_months(changed)
     # As if the stop had come between removing February's old files and moving in the new ones.
     for file in parquet_files(Path(target, "events/data/month=2024-02-01")):
         file.unlink()
@@ -109,6 +116,13 @@ def test_scratch_copies_lie_in_the_shared_folder(spark):
     assert kept.exists() and not passing.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.none() | st.text() | st.text('|"\\\r\n #\x00\ufeff'), min_size=30))
 @example(["", None, " a ", '""', "\\", "\r", "\r\n", "\\N", "null", "007", "#", "é" * 70_000])
