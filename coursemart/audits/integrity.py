@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.columns import total
 from coursemart.functions.paths import piece_count
-from coursemart.operators.joins import stack
+from coursemart.operators.joins import join_details, stack
 from coursemart.plans.membership import active_users
 from coursemart.sources import platform as tables
 from coursemart.sources.platform import Platform, Source
@@ -108,10 +108,9 @@ def roster_gap_audit(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.isnull("role_known"), "no_role")
         .otherwise("unnamed_role")
     )
+    users = active_users(platform.users).selectExpr("id AS user_id")
     return (
-        active_users(platform.users)
-        .selectExpr("id AS user_id")
-        .join(enrolments, "user_id", "left")
+        join_details(users, enrolments, "user_id")
         .where("shortname IS NULL")
         .select("user_id", "enrolment_id", reason.alias("reason"), "enrolid", "courseid", "roleid")
     )

@@ -55,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--target", type=_place, required="target" in parameters, help=_PLACE_HELP
         )
+        command.add_argument("--save-as", help="also store the result in the target, by this name")
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -64,12 +65,13 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. A report is stored under its name if there is a target."""
     options = vars(arguments).copy()
-    name, source, target = (options.pop(key) for key in ("job", "source", "target"))
+    name, source, target, save_as = map(options.pop, ("job", "source", "target", "save_as"))
     job = JOBS[name]
     if "target" in inspect.signature(job).parameters:
-        return job(spark, source, target, **options)
-    report = job(spark, source, **options)
-    return Store(spark, target).publish(name, report) if target else report
+        result = job(spark, source, target, **options)
+    else:
+        result, save_as = job(spark, source, **options), save_as or name
+    return Store(spark, target).publish(save_as, result) if target and save_as else result
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from coursemart.operators.intervals import open_end, with_best_cover
 from coursemart.operators.joins import join_groups
 from coursemart.plans.events import component_log
 from coursemart.plans.hierarchy import course_names
-from coursemart.plans.membership import MEMBER_KEY, by_member, course_enrolments, with_role_name
+from coursemart.plans.membership import MEMBER_KEY, by_member, role_enrolments
 from coursemart.sources.platform import Platform, Source
 
 
@@ -56,7 +56,7 @@ def conference_event_roles(spark: SparkSession, source: Source) -> DataFrame:
     """
     platform = Platform(spark, source)
     enrolments = (
-        with_role_name(course_enrolments(platform), platform.roles)
+        role_enrolments(platform)
         .withColumns({"start": or_zero("timestart"), "end": open_end("timeend")})
         .select(*MEMBER_KEY, "start", "end", F.struct("start", "id", "role_name").alias("cover"))
     )

@@ -67,9 +67,9 @@ def category_subtree_totals(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("count").alias("subtree_courses"),
         )
     )
-    enrolled = of_active_users(course_enrolments(platform), platform.users)
+    enrolled = course_enrolments(platform).join(courses, "course_id").select("category", "user_id")
     user_counts = (
-        passed_up(enrolled.join(courses, "course_id").select("category", "user_id").distinct())
+        passed_up(of_active_users(enrolled.distinct(), platform.users))
         .groupBy("categoryid")
         .agg(F.count_distinct("user_id").alias("subtree_users"))
     )

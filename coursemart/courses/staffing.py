@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.codes import CONTEXT_LEVELS, STUDENT_ROLE, TEACHER_ROLES, is_action
+from coursemart.functions.codes import CONTEXT_LEVELS, is_action
 from coursemart.functions.columns import or_zero, total
 from coursemart.functions.epochs import WEEK
 from coursemart.operators.joins import join_totals
@@ -17,25 +17,11 @@ from coursemart.sources.scratch import materialize
 CONTRIBUTION_COMPONENTS = ("mod_forum", "mod_assign")
 
 
-def _member_roles(platform: Platform) -> DataFrame:
-    """One row per course and member, saying which kinds of role they hold there."""
-    role = F.coalesce("role_name", F.lit(""))
-    return (
-        course_members(platform)
-        .groupBy(*MEMBER_KEY)
-        .agg(
-            F.bool_or(role == STUDENT_ROLE).alias("studies"),
-            F.bool_or(role.isin(*TEACHER_ROLES)).alias("teaches"),
-            F.bool_or(~role.isin(STUDENT_ROLE, *TEACHER_ROLES)).alias("other"),
-        )
-    )
-
-
 def course_staffing(spark: SparkSession, source: Source) -> DataFrame:
     """Count each course's members by role, and flag the courses with students but no teacher."""
     platform = Platform(spark, source)
     counts = (
-        _member_roles(platform)
+        course_members(platform)
         .groupBy("course_id")
         .agg(
             F.count("*").alias("members"),
@@ -61,7 +47,7 @@ def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
     it are looked at one by one.
     """
     platform = Platform(spark, source)
-    members = materialize(_member_roles(platform))
+    members = materialize(course_members(platform))
     students = members.where("studies").selectExpr("course_id", "user_id AS student")
     sizes = students.groupBy("course_id").agg(F.count("*").alias("seats"))
     meetings = (
@@ -111,7 +97,7 @@ def teacher_response_time(spark: SparkSession, source: Source) -> DataFrame:
         & F.col("contextinstanceid").isNotNull()
     )
     events = materialize(
-        join_totals(in_activities, _member_roles(platform), MEMBER_KEY)
+        join_totals(in_activities, course_members(platform), MEMBER_KEY)
         .where(F.col("teaches") | (F.col("studies") & is_action("created")))
         .select("id", "timecreated", "course_id", "contextinstanceid", "teaches")
     )

@@ -9,7 +9,7 @@ from coursemart.defaults import AS_OF, WINDOW_DAYS
 from coursemart.functions.columns import or_zero
 from coursemart.functions.epochs import DAY, date_of_day, midnight, utc_time
 from coursemart.operators.intervals import merge_intervals, open_end
-from coursemart.operators.joins import join_totals
+from coursemart.operators.joins import join_totals, reduce_joined
 from coursemart.operators.running import value_counts
 from coursemart.plans.counters import course_work, recent
 from coursemart.plans.membership import MEMBER_KEY, by_member, course_enrolments, course_students
@@ -97,15 +97,9 @@ def first_access_delay(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*MEMBER_KEY)
         .agg(F.min("timestart").alias("start"))
     )
-    # Grouped by the join keys themselves, the minimum would pin a hot member to one join task.
-    delays = materialize(
-        by_member(platform.log)
-        .join(starts, MEMBER_KEY)
-        .where("timecreated >= start")
-        .groupBy(F.struct(*MEMBER_KEY).alias("member"))
-        .agg(F.expr("min(timecreated - start) AS delay"))
-        .select("member.course_id", "delay")
-    )
+    visits = by_member(platform.log).join(starts, MEMBER_KEY).where("timecreated >= start")
+    delay = F.expr("min(timecreated - start) AS delay")
+    delays = materialize(reduce_joined(visits, MEMBER_KEY, delay))
     started = delays.groupBy("course_id").agg(F.count("*").alias("started"))
 
     def percentile(percent: int) -> Column:

@@ -12,6 +12,7 @@ from coursemart.operators.intervals import (
     open_end,
     with_best_cover,
 )
+from coursemart.operators.joins import reduce_joined
 from coursemart.plans.events import user_events
 from coursemart.plans.membership import MEMBER_KEY, by_member, course_enrolments
 from coursemart.sources.platform import Platform, Source
@@ -55,15 +56,15 @@ def access_outside_enrolment(spark: SparkSession, source: Source) -> DataFrame:
     enrolments = course_enrolments(platform)
     spans = _unbroken_spans(enrolments, F.coalesce("timestart", F.lit(NO_START)))
     events = by_member(user_events(platform.log)).select(*MEMBER_KEY, "timecreated")
-    uncovered = (
-        with_best_cover(events, "timecreated", spans.withColumn("cover", F.lit(True)), MEMBER_KEY)
-        .where("cover IS NULL")
-        .groupBy(*MEMBER_KEY)
-        .agg(
-            F.count("*").alias("events"),
-            utc_time(F.min("timecreated")).alias("first_event"),
-            utc_time(F.max("timecreated")).alias("last_event"),
-        )
+    judged = with_best_cover(
+        events, "timecreated", spans.withColumn("cover", F.lit(True)), MEMBER_KEY
+    )
+    uncovered = reduce_joined(
+        judged.where("cover IS NULL"),
+        MEMBER_KEY,
+        F.count("*").alias("events"),
+        utc_time(F.min("timecreated")).alias("first_event"),
+        utc_time(F.max("timecreated")).alias("last_event"),
     )
     closed_courses = platform.courses.where("category > 0").selectExpr("id AS course_id")
     enrolled = enrolments.selectExpr(*MEMBER_KEY, "true AS enrolled").distinct()

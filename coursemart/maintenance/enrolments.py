@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursemart.functions.columns import or_zero
 from coursemart.functions.epochs import utc_time
 from coursemart.marts.roster import ROSTER_DEFAULTS
-from coursemart.operators.joins import join_totals, stack
+from coursemart.operators.joins import join_details, join_totals, stack
 from coursemart.operators.merges import replace_keys
 from coursemart.operators.running import Fold, with_preceding
 from coursemart.plans.changes import EXTRACT_CHANGE_ID, deciding_changes, is_delete
@@ -53,7 +53,7 @@ def _roster_entries(enrolments: DataFrame, platform: Platform) -> DataFrame:
 
 
 def _roster(users: DataFrame, entries: DataFrame) -> DataFrame:
-    return users.join(entries, "user_id", "left").fillna(ROSTER_DEFAULTS)
+    return join_details(users, entries, "user_id").fillna(ROSTER_DEFAULTS)
 
 
 def roster_incremental_refresh(
@@ -62,8 +62,8 @@ def roster_incremental_refresh(
     """Bring the stored `keyed_roster` up to date, recomputing only the users whom a change affects.
 
     A change affects the user who held the enrolment and the one who holds it now. The roster is
-    built from the extract if it is missing. It is stored in `buckets` partitions by user, a number
-    that must stay the same from run to run.
+    built from the extract if it is missing. It is stored in `buckets` partitions by user, and only
+    those with an affected user are rewritten.
     """
     platform = Platform(spark, source)
     users = active_users(platform.users).selectExpr("id AS user_id", "username")
@@ -83,7 +83,8 @@ def roster_incremental_refresh(
                 changed, "enrolment_id", "left_anti"
             )
             entries = kept.unionByName(_roster_entries(gained, platform))
-            replace_keys(table, affected.select("user_id"), _roster(affected, entries))
+            with staged(_roster(affected, entries)) as recomputed:
+                replace_keys(table, affected.select("user_id"), recomputed)
     return table.read()
 
 

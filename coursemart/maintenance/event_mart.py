@@ -1,5 +1,7 @@
 """Corrections to the event marts, which otherwise only grow."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Store, Target
 
+logger = logging.getLogger(__name__)
+
 ERASABLE_EVENTS = "erasable_conference_events"
 
 
@@ -52,8 +56,9 @@ def erase_users(mart: Ledger, user_ids: DataFrame) -> None:
     If the mart has an `erased` column, the rows are marked there.
     """
     stored = mart.read_by_month()
-    id_type = stored.schema["user_id"].dataType
-    users = user_ids.select(F.col("id").cast(id_type).alias("user_id"), F.lit(True).alias("_erase"))
+    for folder in mart.abandoned_folders():
+        logger.warning("%s was left by a killed load and may hold erased users; remove it", folder)
+    users = user_ids.selectExpr("id AS user_id", "true AS _erase")
     months = stored.join(users, "user_id", "left_semi").select("month").distinct().collect()
     if not months:
         return
@@ -71,21 +76,20 @@ def erase_users(mart: Ledger, user_ids: DataFrame) -> None:
 def erase_deleted_users(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Erase the accounts that the platform has deleted from every event mart in the target.
+    """Erase the accounts that the platform has deleted from the keyed event marts in the target.
 
-    No row is removed, so event counts stay right. Returns `erasable_conference_events`, a keyed
-    mart that this job keeps current and that shows which of its rows were erased.
+    No row is removed, so event counts stay right. Returns `erasable_conference_events`, which this
+    job keeps current and which shows the rows that were erased. The keyless mart cannot be served
+    this way: its next load would not recognise the erased rows, and would add them again.
     """
     store = Store(spark, target)
-    erasable, *others = (
-        store.ledger(name, F.col("time")) for name in (ERASABLE_EVENTS, EVENTS, KEYED_EVENTS)
-    )
+    erasable = store.ledger(ERASABLE_EVENTS, F.col("time"))
     events = component_events(spark, source).select(
         "id", "time", "action", "course_id", "user_id", "ip_address", F.lit(False).alias("erased")
     )
     append_unseen(erasable, events, "id")
 
     deleted = Platform(spark, source).users.where("deleted = 1")
-    for mart in filter(Ledger.exists, (erasable, *others)):
+    for mart in filter(Ledger.exists, (erasable, store.ledger(KEYED_EVENTS, F.col("time")))):
         erase_users(mart, deleted)
     return erasable.read()

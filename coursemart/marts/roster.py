@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.codes import NO_ROLE
+from coursemart.operators.joins import join_details
 from coursemart.operators.layout import Layout, with_utc_times
 from coursemart.plans.membership import active_users, with_role_name
 from coursemart.sources.platform import Platform, Source
@@ -65,14 +66,14 @@ def joined_roster(platform: Platform) -> DataFrame:
     """One row per enrolment of an active user, or one for a user without any; values are raw.
 
     The role is the one that the enrolment method gives. Enrolments meet their methods first, so
-    the wide user rows are shuffled once at most.
+    the wide user rows are never shuffled by method.
     """
     users = pick(active_users(platform.users), USER_COLUMNS)
-    enrolments = pick(platform.enrolments, ENROLMENT_COLUMNS | {"userid": "userid"})
+    enrolments = pick(platform.enrolments, ENROLMENT_COLUMNS | {"userid": "id"})
     named_methods = with_role_name(platform.methods, platform.roles)
     methods = pick(named_methods, METHOD_COLUMNS | {"id": "method_id"})
     detailed = enrolments.join(methods, F.expr("enrol_user_enrolid = method_id"), "left")
-    return users.join(detailed, F.expr("id = userid"), "left").drop("userid", "method_id")
+    return join_details(users, detailed.drop("method_id"), "id")
 
 
 def roster_rows(platform: Platform) -> DataFrame:

@@ -63,8 +63,7 @@ def course_category_suggestion(
         .scalar()
     )
     elected = (
-        _title_words(courses)
-        .join(word_votes(training, min_share).hint("rebalance"), "word")
+        join_totals(_title_words(courses), word_votes(training, min_share), "word")
         .groupBy("course_id", "label")
         .agg(F.sum("vote").alias("vote"))
         .groupBy("course_id")
@@ -87,5 +86,6 @@ def course_category_suggestion(
         "avg(int(suggested_category = principal_category)) AS accuracy",
         "avg(int(commonest = principal_category)) AS baseline_accuracy",
     )
-    report_quality(Store(spark, target), "course_category_suggestion", figures)
-    return suggestions.drop("commonest")
+    store = Store(spark, target)
+    report_quality(store, "course_category_suggestion", figures)
+    return store.publish("course_category_suggestion", suggestions.drop("commonest"))

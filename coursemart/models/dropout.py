@@ -123,7 +123,7 @@ def dropout_risk(
         train_dropout_model(profiles).write().overwrite().save(folder)
     model = PipelineModel.load(folder)
 
-    risks = model.transform(profiles).select(
+    scored = model.transform(profiles).select(
         "user_id",
         "course_id",
         "early_events",
@@ -131,6 +131,7 @@ def dropout_risk(
         "held_out",
         vector_to_array("probability")[1].alias("risk"),
     )
+    risks = store.publish("dropout_risk", scored)
     tested = risks.where("held_out")
     both_outcomes = F.count_distinct("dropped") == 2
     figures = tested.agg(

@@ -95,7 +95,7 @@ def course_activity_forecast(
     settings = materialize(
         _best_settings(_cases(series, earlier).where(F.col("week_end") <= origin))
     )
-    forecasts = (
+    rows = (
         _cases(series, [origin])
         .join(settings, "ahead", "left")
         .fillna(1.0, ["decay", "factor"])
@@ -107,10 +107,12 @@ def course_activity_forecast(
             (F.col("factor") * _level()).alias("forecast"),
         )
     )
+    store = Store(spark, target)
+    forecasts = store.publish("course_activity_forecast", rows)
     figures = forecasts.agg(
         F.count("*").alias("course_weeks"),
         total(F.expr("abs(forecast - actual)")).alias("absolute_error"),
         total(F.expr("abs(last_known - actual)")).alias("baseline_absolute_error"),
     )
-    report_quality(Store(spark, target), "course_activity_forecast", figures)
+    report_quality(store, "course_activity_forecast", figures)
     return forecasts

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.codes import STUDENT_ROLE
 from coursemart.functions.columns import or_zero
 from coursemart.models.quality import is_held_out, report_quality
 from coursemart.operators.joins import join_totals, repeat_rows, stack
 from coursemart.operators.running import top_rows, with_position
 from coursemart.plans.co_enrolment import course_pairs
-from coursemart.plans.membership import MEMBER_KEY, course_enrolments, with_role_name
+from coursemart.plans.membership import MEMBER_KEY, student_enrolments
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Store, Target
@@ -18,8 +17,7 @@ from coursemart.sources.store import Store, Target
 def _taken_courses(platform: Platform) -> DataFrame:
     """Each student's courses; a held-out student with several has the newest one `hidden`."""
     taken = (
-        with_role_name(course_enrolments(platform), platform.roles)
-        .where(F.col("role_name") == STUDENT_ROLE)
+        student_enrolments(platform)
         .groupBy(*MEMBER_KEY)
         .agg(F.max("id").alias("enrolment"))
     )

@@ -84,9 +84,10 @@ def fit_centres(shares: DataFrame, tolerance: float = 1e-3, max_passes: int = 10
 def learner_segments(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Group the users into five study styles; store their sizes and mean shares as `segments`."""
     shares = materialize(tool_shares(Platform(spark, source).log))
-    segmented = _assign(shares, fit_centres(shares)).drop("cost")
+    store = Store(spark, target)
+    segmented = store.publish("learner_segments", _assign(shares, fit_centres(shares)).drop("cost"))
     summary = segmented.groupBy("segment").agg(
         F.count("*").alias("users"), *(F.avg(name).alias(name) for name in TOOLS)
     )
-    Store(spark, target).mart("segments").replace(summary)
+    store.mart("segments").replace(summary)
     return segmented

@@ -94,7 +94,7 @@ def _sweep(points: DataFrame, at: str, intervals: DataFrame, keys: list[str]) ->
     ends = intervals.select(
         *keys, "cover", shift.alias("_shift"), F.explode(F.array("start", last)).alias(at)
     )
-    shifts = ends.select(*keys, "_shift").distinct()
+    shifts = materialize(ends.select(*keys, "_shift").distinct())
     probes = points.join(shifts, keys).withColumn("_probe", F.lit(True))
 
     # Flipping the sign bit keeps the blocks in order across 0.

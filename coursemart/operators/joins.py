@@ -29,6 +29,26 @@ def join_groups(
     return join_totals(rows, totals.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def join_details(owners: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """A left join of one to many, in which one owner may have a large share of the details.
+
+    Adaptive execution cannot split the right side of a left join, but it can split either side of
+    an inner one. So the owners without details are found separately.
+    """
+    without = owners.join(details.select(key).distinct(), key, "left_anti")
+    return stack([owners.join(details, key), without])
+
+
+def reduce_joined(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the result of a join by the join's own keys.
+
+    Spark would do that inside the join's tasks, and then cannot split a hot key between tasks.
+    Grouping by the keys as one struct costs only a shuffle of partial results.
+    """
+    reduced = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return reduced.select("_keys.*", *reduced.columns[1:])
+
+
 def unseen(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The offered rows whose key is not stored yet.
 

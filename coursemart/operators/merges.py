@@ -11,8 +11,7 @@ from coursemart.sources.tables import Table
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """Remove the stored rows that match `keys`, wherever they lie, and add `rows`."""
-    leaving = table.read().join(keys, keys.columns, "left_semi")
-    touched = table.partitions_of(leaving.unionByName(rows))
+    touched = {*table.partitions_holding(keys), *table.partitions_of(rows)}
     if touched:
         stored = table.read(touched)
         kept = stored.join(keys, keys.columns, "left_anti")

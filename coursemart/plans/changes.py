@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.operators.running import one_per_key
+
 CHANGE_SCHEMA = (
     "change_id bigint, op string, changed_at bigint, id bigint, userid bigint, status bigint, "
     "enrolid bigint, timestart bigint, timeend bigint, modifierid bigint, timecreated bigint, "
@@ -19,7 +21,5 @@ def is_delete() -> Column:
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Each enrolment's change with the highest `change_id`, reduced before the shuffle."""
-    rest = [column for column in changes.columns if column != "id"]
-    latest = F.max_by(F.struct(*rest), "change_id")
-    return changes.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
+    """Each enrolment's change with the highest `change_id`."""
+    return one_per_key(changes, "id", F.max_by, "change_id")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.running import top_rows
+from coursemart.operators.running import one_per_key
 
 # The log's columns and their types.
 LOG_FIELDS = {
@@ -92,7 +92,7 @@ def valid_lines(checked: DataFrame) -> DataFrame:
 
 def first_deliveries(valid: DataFrame) -> DataFrame:
     """One row per event, as its valid line with the lowest `line_id` has it."""
-    return top_rows(valid, ["id"], [F.col("line_id")], 1).drop("place")
+    return one_per_key(valid, "id", F.min_by, "line_id")
 
 
 def delivery_delay() -> Column:

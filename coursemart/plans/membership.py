@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.functions.codes import STUDENT_ROLE
+from coursemart.functions.codes import STUDENT_ROLE, TEACHER_ROLES
 from coursemart.sources.platform import Platform
 
 # What identifies one user's membership of one course.
@@ -44,13 +44,32 @@ def course_enrolments(platform: Platform) -> DataFrame:
     )
 
 
-def course_members(platform: Platform) -> DataFrame:
-    """`course_id`, `user_id` and `role_name` of every enrolment of an active user."""
-    named = with_role_name(course_enrolments(platform), platform.roles)
-    return of_active_users(named, platform.users).select(*MEMBER_KEY, "role_name")
+def role_enrolments(platform: Platform) -> DataFrame:
+    """The course enrolments with their `role_name`."""
+    return with_role_name(course_enrolments(platform), platform.roles)
+
+
+def student_enrolments(platform: Platform) -> DataFrame:
+    """The course enrolments that make their user a student."""
+    return role_enrolments(platform).where(F.col("role_name") == STUDENT_ROLE)
 
 
 def course_students(platform: Platform) -> DataFrame:
     """One row per `course_id` and active `user_id` who is a student there."""
-    students = course_members(platform).where(F.col("role_name") == STUDENT_ROLE)
-    return students.select(*MEMBER_KEY).distinct()
+    students = student_enrolments(platform).select(*MEMBER_KEY).distinct()
+    return of_active_users(students, platform.users)
+
+
+def course_members(platform: Platform) -> DataFrame:
+    """One row per course and active member: whether they are a student, a teacher or another."""
+    role = F.coalesce("role_name", F.lit(""))
+    members = (
+        role_enrolments(platform)
+        .groupBy(*MEMBER_KEY)
+        .agg(
+            F.bool_or(role == STUDENT_ROLE).alias("studies"),
+            F.bool_or(role.isin(*TEACHER_ROLES)).alias("teaches"),
+            F.bool_or(~role.isin(STUDENT_ROLE, *TEACHER_ROLES)).alias("other"),
+        )
+    )
+    return of_active_users(members, platform.users)

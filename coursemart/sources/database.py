@@ -1,5 +1,6 @@
 """Relational databases over JDBC: the platform's own as a source, a reporting one as a target."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from coursemart.sources.scratch import scratch_folder, staged
 
+logger = logging.getLogger(__name__)
+
 INSERT_BATCH_ROWS = 1000
 
 _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
@@ -153,6 +156,7 @@ class DatabaseTable:
         expected, found = already_stored + rows.count(), self._row_count()
         if found != expected:
             raise RuntimeError(f"{table} holds {found} rows after the load instead of {expected}")
+        logger.info("%s holds %d rows", table, found)
 
     def _row_count(self) -> int:
         query = f"SELECT COUNT(*) AS stored_rows FROM {self.database.qualified(self.name)}"

@@ -5,6 +5,7 @@ skip the months it does not need. A ledger takes one writer at a time.
 """
 
 import json
+import logging
 from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from coursemart.functions.epochs import month_of
 from coursemart.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 
 class Ledger:
     """An append-only table whose rows are filed under the month of `time`."""
@@ -38,6 +41,10 @@ class Ledger:
         self._finish_rewrite()
         return self._scan(self._data)
 
+    def abandoned_folders(self) -> list[str]:
+        """Working folders that killed loads left behind. Readers skip them, but they hold rows."""
+        return self._data.matches("{.spark-staging-*,_temporary}")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, creating the table if it is missing."""
         if not self.exists():
@@ -53,6 +60,7 @@ class Ledger:
             .partitionBy("month")
             .parquet(self._data.uri)
         )
+        logger.info("appended to %s", self._data.uri)
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the whole table. `rows` may be derived from it."""

@@ -7,6 +7,7 @@ rows are written only once. A table takes one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from posixpath import basename
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from coursemart.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 _WHOLE = "all"
 
 
@@ -42,7 +45,10 @@ class Table:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, so that a replay must skip it."""
-        return self._edition().batch_id >= batch_id
+        newest = self._edition().batch_id
+        if newest > batch_id:
+            raise RuntimeError(f"{self._root.uri} is ahead of its stream; was the checkpoint lost?")
+        return newest == batch_id
 
     def partitions(self) -> list[str]:
         """Labels of the stored partitions."""
@@ -54,6 +60,12 @@ class Table:
             return [_WHOLE]
         return sorted(rows.agg(F.collect_set(self._label())).first()[0])
 
+    def partitions_holding(self, keys: DataFrame) -> list[str]:
+        """Labels of the partitions in which rows that match `keys` are stored."""
+        label = F.regexp_extract(F.input_file_name(), r"/part=([^/]+)\.[ab]/[^/]+$", 1)
+        matching = self.read().withColumn("_label", label).join(keys, keys.columns, "left_semi")
+        return sorted(matching.agg(F.collect_set("_label")).first()[0])
+
     def folders(self) -> list[str]:
         """The folders that hold the table now, for tools that read Parquet directly."""
         return [self._folder(label, slot) for label, slot in sorted(self._edition().slots.items())]
@@ -100,6 +112,7 @@ class Table:
         )
         record = self._root / f"_published/{after.number:012d}.json"
         record.create_text(json.dumps(asdict(after)))
+        logger.info("published load %d of %s", after.number, self._root.uri)
 
     def _write(self, rows: DataFrame, before: _Edition) -> dict[str, str]:
         """Write each partition's rows to its idle slot; return the slots that were written."""

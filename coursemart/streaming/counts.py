@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.codes import is_failed_login, is_read, is_write
 from coursemart.functions.columns import floor_div
-from coursemart.functions.epochs import month_of, utc_time, week_end
+from coursemart.functions.epochs import utc_time, week_end
 from coursemart.operators.joins import stack
 from coursemart.operators.merges import upsert_batch
 from coursemart.plans.events import course_events, user_events
@@ -51,7 +51,7 @@ def count_with_users(
 def follow_course_activity(feed: Feed, store: Store, platform: Platform) -> StreamingQuery:
     """Keep `live_course_weeks` current from arriving log files, with the names as of this start."""
     names = materialize(course_names(platform.courses, platform.categories).drop("main_category"))
-    table = store.table(COURSE_WEEKS, partition=month_of("timeend"))
+    table = store.table(COURSE_WEEKS, partition=feed.period_of("timeend"))
     key = ["courseid", "timeend"]
     events = course_events(feed.read_log(store, _WORK_COLUMNS)).withColumn(
         "timeend", utc_time(week_end("timecreated"))
@@ -67,18 +67,18 @@ def follow_course_activity(feed: Feed, store: Store, platform: Platform) -> Stre
 
 
 def stream_course_activity(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
 ) -> DataFrame:
     """Stream the log into weekly users, reads and writes per course, and return those totals."""
     platform, store = Platform(spark, source), Store(spark, target)
     follow = partial(follow_course_activity, platform=platform)
-    replay(in_any_order(platform.log, "id", _WORK_COLUMNS), store, COURSE_WEEKS, follow)
+    replay(in_any_order(platform.log, "id", _WORK_COLUMNS), store, COURSE_WEEKS, follow, period)
     return store.table(COURSE_WEEKS).read()
 
 
 def follow_failed_logins(feed: Feed, store: Store) -> StreamingQuery:
     """Keep one row in `failed_login_alerts` per address and window with too many failed logins."""
-    table = store.table(LOGIN_ALERTS, partition=month_of("window_start"))
+    table = store.table(LOGIN_ALERTS, partition=feed.period_of("window_start"))
     key = ["ip", "window_start"]
     slide = ALERT_WINDOW_SECONDS // 2
     latest_start = floor_div("timecreated", slide) * slide
@@ -97,10 +97,10 @@ def follow_failed_logins(feed: Feed, store: Store) -> StreamingQuery:
 
 
 def stream_failed_login_alerts(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
 ) -> DataFrame:
     """Stream the log into alerts for addresses with ten or more failed logins in ten minutes."""
     store = Store(spark, target)
     deliveries = in_any_order(Platform(spark, source).log, "id", _LOGIN_COLUMNS)
-    replay(deliveries, store, LOGIN_ALERTS, follow_failed_logins)
+    replay(deliveries, store, LOGIN_ALERTS, follow_failed_logins, period)
     return store.table(LOGIN_ALERTS).read()

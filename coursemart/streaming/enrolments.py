@@ -55,12 +55,10 @@ def follow_enrolment_changes(feed: Feed, store: Store, platform: Platform) -> St
         history = extracted
         if applied.exists():
             history = history.unionByName(applied.read().select(extracted.columns))
-        before = deciding_changes(history.join(changes, "id", "left_semi"))
-        newer = (
-            deciding_changes(changes)
-            .join(before.select("id", F.struct("*").alias("before")), "id", "left")
-            .where("before IS NULL OR change_id > before.change_id")
-        )
+        latest = deciding_changes(changes)
+        known = deciding_changes(history.join(latest, "id", "left_semi"))
+        paired = latest.join(known.select("id", F.struct("*").alias("before")), "id", "left")
+        newer = paired.where("before IS NULL OR change_id > before.change_id")
         with staged(newer) as effective:
             moves = effective.selectExpr(
                 "stack(2, enrolid, status, weight, before.enrolid, before.status, -before.weight)"

@@ -60,7 +60,7 @@ def follow_log_lines(feed: Feed, store: Store) -> StreamingQuery:
     """
     accepted = store.ledger("streamed_events", utc_time("received_at"))
     quarantine = store.ledger("streamed_quarantine", utc_time("received_at"))
-    counts = store.table(HOURLY_COUNTS, partition=month_of("hour_start"))
+    counts = store.table(HOURLY_COUNTS, partition=feed.period_of("hour_start"))
     hour_start = utc_time(F.try_subtract("timecreated", F.pmod("timecreated", HOUR)))
 
     def take_in(checked: DataFrame, batch_id: int) -> None:
@@ -78,8 +78,10 @@ def follow_log_lines(feed: Feed, store: Store) -> StreamingQuery:
     return feed.for_each_batch(lines, store, HOURLY_COUNTS, take_in)
 
 
-def stream_log_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_log_ingest(
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
+) -> DataFrame:
     """Stream the shipped log lines into hourly counts of events and late events per tool."""
     lines, store = Platform(spark, source).log_lines, Store(spark, target)
-    replay(in_order_of(lines, "line_id"), store, HOURLY_COUNTS, follow_log_lines)
+    replay(in_order_of(lines, "line_id"), store, HOURLY_COUNTS, follow_log_lines, period)
     return store.table(HOURLY_COUNTS).read()

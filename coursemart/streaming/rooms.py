@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.codes import is_action, is_view_of
 from coursemart.functions.columns import floor_div, total
-from coursemart.functions.epochs import utc_month, utc_time
+from coursemart.functions.epochs import utc_date, utc_time
 from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.merges import merge_batch
 from coursemart.operators.timeline import event_mark
@@ -127,8 +127,8 @@ def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
     An outer join of two streams would need a watermark and lose late rows. So joins are stored in
     `live_room_joins`, and each batch matches anew the views in the partitions that it can affect.
     """
-    views = store.table(VIEWS, partition=utc_month("timecreated"))
-    joins = store.table("live_room_joins", partition=utc_month("timecreated"))
+    views = store.table(VIEWS, partition=feed.period_of(utc_date("timecreated")))
+    joins = store.table("live_room_joins", partition=feed.period_of(utc_date("timecreated")))
 
     def shifted(events: DataFrame, *seconds: int) -> DataFrame:
         times = F.array(*(F.col("timecreated") + shift for shift in seconds))
@@ -155,12 +155,12 @@ def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
 
 
 def stream_view_to_join(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
 ) -> DataFrame:
     """Stream the log into room-page views and the joins after them, to see who did not get in."""
     store = Store(spark, target)
     deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
-    replay(deliveries, store, VIEWS, follow_room_views)
+    replay(deliveries, store, VIEWS, follow_room_views, period)
     views = store.table(VIEWS).read()
     return views.select(
         F.col("id").alias("view_id"),

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coursemart.functions.columns import ColumnOrName, as_column, or_zero
 from coursemart.plans.log_lines import log_schema
 from coursemart.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from coursemart.sources.files import Location, OwnFolder
@@ -31,14 +32,25 @@ class Feed:
 
     With `every`, such as '1 minute', a stream keeps running. Without, it takes what has arrived and
     stops; its next start goes on from there. No stream drops a row for being late.
-    `state_partitions` overrides the session's shuffle partitions, and is fixed by the first start.
+
+    Two settings are fixed by a stream's first start. `period` ('month', 'week' or 'day') is the
+    stretch of time that a stored partition covers, and so the least that a batch rewrites.
+    `state_partitions` overrides the session's shuffle partitions.
     """
 
     inbox: str
     every: str | None = None
     batch_bytes: int = 64 * 2**30
+    period: str = "month"
     state_partitions: int | None = None
 
+    def period_of(self, time: ColumnOrName) -> Column:
+        """The first date of the period that holds a date or zoneless timestamp."""
+        day = as_column(time).cast("date")
+        return {"month": F.trunc(day, "month"), "week": F.trunc(day, "week"), "day": day}[
+            self.period
+        ]
+
     def read(self, store: Store, schema: str) -> DataFrame:
         """The arriving rows, read with a declared schema."""
         return (
@@ -53,9 +65,15 @@ class Feed:
 
     def start(self, writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
         """Start a stream that keeps its progress beside the table `name`."""
+        spark = store.spark
+        chosen = Location(spark, store.folder(f"_checkpoints/{name}.period"))
+        if not chosen.exists():
+            chosen.create_text(self.period)
+        if chosen.read_text() != self.period:
+            raise ValueError(f"{name} is stored by {chosen.read_text()}, not by {self.period}")
+
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = store.folder(f"_checkpoints/{name}")
-        spark = store.spark
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
@@ -86,15 +104,19 @@ def in_any_order(rows: DataFrame, key: str, columns: Sequence[str] = ("*",)) ->
 
 
 def in_order_of(rows: DataFrame, key: str) -> DataFrame:
-    """Cut rows into deliveries of like size in ascending order of `key`."""
-    shares = [step / REPLAY_DELIVERIES for step in range(1, REPLAY_DELIVERIES)]
-    cuts = rows.agg(F.percentile_approx(key, shares)).first()[0] or []
+    """Cut rows into deliveries in ascending order of `key`, the same way on every run."""
+    low, high = rows.agg(or_zero(F.min(key)), or_zero(F.max(key))).first()
+    cuts = [low + (high - low) * step // REPLAY_DELIVERIES for step in range(1, REPLAY_DELIVERIES)]
     passed = ((F.col(key) > cut).cast("int") for cut in cuts)
     return rows.withColumn("delivery", sum(passed, F.lit(0)))
 
 
 def replay(
-    deliveries: DataFrame, store: Store, name: str, start: Callable[[Feed, Store], StreamingQuery]
+    deliveries: DataFrame,
+    store: Store,
+    name: str,
+    start: Callable[[Feed, Store], StreamingQuery],
+    period: str = "month",
 ) -> None:
     """Backfill a stream's table from stored rows, which arrive in its inbox in several deliveries.
 
@@ -106,10 +128,10 @@ def replay(
     waiting = OwnFolder(Location(store.spark, store.folder("_outbox")), name).location
     deliveries.write.mode("append").partitionBy("delivery").parquet(waiting.uri)
     # Every state partition writes files in every batch, so small input gets no more than it fills.
-    useful = max(
-        len(waiting.matches("delivery=*/part-*")), store.spark.sparkContext.defaultParallelism
-    )
-    feed = Feed(inbox.uri, state_partitions=min(useful, shuffle_partitions(store.spark)))
+    file_count = len(waiting.matches("delivery=*/part-*"))
+    useful = max(file_count // REPLAY_DELIVERIES, store.spark.sparkContext.defaultParallelism)
+    partitions = min(useful, shuffle_partitions(store.spark))
+    feed = Feed(inbox.uri, period=period, state_partitions=partitions)
     for number in range(REPLAY_DELIVERIES):
         files = f"delivery={number}"
         if not (inbox / files).exists():

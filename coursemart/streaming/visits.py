@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coursemart.defaults import SESSION_GAP
 from coursemart.functions.codes import is_write
 from coursemart.functions.columns import floor_div
-from coursemart.functions.epochs import utc_month, utc_time
+from coursemart.functions.epochs import utc_date, utc_time
 from coursemart.operators.intervals import merge_intervals
 from coursemart.plans.events import course_events
 from coursemart.plans.membership import MEMBER_KEY, by_member
@@ -29,7 +29,7 @@ def follow_course_visits(feed: Feed, store: Store, gap: int = SESSION_GAP) -> St
     instead. They are filed by their end, and a batch leaves alone those that ended too long before
     its earliest event.
     """
-    table = store.table(VISITS, partition=utc_month("end"))
+    table = store.table(VISITS, partition=feed.period_of(utc_date("end")))
 
     def extend_visits(events: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -44,8 +44,8 @@ def follow_course_visits(feed: Feed, store: Store, gap: int = SESSION_GAP) -> St
             )
             .drop("cell")
         )
-        earliest = events.agg(utc_month(F.min("timecreated") - gap)).first()[0] or date.max
-        in_reach = [month for month in table.partitions() if month >= str(earliest)]
+        (earliest,) = events.agg(feed.period_of(utc_date(F.min("timecreated") - gap))).first()
+        in_reach = [label for label in table.partitions() if label >= str(earliest or date.max)]
         if in_reach:
             pieces = pieces.unionByName(table.read(in_reach))
         visits = merge_intervals(pieces, MEMBER_KEY, gap=gap, sums=["events", "writes"])
@@ -56,12 +56,12 @@ def follow_course_visits(feed: Feed, store: Store, gap: int = SESSION_GAP) -> St
 
 
 def stream_course_visits(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
 ) -> DataFrame:
     """Stream the log into each user's visits to each course, and return those visits."""
     store = Store(spark, target)
     deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
-    replay(deliveries, store, VISITS, follow_course_visits)
+    replay(deliveries, store, VISITS, follow_course_visits, period)
     visits = store.table(VISITS).read()
     return visits.select(
         "user_id",

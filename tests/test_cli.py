@@ -47,6 +47,14 @@ def test_a_report_is_stored_under_its_name(spark, source, target):
     )
 
 
+def test_what_a_load_returns_can_be_saved_too(spark, source, store, target):
+    folder = source(next_courses=[{"id": 4}])
+
+    run(spark, parse(f"catalog_merge --source {folder} --target {target} --save-as changes"))
+
+    assert_rows(store.table("changes").read(), "id change", (4, "insert"))
+
+
 def test_a_settings_file_names_a_database(spark, sources, tmp_path):
     database, folder = Database.embedded(spark, "reporting"), sources["awkward"]
     settings = tmp_path / "reporting.toml"

@@ -61,7 +61,9 @@ def test_the_roster_refresh_recomputes_only_affected_users(spark, source, target
 
     maintenance.roster_incremental_refresh(spark, platform("old", []), target)
     handed_over = [{"id": 10, "op": "update", "changed_at": 1, "userid": 2}]
-    roster = maintenance.roster_incremental_refresh(spark, platform("new", handed_over), target)
+    roster = maintenance.roster_incremental_refresh(
+        spark, platform("new", handed_over), target, buckets=3
+    )
 
     assert_rows(
         roster, "user_id username enrolment_id", (1, "new", None), (2, "new", 10), (3, "old", 30)
@@ -152,16 +154,15 @@ def test_repair_keeps_real_repeats_and_rows_that_the_log_has_lost(spark, source,
     assert maintenance.repair_conference_events(spark, pruned, target).isEmpty()
 
 
-def test_erasure_leaves_no_trace_in_any_file_of_any_event_mart(spark, source, target):
+def test_erasure_leaves_no_trace_in_any_file_of_the_keyed_marts(spark, source, target):
     log = table(
         "timecreated userid ip",
         *[(at("2024-01-05"), 1, "192.0.2.1"), (at("2024-01-06"), 2, "192.0.2.2")],
         *[(at("2024-02-05"), 2, "192.0.2.2"), (at("2024-03-05"), 3, "192.0.2.3")],
         component=CONFERENCE,
     )
-    marts.conference_events(spark, source(log=log), target)
     marts.load_new_events(spark, source(log=log), target)
-    untouched = Path(target, "conference_events/data/month=2024-03-01")
+    untouched = Path(target, "keyed_conference_events/data/month=2024-03-01")
     before = parquet_files(untouched)
 
     for deleted in ([1], [1, 2]):
@@ -173,8 +174,8 @@ def test_erasure_leaves_no_trace_in_any_file_of_any_event_mart(spark, source, ta
         row for file in parquet_files(Path(target)) for row in pq.read_table(file).to_pylist()
     ]
     assert {row["ip_address"] for row in stored} == {None, "192.0.2.3"}
-    assert {row["user_id"] for row in stored} == {None, 3, "3"}
-    assert parquet_files(untouched) == before
+    assert {row["user_id"] for row in stored} == {None, 3}
+    assert before and parquet_files(untouched) == before
 
 
 def test_a_text_roster_gets_its_integers_back(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemart import Platform, courses, learners, marts
 from coursemart.marts.catalog import catalog_rows
 from coursemart.marts.roster import roster_rows
-from coursemart.operators.joins import join_totals
+from coursemart.operators.joins import join_details, join_totals, reduce_joined
 from tests.support import physical_plan
 
 
@@ -62,17 +62,28 @@ def test_study_time_reads_four_columns_and_orders_them_in_one_shuffle(spark, fol
     assert shuffles(weeks) == 2
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark):
+JOINS = {
+    "rows with their totals": lambda rows,
+    keys: join_totals(rows, rows.groupBy("key").count(), "key"),
+    "owners with details": lambda rows, keys: join_details(keys, rows, "key"),
+    "a join and its reduction": lambda rows, keys: reduce_joined(
+        rows.join(keys, "key"), ["key"], F.max("value")
+    ),
+}
+
+
+@pytest.mark.parametrize("join", JOINS)
+def test_a_hot_key_is_split_without_being_forced(spark, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    rows = session.range(200_000, numPartitions=8).select(
-        F.expr("if(id % 3 = 0, 0, id) AS key"), F.xxhash64("id").alias("value")
-    )
+    numbers = session.range(200_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
 
-    joined = join_totals(rows, rows.groupBy("key").count(), "key").where("value + count = 0")
-    joined.collect()
+    digest = JOINS[join](rows, numbers.toDF("key")).selectExpr("max(hash(*))")
+    digest.collect()
 
-    assert "skew=true" in physical_plan(joined)
+    assert "skew=true" in physical_plan(digest)

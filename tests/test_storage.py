@@ -82,6 +82,7 @@ def test_what_a_killed_append_left_behind_is_not_published_later(spark, store, t
     ledger.append(spark.range(1))
     finished_task = "_temporary/0/task_202401010000_0001_m_000000/month=2024-01-01"
     spark.range(1, 2).write.parquet(f"{target}/events/data/{finished_task}")
+    assert [Path(folder).name for folder in ledger.abandoned_folders()] == ["_temporary"]
 
     ledger.append(spark.range(1, 2))
 

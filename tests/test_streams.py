@@ -28,11 +28,11 @@ def deliver(source, tmp_path):
     inbox.mkdir()
     numbers = count()
 
-    def drop(**tables):
+    def drop(period="month", **tables):
         (alias,) = tables
         file = Path(source(**tables), f"{TABLES[alias]}.parquet")
         shutil.move(file, inbox / f"{next(numbers)}.parquet")
-        return Feed(str(inbox))
+        return Feed(str(inbox), period=period)
 
     return drop
 
@@ -83,10 +83,11 @@ def test_a_running_event_feed_takes_each_file_once_across_a_restart(spark, store
     assert_rows(spark.read.parquet(store.folder(LIVE_EVENTS)), "id", (1,), (2,))
 
 
-def test_a_late_event_bridges_two_visits(store, deliver):
+@pytest.mark.parametrize("period", ["month", "day"])
+def test_a_late_event_bridges_two_visits(store, deliver, period):
     def visits_after(*times):
         log = table("timecreated", *zip(times), userid=1, courseid=1)
-        follow_course_visits(deliver(log=log), store).awaitTermination()
+        follow_course_visits(deliver(period, log=log), store).awaitTermination()
         return store.table(VISITS).read()
 
     before, after = APRIL - 1800, APRIL + 1800
@@ -94,6 +95,18 @@ def test_a_late_event_bridges_two_visits(store, deliver):
     assert_rows(visits_after(APRIL), "start end events", (before, after, 3))
 
 
+def test_a_stream_refuses_a_table_that_it_would_corrupt(store, deliver, target):
+    log = [{"timecreated": APRIL, "userid": 1, "courseid": 1}]
+    for _ in range(2):
+        follow_course_visits(deliver(log=log), store).awaitTermination()
+
+    with pytest.raises(ValueError, match="stored by month"):
+        follow_course_visits(deliver("day", log=log), store)
+    shutil.rmtree(Path(target, "_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="ahead of its stream"):
+        follow_course_visits(deliver(log=log), store).awaitTermination()
+
+
 def test_occupancy_follows_event_time_not_arrival(store, deliver):
     def room_after(*rows):
         follow_room_occupancy(deliver(log=room_log(*rows)), store).awaitTermination()
