@@ -56,11 +56,11 @@ def stays(log: DataFrame, longest: int = LONGEST_STAY) -> DataFrame:
     after `longest` seconds, whichever comes first.
     """
     moves = is_action("joined", "left") & (F.col("userid") > 0)
-    mark = event_mark("action")
+    ending = F.when(is_action("ended"), event_mark("action"))
     joins = (
         Timeline.of(room_events(log).where(moves | is_action("ended")), "room_id")
-        .with_nearest("meeting_end", F.when(is_action("ended"), mark), later=True)
-        .with_next("own_move", mark, within=longest, among=["userid"])
+        .with_nearest("meeting_end", ending, later=True)
+        .with_next("own_move", "action", within=longest, among=["userid"])
         .events.where(is_action("joined"))
     )
     closing = F.least("meeting_end", "own_move")
@@ -122,7 +122,7 @@ def conference_reconnects(spark: SparkSession, source: Source, *, within: int =
     joins = user_events(room_events(Platform(spark, source).log)).where(is_action("joined"))
     return (
         Timeline.of(joins, "userid")
-        .with_next("again", event_mark(), within=within, among=["room_id"])
+        .with_next("again", within=within, among=["room_id"])
         .events.groupBy(network_of("ip").alias("network"), "origin")
         .agg(
             F.count("*").alias("joins"),

@@ -2,8 +2,8 @@
 
 from datetime import date
 
-# The reporting date. No job reads the clock, so a rerun gives the same rows; the command line
-# passes today's date.
+# The reporting date. No result depends on the clock, so a rerun gives the same rows; the command
+# line passes today's date.
 AS_OF = date(2024, 6, 29)
 
 # How far back from the reporting date the activity reports look.

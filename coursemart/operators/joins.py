@@ -56,9 +56,8 @@ def unseen(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     small delivery is checked against the recent end of a long history only.
     """
     lowest = offered.agg(F.min(key)).scalar()
-    return offered.join(stored.select(key).where(F.col(key) >= lowest), key, "left_anti").select(
-        offered.columns
-    )
+    candidates = stored.select(key).where(F.col(key) >= lowest)
+    return offered.join(candidates, key, "left_anti").select(offered.columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from coursemart.operators.running import with_preceding
 from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import materialize
 
+LOG_ORDER = ("timecreated", "id")
 PERIOD_SECONDS = 6 * HOUR
 
 # A burst is cut into blocks of 2 ** ID_BLOCK_BITS consecutive ids.
@@ -29,7 +30,7 @@ def burst_limit(spark: SparkSession, all_rows: int) -> int:
 
 def event_mark(*fields: str) -> Column:
     """An event as a struct that compares in the log's order and carries some of its fields."""
-    return F.struct("timecreated", "id", *fields)
+    return F.struct(*LOG_ORDER, *fields)
 
 
 @dataclass(frozen=True)
@@ -70,33 +71,34 @@ class Timeline:
             self.events,
             keys=[self.key, *among],
             slices=self.slices,
-            order=["timecreated", "id"],
+            order=LOG_ORDER,
             aggregates={name: (F.min if later else F.max, mark)},
             descending=later,
         )
         return replace(self, events=events)
 
     def with_next(
-        self, name: str, mark: Column, *, within: int, among: Sequence[str] = ()
+        self, name: str, *fields: str, within: int, among: Sequence[str] = ()
     ) -> "Timeline":
-        """Add the `mark` of the key's next event, if that comes at most `within` seconds later."""
+        """Add the mark of the key's next event, if that comes at most `within` seconds later."""
         if len(self.slices) > 1:
-            events = self.with_nearest(name, mark, later=True, among=among).events
+            events = self.with_nearest(name, event_mark(*fields), later=True, among=among).events
         else:
-            events = _look_ahead(self.events, [self.key, *among], name, mark, within)
+            events = _look_ahead(self.events, [self.key, *among], name, fields, within)
         soon = F.col(f"{name}.timecreated") - F.col("timecreated") <= within
         return replace(self, events=events.withColumn(name, F.when(soon, F.col(name))))
 
 
 def _look_ahead(
-    events: DataFrame, keys: Sequence[str], name: str, mark: Column, within: int
+    events: DataFrame, keys: Sequence[str], name: str, fields: Sequence[str], within: int
 ) -> DataFrame:
     """Without bursts one shuffle suffices: each period borrows the `within` seconds after it."""
-    periods = F.sequence(floor_div(F.col("timecreated") - within, PERIOD_SECONDS), "_period")
-    in_order = Window.partitionBy(*keys, "_seen_from").orderBy("timecreated", "id")
+    own_period = floor_div("timecreated", PERIOD_SECONDS)
+    periods = F.sequence(floor_div(F.col("timecreated") - within, PERIOD_SECONDS), own_period)
+    in_order = Window.partitionBy(*keys, "_period").orderBy(*LOG_ORDER)
+    following = (F.lead(field).over(in_order).alias(field) for field in (*LOG_ORDER, *fields))
     return (
-        events.withColumn("_seen_from", F.explode(periods))
-        .withColumn(name, F.lead(mark).over(in_order))
-        .where("_seen_from = _period")
-        .drop("_seen_from")
+        events.withColumn("_period", F.explode(periods))
+        .withColumn(name, F.struct(*following))
+        .where(F.col("_period") == own_period)
     )

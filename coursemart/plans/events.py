@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.codes import CONFERENCE_COMPONENT, context_label, is_read, is_write
 from coursemart.functions.epochs import local_time
-from coursemart.operators.timeline import Timeline, event_mark
+from coursemart.operators.timeline import Timeline
 
 # The log columns that `readable_events` needs.
 READABLE_FROM = (
@@ -45,7 +45,7 @@ def room_events(log: DataFrame) -> DataFrame:
 
 def steps_of(events: DataFrame, gap: int, *fields: str) -> DataFrame:
     """Add the user's `next` event of the sitting, with these fields, and the `seconds` until it."""
-    steps = Timeline.of(events, "userid").with_next("next", event_mark(*fields), within=gap).events
+    steps = Timeline.of(events, "userid").with_next("next", *fields, within=gap).events
     return steps.withColumn("seconds", F.expr("next.timecreated - timecreated"))
 
 

@@ -1,18 +1,21 @@
-"""Live counts that Spark keeps in its state store: course weeks and failed logins."""
+"""Live counts that Spark keeps in its state store: course weeks and failed logins.
+
+Both count distinct users exactly. A set of users per key would be one state entry that grows
+without bound, so each key and user is an entry of its own, and only its first sighting is counted.
+"""
 
-from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coursemart.functions.codes import is_failed_login, is_read, is_write
+from coursemart.functions.codes import is_failed_login
 from coursemart.functions.columns import floor_div
 from coursemart.functions.epochs import utc_time, week_end
 from coursemart.operators.joins import stack
-from coursemart.operators.merges import upsert_batch
-from coursemart.plans.events import course_events, user_events
+from coursemart.operators.merges import merge_batch, upsert_batch
+from coursemart.plans.events import course_events, read_write_counts, user_events
 from coursemart.plans.hierarchy import course_names
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
@@ -30,40 +33,46 @@ _WORK_COLUMNS = ("timecreated", "courseid", "userid", "crud")
 _LOGIN_COLUMNS = ("timecreated", "action", "target", "ip", "userid")
 
 
-def count_with_users(
-    events: DataFrame, keys: Sequence[str], users: str, counts: Mapping[str, Column]
-) -> DataFrame:
-    """Per key of a stream: its exact distinct `users`, and how many events meet each condition.
+def _week_updates(events: DataFrame) -> DataFrame:
+    """Per batch, a row for each user who is new to a course week, and one with its totals so far.
 
-    A set of users per key would be one state entry that grows without bound. Instead each key and
-    user is an entry of its own, which passes on only its first sighting to be counted.
+    Every event counts for its user and for user 0, who stands for everybody. One aggregation thus
+    does all the work, and reduces a busy user's events before they are shuffled. In a stream the
+    current time identifies the batch, also when the batch is run again.
     """
-    first_sightings = user_events(events).select(*keys, "userid").dropDuplicates()
-    flagged = stack(
-        [
-            first_sightings.select(*keys, F.lit(True).alias(users)),
-            events.select(*keys, *(test.alias(name) for name, test in counts.items())),
-        ]
+    return (
+        events.withColumn("batch", F.current_timestamp())
+        .withColumn("who", F.explode(F.array(F.lit(0), "userid")))
+        .groupBy("courseid", week_end("timecreated").alias("timeend"), "who")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"), *read_write_counts())
+        .where("who = 0 OR is_new")
+        .select(
+            "courseid",
+            utc_time("timeend").alias("timeend"),
+            (F.col("who") > 0).cast("long").alias("users"),
+            "statsreads",
+            "statswrites",
+        )
     )
-    return flagged.groupBy(*keys).agg(*(F.count_if(name).alias(name) for name in (users, *counts)))
 
 
 def follow_course_activity(feed: Feed, store: Store, platform: Platform) -> StreamingQuery:
     """Keep `live_course_weeks` current from arriving log files, with the names as of this start."""
     names = materialize(course_names(platform.courses, platform.categories).drop("main_category"))
     table = store.table(COURSE_WEEKS, partition=feed.period_of("timeend"))
-    key = ["courseid", "timeend"]
-    events = course_events(feed.read_log(store, _WORK_COLUMNS)).withColumn(
-        "timeend", utc_time(week_end("timecreated"))
-    )
-    weeks = count_with_users(
-        events, key, "users", {"statsreads": is_read(), "statswrites": is_write()}
-    )
 
-    def store_weeks(changed: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, changed.join(names, "courseid", "left"), batch_id, key)
+    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        totals = (F.max(name).alias(name) for name in ("statsreads", "statswrites"))
+        return (
+            stack([stored, updates])
+            .groupBy("courseid", "timeend")
+            .agg(F.sum("users").alias("users"), *totals)
+            .join(names, "courseid", "left")
+        )
 
-    return feed.for_each_batch(weeks, store, COURSE_WEEKS, store_weeks)
+    updates = _week_updates(course_events(feed.read_log(store, _WORK_COLUMNS)))
+    merge = partial(merge_batch, table, combine=combine)
+    return feed.for_each_batch(updates, store, COURSE_WEEKS, merge)
 
 
 def stream_course_activity(
@@ -86,12 +95,13 @@ def follow_failed_logins(feed: Feed, store: Store) -> StreamingQuery:
     failures = (
         feed.read_log(store, _LOGIN_COLUMNS)
         .where(is_failed_login() & F.col("ip").isNotNull())
-        .withColumn("window_start", F.explode(starts))
+        .select("ip", F.explode(starts).alias("window_start"), "userid")
     )
     alerts = (
-        count_with_users(failures, key, "accounts", {"failures": F.lit(True)})
+        stack([failures.drop("userid"), user_events(failures).dropDuplicates()])
+        .groupBy(*key)
+        .agg(F.count_if(F.isnull("userid")).alias("failures"), F.count("userid").alias("accounts"))
         .where(F.col("failures") >= ALERT_FAILURES)
-        .select(*key, "failures", "accounts")
     )
     return feed.for_each_batch(alerts, store, LOGIN_ALERTS, partial(upsert_batch, table, keys=key))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemart import Platform, courses, learners, marts
 from coursemart.marts.catalog import catalog_rows
 from coursemart.marts.roster import roster_rows
-from coursemart.operators.joins import join_details, join_totals, reduce_joined
+from coursemart.operators.joins import join_details, join_totals, reduce_joined, unseen
 from tests.support import physical_plan
 
 
@@ -62,6 +62,14 @@ def test_study_time_reads_four_columns_and_orders_them_in_one_shuffle(spark, fol
     assert shuffles(weeks) == 2
 
 
+def test_the_lowest_offered_key_reaches_the_scan_of_the_history(spark, folder):
+    fresh = unseen(spark.range(10**6, 10**6 + 5), Platform(spark, folder).log, "id")
+
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(id,ScalarSubquery", physical_plan(fresh)
+    )
+
+
 JOINS = {
     "rows with their totals": lambda rows,
     keys: join_totals(rows, rows.groupBy("key").count(), "key"),
