@@ -18,6 +18,7 @@ from coursemart.plans.membership import active_users, with_method, with_role_nam
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import staged
 from coursemart.sources.store import Store, Target
+from coursemart.sources.tables import Table
 
 # The columns whose change opens a new version of an enrolment.
 STATE_COLUMNS = ("userid", "enrolid", "status", "timestart", "timeend")
@@ -56,6 +57,22 @@ def _roster(users: DataFrame, entries: DataFrame) -> DataFrame:
     return join_details(users, entries, "user_id").fillna(ROSTER_DEFAULTS)
 
 
+def _recompute_affected(
+    roster: Table, users: DataFrame, changes: DataFrame, platform: Platform
+) -> None:
+    """Rebuild the affected users' rows from their untouched entries and the changed ones."""
+    entries = roster.read().where("enrolment_id IS NOT NULL").drop("username")
+    changed = changes.selectExpr("id AS enrolment_id")
+    gained = _roster_entries(changes.where(~is_delete()), platform)
+    lost = entries.join(changed, "enrolment_id", "left_semi")
+    owners = lost.unionByName(gained).select("user_id").distinct()
+    with staged(join_totals(users, owners, "user_id", "left_semi")) as affected:
+        theirs = entries.join(affected, "user_id", "left_semi")
+        untouched = theirs.join(changed, "enrolment_id", "left_anti")
+        with staged(_roster(affected, untouched.unionByName(gained))) as recomputed:
+            replace_keys(roster, affected.select("user_id"), recomputed)
+
+
 def roster_incremental_refresh(
     spark: SparkSession, source: Source, target: str | None = None, *, buckets: int = 8
 ) -> DataFrame:
@@ -71,20 +88,8 @@ def roster_incremental_refresh(
     table = Store(spark, target).table("keyed_roster", partition=bucket)
     if not table.exists():
         table.replace(_roster(users, _roster_entries(platform.enrolments, platform)))
-
-    stored = table.read().where("enrolment_id IS NOT NULL").drop("username")
     with staged(deciding_changes(platform.enrolment_changes)) as changes:
-        changed = changes.selectExpr("id AS enrolment_id")
-        gained = changes.where(~is_delete())
-        losers = stored.join(changed, "enrolment_id", "left_semi").select("user_id")
-        owners = losers.union(gained.select("userid")).distinct()
-        with staged(join_totals(users, owners, "user_id", "left_semi")) as affected:
-            kept = stored.join(affected, "user_id", "left_semi").join(
-                changed, "enrolment_id", "left_anti"
-            )
-            entries = kept.unionByName(_roster_entries(gained, platform))
-            with staged(_roster(affected, entries)) as recomputed:
-                replace_keys(table, affected.select("user_id"), recomputed)
+        _recompute_affected(table, users, changes, platform)
     return table.read()
 
 
