@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def full_uri(self) -> str:
+        """The absolute URI with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -43,11 +47,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file so that readers see either all of it or no file."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file so that readers see either all of it or no file."""
         draft = Location(self.spark, f"{self.uri}.{uuid4().hex}.draft")
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
