@@ -28,9 +28,7 @@ def append_unseen(table: Appendable, rows: DataFrame, key: str) -> None:
     table.append(not_yet_in(table, rows, key))
 
 
-def append_missing_copies(table: Appendable, rows: DataFrame) -> None:
-    """For a table without a key: top up each distinct row to the number of copies offered."""
-    if table.exists():
-        copies = count_copies(_offered=rows, _stored=table.read())
-        rows = repeat_rows(copies, F.expr("_offered - _stored")).select(rows.columns)
-    table.append(rows)
+def missing_copies(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """For a table without a key: each distinct row as often as it is offered more than stored."""
+    copies = count_copies(_offered=offered, _stored=stored)
+    return repeat_rows(copies, F.expr("_offered - _stored")).select(offered.columns)

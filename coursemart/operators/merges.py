@@ -1,55 +1,46 @@
 """Changing some rows of a stored table while rewriting only the partitions that hold them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.joins import join_groups
 from coursemart.sources.tables import Table
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Remove the stored rows that match `keys`, wherever they lie, and add `rows`."""
-    touched = {*table.partitions_holding(keys), *table.partitions_of(rows)}
-    if touched:
-        stored = table.read(touched)
-        kept = stored.join(keys, keys.columns, "left_anti")
-        table.replace(kept.unionByName(rows).select(stored.columns), partitions=touched)
+def stored_beside(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """What the partitions of these rows hold, and their labels. A missing table holds nothing."""
+    if not table.exists():
+        return rows.limit(0), []
+    touched = table.partitions_of(rows)
+    return table.read(touched), touched
 
 
-def merge_batch(
-    table: Table,
-    rows: DataFrame,
-    batch_id: int,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, batch_id: int | None = None
 ) -> None:
-    """Store `combine(stored, rows)` for the partitions that a stream's batch falls into.
+    """Remove the stored rows that match `keys`, and add `rows`.
 
-    A batch that the table already holds is skipped, so `combine` may add things up.
+    The keys must include whatever decides a row's partition, so no other partition is read.
     """
-    if table.has_batch(batch_id):
+    if not table.exists():
+        table.replace(rows, batch_id=batch_id)
         return
-    touched = table.partitions_of(rows) if table.exists() else []
-    stored = table.read(touched) if touched else rows.limit(0)
-    table.replace(combine(stored, rows), partitions=touched, batch_id=batch_id)
-
-
-def upsert_batch(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-    """Let a batch's rows take the place of the stored rows with the same keys."""
-
-    def combine(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(join_groups(stored, newer.select(*keys), keys, "left_anti"))
-
-    merge_batch(table, rows, batch_id, combine)
+    stored, touched = stored_beside(table, keys.unionByName(rows.select(keys.columns)))
+    if touched:
+        merged = stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+        table.replace(merged.select(stored.columns), partitions=touched, batch_id=batch_id)
 
 
 def add_batch(table: Table, gains: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-    """Add a batch's gains and losses to stored counts. A key whose counts are all 0 is removed."""
-    counts = [name for name in gains.columns if name not in keys]
-
-    def combine(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        sums = stored.unionByName(newer).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in counts))
-        return sums.where(" OR ".join(f"{name} <> 0" for name in counts))
+    """Add a batch's gains and losses to stored counts, unless the table already has that batch.
 
-    merge_batch(table, gains, batch_id, combine)
+    A key whose counts are all 0 is removed.
+    """
+    if table.has_batch(batch_id):
+        return
+    counts = [name for name in gains.columns if name not in keys]
+    stored, touched = stored_beside(table, gains)
+    sums = stored.unionByName(gains).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in counts))
+    remaining = sums.where(" OR ".join(f"{name} <> 0" for name in counts))
+    table.replace(remaining, partitions=touched, batch_id=batch_id)

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.sources.scratch import scratch_folder, staged
@@ -63,20 +63,16 @@ class Database:
         """A table's columns and their Spark types, in the order that the database reports."""
         return dict(self._read(spark, self.qualified(table)).dtypes)
 
-    def read_query(self, spark: SparkSession, query: str, key: str | None = None) -> DataFrame:
-        """The result of a query that the database evaluates.
+    def read_query(
+        self, spark: SparkSession, query: str, key: str | None = None, key_table: str | None = None
+    ) -> DataFrame:
+        """The result of a query that the database evaluates, fetched like a table.
 
-        Given an integer or timestamp column as `key`, each connection fetches one range of it.
+        `key` is the integer or timestamp column to split it by, by default the first. Name the
+        `key_table` that this column comes from, and the query is not run just to find the ranges.
         """
         result = f"({query}) answer"
-        if key is None:
-            return self._read(spark, result)
-        column = self.quoted(key)
-        extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}"
-        low, high = self.read_query(spark, extent).first()
-        steps = range(1, self.connections) if low != high else ()
-        cuts = {low + (high - low) * step // self.connections for step in steps}
-        return self._read(spark, result, _key_ranges(column, sorted(cuts)))
+        return self._read_split(spark, result, key, key_table and self.qualified(key_table))
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
         """A whole table, fetched in ranges of its first integer or timestamp column.
@@ -84,15 +80,35 @@ class Database:
         The ranges are cut at that column's quantiles, so each connection gets a like share however
         unevenly the ids are spread. They are open-ended, so no row can fall outside them.
         """
-        name = self.qualified(table)
-        kinds = self.columns_of(spark, table)
-        key = next((column for column, kind in kinds.items() if kind in _KEY_TYPES), None)
+        return self._read_split(spark, self.qualified(table))
+
+    def read_row(self, spark: SparkSession, query: str) -> Row:
+        """The result of a query that gives one row."""
+        return self._read(spark, f"({query}) answer").first()
+
+    def _read_split(
+        self, spark: SparkSession, relation: str, key: str | None = None, keys_in: str | None = None
+    ) -> DataFrame:
+        whole = self._read(spark, relation)
+        key = key or next((column for column, kind in whole.dtypes if kind in _KEY_TYPES), None)
         if key is None:
-            return self._read(spark, name)
-        keys = self.read_query(spark, f"SELECT {self.quoted(key)} FROM {name}", key)
-        shares = [step / self.connections for step in range(self.connections)]
-        quantiles = keys.agg(F.percentile_approx(key, shares)).first()[0] or []
-        return self._read(spark, name, _key_ranges(self.quoted(key), sorted(set(quantiles))[1:]))
+            logger.warning("%s has no integer or time column; one task fetches it all", relation)
+            return whole
+        cuts = self._quantiles(spark, keys_in or relation, key)
+        return self._read(spark, relation, key_ranges(self.quoted(key), cuts))
+
+    def _quantiles(self, spark: SparkSession, relation: str, key: str) -> list:
+        """Cuts for ranges of like size. Only the key is fetched, in ranges of equal width."""
+        column = self.quoted(key)
+        extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}"
+        low, high = self.read_row(spark, extent)
+        if low == high:
+            return []
+        steps = range(self.connections)
+        even = sorted({low + (high - low) * step // self.connections for step in steps})
+        keys = self._read(spark, relation, key_ranges(column, even[1:]))
+        shares = [step / self.connections for step in steps]
+        return sorted(set(keys.agg(F.percentile_approx(keys[key], shares)).first()[0]))[1:]
 
     def _read(
         self, spark: SparkSession, relation: str, ranges: list[str] | None = None
@@ -103,7 +119,8 @@ class Database:
         return spark.read.jdbc(self.url, relation, predicates=ranges, properties=properties)
 
 
-def _key_ranges(column: str, cuts: list[int] | list[datetime]) -> list[str] | None:
+def key_ranges(column: str, cuts: list[int] | list[datetime]) -> list[str] | None:
+    """Predicates that together take every row once, nulls included. No cuts need none."""
     if not cuts:
         return None
     marks = [f"'{cut}'" if isinstance(cut, datetime) else cut for cut in cuts]
@@ -113,7 +130,7 @@ def _key_ranges(column: str, cuts: list[int] | list[datetime]) -> list[str] | No
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A mart kept in a reporting database. It stands in for a `Table` or a `Ledger`."""
+    """A mart kept in a reporting database. It stands in for a `Mart` or a `Ledger`."""
 
     spark: SparkSession
     database: Database
@@ -160,7 +177,7 @@ class DatabaseTable:
 
     def _row_count(self) -> int:
         query = f"SELECT COUNT(*) AS stored_rows FROM {self.database.qualified(self.name)}"
-        return self.database.read_query(self.spark, query).first()[0]
+        return self.database.read_row(self.spark, query)[0]
 
 
 def _sql_state(error: Py4JJavaError | CapturedException) -> str | None:

@@ -5,6 +5,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coursemart.sources.marts import replace_folder
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -19,7 +21,7 @@ _DIALECT = {
 
 def write_delimited(rows: DataFrame, folder: str, separator: str = "|") -> None:
     """Replace a folder of UTF-8 files with headers. Null becomes nothing, and '' two quotes."""
-    rows.write.mode("overwrite").options(sep=separator, **_DIALECT).csv(folder)
+    replace_folder(rows, folder, lambda writer, to: writer.csv(to, sep=separator, **_DIALECT))
 
 
 def read_delimited(

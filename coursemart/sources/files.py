@@ -38,6 +38,11 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._path)
         return [status.getPath().toString() for status in found or ()]
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file below this folder that matches a glob."""
+        found = self._file_system.globStatus((self / pattern)._path)
+        return [status.getLen() for status in found or ()]
+
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._file_system.open(self._path)

@@ -6,16 +6,29 @@ skip the months it does not need. A ledger takes one writer at a time.
 
 import json
 import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemart.functions.epochs import month_of
 from coursemart.sources.files import Location
+from coursemart.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
+# How Spark names the partition of rows without a time.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+_ALL_MONTHS, _SOME_MONTHS = "static", "dynamic"
+_MONTHS_AT_ONCE = 8
+
+
+def _months_in(folder: Location) -> list[str]:
+    return [uri.rpartition("month=")[2] for uri in folder.matches("month=*")]
+
 
 class Ledger:
     """An append-only table whose rows are filed under the month of `time`."""
@@ -32,25 +45,34 @@ class Ledger:
         """Whether the table has been created."""
         return self._schema.exists()
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.read_by_month().drop("month")
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some months, in which case no other file is even listed."""
+        self._finish_rewrite()
+        return self._scan(self._data, months)
+
+    def months_of(self, rows: DataFrame) -> list[str]:
+        """The months that these rows belong to."""
+        label = F.coalesce(self._month.cast("string"), F.lit(_NO_MONTH))
+        return sorted(rows.agg(F.collect_set(label)).first()[0])
 
-    def read_by_month(self) -> DataFrame:
-        """All rows with their `month`; a filter on it skips the other months' files."""
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file, by month."""
         self._finish_rewrite()
-        return self._scan(self._data)
+        months = _months_in(self._data)
+        return {month: self._data.sizes(f"month={month}/*.parquet") for month in months}
 
     def abandoned_folders(self) -> list[str]:
         """Working folders that killed loads left behind. Readers skip them, but they hold rows."""
-        return self._data.matches("{.spark-staging-*,_temporary}")
+        self._finish_rewrite()
+        hidden = "{.spark-staging-*,_temporary}"
+        return self._data.matches(hidden) + self._data.matches(f"month=*/{hidden}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, creating the table if it is missing."""
         if not self.exists():
             self._data.create_folder()
             self._schema.create_text(rows.schema.json())
-        elif self.read().dtypes != rows.dtypes:
+        elif self.read(months=[]).dtypes != rows.dtypes:
             raise ValueError(f"{self._data.uri} holds other columns than {rows.dtypes}")
         # Under a shared attempt id, the commit would also publish what a killed load left behind.
         (
@@ -63,38 +85,59 @@ class Ledger:
         logger.info("appended to %s", self._data.uri)
 
     def replace(self, rows: DataFrame) -> None:
-        """Overwrite the whole table. `rows` may be derived from it."""
-        self._overwrite(rows, "static")
+        """Overwrite the whole table, abandoned folders included. `rows` may be derived from it."""
+        self._overwrite(rows, _ALL_MONTHS)
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Overwrite the months that have any of these rows, leaving no trace of their old ones."""
-        self._overwrite(rows, "dynamic")
+    def replace_months(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Overwrite the months that have any of these rows, leaving no trace of their old ones.
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        `check` sees the new files' rows before anything is replaced, and may raise.
+        """
+        self._overwrite(rows, _SOME_MONTHS, check)
+
+    def _overwrite(
+        self, rows: DataFrame, extent: str, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Save the rows beside the table first, so that its next use can finish after a stop."""
         self._finish_rewrite()
-        by_month = rows.withColumn("month", self._month)
-        by_month.write.mode("overwrite").parquet((self._rewrite / "rows").uri)
+        self._write_all(rows, self._rewrite / "rows")
+        if check:
+            check(self._scan(self._rewrite / "rows"))
         number = len(self._rewrite.matches("*.ready")) + 1
-        (self._rewrite / f"{number:012d}.ready").create_text(mode)
+        (self._rewrite / f"{number:012d}.ready").create_text(extent)
         self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
         ready = self._rewrite.last_match("*.ready")
         if ready is None:
             return
-        done = Location(self._spark, f"{ready.uri}.done")
+        done, saved = Location(self._spark, f"{ready.uri}.done"), self._rewrite / "rows"
         if done.exists():
             return
-        (
-            self._scan(self._rewrite / "rows")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", ready.read_text())
-            .partitionBy("month")
-            .parquet(self._data.uri)
-        )
+
+        def put_in_place(month: str) -> None:
+            files = len(saved.sizes(f"month={month}/*.parquet"))
+            rows = self._scan(saved, [month]).coalesce(files)
+            rows.write.mode("overwrite").parquet((self._data / f"month={month}").uri)
+
+        if ready.read_text() == _ALL_MONTHS:
+            self._write_all(self._scan(saved), self._data)
+        else:
+            with ThreadPoolExecutor(_MONTHS_AT_ONCE) as pool:
+                list(pool.map(put_in_place, _months_in(saved)))
         done.create_text("")
+        self._write_all(self._scan(saved, []), saved)
 
-    def _scan(self, folder: Location) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._schema.read_text())).add("month", "date")
-        return self._spark.read.schema(schema).parquet(folder.uri)
+    def _write_all(self, rows: DataFrame, folder: Location) -> None:
+        by_month = rows.withColumn("month", self._month)
+        by_month.write.mode("overwrite").partitionBy("month").parquet(folder.uri)
+
+    def _scan(self, folder: Location, months: Iterable[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self._schema.read_text()))
+        places = [folder] if months is None else [folder / f"month={month}" for month in months]
+        found = [place.uri for place in places if place.exists()]
+        if not found:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*found).select(schema.names)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from coursemart.sources.database import Database, DatabaseTable
 from coursemart.sources.ledgers import Ledger
+from coursemart.sources.marts import Mart
 from coursemart.sources.scratch import scratch_folder
-from coursemart.sources.tables import Table
+from coursemart.sources.tables import RANGE_BYTES, RangedTable, Table
 
 # A folder, a reporting database, or None for a folder that lasts until the application ends.
 Target = str | Database | None
@@ -30,15 +31,19 @@ class Store:
         """A Parquet table that is replaced whole or by partition."""
         return Table(self.spark, self.folder(name), partition)
 
+    def ranged_table(self, name: str, key: str, range_bytes: int = RANGE_BYTES) -> RangedTable:
+        """A Parquet table whose partitions are ranges of a key that split as they grow."""
+        return RangedTable(self.spark, self.folder(name), key, range_bytes)
+
     def ledger(self, name: str, time: Column) -> Ledger:
         """A Parquet table that is appended to."""
         return Ledger(self.spark, self.folder(name), time)
 
-    def mart(self, name: str) -> Table | DatabaseTable:
+    def mart(self, name: str) -> Mart | DatabaseTable:
         """A table that every load replaces, in files or in the database."""
         if isinstance(self.target, Database):
             return DatabaseTable(self.spark, self.target, name)
-        return self.table(name)
+        return Mart(self.spark, self.folder(name))
 
     def event_mart(self, name: str, time: Column) -> Ledger | DatabaseTable:
         """A table that every load appends to, in files or in the database."""

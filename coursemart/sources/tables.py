@@ -20,7 +20,16 @@ from coursemart.sources.files import Location
 
 logger = logging.getLogger(__name__)
 
+RANGE_BYTES = 64 * 2**20
+
 _WHOLE = "all"
+_LOWEST_KEY = -(2**63)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -60,12 +69,6 @@ class Table:
             return [_WHOLE]
         return sorted(rows.agg(F.collect_set(self._label())).first()[0])
 
-    def partitions_holding(self, keys: DataFrame) -> list[str]:
-        """Labels of the partitions in which rows that match `keys` are stored."""
-        label = F.regexp_extract(F.input_file_name(), r"/part=([^/]+)\.[ab]/[^/]+$", 1)
-        matching = self.read().withColumn("_label", label).join(keys, keys.columns, "left_semi")
-        return sorted(matching.agg(F.collect_set("_label")).first()[0])
-
     def folders(self) -> list[str]:
         """The folders that hold the table now, for tools that read Parquet directly."""
         return [self._folder(label, slot) for label, slot in sorted(self._edition().slots.items())]
@@ -85,8 +88,7 @@ class Table:
         folders = [self._folder(label, edition.slots[label]) for label in sorted(labels)]
         schema = StructType.fromJson(edition.schema)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self._spark.range(1).select(nulls).limit(0)
+            return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*folders)
 
     def replace(
@@ -126,7 +128,8 @@ class Table:
             return {_WHOLE: idle_slot(_WHOLE)}
 
         written = Observation()
-        slot = F.when(F.col("part").isin(sorted(in_a)), "b").otherwise("a")
+        labels = ", ".join(f"'{label}'" for label in ["", *sorted(in_a)])
+        slot = F.expr(f"if(part IN ({labels}), 'b', 'a')")
         (
             rows.withColumn("part", self._label())
             .hint("rebalance", "part")
@@ -140,8 +143,6 @@ class Table:
         return {label: idle_slot(label) for label in written.get["labels"]}
 
     def _label(self) -> Column:
-        if self._partition is None:
-            return F.lit(_WHOLE)
         return F.coalesce(self._partition.cast("string"), F.lit("none"))
 
     def _folder(self, label: str, slot: str) -> str:
@@ -150,3 +151,65 @@ class Table:
     def _edition(self) -> _Edition:
         newest = (self._root / "_published").last_match("*.json")
         return _Edition(**json.loads(newest.read_text())) if newest else _Edition()
+
+
+class RangedTable(Table):
+    """A table filed by ranges of an integer key, each labelled with the lowest key it can hold.
+
+    A range is split once it has grown to twice `range_bytes`. So the ranges multiply with the
+    table, and changing one row rewrites about that much however large the table is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, range_bytes: int = RANGE_BYTES
+    ) -> None:
+        super().__init__(spark, path, F.col(key))
+        self._range_bytes = range_bytes
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        partitions: Iterable[str] | None = None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Like `Table.replace`, followed by a split of the ranges that this has overfilled."""
+        before = self._edition().slots
+        super().replace(rows, partitions=partitions, batch_id=batch_id)
+        sizes = {
+            label: sum(Location(self._spark, self._folder(label, slot)).sizes("*.parquet"))
+            for label, slot in self._edition().slots.items() - before.items()
+        }
+        full = {label: size for label, size in sizes.items() if size >= 2 * self._range_bytes}
+        if full:
+            self._split(list(full), sum(full.values()) // self._range_bytes)
+
+    def _split(self, labels: list[str], parts: int) -> None:
+        rows = self.read(labels)
+        shares = _constants([step / parts for step in range(1, parts)], "double")
+        quantiles = F.percentile_approx(self._partition, shares, max(10 * parts, 10_000))
+        cuts = set(rows.agg(quantiles).first()[0] or ()) - self._bounds()
+        if cuts:
+            finer = _range_of(self._partition, self._bounds() | cuts)
+            Table(self._spark, self._root.uri, finer).replace(rows, partitions=labels)
+
+    def _bounds(self) -> set[int]:
+        return {_LOWEST_KEY, *map(int, self.partitions())}
+
+    def _label(self) -> Column:
+        return _range_of(self._partition, self._bounds()).cast("string")
+
+
+def _constants(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _range_of(key: Column, bounds: set[int]) -> Column:
+    """The highest bound that the key reaches, by bisection; the lowest one for a null key."""
+    ordered = _constants(sorted(bounds), "long")
+    steps = _constants([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "int")
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, place + step) <= key, place + step).otherwise(place)
+
+    return F.get(ordered, F.aggregate(steps, F.lit(0), advance))

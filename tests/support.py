@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.jobs import sql_of
 from coursemart.sources import platform
@@ -39,6 +39,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def dataset(name: str) -> str:
     """The folder of one of the generated data sets, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -124,6 +126,25 @@ def parquet_files(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}
 
 
+def rewritten(folder: Path, before: dict[Path, int]) -> set[str]:
+    """The partitions below a folder that have got new files since `parquet_files` gave `before`."""
+    new = parquet_files(folder).items() - before.items()
+    return {file.parent.name.partition("=")[2].partition(".")[0] for file, _ in new}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """What `explain("formatted")` prints."""
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString

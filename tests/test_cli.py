@@ -43,7 +43,7 @@ def test_a_report_is_stored_under_its_name(spark, source, target):
     run(spark, parse(f"log_silences --source {folder} --target {target} --longer-than 100"))
 
     assert_rows(
-        Store(spark, target).table("log_silences").read(), "seconds events_hour_before", (101, 2)
+        Store(spark, target).mart("log_silences").read(), "seconds events_hour_before", (101, 2)
     )
 
 
@@ -52,7 +52,7 @@ def test_what_a_load_returns_can_be_saved_too(spark, source, store, target):
 
     run(spark, parse(f"catalog_merge --source {folder} --target {target} --save-as changes"))
 
-    assert_rows(store.table("changes").read(), "id change", (4, "insert"))
+    assert_rows(store.mart("changes").read(), "id change", (4, "insert"))
 
 
 def test_a_settings_file_names_a_database(spark, sources, tmp_path):

@@ -1,12 +1,16 @@
 """Databases as source and as target, tried on embedded Derby."""
 
+from contextlib import nullcontext
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coursemart import Database, Platform, maintenance, marts, stages
+from coursemart.sources.database import key_ranges
 from coursemart.sources.extracts import extract_active_enrolments, extract_table
 from coursemart.sources.platform import COURSES, LOG_LINES
 from coursemart.sources.store import Store
@@ -135,3 +139,42 @@ def test_settings_do_not_show_the_login():
 
     assert "not-real" not in repr(database)
     assert database.quoted("id") == "`id`"
+
+
+def test_a_query_is_fetched_in_even_shares_of_its_driving_table(spark, reporting):
+    reporting.mart("numbers").replace(spark.range(800).selectExpr("id * id * id * id AS id"))
+
+    query = "SELECT * FROM {numbers}"
+    for options in ({}, {"key": "id", "key_table": "numbers"}):
+        rows = stages.query_scan(spark, reporting.target, query=query, **options)
+        shares = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 800 and max(shares) < 110
+
+
+@pytest.mark.parametrize(
+    "dialect, quoted", [("mysql", '`a``"b`'), ("mariadb", '`a``"b`'), ("postgresql", '"a`""b"')]
+)
+def test_names_are_quoted_for_the_dialect(dialect, quoted):
+    assert Database(f"jdbc:{dialect}://db.example.org/x").quoted('a`"b') == quoted
+
+
+def test_key_ranges_take_every_row_once():
+    assert key_ranges("`id`", []) is None
+    assert key_ranges("`id`", [-5, 9]) == [
+        "(`id` < -5 OR `id` IS NULL)",
+        "`id` >= -5 AND `id` < 9",
+        "`id` >= 9",
+    ]
+    assert key_ranges('"time"', [datetime(2024, 1, 2)])[1] == "\"time\" >= '2024-01-02 00:00:00'"
+
+
+@pytest.mark.parametrize("state, missing", [("42P01", True), ("42S02", True), ("28000", False)])
+def test_only_a_server_s_code_for_a_missing_table_means_that(spark, monkeypatch, state, missing):
+    def refuse(*arguments):
+        cause = spark._jvm.java.sql.SQLException("made up for the test", state)
+        raise Py4JJavaError("refused", spark._jvm.RuntimeException("wrapped", cause))
+
+    monkeypatch.setattr(Database, "columns_of", refuse)
+    mart = Store(spark, Database("jdbc:postgresql://db.example.org/x")).mart("numbers")
+    with nullcontext() if missing else pytest.raises(Py4JJavaError):
+        assert not mart.exists()

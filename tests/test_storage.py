@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from coursemart.operators.merges import replace_keys
 from coursemart.sources.delimited import read_delimited, write_delimited
 from coursemart.sources.files import Location
 from coursemart.sources.scratch import materialize, scratch_folder, staged
@@ -94,7 +95,7 @@ def test_an_interrupted_rewrite_is_completed_by_the_next_use(spark, store, targe
     rows = [(1, datetime(2024, 1, 5)), (2, datetime(2024, 2, 5)), (3, None)]
     ledger.append(spark.createDataFrame(rows, "id long, time timestamp_ntz"))
 
-    with stopped_at(DataFrameWriter, "partitionBy"):
+    with stopped_at(DataFrameWriter, "parquet", after=1):
         changed = ledger.read().where("id > 1").withColumn("id", F.col("id") * 10)
         ledger.replace_months(changed)
     # As if the stop had come between removing February's old files and moving in the new ones.
@@ -135,3 +136,39 @@ def test_delimited_text_reads_back_exactly(spark, tmp_path_factory, texts):
     write_delimited(rows, folder)
 
     assert_rows(read_delimited(spark, folder, rows.schema), "*", *values)
+
+
+def test_a_mart_is_plain_parquet_with_the_last_load_only(spark, store, target):
+    mart = store.mart("numbers")
+    mart.replace(spark.range(2))
+    with pytest.raises(Exception, match="source is down"):
+        mart.replace(failing(spark.range(5)))
+
+    mart.replace(mart.read().selectExpr("id + 10 AS shifted"))
+
+    assert_rows(spark.read.parquet(f"{target}/numbers/data"), "*", (10,), (11,))
+    assert {file.parent for file in parquet_files(Path(target))} == {Path(target, "numbers/data")}
+
+
+def test_a_failing_source_leaves_the_old_export(spark, target):
+    write_delimited(spark.range(2), target)
+    with pytest.raises(Exception, match="source is down"):
+        write_delimited(failing(spark.range(5)), target)
+
+    assert_rows(read_delimited(spark, target, spark.range(0).schema), "id", (0,), (1,))
+
+
+def test_ranges_multiply_as_a_table_grows_and_still_find_every_key(spark, store):
+    def rows(first, stop):
+        return spark.range(first, stop).selectExpr("id * id * id AS id", "sha1(string(id)) AS load")
+
+    table = store.ranged_table("numbers", "id", range_bytes=50_000)
+    table.replace(rows(-3000, 3000))
+    few = len(table.partitions())
+    replace_keys(table, rows(2000, 20_000).select("id"), rows(2000, 20_000))
+
+    assert 3 < few < len(table.partitions()) / 3
+    assert table.read().count() == 23_000
+    for key in (-3000, 0, 2999, 19_999):
+        holding = table.read(table.partitions_of(rows(key, key + 1)))
+        assert holding.count() < 2500 and holding.where(F.col("id") == key**3).count() == 1
