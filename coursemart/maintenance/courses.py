@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.epochs import utc_time
 from coursemart.marts.catalog import UNREPORTED_COLUMNS
 from coursemart.operators.merges import replace_keys
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Store
+from coursemart.sources.tables import RANGE_BYTES
 
 
 def course_differences(stored: DataFrame, extract: DataFrame) -> DataFrame:
@@ -38,21 +38,29 @@ def course_differences(stored: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
 
-def catalog_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def catalog_merge(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
     """Update the stored `courses` table from the later extract, and list what that changed.
 
-    The table starts as a copy of the first extract and keeps its columns. It is partitioned by year
-    of creation, and only the years with a changed course are rewritten.
+    The table starts as a copy of the first extract. It is filed in ranges of ids of about
+    `range_bytes`, and only ranges with a changed course are rewritten. An upgrade that adds or
+    drops a column concerns every course, and so rewrites the table once.
     """
     platform = Platform(spark, source)
-    table = Store(spark, target).table("courses", partition=F.year(utc_time("timecreated")))
+    table = Store(spark, target).ranged_table("courses", "id", range_bytes)
     if not table.exists():
         table.replace(platform.courses.drop(*UNREPORTED_COLUMNS))
 
-    stored = table.read()
-    differences = materialize(course_differences(stored, platform.next_courses))
-    changed = differences.select("id")
-    arriving = platform.next_courses.join(changed, "id", "left_semi")
-    in_stored_columns = stored.limit(0).unionByName(arriving, allowMissingColumns=True)
-    replace_keys(table, changed, in_stored_columns.select(stored.columns))
+    stored, extract = table.read(), platform.next_courses.drop(*UNREPORTED_COLUMNS)
+    differences = materialize(course_differences(stored, extract))
+    if dict(stored.dtypes) == dict(extract.dtypes):
+        changed = differences.select("id")
+        replace_keys(table, changed, extract.join(changed, "id", "left_semi"))
+    else:
+        table.replace(extract)
     return differences

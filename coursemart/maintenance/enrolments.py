@@ -1,9 +1,11 @@
 """Keeping enrolments, the roster and the enrolment history current from the change feed.
 
-The feed may be in any order and may repeat changes. Each run is given the whole feed since the
-extract, or at least every enrolment's latest change.
+The feed may be in any order and may repeat changes. For the enrolments and the roster it may also
+be split over any number of runs; the history is built from the whole feed since the extract.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,35 +13,39 @@ from coursemart.functions.columns import or_zero
 from coursemart.functions.epochs import utc_time
 from coursemart.marts.roster import ROSTER_DEFAULTS
 from coursemart.operators.joins import join_details, join_totals, stack
-from coursemart.operators.merges import replace_keys
+from coursemart.operators.merges import stored_beside
 from coursemart.operators.running import Fold, with_preceding
-from coursemart.plans.changes import EXTRACT_CHANGE_ID, deciding_changes, is_delete
+from coursemart.plans.changes import EXTRACT_CHANGE_ID, EnrolmentStates, is_delete
 from coursemart.plans.membership import active_users, with_method, with_role_name
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import staged
 from coursemart.sources.store import Store, Target
-from coursemart.sources.tables import Table
+from coursemart.sources.tables import RANGE_BYTES, Table
+
+logger = logging.getLogger(__name__)
 
 # The columns whose change opens a new version of an enrolment.
 STATE_COLUMNS = ("userid", "enrolid", "status", "timestart", "timeend")
 
 
 def merge_enrolment_changes(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Apply the feed's inserts, updates and deletes to the stored `enrolments` table.
 
-    The table starts as a copy of the extract. It is partitioned by year of creation, and only the
-    years with a changed enrolment are rewritten.
+    The table starts as a copy of the extract. It is filed in ranges of ids of about `range_bytes`,
+    and only ranges that get a change which they do not have yet are rewritten.
     """
     platform = Platform(spark, source)
-    table = Store(spark, target).table("enrolments", partition=F.year(utc_time("timecreated")))
-    if not table.exists():
-        table.replace(platform.enrolments)
-    with staged(deciding_changes(platform.enrolment_changes)) as changes:
-        rows = changes.where(~is_delete()).select(platform.enrolments.columns)
-        replace_keys(table, changes.select("id"), rows)
-    return table.read()
+    table = Store(spark, target).ranged_table("enrolments", "id", range_bytes)
+    states = EnrolmentStates(table, platform.enrolments)
+    with states.applying(platform.enrolment_changes) as newer:
+        logger.info("%d enrolments change", newer.count())
+    return states.current()
 
 
 def _roster_entries(enrolments: DataFrame, platform: Platform) -> DataFrame:
@@ -58,39 +64,57 @@ def _roster(users: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _recompute_affected(
-    roster: Table, users: DataFrame, changes: DataFrame, platform: Platform
+    roster: Table, users: DataFrame, newer: DataFrame, platform: Platform
 ) -> None:
-    """Rebuild the affected users' rows from their untouched entries and the changed ones."""
-    entries = roster.read().where("enrolment_id IS NOT NULL").drop("username")
-    changed = changes.selectExpr("id AS enrolment_id")
-    gained = _roster_entries(changes.where(~is_delete()), platform)
-    lost = entries.join(changed, "enrolment_id", "left_semi")
-    owners = lost.unionByName(gained).select("user_id").distinct()
+    """Rebuild the affected users' rows from their untouched entries and the new states."""
+    owners = newer.selectExpr("explode(array(userid, before.userid)) AS user_id").distinct()
     with staged(join_totals(users, owners, "user_id", "left_semi")) as affected:
-        theirs = entries.join(affected, "user_id", "left_semi")
-        untouched = theirs.join(changed, "enrolment_id", "left_anti")
-        with staged(_roster(affected, untouched.unionByName(gained))) as recomputed:
-            replace_keys(roster, affected.select("user_id"), recomputed)
+        stored, touched = stored_beside(roster, affected)
+        untouched = (
+            stored.where("enrolment_id IS NOT NULL")
+            .drop("username")
+            .join(newer.selectExpr("id AS enrolment_id"), "enrolment_id", "left_anti")
+        )
+        entries = untouched.unionByName(_roster_entries(newer.where("NOT deleted"), platform))
+        rows = stored.join(affected, "user_id", "left_anti").unionByName(_roster(affected, entries))
+        if touched:
+            roster.replace(rows, partitions=touched)
 
 
 def roster_incremental_refresh(
-    spark: SparkSession, source: Source, target: str | None = None, *, buckets: int = 8
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Bring the stored `keyed_roster` up to date, recomputing only the users whom a change affects.
 
     A change affects the user who held the enrolment and the one who holds it now. The roster is
-    built from the extract if it is missing. It is stored in `buckets` partitions by user, and only
-    those with an affected user are rewritten.
+    built from the extract if it is missing. It is filed in ranges of users of about `range_bytes`,
+    and only ranges with an affected user are read and rewritten.
     """
-    platform = Platform(spark, source)
+    platform, store = Platform(spark, source), Store(spark, target)
     users = active_users(platform.users).selectExpr("id AS user_id", "username")
-    bucket = F.pmod(F.xxhash64("user_id"), buckets)
-    table = Store(spark, target).table("keyed_roster", partition=bucket)
-    if not table.exists():
-        table.replace(_roster(users, _roster_entries(platform.enrolments, platform)))
-    with staged(deciding_changes(platform.enrolment_changes)) as changes:
-        _recompute_affected(table, users, changes, platform)
-    return table.read()
+    states = EnrolmentStates(
+        store.ranged_table("keyed_roster_states", "id", range_bytes),
+        platform.enrolments.select("id", *STATE_COLUMNS),
+    )
+    roster = store.ranged_table("keyed_roster", "user_id", range_bytes)
+    if not roster.exists():
+        roster.replace(_roster(users, _roster_entries(states.current(), platform)))
+
+    # A stop can leave the roster ahead of the states, so the last run's feed is finished first.
+    last_feed = store.table("keyed_roster_feed")
+    if last_feed.exists():
+        with states.applying(last_feed.read()) as newer:
+            if not newer.isEmpty():
+                _recompute_affected(roster, users, newer, platform)
+    with states.applying(platform.enrolment_changes) as newer:
+        if not newer.isEmpty():
+            last_feed.replace(newer.withColumn("op", F.expr("if(deleted, 'delete', 'update')")))
+            _recompute_affected(roster, users, newer, platform)
+    return roster.read()
 
 
 def _along_changes(steps: DataFrame, **aggregates: tuple[Fold, Column]) -> DataFrame:

@@ -1,95 +1,151 @@
 """Corrections to the event marts, which otherwise only grow."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.columns import total
-from coursemart.marts.events import EVENTS, KEYED_EVENTS, component_events, event_rows
+from coursemart.functions.epochs import month_of
+from coursemart.marts.events import (
+    ERASABLE_EVENTS,
+    EVENT_MARTS,
+    EVENTS,
+    KEYED_EVENTS,
+    component_events,
+    event_rows,
+)
 from coursemart.operators.appends import append_unseen
-from coursemart.operators.joins import count_copies, repeat_rows
+from coursemart.operators.joins import count_copies, repeat_rows, stack
+from coursemart.plans.erasure import as_storable, blanked, record_erased, with_erasure_mark
 from coursemart.sources.database import DatabaseTable
 from coursemart.sources.ledgers import Ledger
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Store, Target
 
-logger = logging.getLogger(__name__)
+FILE_BYTES = 128 * 2**20
 
-ERASABLE_EVENTS = "erasable_conference_events"
 
-
-def remove_surplus_copies(mart: Ledger | DatabaseTable, events: DataFrame) -> DataFrame:
+def remove_surplus_copies(
+    mart: Ledger | DatabaseTable, events: DataFrame, keep_pruned: bool = False
+) -> DataFrame:
     """Rewrite a keyless mart so that it has each row as often as `events`; list the rows it cut.
 
     Dropping duplicates would be wrong, because different events can agree in every stored column.
-    A row that `events` lacks altogether stays as it is: the log may have been pruned since.
+    With `keep_pruned`, rows that `events` lacks altogether stay, for a log that was pruned since.
     """
     stored = mart.read()
-    copies = materialize(
-        count_copies(stored_copies=stored, logged=events.select(stored.columns)).withColumn(
-            "kept_copies", F.expr("if(logged > 0, logged, stored_copies)")
-        )
-    )
-    expected, wrong = copies.agg(
-        total("kept_copies"), F.count_if(F.expr("kept_copies <> stored_copies"))
-    ).first()
+    pruned = F.when(F.lit(keep_pruned) & (F.col("logged") == 0), F.col("stored_copies"))
+    copies = materialize(count_copies(stored_copies=stored, logged=events.select(stored.columns)))
+    copies = copies.withColumn("kept_copies", F.coalesce(pruned, "logged"))
+    spared, wrong = copies.agg(F.sum(pruned), F.expr("any(kept_copies <> stored_copies)")).first()
     if wrong:
         mart.replace(repeat_rows(copies, F.col("kept_copies")).select(stored.columns))
-    if (found := mart.read().count()) != expected:
+    expected, found = events.count() + (spared or 0), mart.read().count()
+    if found != expected:
         raise RuntimeError(f"the repaired mart has {found} rows instead of {expected}")
     return copies.where("stored_copies > kept_copies").drop("logged")
 
 
 def repair_conference_events(
-    spark: SparkSession, source: Source, target: Target, *, zone: str = "UTC"
+    spark: SparkSession,
+    source: Source,
+    target: Target,
+    *,
+    zone: str = "UTC",
+    keep_pruned: bool = False,
 ) -> DataFrame:
-    """Remove the copies that repeated whole-history loads left in the `conference_events` mart."""
-    events = event_rows(Platform(spark, source), zone)
-    return remove_surplus_copies(Store(spark, target).event_mart(EVENTS, F.col("time")), events)
+    """Remove the copies that repeated whole-history loads left in the `conference_events` mart.
+
+    Rows that the log no longer has go too, unless `keep_pruned` is set.
+    """
+    store = Store(spark, target)
+    events = as_storable(store, event_rows(Platform(spark, source), zone))
+    return remove_surplus_copies(store.event_mart(EVENTS, F.col("time")), events, keep_pruned)
 
 
-def erase_users(mart: Ledger, user_ids: DataFrame) -> None:
-    """Blank `user_id` and `ip_address` in these users' rows, overwriting the months that have any.
+def erase_users(mart: Ledger, accounts: DataFrame) -> None:
+    """Blank these accounts' rows, overwriting the months that have any.
 
-    If the mart has an `erased` column, the rows are marked there.
+    If a killed load has left files in the mart, all of it is overwritten, and they with it.
     """
-    stored = mart.read_by_month()
-    for folder in mart.abandoned_folders():
-        logger.warning("%s was left by a killed load and may hold erased users; remove it", folder)
-    users = user_ids.selectExpr("id AS user_id", "true AS _erase")
-    months = stored.join(users, "user_id", "left_semi").select("month").distinct().collect()
-    if not months:
-        return
-
-    dated = [row.month for row in months if row.month]
-    affected = F.col("month").isin(dated) | (F.col("month").isNull() & (len(dated) < len(months)))
-    spared = F.col("_erase").isNull()
-    changes = {name: F.when(spared, F.col(name)) for name in ("user_id", "ip_address")}
-    if "erased" in stored.columns:
-        changes["erased"] = F.col("erased") | ~spared
-    rows = stored.where(affected).join(users, "user_id", "left").withColumns(changes)
-    mart.replace_months(rows.select(stored.columns))
+    if mart.abandoned_folders():
+        mart.replace(blanked(mart.read(), accounts))
+    elif months := mart.months_of(with_erasure_mark(mart.read(), accounts).where("_erase")):
+        mart.replace_months(blanked(mart.read(months), accounts))
+    if remaining := mart.abandoned_folders():
+        raise RuntimeError(f"{remaining} may still hold erased accounts; is a load running?")
 
 
 def erase_deleted_users(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Erase the accounts that the platform has deleted from the keyed event marts in the target.
+    """Erase the accounts that the platform has deleted from every event mart in the target.
 
-    No row is removed, so event counts stay right. Returns `erasable_conference_events`, which this
-    job keeps current and which shows the rows that were erased. The keyless mart cannot be served
-    this way: its next load would not recognise the erased rows, and would add them again.
+    No row is removed, so event counts stay right. The bare ids are kept in `erased_accounts`, by
+    which later loads blank these events too. Returns `erasable_conference_events`, which this job
+    keeps current and which shows the rows that were erased.
     """
     store = Store(spark, target)
     erasable = store.ledger(ERASABLE_EVENTS, F.col("time"))
     events = component_events(spark, source).select(
         "id", "time", "action", "course_id", "user_id", "ip_address", F.lit(False).alias("erased")
     )
-    append_unseen(erasable, events, "id")
+    append_unseen(erasable, as_storable(store, events), "id")
 
-    deleted = Platform(spark, source).users.where("deleted = 1")
-    for mart in filter(Ledger.exists, (erasable, store.ledger(KEYED_EVENTS, F.col("time")))):
-        erase_users(mart, deleted)
+    accounts = record_erased(store, Platform(spark, source).users.where("deleted = 1"))
+    for mart in filter(Ledger.exists, (store.ledger(name, F.col("time")) for name in EVENT_MARTS)):
+        erase_users(mart, accounts)
     return erasable.read()
+
+
+def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
+    row = F.xxhash64("*", *map(F.isnull, old.columns)).cast("decimal(38)")
+    before, after = (rows.agg(F.count("*"), F.sum(row)).first() for rows in (old, new))
+    if before != after:
+        raise RuntimeError("the merged files do not hold the rows of the old ones")
+
+
+def merge_small_files(mart: Ledger, file_bytes: int = FILE_BYTES) -> None:
+    """Rewrite the months that have several files below half of `file_bytes`, until none has."""
+    while merged_files := {
+        month: min(-(-sum(sizes) // file_bytes), len(sizes) - 1)
+        for month, sizes in mart.file_sizes().items()
+        if sum(2 * size < file_bytes for size in sizes) > 1
+    }:
+        rows = stack(mart.read([month]).repartition(files) for month, files in merged_files.items())
+        mart.replace_months(rows, check=partial(_require_same_rows, mart.read(merged_files)))
+
+
+def compact_events(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    *,
+    mart: str = KEYED_EVENTS,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Merge the small files that appends leave in a keyed event mart, without changing any row.
+
+    Returns each month's events, users and range of ids, and its files before and after. The source
+    is not read.
+    """
+    ledger = Store(spark, target).ledger(mart, F.col("time"))
+    before = ledger.file_sizes()
+    merge_small_files(ledger, file_bytes)
+    files = spark.createDataFrame(
+        [(month, len(before[month]), len(sizes)) for month, sizes in ledger.file_sizes().items()],
+        "label string, files_before long, files_after long",
+    )
+    return (
+        ledger.read()
+        .groupBy(month_of("time").alias("month"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+        .join(files, F.expr("month <=> try_cast(label AS date)"))
+        .drop("label")
+    )

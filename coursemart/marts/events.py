@@ -1,7 +1,7 @@
 """The event marts: what happened in the video-conference module.
 
-There are two. `conference_events` has the nine columns that reports read, and no key.
-`keyed_conference_events` keeps the log's id too, so a load can tell which events it has.
+`conference_events` has the nine columns that reports read, and no key. The others keep the log's
+id too, so a load can tell which events it has. No load stores an account that was erased.
 """
 
 from datetime import date
@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from coursemart.defaults import CAMPUS_ZONE
 from coursemart.functions.codes import CONFERENCE_COMPONENT
 from coursemart.functions.epochs import clock_text, local_time, midnight, utc_time
-from coursemart.operators.appends import append_missing_copies, append_unseen
+from coursemart.operators.appends import append_unseen, missing_copies
 from coursemart.operators.layout import Layout
+from coursemart.plans.erasure import as_storable
 from coursemart.plans.events import component_log, readable_events
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.store import Store, Target
 
 EVENTS = "conference_events"
 KEYED_EVENTS = "keyed_conference_events"
+LIVE_EVENTS = "live_conference_events"
+FED_EVENTS = "fed_conference_events"
+ERASABLE_EVENTS = "erasable_conference_events"
+EVENT_MARTS = (EVENTS, KEYED_EVENTS, LIVE_EVENTS, FED_EVENTS, ERASABLE_EVENTS)
 EVENT_LAYOUT = Layout()
 
 
@@ -48,12 +53,12 @@ def conference_events(
     Every run appends them all, so two runs leave each event twice. With `only_missing`, a row is
     appended only as often as the log has more copies of it than the mart.
     """
-    rows = event_rows(Platform(spark, source), zone)
-    mart = Store(spark, target).event_mart(EVENTS, F.col("time"))
-    if only_missing:
-        append_missing_copies(mart, rows)
-    else:
-        mart.append(rows)
+    store = Store(spark, target)
+    rows = as_storable(store, event_rows(Platform(spark, source), zone))
+    mart = store.event_mart(EVENTS, F.col("time"))
+    if only_missing and mart.exists():
+        rows = missing_copies(rows, as_storable(store, mart.read()))
+    mart.append(rows)
     return mart.read()
 
 
@@ -68,8 +73,9 @@ def load_new_events(
     log = component_log(Platform(spark, source).log)
     if before:
         log = log.where(F.col("timecreated") < midnight(before))
-    mart = Store(spark, target).event_mart(KEYED_EVENTS, F.col("time"))
-    append_unseen(mart, readable_events(log), "id")
+    store = Store(spark, target)
+    mart = store.event_mart(KEYED_EVENTS, F.col("time"))
+    append_unseen(mart, as_storable(store, readable_events(log)), "id")
     return mart.read()
 
 

@@ -1,9 +1,15 @@
 """The feed of changes to enrolments, which may arrive out of order and more than once."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.operators.merges import replace_keys, stored_beside
 from coursemart.operators.running import one_per_key
+from coursemart.sources.scratch import staged
+from coursemart.sources.tables import RangedTable
 
 CHANGE_SCHEMA = (
     "change_id bigint, op string, changed_at bigint, id bigint, userid bigint, status bigint, "
@@ -23,3 +29,36 @@ def is_delete() -> Column:
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each enrolment's change with the highest `change_id`."""
     return one_per_key(changes, "id", F.max_by, "change_id")
+
+
+class EnrolmentStates:
+    """Some columns of every enrolment, with the `change_id` that set them, in ranges of `id`.
+
+    A deleted enrolment stays, marked `deleted`. So an older or repeated change has no effect in
+    whatever later run it comes. The table starts as a copy of the extract.
+    """
+
+    def __init__(self, table: RangedTable, extract: DataFrame) -> None:
+        self._table = table
+        self._columns = extract.columns
+        if not table.exists():
+            marks = {"change_id": F.lit(EXTRACT_CHANGE_ID), "deleted": F.lit(False)}
+            table.replace(extract.withColumns(marks))
+
+    def current(self) -> DataFrame:
+        """The enrolments that are not deleted."""
+        return self._table.read().where("NOT deleted").select(self._columns)
+
+    @contextmanager
+    def applying(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """Yield the new states that changes bring, each with the one `before`; then store them.
+
+        Only ranges with a changed id are read, and only those with a new state are rewritten.
+        """
+        deleted = is_delete().alias("deleted")
+        latest = deciding_changes(changes.select(*self._columns, "change_id", deleted))
+        stored, _ = stored_beside(self._table, changes)
+        paired = latest.join(stored.select("id", F.struct("*").alias("before")), "id", "left")
+        with staged(paired.where("before IS NULL OR change_id > before.change_id")) as newer:
+            yield newer
+            replace_keys(self._table, newer.select("id"), newer.drop("before"))

@@ -1,5 +1,6 @@
 """What the maintenance jobs store, and that a rerun or a stop changes nothing about it."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,12 +9,23 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from coursemart import Platform, audits, graphs, maintenance, marts
+from coursemart import Platform, audits, graphs, maintenance, marts, streaming
+from coursemart.maintenance import event_mart
+from coursemart.plans import changes as feed
 from coursemart.sources.ledgers import Ledger
 from coursemart.sources.store import Store
 from coursemart.sources.tables import Table
-from tests.awkward import CONFERENCE
-from tests.support import assert_matches_sql, assert_rows, at, bag, parquet_files, stopped_at, table
+from tests.awkward import CONFERENCE, awkward_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bag,
+    parquet_files,
+    rewritten,
+    stopped_at,
+    table,
+)
 
 
 @pytest.mark.parametrize(
@@ -61,9 +73,7 @@ def test_the_roster_refresh_recomputes_only_affected_users(spark, source, target
 
     maintenance.roster_incremental_refresh(spark, platform("old", []), target)
     handed_over = [{"id": 10, "op": "update", "changed_at": 1, "userid": 2}]
-    roster = maintenance.roster_incremental_refresh(
-        spark, platform("new", handed_over), target, buckets=3
-    )
+    roster = maintenance.roster_incremental_refresh(spark, platform("new", handed_over), target)
 
     assert_rows(
         roster, "user_id username enrolment_id", (1, "new", None), (2, "new", 10), (3, "old", 30)
@@ -96,6 +106,7 @@ def test_merged_courses_equal_the_later_extract(spark, sources, target):
     assert not maintenance.catalog_merge(spark, folder, target).isEmpty()
 
     stored = Store(spark, target).table("courses").read()
+    assert "enablecompletion" in stored.columns
     assert bag(stored) == bag(Platform(spark, folder).next_courses.select(stored.columns))
     assert maintenance.catalog_merge(spark, folder, target).isEmpty()
 
@@ -138,19 +149,22 @@ def test_rebuilding_a_period_replaces_that_period_alone(spark, source, target):
     )
 
 
-def test_repair_keeps_real_repeats_and_rows_that_the_log_has_lost(spark, source, target):
+def test_repair_keeps_real_repeats_and_on_request_rows_that_the_log_has_lost(spark, source, target):
     log = table(
         "timecreated userid", (100, 7), (100, 7), (200, None), (50, 8), component=CONFERENCE
     )
     for _ in range(2):
         marts.conference_events(spark, source(log=log), target)
     pruned = source(log=log[:3])
+    mart = Store(spark, target).ledger("conference_events", F.col("time"))
 
-    report = maintenance.repair_conference_events(spark, pruned, target)
-
+    report = maintenance.repair_conference_events(spark, pruned, target, keep_pruned=True)
     assert_rows(report, "user_id stored_copies kept_copies", ("7", 4, 2), (None, 2, 1))
-    mart = Store(spark, target).ledger("conference_events", F.col("time"))
     assert bag(mart.read(), "user_id") == {("7",): 2, (None,): 1, ("8",): 2}
+
+    report = maintenance.repair_conference_events(spark, pruned, target)
+    assert_rows(report, "user_id stored_copies kept_copies", ("8", 2, 0))
+    assert bag(mart.read(), "user_id") == {("7",): 2, (None,): 1}
     assert maintenance.repair_conference_events(spark, pruned, target).isEmpty()
 
 
@@ -170,9 +184,10 @@ def test_erasure_leaves_no_trace_in_any_file_of_the_keyed_marts(spark, source, t
         mart = maintenance.erase_deleted_users(spark, source(log=log, users=users), target)
 
     assert_rows(mart, "id erased", (1, True), (2, True), (3, True), (4, False))
-    stored = [
-        row for file in parquet_files(Path(target)) for row in pq.read_table(file).to_pylist()
-    ]
+    # Beside the marts there is only the list of bare ids by which later loads blank their rows.
+    assert_rows(Store(spark, target).table("erased_accounts").read(), "*", (1,), (2,))
+    files = parquet_files(Path(target)).keys() - parquet_files(Path(target, "erased_accounts"))
+    stored = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert {row["ip_address"] for row in stored} == {None, "192.0.2.3"}
     assert {row["user_id"] for row in stored} == {None, 3}
     assert before and parquet_files(untouched) == before
@@ -193,7 +208,7 @@ def test_the_integrity_audit_stores_every_orphan_row(spark, source, target):
     enrolments = table("id userid", (1, 5), (2, 6), (3, 6), (4, 0), (5, None))
     audits.source_integrity_audit(spark, source(users=[{"id": 5}], enrolments=enrolments), target)
 
-    orphans = Store(spark, target).table("orphan_rows").read()
+    orphans = Store(spark, target).mart("orphan_rows").read()
     assert_rows(orphans, "*", *(("mdl_user_enrolments.userid", key, 6) for key in (2, 3)))
 
 
@@ -201,7 +216,106 @@ def test_corrected_categories_leave_orphans_and_loops_as_they_were(spark, source
     categories = table("id parent", (1, 0), (2, 1), (3, 99), (4, 4), path="/old", depth=9)
     graphs.category_path_rebuild(spark, source(categories=categories), target)
 
-    corrected = Store(spark, target).table("corrected_categories").read()
+    corrected = Store(spark, target).mart("corrected_categories").read()
     assert_rows(
         corrected, "id path depth", (1, "/1", 1), (2, "/1/2", 2), (3, "/old", 9), (4, "/old", 9)
     )
+
+
+def test_erased_values_survive_neither_a_killed_load_nor_later_loads(spark, source, target):
+    rows = [(100, 41, "192.0.2.1"), (200, 42, "192.0.2.2"), (300, 41, "192.0.2.1")]
+    log = table("timecreated userid ip", *rows, component=CONFERENCE)
+    earlier, later = (source(log=some, users=[{"id": 41, "deleted": 1}]) for some in (log[:2], log))
+    for load in (marts.refresh_all_marts, streaming.stream_component_events):
+        load(spark, earlier, target)
+    data = Path(target, "conference_events/data")
+    shutil.copytree(data / "month=1970-01-01", data / ".spark-staging-killed/month=1970-01-01")
+
+    maintenance.erase_deleted_users(spark, earlier, target)
+    for load in (marts.refresh_all_marts, streaming.stream_component_events, marts.load_new_events):
+        load(spark, later, target)
+
+    files = Path(target).glob("*conference_events/**/*.parquet")
+    stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row["ip_address"] for row in stored} == {None, "192.0.2.2"}
+    assert {row["user_id"] for row in stored} == {None, 42, "42"}
+    assert bag(spark.read.parquet(str(data)), "user_id") == {(None,): 2, ("42",): 1}
+
+
+MERGES = [maintenance.merge_enrolment_changes, maintenance.roster_incremental_refresh]
+
+
+@pytest.mark.parametrize("job", MERGES)
+def test_a_feed_may_be_split_over_runs_in_any_order(spark, sources, source, target, job):
+    tables = awkward_tables()
+    for part in range(3):
+        result = job(spark, source(**tables | {"changes": tables["changes"][part::3]}), target)
+
+    assert_matches_sql(result, job, sources["awkward"])
+
+
+@pytest.mark.parametrize("job, name", list(zip(MERGES, ["enrolments", "keyed_roster"])))
+def test_one_change_rewrites_one_range_and_its_repeat_none(spark, source, store, target, job, name):
+    users = table("id", *zip(range(1, 20_001)), deleted=0, suspended=0)
+    enrolments = table("userid", *zip(range(1, 20_001)))
+    change = {"id": 7000, "op": "delete", "changed_at": 1}
+    counts = []
+    for changes in ([], [change], [change]):
+        before = parquet_files(Path(target))
+        folder = source(users=users, enrolments=enrolments, changes=changes)
+        job(spark, folder, target, range_bytes=20_000)
+        counts.append(len(rewritten(Path(target, name), before)))
+
+    assert len(store.table(name).partitions()) > 5 and counts[1:] == [1, 0]
+
+
+def test_one_edited_course_rewrites_one_range(spark, source, target):
+    courses = table("id", *zip(range(1, 20_001)))
+    maintenance.catalog_merge(spark, source(next_courses=courses), target, range_bytes=20_000)
+    before = parquet_files(Path(target))
+
+    edited = source(next_courses=[{"id": 1, "fullname": "New"}, *courses[1:]])
+    assert_rows(maintenance.catalog_merge(spark, edited, target), "id change", (1, "update"))
+    assert len(rewritten(Path(target), before)) == 1 < len(rewritten(Path(target), {}))
+
+
+def test_a_stopped_roster_refresh_is_finished_before_another_feed(spark, source, target):
+    def platform(user):
+        users = table("id", (1,), (2,), (3,), deleted=0, suspended=0)
+        change = {"change_id": user, "id": 10, "op": "update", "changed_at": 1, "userid": user}
+        return source(users=users, enrolments=[{"id": 10, "userid": 1}], changes=[change])
+
+    with stopped_at(feed, "replace_keys"):
+        maintenance.roster_incremental_refresh(spark, platform(2), target)
+    roster = maintenance.roster_incremental_refresh(spark, platform(3), target)
+
+    assert_rows(roster, "user_id enrolment_id", (1, None), (2, None), (3, 10))
+
+
+def test_compaction_merges_only_what_is_small_and_survives_a_stop(
+    spark, source, target, monkeypatch
+):
+    times = [at("2024-01-05"), at("2024-02-05"), at("2024-02-05"), at("2024-02-06")]
+    log = table("timecreated", *zip(times), component=CONFERENCE, userid=0)
+    for stop in (2, 3):
+        marts.load_new_events(spark, source(log=log[:stop]), target)
+    before = parquet_files(Path(target))
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="do not hold"):
+        patch.setattr(event_mart, "stack", lambda months: next(months).limit(1))
+        maintenance.compact_events(spark, {}, target)
+    assert before.items() <= parquet_files(Path(target)).items()
+    with stopped_at(event_mart, "_require_same_rows"):
+        maintenance.compact_events(spark, {}, target)
+
+    assert_rows(
+        maintenance.compact_events(spark, {}, target),
+        "month events users first_id last_id files_before files_after",
+        (date(2024, 1, 1), 1, 1, 1, 1, 1, 1),
+        (date(2024, 2, 1), 2, 1, 2, 3, 2, 1),
+    )
+    assert rewritten(Path(target), before) == {"2024-02-01"}
+    before = parquet_files(Path(target))
+    maintenance.compact_events(spark, {}, target)
+    assert parquet_files(Path(target)) == before
+    assert_rows(marts.load_new_events(spark, source(log=log), target), "id", *zip(range(1, 5)))
