@@ -1,16 +1,19 @@
 """Tables that stay current as files arrive.
 
-Each `follow_*` function starts a stream on a `Feed`. Each `stream_*` job backfills the same stream
-from a stored table and returns the result.
+Each `follow_*` function starts a stream on a `Feed`, and the job `follow` runs one of them. Each
+`stream_*` job gives the same stream what is new in a stored table, and returns the result.
 """
 
 from coursemart.streaming.counts import stream_course_activity, stream_failed_login_alerts
 from coursemart.streaming.enrolments import stream_enrolment_counts
-from coursemart.streaming.ingest import stream_component_events, stream_log_ingest
+from coursemart.streaming.ingest import live_event_feed, stream_component_events, stream_log_ingest
+from coursemart.streaming.live import follow
 from coursemart.streaming.rooms import stream_room_occupancy, stream_view_to_join
 from coursemart.streaming.visits import stream_course_visits
 
 __all__ = [
+    "follow",
+    "live_event_feed",
     "stream_component_events",
     "stream_course_activity",
     "stream_course_visits",

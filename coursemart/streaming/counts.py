@@ -1,7 +1,7 @@
-"""Live counts that Spark keeps in its state store: course weeks and failed logins.
+"""Live counts of course weeks and of failed logins.
 
-Both count distinct users exactly. A set of users per key would be one state entry that grows
-without bound, so each key and user is an entry of its own, and only its first sighting is counted.
+Both count distinct users exactly. A set of users per key would be one value that grows without
+bound, so each key and user is a row of its own, to which a batch is reduced before any shuffle.
 """
 
 from functools import partial
@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.codes import is_failed_login
-from coursemart.functions.columns import floor_div
+from coursemart.functions.columns import floor_div, real_id, total
 from coursemart.functions.epochs import utc_time, week_end
-from coursemart.operators.joins import stack
-from coursemart.operators.merges import merge_batch, upsert_batch
-from coursemart.plans.events import course_events, read_write_counts, user_events
+from coursemart.operators.joins import join_totals, reduce_joined, stack
+from coursemart.operators.merges import add_batch, replace_keys, stored_beside
+from coursemart.plans.events import course_events, read_write_counts
 from coursemart.plans.hierarchy import course_names
 from coursemart.sources.platform import Platform, Source
-from coursemart.sources.scratch import materialize
+from coursemart.sources.scratch import materialize, staged
 from coursemart.sources.store import Store
-from coursemart.streaming.runner import Feed, in_any_order, replay
+from coursemart.streaming.runner import PERIOD, Backfill, Feed
 
 COURSE_WEEKS = "live_course_weeks"
 LOGIN_ALERTS = "failed_login_alerts"
@@ -29,88 +29,97 @@ LOGIN_ALERTS = "failed_login_alerts"
 ALERT_FAILURES = 10
 ALERT_WINDOW_SECONDS = 600
 
-_WORK_COLUMNS = ("timecreated", "courseid", "userid", "crud")
-_LOGIN_COLUMNS = ("timecreated", "action", "target", "ip", "userid")
+_WORK_COLUMNS = ("id", "timecreated", "courseid", "userid", "crud")
+_LOGIN_COLUMNS = ("id", "timecreated", "action", "target", "ip", "userid")
+_WEEK = ["courseid", "timeend"]
+_WEEK_COUNTS = ["users", "statsreads", "statswrites"]
+_WINDOW = ["ip", "window_start"]
 
 
-def _week_updates(events: DataFrame) -> DataFrame:
-    """Per batch, a row for each user who is new to a course week, and one with its totals so far.
-
-    Every event counts for its user and for user 0, who stands for everybody. One aggregation thus
-    does all the work, and reduces a busy user's events before they are shuffled. In a stream the
-    current time identifies the batch, also when the batch is run again.
-    """
-    return (
-        events.withColumn("batch", F.current_timestamp())
-        .withColumn("who", F.explode(F.array(F.lit(0), "userid")))
-        .groupBy("courseid", week_end("timecreated").alias("timeend"), "who")
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"), *read_write_counts())
-        .where("who = 0 OR is_new")
-        .select(
-            "courseid",
-            utc_time("timeend").alias("timeend"),
-            (F.col("who") > 0).cast("long").alias("users"),
-            "statsreads",
-            "statswrites",
-        )
-    )
+def _names(platform: Platform) -> DataFrame:
+    return course_names(platform.courses, platform.categories).drop("main_category")
 
 
 def follow_course_activity(feed: Feed, store: Store, platform: Platform) -> StreamingQuery:
-    """Keep `live_course_weeks` current from arriving log files, with the names as of this start."""
-    names = materialize(course_names(platform.courses, platform.categories).drop("main_category"))
-    table = store.table(COURSE_WEEKS, partition=feed.period_of("timeend"))
-
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        totals = (F.max(name).alias(name) for name in ("statsreads", "statswrites"))
-        return (
-            stack([stored, updates])
-            .groupBy("courseid", "timeend")
-            .agg(F.sum("users").alias("users"), *totals)
-            .join(names, "courseid", "left")
-        )
+    """Keep `live_course_weeks` current from arriving log files, one partition per week.
 
-    updates = _week_updates(course_events(feed.read_log(store, _WORK_COLUMNS)))
-    merge = partial(merge_batch, table, combine=combine)
-    return feed.for_each_batch(updates, store, COURSE_WEEKS, merge)
+    A week gets the names as of this start when a batch touches it. Users who are new to a course
+    week are appended to `live_course_week_users`, and only they raise its count.
+    """
+    names = materialize(_names(platform))
+    weeks = store.table(COURSE_WEEKS, partition=F.col("timeend").cast("date"))
+    seen = store.ledger("live_course_week_users", F.col("timeend"))
+    key = [*_WEEK, "userid"]
+
+    def count_batch(events: DataFrame, batch_id: int) -> None:
+        known = seen.read(seen.months_of(events)) if seen.exists() else events.select(key).limit(0)
+        per_user = (
+            events.groupBy(*key)
+            .agg(*read_write_counts())
+            .join(known.withColumn("users", F.lit(0)), key, "left")
+            .fillna({"users": 1})
+        )
+        with staged(per_user) as gains:
+            # Counts first: once users are stored as seen, a replay no longer takes them for new.
+            if not weeks.has_batch(batch_id):
+                stored, touched = stored_beside(weeks, gains)
+                sums = (total(name).alias(name) for name in _WEEK_COUNTS)
+                totals = stack([stored, gains]).groupBy(*_WEEK).agg(*sums)
+                named = totals.join(names, "courseid", "left")
+                weeks.replace(named, partitions=touched, batch_id=batch_id)
+            seen.append(gains.where("users = 1").select(key))
+
+    events = course_events(feed.read_log(store, _WORK_COLUMNS)).select(
+        "courseid", utc_time(week_end("timecreated")).alias("timeend"), "userid", "crud"
+    )
+    return feed.for_each_batch(events, store, COURSE_WEEKS, count_batch)
 
 
 def stream_course_activity(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Stream the log into weekly users, reads and writes per course, and return those totals."""
     platform, store = Platform(spark, source), Store(spark, target)
-    follow = partial(follow_course_activity, platform=platform)
-    replay(in_any_order(platform.log, "id", _WORK_COLUMNS), store, COURSE_WEEKS, follow, period)
-    return store.table(COURSE_WEEKS).read()
+    backfill = Backfill(store, COURSE_WEEKS, platform.log.select(*_WORK_COLUMNS))
+    backfill.replay(partial(follow_course_activity, platform=platform))
+    totals = store.table(COURSE_WEEKS).read().select(*_WEEK, *_WEEK_COUNTS)
+    return totals.join(_names(platform), "courseid", "left")
 
 
 def follow_failed_logins(feed: Feed, store: Store) -> StreamingQuery:
-    """Keep one row in `failed_login_alerts` per address and window with too many failed logins."""
-    table = store.table(LOGIN_ALERTS, partition=feed.period_of("window_start"))
-    key = ["ip", "window_start"]
+    """Keep one row in `failed_login_alerts` per address and window with too many failed logins.
+
+    `failed_login_counts` has the failures per address, window and account, alert or not.
+    """
+    counts = store.table("failed_login_counts", partition=feed.period_of("window_start"))
+    alerts = store.table(LOGIN_ALERTS, partition=feed.period_of("window_start"))
+
+    def raise_alerts(failures: DataFrame, batch_id: int) -> None:
+        gains = failures.groupBy(failures.columns).agg(F.count("*").alias("failures"))
+        add_batch(counts, gains, batch_id, failures.columns)
+        nearby, _ = stored_beside(counts, failures)
+        touched = join_totals(nearby, failures.select(_WINDOW).distinct(), _WINDOW, "left_semi")
+        totals = F.sum("failures").alias("failures"), F.count("account").alias("accounts")
+        due = reduce_joined(touched, _WINDOW, *totals).where(F.col("failures") >= ALERT_FAILURES)
+        with staged(due) as raised:
+            replace_keys(alerts, raised.select(_WINDOW), raised)
+
     slide = ALERT_WINDOW_SECONDS // 2
     latest_start = floor_div("timecreated", slide) * slide
     starts = F.array(utc_time(latest_start - slide), utc_time(latest_start))
     failures = (
         feed.read_log(store, _LOGIN_COLUMNS)
         .where(is_failed_login() & F.col("ip").isNotNull())
-        .select("ip", F.explode(starts).alias("window_start"), "userid")
-    )
-    alerts = (
-        stack([failures.drop("userid"), user_events(failures).dropDuplicates()])
-        .groupBy(*key)
-        .agg(F.count_if(F.isnull("userid")).alias("failures"), F.count("userid").alias("accounts"))
-        .where(F.col("failures") >= ALERT_FAILURES)
+        .select("ip", F.explode(starts).alias("window_start"), real_id("userid").alias("account"))
     )
-    return feed.for_each_batch(alerts, store, LOGIN_ALERTS, partial(upsert_batch, table, keys=key))
+    return feed.for_each_batch(failures, store, LOGIN_ALERTS, raise_alerts)
 
 
 def stream_failed_login_alerts(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = PERIOD
 ) -> DataFrame:
     """Stream the log into alerts for addresses with ten or more failed logins in ten minutes."""
-    store = Store(spark, target)
-    deliveries = in_any_order(Platform(spark, source).log, "id", _LOGIN_COLUMNS)
-    replay(deliveries, store, LOGIN_ALERTS, follow_failed_logins, period)
+    log, store = Platform(spark, source).log, Store(spark, target)
+    backfill = Backfill(store, LOGIN_ALERTS, log.where(is_failed_login()).select(*_LOGIN_COLUMNS))
+    backfill.replay(follow_failed_logins, period)
     return store.table(LOGIN_ALERTS).read()

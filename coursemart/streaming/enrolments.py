@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.columns import or_zero
-from coursemart.functions.epochs import utc_time
 from coursemart.operators.merges import add_batch
-from coursemart.plans.changes import CHANGE_SCHEMA, EXTRACT_CHANGE_ID, deciding_changes, is_delete
+from coursemart.plans.changes import CHANGE_SCHEMA, EnrolmentStates
 from coursemart.plans.membership import with_method
 from coursemart.sources.platform import Platform, Source
-from coursemart.sources.scratch import staged
 from coursemart.sources.store import Store
-from coursemart.streaming.runner import Feed, in_any_order, replay
+from coursemart.streaming.runner import Backfill, Feed
 
 ENROLMENT_COUNTS = "live_enrolment_counts"
 
@@ -35,45 +33,29 @@ def _course_counts(states: DataFrame, methods: DataFrame) -> DataFrame:
 def follow_enrolment_changes(feed: Feed, store: Store, platform: Platform) -> StreamingQuery:
     """Keep `live_enrolment_counts` current from arriving changes to the platform's extract.
 
-    A change takes back what its enrolment counted for so far, and adds what it counts for now.
-    Applied changes, deletes included, are kept in `applied_enrolment_changes`, so an older or
-    repeated change is ignored whenever it comes. Every start must be given the same extract.
+    A change takes back what its enrolment counted for so far, and adds what it counts for now. The
+    first start copies the extract to `live_enrolment_states`. Every start must be given the same
+    courses for the methods that it already knew.
     """
-    counts = store.table(ENROLMENT_COUNTS)
-    applied = store.ledger("applied_enrolment_changes", utc_time("changed_at"))
-    extracted = platform.enrolments.select(
-        "id",
-        F.lit(EXTRACT_CHANGE_ID).alias("change_id"),
-        "enrolid",
-        "status",
-        F.lit(1).alias("weight"),
+    counts = store.ranged_table(ENROLMENT_COUNTS, "course_id")
+    states = EnrolmentStates(
+        store.ranged_table("live_enrolment_states", "id"),
+        platform.enrolments.select("id", "enrolid", "status"),
     )
     if not counts.exists():
+        extracted = states.current().withColumn("weight", F.lit(1))
         counts.replace(_course_counts(extracted, platform.methods))
 
     def apply_changes(changes: DataFrame, batch_id: int) -> None:
-        history = extracted
-        if applied.exists():
-            history = history.unionByName(applied.read().select(extracted.columns))
-        latest = deciding_changes(changes)
-        known = deciding_changes(history.join(latest, "id", "left_semi"))
-        paired = latest.join(known.select("id", F.struct("*").alias("before")), "id", "left")
-        newer = paired.where("before IS NULL OR change_id > before.change_id")
-        with staged(newer) as effective:
-            moves = effective.selectExpr(
-                "stack(2, enrolid, status, weight, before.enrolid, before.status, -before.weight)"
-                " AS (enrolid, status, weight)"
-            ).where("weight <> 0")
-            # Counts first: once changes are stored as applied, a replay no longer sees them as new.
+        with states.applying(changes) as newer:
+            moves = newer.selectExpr(
+                "stack(2, 1, enrolid, status, deleted, -1, before.enrolid, before.status,"
+                " before.deleted) AS (weight, enrolid, status, deleted)"
+            ).where("NOT deleted")
             add_batch(counts, _course_counts(moves, platform.methods), batch_id, ["course_id"])
-            applied.append(effective.drop("before"))
 
-    states = (
-        feed.read(store, CHANGE_SCHEMA)
-        .withColumn("weight", (~is_delete()).cast("int"))
-        .select(*extracted.columns, "changed_at")
-    )
-    return feed.for_each_batch(states, store, ENROLMENT_COUNTS, apply_changes)
+    changes = feed.read(store, CHANGE_SCHEMA).select("id", "change_id", "op", "enrolid", "status")
+    return feed.for_each_batch(changes, store, ENROLMENT_COUNTS, apply_changes)
 
 
 def stream_enrolment_counts(
@@ -81,6 +63,6 @@ def stream_enrolment_counts(
 ) -> DataFrame:
     """Stream the change feed into each course's numbers of active and suspended enrolments."""
     platform, store = Platform(spark, source), Store(spark, target)
-    follow = partial(follow_enrolment_changes, platform=platform)
-    replay(in_any_order(platform.enrolment_changes, "change_id"), store, ENROLMENT_COUNTS, follow)
+    backfill = Backfill(store, ENROLMENT_COUNTS, platform.enrolment_changes, "change_id")
+    backfill.replay(partial(follow_enrolment_changes, platform=platform))
     return store.table(ENROLMENT_COUNTS).read()

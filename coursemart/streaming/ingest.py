@@ -1,12 +1,17 @@
 """Taking in events as they arrive, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coursemart.functions.epochs import HOUR, month_of, utc_time
+from coursemart.functions.epochs import HOUR, utc_time
+from coursemart.marts.events import FED_EVENTS, LIVE_EVENTS
 from coursemart.operators.appends import append_unseen, not_yet_in
+from coursemart.operators.joins import unseen
 from coursemart.operators.merges import add_batch
+from coursemart.plans.erasure import as_storable
 from coursemart.plans.events import READABLE_FROM, component_log, readable_events
 from coursemart.plans.log_lines import (
     LATE_AFTER,
@@ -20,36 +25,96 @@ from coursemart.plans.log_lines import (
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import staged
 from coursemart.sources.store import Store
-from coursemart.streaming.runner import Feed, in_any_order, in_order_of, replay
+from coursemart.streaming.runner import (
+    PERIOD,
+    Backfill,
+    Feed,
+    drain,
+    in_ascending_order,
+    run_until_stopped,
+)
 
-LIVE_EVENTS = "live_conference_events"
 HOURLY_COUNTS = "hourly_event_counts"
 
 
 def follow_conference_events(feed: Feed, store: Store) -> StreamingQuery:
     """Append the conference events of arriving log files to `live_conference_events`.
 
-    Spark's file sink records which files each batch wrote, so a batch that runs again after a stop
-    is seen once.
+    Events that the mart has are left out, so a batch that runs again after a stop adds each once.
     """
+    mart = store.ledger(LIVE_EVENTS, F.col("time"))
+
+    def append(events: DataFrame, batch_id: int) -> None:
+        append_unseen(mart, as_storable(store, events), "id")
+
     events = readable_events(component_log(feed.read_log(store, READABLE_FROM)))
-    writer = (
-        events.withColumn("month", month_of("time"))
-        .writeStream.format("parquet")
-        .partitionBy("month")
-        .option("path", store.folder(LIVE_EVENTS))
-    )
-    return feed.start(writer, store, LIVE_EVENTS)
+    return feed.for_each_batch(events, store, LIVE_EVENTS, append)
 
 
 def stream_component_events(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Stream the log into the live conference event mart, and return that mart."""
-    log, store = Platform(spark, source).log, Store(spark, target)
-    replay(in_any_order(log, "id", READABLE_FROM), store, LIVE_EVENTS, follow_conference_events)
-    schema = readable_events(log).schema
-    return spark.read.schema(schema).parquet(store.folder(LIVE_EVENTS)).select(schema.names)
+    log, store = component_log(Platform(spark, source).log), Store(spark, target)
+    Backfill(store, LIVE_EVENTS, log.select(*READABLE_FROM)).replay(follow_conference_events)
+    return store.ledger(LIVE_EVENTS, F.col("time")).read()
+
+
+def follow_shipped_events(feed: Feed, store: Store, platform: Platform) -> StreamingQuery:
+    """Backfill `fed_conference_events` from the log, then append what arriving lines add to it.
+
+    For each id the log's row counts, else its first valid line, whichever tool that names. So the
+    ids of all accepted lines are kept, in `fed_event_ids`. Bad lines go to `fed_quarantine`.
+    """
+    mart = store.ledger(FED_EVENTS, F.col("time"))
+    accepted = store.ledger("fed_event_ids", utc_time("received_at"))
+    quarantine = store.ledger("fed_quarantine", utc_time("received_at"))
+
+    def append(log: DataFrame, loaded_by: str) -> None:
+        events = readable_events(component_log(log)).withColumn("loaded_by", F.lit(loaded_by))
+        append_unseen(mart, as_storable(store, events), "id")
+
+    def take_in(checked: DataFrame, batch_id: int) -> None:
+        append_unseen(quarantine, rejected_lines(checked), "line_id")
+        unlogged = unseen(valid_lines(checked), platform.log, "id")
+        with staged(first_deliveries(not_yet_in(accepted, unlogged, "id"))) as events:
+            append(events, "feed")
+            accepted.append(events.select("id", "received_at"))
+
+    append(platform.log, "backfill")
+    lines = check_lines(feed.read(store, LINE_SCHEMA))
+    return feed.for_each_batch(lines, store, FED_EVENTS, take_in)
+
+
+def live_event_feed(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str = "10 seconds",
+) -> DataFrame:
+    """Backfill a conference event mart from the log, then feed it from shipped lines as they come.
+
+    The job follows the files that arrive in `inbox` until a file named _STOP appears there. Without
+    an inbox, the source's own `log_lines` are delivered: the first while the feed runs, the rest
+    while it is stopped. Returns the mart.
+    """
+    platform, store = Platform(spark, source), Store(spark, target)
+    start = partial(follow_shipped_events, platform=platform)
+    if inbox:
+        run_until_stopped(start, Feed(inbox, every), store)
+    else:
+        lines = Backfill(store, FED_EVENTS, platform.log_lines, "line_id", in_ascending_order)
+        lines.inbox.create_folder()
+        deliveries, running = lines.deliveries(), start(Feed(lines.inbox.uri, "0 seconds"), store)
+        try:
+            next(deliveries)
+        finally:
+            drain(running)
+        if list(deliveries):
+            start(Feed(lines.inbox.uri), store).awaitTermination()
+    return store.ledger(FED_EVENTS, F.col("time")).read()
 
 
 def follow_log_lines(feed: Feed, store: Store) -> StreamingQuery:
@@ -79,9 +144,10 @@ def follow_log_lines(feed: Feed, store: Store) -> StreamingQuery:
 
 
 def stream_log_ingest(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = PERIOD
 ) -> DataFrame:
     """Stream the shipped log lines into hourly counts of events and late events per tool."""
     lines, store = Platform(spark, source).log_lines, Store(spark, target)
-    replay(in_order_of(lines, "line_id"), store, HOURLY_COUNTS, follow_log_lines, period)
+    backfill = Backfill(store, HOURLY_COUNTS, lines, "line_id", in_ascending_order)
+    backfill.replay(follow_log_lines, period)
     return store.table(HOURLY_COUNTS).read()

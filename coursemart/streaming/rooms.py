@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.codes import is_action, is_view_of
-from coursemart.functions.columns import floor_div, total
+from coursemart.functions.columns import floor_div, real_id
 from coursemart.functions.epochs import utc_date, utc_time
-from coursemart.operators.joins import join_totals, stack
-from coursemart.operators.merges import merge_batch
+from coursemart.operators.joins import join_totals, reduce_joined
+from coursemart.operators.merges import replace_keys, stored_beside
 from coursemart.operators.timeline import event_mark
-from coursemart.plans.events import room_events, user_events
+from coursemart.plans.events import component_log, room_events, user_events
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import staged
 from coursemart.sources.store import Store
-from coursemart.sources.tables import Table
-from coursemart.streaming.runner import Feed, in_any_order, replay
+from coursemart.sources.tables import RANGE_BYTES
+from coursemart.streaming.runner import PERIOD, Backfill, Feed
 
 ROOMS = "live_rooms"
 VIEWS = "live_room_views"
@@ -27,56 +27,62 @@ _COLUMNS = ("id", "timecreated", "component", "contextinstanceid", "action", "ta
 _VISITOR = ["room_id", "userid"]
 
 
-def _with_stored(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.unionByName(table.read().select(rows.columns)) if table.exists() else rows
+def _backfill(store: Store, name: str, source: Source) -> Backfill:
+    return Backfill(store, name, component_log(Platform(store.spark, source).log).select(*_COLUMNS))
 
 
-def follow_room_occupancy(feed: Feed, store: Store) -> StreamingQuery:
+def _occupancy(marks: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per room of a batch. The marks meet just one join, in which a hot room is split."""
+    emptied = (
+        marks.groupBy("room_id")
+        .agg(F.max("emptied").alias("since"))
+        .join(batch.select("room_id").distinct(), "room_id", "left_semi")
+    )
+    inside = F.expr("userid > 0 AND latest.action = 'joined' AND (since IS NULL OR latest > since)")
+    return reduce_joined(
+        join_totals(marks, emptied, "room_id"),
+        ["room_id"],
+        F.count_if(inside).alias("present"),
+        F.count_if(F.expr("userid > 0 AND joined")).alias("visitors"),
+        F.max("latest").alias("latest"),
+    )
+
+
+def follow_room_occupancy(
+    feed: Feed, store: Store, range_bytes: int = RANGE_BYTES
+) -> StreamingQuery:
     """Keep one row per room in `live_rooms`, in whatever order the room's events arrive.
 
-    Creating or ending a meeting empties the room for good, so `live_room_moves` only has to hold
-    each user's latest join or leave since then. Spark's state store picks out first-time visitors.
+    `live_room_marks` holds each user's latest join or leave of a room, and under a null user the
+    room's other events. Both tables are filed by ranges of rooms, and a batch recomputes only the
+    rooms that it names. Marks merge by their maximum, so a replayed batch changes nothing.
     """
-    rooms, moves = store.table(ROOMS), store.table("live_room_moves")
-    events = room_events(feed.read_log(store, _COLUMNS))
-    marks = events.where(is_action("created", "joined", "left", "ended")).select(
-        *_VISITOR,
-        event_mark("action").alias("latest"),
-        F.when(is_action("created", "ended"), event_mark("action")).alias("emptied"),
-    )
-    first_visits = user_events(events).where(is_action("joined")).select(*_VISITOR).dropDuplicates()
+    rooms = store.ranged_table(ROOMS, "room_id", range_bytes)
+    marks = store.ranged_table("live_room_marks", "room_id", range_bytes)
 
     def update_rooms(batch: DataFrame, batch_id: int) -> None:
         if rooms.has_batch(batch_id):
             return
-        summaries = (
-            _with_stored(batch.drop("userid"), rooms)
-            .groupBy("room_id")
-            .agg(
-                F.max("latest").alias("latest"),
-                F.max("emptied").alias("emptied"),
-                total("visitors").alias("visitors"),
-            )
-        )
-        new_moves = (
-            user_events(batch).where("emptied IS NULL").selectExpr(*_VISITOR, "latest AS move")
+        stored, ranges = stored_beside(marks, batch)
+        latest = (F.max(name).alias(name) for name in ("latest", "emptied", "joined"))
+        marks.replace(stored.unionByName(batch).groupBy(*_VISITOR).agg(*latest), partitions=ranges)
+        merged, _ = stored_beside(marks, batch)
+        with staged(_occupancy(merged, batch)) as current:
+            replace_keys(rooms, current.select("room_id"), current, batch_id)
+
+    empties = is_action("created", "ended")
+    events = (
+        room_events(feed.read_log(store, _COLUMNS))
+        .where(empties | is_action("joined", "left"))
+        .select(
+            "room_id",
+            F.when(~empties, real_id("userid")).alias("userid"),
+            event_mark("action").alias("latest"),
+            F.when(empties, event_mark("action")).alias("emptied"),
+            is_action("joined").alias("joined"),
         )
-        with staged(summaries) as current:
-            moves.replace(
-                _with_stored(new_moves, moves)
-                .groupBy(*_VISITOR)
-                .agg(F.max("move").alias("move"))
-                .join(current, "room_id")
-                .where("emptied IS NULL OR move > emptied")
-                .select(new_moves.columns)
-            )
-            inside = moves.read().where("move.action = 'joined'")
-            present = inside.groupBy("room_id").agg(F.count("*").alias("present"))
-            occupied = current.join(present, "room_id", "left").fillna({"present": 0})
-            rooms.replace(occupied, batch_id=batch_id)
-
-    changes = stack([marks, first_visits.selectExpr("room_id", "1L AS visitors")])
-    return feed.for_each_batch(changes, store, ROOMS, update_rooms)
+    )
+    return feed.for_each_batch(events, store, ROOMS, update_rooms)
 
 
 def stream_room_occupancy(
@@ -84,8 +90,7 @@ def stream_room_occupancy(
 ) -> DataFrame:
     """Stream the log into the number of users now in each conference room, and return the rooms."""
     store = Store(spark, target)
-    deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
-    replay(deliveries, store, ROOMS, follow_room_occupancy)
+    _backfill(store, ROOMS, source).replay(follow_room_occupancy)
     rooms = store.table(ROOMS).read()
     return rooms.select(
         "room_id",
@@ -124,27 +129,34 @@ def _match_views(views: DataFrame, joins: DataFrame) -> DataFrame:
 def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
     """Keep every view of a room's page in `live_room_views`, with the join that answered it.
 
-    An outer join of two streams would need a watermark and lose late rows. So joins are stored in
-    `live_room_joins`, and each batch matches anew the views in the partitions that it can affect.
+    An outer join of two streams would need a watermark and lose late rows. So joins are appended
+    to `live_room_joins`. A batch matches its views with the stored joins of the same visitors, and
+    its joins with stored views. Only partitions with a new or better matched view are rewritten.
     """
     views = store.table(VIEWS, partition=feed.period_of(utc_date("timecreated")))
-    joins = store.table("live_room_joins", partition=feed.period_of(utc_date("timecreated")))
+    joins = store.ledger("live_room_joins", utc_date("timecreated"))
 
     def shifted(events: DataFrame, *seconds: int) -> DataFrame:
         times = F.array(*(F.col("timecreated") + shift for shift in seconds))
         return events.select(F.explode(times).alias("timecreated"))
 
     def match_batch(events: DataFrame, batch_id: int) -> None:
-        new_joins = _first_per_second(events.where("joined"))
-        merge_batch(joins, new_joins, batch_id, DataFrame.unionByName)
         if views.has_batch(batch_id):
             return
-        affected = views.partitions_of(shifted(events, -JOIN_WITHIN, 0))
-        waiting = events.where("NOT joined").drop("joined")
+        new_joins = events.where("joined").drop("joined")
+        new_views = events.where("NOT joined").drop("joined")
+        # A join that a replay appends again changes no match.
+        joins.append(new_joins)
+        nearby = joins.read(joins.months_of(shifted(new_views, 0, JOIN_WITHIN)))
+        answers = join_totals(nearby, new_views.select(_VISITOR).distinct(), _VISITOR, "left_semi")
+        changed = _match_views(new_views, answers)
         if views.exists():
-            waiting = waiting.unionByName(views.read(affected).drop("join"))
-        answers = joins.read(joins.partitions_of(shifted(waiting, 0, JOIN_WITHIN)))
-        views.replace(_match_views(waiting, answers), partitions=affected, batch_id=batch_id)
+            waiting, _ = stored_beside(views, shifted(new_joins, -JOIN_WITHIN, 0))
+            rematched = _match_views(waiting.withColumnRenamed("join", "before"), new_joins)
+            better = rematched.where("`join` IS NOT NULL AND (before IS NULL OR `join` < before)")
+            changed = changed.unionByName(better.drop("before"))
+        with staged(changed) as rows:
+            replace_keys(views, rows.select("id", "timecreated"), rows, batch_id)
 
     events = (
         user_events(room_events(feed.read_log(store, _COLUMNS)))
@@ -155,12 +167,11 @@ def follow_room_views(feed: Feed, store: Store) -> StreamingQuery:
 
 
 def stream_view_to_join(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = PERIOD
 ) -> DataFrame:
     """Stream the log into room-page views and the joins after them, to see who did not get in."""
     store = Store(spark, target)
-    deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
-    replay(deliveries, store, VIEWS, follow_room_views, period)
+    _backfill(store, VIEWS, source).replay(follow_room_views, period)
     views = store.table(VIEWS).read()
     return views.select(
         F.col("id").alias("view_id"),

@@ -1,29 +1,30 @@
-"""Starting the streams, and replaying a stored table through one of them."""
+"""Starting the streams, and replaying a stored table through one of them.
 
-from collections.abc import Callable, Sequence
+Events come weeks late and none may be dropped, so no watermark could ever free Spark's state
+store. The streams keep their state in partitioned tables instead. A batch reads and rewrites only
+the partitions that it touches, and adaptive execution stays on to split its hot keys.
+"""
+
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from coursemart.functions.columns import ColumnOrName, as_column, or_zero
 from coursemart.plans.log_lines import log_schema
-from coursemart.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from coursemart.sources.files import Location, OwnFolder
 from coursemart.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 REPLAY_DELIVERIES = 3
+PERIOD = "week"
 
-# Without a watermark a stream's state only grows. Unless the session says otherwise it is kept on
-# disk rather than in the heap, and a batch saves only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A file of this name in the inbox ends a running stream once it has taken all that has arrived.
+STOP_FILE = "_STOP"
 
 
 @dataclass(frozen=True)
@@ -33,16 +34,14 @@ class Feed:
     With `every`, such as '1 minute', a stream keeps running. Without, it takes what has arrived and
     stops; its next start goes on from there. No stream drops a row for being late.
 
-    Two settings are fixed by a stream's first start. `period` ('month', 'week' or 'day') is the
-    stretch of time that a stored partition covers, and so the least that a batch rewrites.
-    `state_partitions` overrides the session's shuffle partitions.
+    `period` ('month', 'week' or 'day') is the stretch of time that a stored partition covers, and
+    so the least that a batch rewrites. It is fixed by a stream's first start.
     """
 
     inbox: str
     every: str | None = None
     batch_bytes: int = 64 * 2**30
-    period: str = "month"
-    state_partitions: int | None = None
+    period: str = PERIOD
 
     def period_of(self, time: ColumnOrName) -> Column:
         """The first date of the period that holds a date or zoneless timestamp."""
@@ -52,90 +51,126 @@ class Feed:
         ]
 
     def read(self, store: Store, schema: str) -> DataFrame:
-        """The arriving rows, read with a declared schema."""
+        """The arriving rows, read with a declared schema, however old their files are."""
         return (
             store.spark.readStream.schema(schema)
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes)
+            .options(recursiveFileLookup=True, maxFileAge="36500d")
+            .option("maxBytesPerTrigger", self.batch_bytes)
             .parquet(self.inbox)
         )
 
-    def read_log(self, store: Store, columns: Sequence[str]) -> DataFrame:
+    def read_log(self, store: Store, columns: tuple[str, ...]) -> DataFrame:
         """Some columns of arriving log files."""
         return self.read(store, log_schema(columns))
 
-    def start(self, writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
-        """Start a stream that keeps its progress beside the table `name`."""
-        spark = store.spark
-        chosen = Location(spark, store.folder(f"_checkpoints/{name}.period"))
+    def for_each_batch(
+        self, rows: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start a stream that gives `handle` each batch, computed once.
+
+        It keeps its progress beside the table `name`.
+        """
+        chosen = Location(store.spark, store.folder(f"_checkpoints/{name}.period"))
         if not chosen.exists():
             chosen.create_text(self.period)
         if chosen.read_text() != self.period:
             raise ValueError(f"{name} is stored by {chosen.read_text()}, not by {self.period}")
 
-        pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        progress = store.folder(f"_checkpoints/{name}")
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        if self.state_partitions:
-            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
-        with overridden(spark, settings):
-            return writer.option("checkpointLocation", progress).trigger(**pace).start()
-
-    def for_each_batch(
-        self, rows: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Start a stream that gives `handle` each batch's new or changed rows, computed once."""
-
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                # Also a batch that `handle` skips as a replay has to update Spark's own state.
-                batch.count()
                 handle(batch, batch_id)
             finally:
                 batch.unpersist()
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle_cached)
-        return self.start(writer, store, name)
+        pace = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return (
+            rows.writeStream.foreachBatch(handle_cached)
+            .option("checkpointLocation", store.folder(f"_checkpoints/{name}"))
+            .trigger(**pace)
+            .start()
+        )
+
+
+Start = Callable[[Feed, Store], StreamingQuery]
 
 
-def in_any_order(rows: DataFrame, key: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+def drain(query: StreamingQuery) -> None:
+    """Stop a running stream after it has taken every file that has arrived."""
+    try:
+        # The first wait can be ended by a look at the inbox that began before the last file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def run_until_stopped(start: Start, feed: Feed, store: Store) -> None:
+    """Run a stream until it ends by itself, is interrupted, or finds the stop file."""
+    inbox = Location(store.spark, feed.inbox)
+    inbox.create_folder()
+    query = start(feed, store)
+    try:
+        while not query.awaitTermination(1):
+            if (inbox / STOP_FILE).exists():
+                drain(query)
+    finally:
+        query.stop()
+    logger.info("the stream on %s has stopped", feed.inbox)
+
+
+def in_any_order(rows: DataFrame, key: str) -> Column:
     """Deal rows out over the deliveries of a replay by a hash of `key`, whatever their time."""
-    return rows.select(*columns, F.pmod(F.xxhash64(key), REPLAY_DELIVERIES).alias("delivery"))
+    return F.pmod(F.xxhash64(key), REPLAY_DELIVERIES)
 
 
-def in_order_of(rows: DataFrame, key: str) -> DataFrame:
-    """Cut rows into deliveries in ascending order of `key`, the same way on every run."""
+def in_ascending_order(rows: DataFrame, key: str) -> Column:
+    """Cut rows into deliveries in ascending order of `key`."""
     low, high = rows.agg(or_zero(F.min(key)), or_zero(F.max(key))).first()
     cuts = [low + (high - low) * step // REPLAY_DELIVERIES for step in range(1, REPLAY_DELIVERIES)]
-    passed = ((F.col(key) > cut).cast("int") for cut in cuts)
-    return rows.withColumn("delivery", sum(passed, F.lit(0)))
-
+    return sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0))
 
-def replay(
-    deliveries: DataFrame,
-    store: Store,
-    name: str,
-    start: Callable[[Feed, Store], StreamingQuery],
-    period: str = "month",
-) -> None:
-    """Backfill a stream's table from stored rows, which arrive in its inbox in several deliveries.
 
-    The stream stops after each delivery and resumes from its checkpoint for the next. Deliveries
-    that an earlier replay into this target made are not made again.
-    """
-    inbox = Location(store.spark, store.folder(f"_inbox/{name}"))
-    inbox.create_folder()
-    waiting = OwnFolder(Location(store.spark, store.folder("_outbox")), name).location
-    deliveries.write.mode("append").partitionBy("delivery").parquet(waiting.uri)
-    # Every state partition writes files in every batch, so small input gets no more than it fills.
-    file_count = len(waiting.matches("delivery=*/part-*"))
-    useful = max(file_count // REPLAY_DELIVERIES, store.spark.sparkContext.defaultParallelism)
-    partitions = min(useful, shuffle_partitions(store.spark))
-    feed = Feed(inbox.uri, period=period, state_partitions=partitions)
-    for number in range(REPLAY_DELIVERIES):
-        files = f"delivery={number}"
-        if not (inbox / files).exists():
-            if not (waiting / files).exists():
-                deliveries.drop("delivery").limit(0).write.parquet((waiting / files).uri)
-            (waiting / files).move_to(inbox / files)
-        start(feed, store).awaitTermination()
+@dataclass(frozen=True)
+class Backfill:
+    """Stored rows on their way into the inbox of the stream `name`, each `key` only once."""
+
+    store: Store
+    name: str
+    rows: DataFrame
+    key: str = "id"
+    deal: Callable[[DataFrame, str], Column] = in_any_order
+
+    @property
+    def inbox(self) -> Location:
+        """Holds every delivery made so far, and so is also the record of what is new."""
+        return Location(self.store.spark, self.store.folder(f"_inbox/{self.name}"))
+
+    def deliveries(self) -> Iterator[int]:
+        """Move the new rows in, one whole delivery per step. There is always at least one step."""
+        spark, inbox, new = self.store.spark, self.inbox, self.rows
+        inbox.create_folder()
+        if made := len(inbox.matches("delivery*")):
+            delivered = spark.read.option("recursiveFileLookup", True).parquet(inbox.uri)
+            new = new.join(delivered.select(self.key), self.key, "left_anti").select(new.columns)
+        outbox = OwnFolder(Location(spark, self.store.folder("_outbox")), self.name)
+        waiting = outbox.location
+        try:
+            dealt = new.withColumn("delivery", self.deal(new, self.key))
+            dealt.write.mode("append").partitionBy("delivery").parquet(waiting.uri)
+            if not (made or waiting.matches("delivery=*")):
+                # An empty batch makes the stream create its tables.
+                new.limit(0).write.parquet((waiting / "delivery=0").uri)
+            folders = waiting.matches("delivery=*")
+            for step, folder in enumerate(folders):
+                Location(spark, folder).move_to(inbox / f"delivery-{made + step:08d}")
+                yield step
+            if not folders:
+                yield 0
+        finally:
+            outbox.remove()
+
+    def replay(self, start: Start, period: str = PERIOD) -> None:
+        """Run the stream on each delivery; it stops after one, and resumes for the next."""
+        for _ in self.deliveries():
+            start(Feed(self.inbox.uri, period=period), self.store).awaitTermination()

@@ -1,7 +1,5 @@
 """Live visits of users to courses."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,58 +8,90 @@ from coursemart.defaults import SESSION_GAP
 from coursemart.functions.codes import is_write
 from coursemart.functions.columns import floor_div
 from coursemart.functions.epochs import utc_date, utc_time
-from coursemart.operators.intervals import merge_intervals
+from coursemart.operators.intervals import with_span_start
+from coursemart.operators.joins import join_totals, stack
+from coursemart.operators.merges import replace_keys
 from coursemart.plans.events import course_events
 from coursemart.plans.membership import MEMBER_KEY, by_member
 from coursemart.sources.platform import Platform, Source
+from coursemart.sources.scratch import staged
 from coursemart.sources.store import Store
-from coursemart.streaming.runner import Feed, in_any_order, replay
+from coursemart.streaming.runner import PERIOD, Backfill, Feed
 
 VISITS = "live_course_visits"
 
-_COLUMNS = ("timecreated", "courseid", "userid", "crud")
+_COLUMNS = ("id", "timecreated", "courseid", "userid", "crud")
+
+
+def _changed_visits(events: DataFrame, stored: DataFrame | None, gap: int) -> DataFrame:
+    """The visits that have any of these events, each with the ends of those that it `replaces`."""
+    pieces = events.groupBy(*MEMBER_KEY, floor_div("timecreated", gap).alias("cell")).agg(
+        F.min("timecreated").alias("start"),
+        F.max("timecreated").alias("end"),
+        F.count("*").alias("events"),
+        F.count_if(is_write()).alias("writes"),
+    )
+    if stored is not None:
+        reach = events.groupBy(*MEMBER_KEY).agg(
+            (F.min("timecreated") - gap).alias("since"), (F.max("timecreated") + gap).alias("until")
+        )
+        nearby = join_totals(stored, reach, MEMBER_KEY).where("end >= since AND start <= until")
+        pieces = stack([pieces, nearby.select(stored.columns)])
+    return (
+        with_span_start(pieces, MEMBER_KEY, gap)
+        .groupBy(*MEMBER_KEY, F.col("span_start").alias("start"))
+        .agg(
+            F.max("end").alias("end"),
+            F.sum("events").alias("events"),
+            F.sum("writes").alias("writes"),
+            F.expr("collect_list(if(cell IS NULL, end, NULL)) AS replaces"),
+            F.count("cell").alias("new_pieces"),
+        )
+        .where("new_pieces > 0")
+        .drop("new_pieces")
+    )
 
 
 def follow_course_visits(feed: Feed, store: Store, gap: int = SESSION_GAP) -> StreamingQuery:
     """Keep `live_course_visits` current, merging two visits when a late event bridges them.
 
     Spark's session windows close for good at a watermark, so the stored visits serve as the state
-    instead. They are filed by their end, and a batch leaves alone those that ended too long before
-    its earliest event.
+    instead. They are filed by their end. A batch merges only the visits of its own users and
+    courses, and rewrites only the partitions in which a visit changes.
     """
     table = store.table(VISITS, partition=feed.period_of(utc_date("end")))
 
     def extend_visits(events: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        pieces = (
-            events.groupBy(*MEMBER_KEY, floor_div("timecreated", gap).alias("cell"))
-            .agg(
-                F.min("timecreated").alias("start"),
-                F.max("timecreated").alias("end"),
-                F.count("*").alias("events"),
-                F.count_if(is_write()).alias("writes"),
-            )
-            .drop("cell")
-        )
-        (earliest,) = events.agg(feed.period_of(utc_date(F.min("timecreated") - gap))).first()
-        in_reach = [label for label in table.partitions() if label >= str(earliest or date.max)]
-        if in_reach:
-            pieces = pieces.unionByName(table.read(in_reach))
-        visits = merge_intervals(pieces, MEMBER_KEY, gap=gap, sums=["events", "writes"])
-        table.replace(visits, partitions=in_reach, batch_id=batch_id)
+        stored = None
+        if table.exists():
+            since = feed.period_of(utc_date(F.min("timecreated") - gap)).cast("string")
+            first, last = events.agg(since, F.max("timecreated") + gap).first()
+            if first is None:
+                return
+            in_reach = [label for label in table.partitions() if _day(label) >= _day(first)]
+            # A visit may run on for long. Files of later visits are skipped by their statistics.
+            stored = table.read(in_reach).where(F.col("start") <= last)
+        with staged(_changed_visits(events, stored, gap)) as changed:
+            replaced = changed.select(*MEMBER_KEY, F.explode("replaces").alias("end"))
+            replace_keys(table, replaced, changed.drop("replaces"), batch_id)
 
-    events = by_member(course_events(feed.read_log(store, _COLUMNS)))
+    events = by_member(course_events(feed.read_log(store, _COLUMNS))).drop("id")
     return feed.for_each_batch(events, store, VISITS, extend_visits)
 
 
+def _day(label: str) -> list[int]:
+    """Year, month and day, which order dates also where the year has a sign or more digits."""
+    return [int(part) for part in label.rsplit("-", 2)]
+
+
 def stream_course_visits(
-    spark: SparkSession, source: Source, target: str | None = None, *, period: str = "month"
+    spark: SparkSession, source: Source, target: str | None = None, *, period: str = PERIOD
 ) -> DataFrame:
     """Stream the log into each user's visits to each course, and return those visits."""
-    store = Store(spark, target)
-    deliveries = in_any_order(Platform(spark, source).log, "id", _COLUMNS)
-    replay(deliveries, store, VISITS, follow_course_visits, period)
+    log, store = Platform(spark, source).log, Store(spark, target)
+    Backfill(store, VISITS, log.select(*_COLUMNS)).replay(follow_course_visits, period)
     visits = store.table(VISITS).read()
     return visits.select(
         "user_id",

@@ -1,7 +1,10 @@
 """The streams are current after every batch, and exact after a stop in the middle of one."""
 
+import json
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
@@ -9,16 +12,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coursemart import Platform, streaming
+from coursemart.cli import build_parser, run
 from coursemart.sources.tables import Table
+from coursemart.streaming import rooms
+from coursemart.streaming.counts import COURSE_WEEKS, LOGIN_ALERTS
 from coursemart.streaming.enrolments import ENROLMENT_COUNTS, follow_enrolment_changes
 from coursemart.streaming.ingest import LIVE_EVENTS, follow_conference_events
 from coursemart.streaming.rooms import ROOMS, VIEWS, follow_room_occupancy, follow_room_views
-from coursemart.streaming.runner import Feed
+from coursemart.streaming.runner import STOP_FILE, Feed
 from coursemart.streaming.visits import VISITS, follow_course_visits
-from tests.awkward import CONFERENCE
-from tests.support import TABLES, Stop, assert_matches_sql, assert_rows, at, table
+from tests.awkward import CONFERENCE, awkward_tables
+from tests.support import (
+    TABLES,
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    overridden,
+    parquet_files,
+    physical_plan,
+    rewritten,
+    table,
+)
 
 APRIL = at("2024-04-01")
+WEEK = 7 * 86400
+BACKFILLS = [name for name in streaming.__all__ if name != "follow"]
 
 
 @pytest.fixture
@@ -28,7 +47,7 @@ def deliver(source, tmp_path):
     inbox.mkdir()
     numbers = count()
 
-    def drop(period="month", **tables):
+    def drop(period="week", **tables):
         (alias,) = tables
         file = Path(source(**tables), f"{TABLES[alias]}.parquet")
         shutil.move(file, inbox / f"{next(numbers)}.parquet")
@@ -42,17 +61,27 @@ def room_log(*rows):
     return table(columns, *rows, component=CONFERENCE, contextinstanceid=1, target="activity")
 
 
+@pytest.mark.parametrize("stored", ["partly", "wholly"])
 def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
-    spark, sources, tmp_path, monkeypatch
+    spark, sources, tmp_path, monkeypatch, stored
 ):
     folder = sources["awkward"]
-    replace = Table.replace
+    replace, start, stopped = Table.replace, Feed.for_each_batch, set()
 
     def replace_then_stop(self, rows, **options):
         replace(self, rows, **options)
         if options.get("batch_id") == 1:
             raise Stop
 
+    def stopping_once(self, rows, store, name, handle):
+        def handle_then_stop(batch, batch_id):
+            handle(batch, batch_id)
+            if batch_id == 1 and name not in stopped:
+                stopped.add(name)
+                raise Stop
+
+        return start(self, rows, store, name, handle_then_stop)
+
     def stops_until_done(name):
         job = getattr(streaming, name)
         for stops in range(3):
@@ -65,9 +94,30 @@ def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
                 return stops
         raise AssertionError(f"{name} stores the same batch again and again")
 
-    monkeypatch.setattr(Table, "replace", replace_then_stop)
+    names = set(BACKFILLS)
+    if stored == "partly":
+        monkeypatch.setattr(Table, "replace", replace_then_stop)
+        names -= {"stream_component_events", "live_event_feed"}
+    else:
+        monkeypatch.setattr(Feed, "for_each_batch", stopping_once)
     with ThreadPoolExecutor() as pool:
-        assert all(pool.map(stops_until_done, set(streaming.__all__) - {"stream_component_events"}))
+        assert all(pool.map(stops_until_done, names))
+
+
+def test_a_second_run_takes_what_the_source_has_gained(spark, sources, source, tmp_path):
+    tables = awkward_tables()
+    growing = {alias: tables[alias][: len(tables[alias]) // 2] for alias in ("lines", "changes")}
+    growing["log"] = [row for row in tables["log"] if row["id"] % 2]
+    earlier = source(**tables | growing)
+
+    def grow_and_rerun(name):
+        job, target = getattr(streaming, name), str(tmp_path / name)
+        job(spark, earlier, target)
+        for _ in range(2):
+            assert_matches_sql(job(spark, sources["awkward"], target), job, sources["awkward"])
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(grow_and_rerun, BACKFILLS))
 
 
 def test_a_running_event_feed_takes_each_file_once_across_a_restart(spark, store, deliver):
@@ -80,7 +130,7 @@ def test_a_running_event_feed_takes_each_file_once_across_a_restart(spark, store
 
     follow_conference_events(feed, store).awaitTermination()
 
-    assert_rows(spark.read.parquet(store.folder(LIVE_EVENTS)), "id", (1,), (2,))
+    assert_rows(spark.read.parquet(store.folder(f"{LIVE_EVENTS}/data")), "id", (1,), (2,))
 
 
 @pytest.mark.parametrize("period", ["month", "day"])
@@ -100,7 +150,7 @@ def test_a_stream_refuses_a_table_that_it_would_corrupt(store, deliver, target):
     for _ in range(2):
         follow_course_visits(deliver(log=log), store).awaitTermination()
 
-    with pytest.raises(ValueError, match="stored by month"):
+    with pytest.raises(ValueError, match="stored by week"):
         follow_course_visits(deliver("day", log=log), store)
     shutil.rmtree(Path(target, "_checkpoints"))
     with pytest.raises(StreamingQueryException, match="ahead of its stream"):
@@ -142,3 +192,150 @@ def test_an_older_change_does_not_undo_a_delete(spark, source, store, deliver):
     assert_rows(counts_after((3, "delete", None, None)), "*")
     assert_rows(counts_after((2, "update", 1, 0), (1, "update", 2, 1)), "*")
     assert_rows(counts_after((4, "insert", 99, None)), "*", (0, 1, 0, 0))
+
+
+def one_of_each_kind(time):
+    """Events at one time that concern every stream of the log."""
+    common = {"timecreated": time, "userid": 1, "courseid": 1, "ip": "192.0.2.1"}
+    in_room = common | {"component": CONFERENCE, "contextinstanceid": 1, "target": "activity"}
+    failures = [common | {"target": "user_login", "action": "failed"}] * 10
+    return [in_room | {"action": "viewed"}, in_room | {"action": "joined"}, *failures]
+
+
+@pytest.mark.parametrize("name", [VISITS, VIEWS, COURSE_WEEKS, LOGIN_ALERTS])
+def test_late_events_rewrite_only_their_own_week(spark, source, target, deliver, name):
+    def follow(*times):
+        events = [event for time in times for event in one_of_each_kind(time)]
+        feed = deliver(log=[event | {"id": times[0] + n} for n, event in enumerate(events)])
+        streaming.follow(spark, source(), target, table=name, inbox=feed.inbox)
+
+    follow(*(APRIL + 86400 + week * WEEK for week in range(6)))
+    before = parquet_files(Path(target, name))
+    follow(APRIL + 2 * 86400 + WEEK)
+
+    assert len(rewritten(Path(target, name), {})) == 6
+    assert len(rewritten(Path(target, name), before)) == 1
+
+
+def test_a_batch_splits_a_hot_room_and_leaves_other_rooms_alone(
+    spark, store, target, deliver, monkeypatch
+):
+    feed, occupancy, plans = deliver(log=[]), rooms._occupancy, []
+    spark.range(90_000).selectExpr(
+        "id",
+        "id AS timecreated",
+        f"'{CONFERENCE}' AS component",
+        "if(id % 3 = 0, 50000, id) AS contextinstanceid",
+        "'joined' AS action",
+        "id + 1 AS userid",
+    ).write.parquet(f"{feed.inbox}/busy")
+
+    def explained(*frames):
+        digest = occupancy(*frames).selectExpr("max(hash(*))")
+        digest.collect()
+        plans.append(physical_plan(digest))
+        return occupancy(*frames)
+
+    monkeypatch.setattr(rooms, "_occupancy", explained)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.files.maxRecordsPerFile": "5000",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with overridden(spark, settings):
+        follow_room_occupancy(feed, store, range_bytes=200_000).awaitTermination()
+    before = parquet_files(Path(target))
+    follow_room_occupancy(deliver(log=room_log((10**6, 10, "left", 2))), store).awaitTermination()
+
+    assert "SortMergeJoin(skew=true) Inner" in plans[0]
+    for name in (ROOMS, "live_room_marks"):
+        assert len(store.table(name).partitions()) > 2
+        assert len(rewritten(Path(target, name), before)) == 1
+    some = store.table(ROOMS).read().where("room_id IN (1, 50000)")
+    assert_rows(some, "room_id present visitors", (1, 0, 1), (50_000, 30_001, 30_001))
+
+
+def test_course_weeks_count_a_user_once_and_end_before_monday(spark, source):
+    log = table(
+        "timecreated userid crud",
+        *[(APRIL - 1, 1, "r"), (APRIL - WEEK, 1, "r"), (APRIL - 5, 1, "u"), (APRIL - 9, 2, "R")],
+        *[(APRIL, 1, "d"), (APRIL, 0, "r")],
+        courseid=7,
+    )
+    folder = source(log=log, courses=[{"id": 7, "fullname": "A"}])
+
+    assert_rows(
+        streaming.stream_course_activity(spark, folder),
+        "timeend users statsreads statswrites course_name",
+        (datetime(2024, 4, 1), 2, 2, 1, "A"),
+        (datetime(2024, 4, 8), 1, 0, 1, "A"),
+    )
+
+
+def test_an_alert_needs_ten_failures_in_a_window_that_excludes_its_end(spark, source):
+    log = table(
+        "timecreated userid ip",
+        *[(APRIL, 0, "a")] * 7,
+        *[(APRIL + 299, 1, "a"), (APRIL + 300, 1, "a"), (APRIL + 599, 2, "a")],
+        *[(APRIL, 1, "b")] * 9,
+        (APRIL + 600, 1, "b"),
+        target="user_login",
+        action="failed",
+    )
+
+    alerts = streaming.stream_failed_login_alerts(spark, source(log=log))
+    assert_rows(alerts, "ip window_start failures accounts", ("a", datetime(2024, 4, 1), 10, 2))
+
+
+def line(event_id, component=CONFERENCE, timecreated=APRIL):
+    """A made-up shipped line."""
+    return json.dumps({"id": event_id, "timecreated": timecreated, "component": component})
+
+
+def test_lines_count_once_by_hour_and_bad_ones_are_quarantined(spark, source, target):
+    # The last two lines are damaged on purpose.
+    lines = table(
+        "received_at payload",
+        *[(APRIL + 3600, line(1, "core")), (APRIL + 3601, line(2, "core"))],
+        *[(APRIL + 9999, line(1, "other")), (APRIL, line(3, None, APRIL - 1))],
+        *[(APRIL, line(4)[:-1]), (APRIL, line("5"))],
+        file_name="f",
+    )
+
+    assert_rows(
+        streaming.stream_log_ingest(spark, source(lines=lines), target),
+        "hour_start component events late_events",
+        (datetime(2024, 4, 1), "core", 2, 1),
+        (datetime(2024, 3, 31, 23), None, 1, 0),
+    )
+    assert_rows(
+        spark.read.parquet(f"{target}/streamed_quarantine/data"),
+        "line_id file_name payload reason",
+        (5, "f", line(4)[:-1], "malformed"),
+        (6, "f", line("5"), "invalid"),
+    )
+
+
+def test_the_live_feed_runs_from_the_command_line_until_stopped(spark, source, target, deliver):
+    def ship(*rows):
+        lines = table("line_id payload", *rows, file_name="f", received_at=APRIL)
+        return deliver(lines=lines).inbox
+
+    folder = source(log=table("id component", (1, CONFERENCE), (2, "core"), timecreated=APRIL))
+    inbox = ship((1, line(1)), (2, line(2)), (3, line(3, "core")), (4, "cut off"))
+    command = f"live_event_feed --source {folder} --target {target} --inbox {inbox} --every"
+    arguments = build_parser().parse_args([*command.split(), "100 milliseconds"])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run, spark, arguments)
+        while not (running.done() or list(Path(target).glob("_checkpoints/*/commits/0"))):
+            time.sleep(0.1)
+        ship((5, line(3)), (6, line(4)))
+        Path(inbox, STOP_FILE).touch()
+        assert_rows(running.result(), "id loaded_by", (1, "backfill"), (4, "feed"))
+
+    ship((7, line(4)), (8, line(5)))
+    assert_rows(run(spark, arguments), "id", (1,), (4,), (5,))
+    assert_rows(spark.read.parquet(f"{target}/fed_quarantine/data"), "line_id", (4,))
