@@ -12,6 +12,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 _FIRST_MONDAY = 4 * DAY
+_FURTHEST_SECONDS = 2**63 // 1_000_000
 
 
 def midnight(day: date) -> int:
@@ -29,29 +30,28 @@ def monday_after(day: date) -> date:
     return day + timedelta(days=7 - day.weekday())
 
 
-def _in_calendar(seconds: Column) -> Column:
-    return seconds.between(midnight(date.min), midnight(date.max) + DAY - 1)
+def _checked(seconds: ColumnOrName) -> Column:
+    """The seconds, or an error that names them if no timestamp can hold that many."""
+    value = as_column(seconds)
+    problem = F.concat(F.lit(f"{seconds} is too far from 1970 for a timestamp: "), value)
+    too_far = ~value.between(-_FURTHEST_SECONDS, _FURTHEST_SECONDS)
+    return F.when(too_far, F.raise_error(problem)).otherwise(value)
 
 
 def utc_time(seconds: ColumnOrName, *, zero_as_null: bool = False) -> Column:
-    """Epoch seconds as a zoneless UTC timestamp.
+    """Epoch seconds as a zoneless UTC timestamp, which reaches some 292,000 years either way.
 
-    The platform writes 0 for "never"; `zero_as_null` reads it that way. A value outside the
-    years 1 to 9999 gives null, so that one corrupt time cannot stop a load.
+    The platform writes 0 for "never"; `zero_as_null` reads it that way.
     """
-    seconds = as_column(seconds)
-    usable = _in_calendar(seconds) & (seconds != 0) if zero_as_null else _in_calendar(seconds)
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.when(usable, F.timestamp_add("SECOND", seconds, epoch))
+    value = F.nullif(_checked(seconds), F.lit(0)) if zero_as_null else _checked(seconds)
+    return F.timestamp_add("SECOND", value, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
 def local_seconds(seconds: ColumnOrName, zone: str) -> Column:
     """Epoch seconds shifted so that, read as UTC, they show the wall clock of a zone."""
-    seconds = as_column(seconds)
     if zone == "UTC":
-        return seconds
-    shifted = F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)
-    return F.when(_in_calendar(seconds), F.unix_seconds(shifted))
+        return _checked(seconds)
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_checked(seconds)), zone))
 
 
 def local_time(seconds: ColumnOrName, zone: str) -> Column:

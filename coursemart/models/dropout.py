@@ -77,7 +77,7 @@ def early_profiles(log: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def train_dropout_model(profiles: DataFrame) -> PipelineModel:
+def train_dropout_model(profiles: DataFrame, max_passes: int = 1000) -> PipelineModel:
     """Fit a logistic regression on the pairs that are not held out.
 
     The week of the first event enters too, since those who start late in a term soon run out of it.
@@ -89,11 +89,12 @@ def train_dropout_model(profiles: DataFrame) -> PipelineModel:
     stages = [
         FeatureHasher(inputCols=["intake"], outputCol="intake_vector", numFeatures=1024),
         VectorAssembler(inputCols=[*signals, "intake_vector"], outputCol="features"),
-        LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4),
+        LogisticRegression(regParam=0.005, maxIter=max_passes, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(
-        examples.withColumn("label", F.col("dropped").cast("double"))
-    )
+    model = Pipeline(stages=stages).fit(examples.withColumn("label", F.expr("double(dropped)")))
+    if model.stages[-1].summary.totalIterations >= max_passes:
+        raise ArithmeticError(f"the model did not settle in {max_passes} passes")
+    return model
 
 
 def _area_under_curve(rows: DataFrame, score: Column) -> float:

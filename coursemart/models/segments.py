@@ -49,7 +49,7 @@ def _assign(shares: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def fit_centres(shares: DataFrame, tolerance: float = 1e-3, max_passes: int = 100) -> Centres:
+def fit_centres(shares: DataFrame, tolerance: float = 1e-3, max_passes: int = 1000) -> Centres:
     """K-means, starting from the grouping of users by their most-used tool.
 
     MLlib's DataFrame API cannot be given a start. This one can only be improved upon, and makes the
@@ -77,8 +77,8 @@ def fit_centres(shares: DataFrame, tolerance: float = 1e-3, max_passes: int = 10
         ]
         before, cost = cost, sum(group.cost for group in groups)
         if before - cost <= tolerance * cost:
-            break
-    return centres
+            return centres
+    raise ArithmeticError(f"the segments did not settle in {max_passes} passes")
 
 
 def learner_segments(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -83,12 +83,13 @@ def pagerank(nodes: DataFrame, links: DataFrame, passes: int, damping: float = 0
     return nodes.join(received, "id", "left").select(*nodes.columns, score.alias("score"))
 
 
-def propagate_labels(links: DataFrame, max_passes: int = 30) -> DataFrame:
+def propagate_labels(links: DataFrame, max_passes: int = 1000) -> DataFrame:
     """Give each linked node (`id`) the `label` with the most weight among its neighbours.
 
     `links` (`source`, `target`, `weight`) must hold both directions, with integer weights so that
     the order of summation cannot matter. A node keeps its label on a tie. In every pass a different
-    quarter of the nodes waits, which stops two neighbours from swapping labels for ever.
+    quarter of the nodes waits, which stops two neighbours from swapping labels for ever. Labels
+    that have not settled after `max_passes` are an error.
     """
     own_votes = links.selectExpr("source", "source AS target", "0L AS weight").distinct()
     votes = materialize(links.unionByName(own_votes))
@@ -109,5 +110,5 @@ def propagate_labels(links: DataFrame, max_passes: int = 30) -> DataFrame:
         )
         labels, unsettled = state.save(elected, F.expr("count_if(winner <> own)"))
         if not unsettled:
-            break
-    return labels.select("id", "label")
+            return labels.select("id", "label")
+    raise ArithmeticError(f"the labels did not settle in {max_passes} passes")

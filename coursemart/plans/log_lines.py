@@ -1,6 +1,7 @@
 """Shipped log lines, each meant to hold one event as a JSON object."""
 
 from collections.abc import Iterable
+from secrets import randbits, token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,23 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# From where the last match ended, past whole strings and integers, to the next other number.
+_NEXT_DECIMAL = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+)
+
+
+def _wrap_decimals(payload: Column, name: str) -> Column:
+    """Put each decimal number as text into an object, or the parser would round it to a double."""
+    wrapped = F.regexp_replace(payload, _NEXT_DECIMAL, f'$1{{"{name}":"$2"}}')
+    return F.when(payload.rlike(r"[:,\[]\s*+-?\d++[.eE]"), wrapped).otherwise(payload)
+
+
+def _unwrap_decimals(text: Column, name: str) -> Column:
+    unwrapped = F.regexp_replace(text, rf'\{{"{name}":"([^"]+)"\}}', "$1")
+    return F.when(text.contains(name), unwrapped).otherwise(text)
+
 
 def log_schema(columns: Iterable[str]) -> str:
     """The declared schema of some of the log's columns."""
@@ -48,35 +66,39 @@ def check_lines(lines: DataFrame) -> DataFrame:
     id or time, or has something other than an integer in another numeric field. Only such lines
     keep their `payload`.
     """
-    # Spark stops parsing after the first value, so text behind the object would go unnoticed.
-    # Each payload is therefore parsed inside a list, and must be followed directly by a seal that
-    # it cannot contain itself: its own hash.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(
-        F.lit('{"items":['), "payload", F.lit(',{"id":'), seal.cast("string"), F.lit("}]}")
-    )
+    # Spark stops parsing after the first value, so text behind the object would go unnoticed. Each
+    # payload is therefore parsed inside a list, and must be followed directly by a seal. Neither
+    # the seal nor the list's name can be known to whoever wrote the payload.
+    name, seal = f"_{token_hex(12)}", randbits(63)
+    payload = _wrap_decimals(F.col("payload"), name)
+    sealed = F.concat(F.lit(f'{{"{name}":['), payload, F.lit(f',{{"id":{seal}}}]}}'))
 
     def parse(fields: str) -> Column:
-        return F.from_json(sealed, f"items array<struct<{fields}>>, unparsed string", _STRICT_JSON)
+        return F.from_json(sealed, f"{name} array<struct<{fields}>>, unparsed string", _STRICT_JSON)
 
     def is_one_object(items: Column) -> Column:
         return F.get(items, 0).isNotNull() & (F.get(items, 1)["id"].try_cast("long") == seal)
 
-    event = F.get("_parsed.items", 0)
+    items = F.col("_parsed")[name]
+    first = F.get(items, 0)
     valid = (
-        is_one_object(F.col("_parsed.items"))
+        is_one_object(items)
         & F.col("_parsed.unparsed").isNull()
-        & event["id"].isNotNull()
-        & event["timecreated"].isNotNull()
+        & first["id"].isNotNull()
+        & first["timecreated"].isNotNull()
     )
     reason = (
         F.when(valid, None)
-        .when(is_one_object(parse("id string")["items"]), "invalid")
+        .when(is_one_object(parse("id string")[name]), "invalid")
         .otherwise("malformed")
     )
+    fields = (
+        (_unwrap_decimals(first[field], name) if kind == "string" else first[field]).alias(field)
+        for field, kind in LOG_FIELDS.items()
+    )
     # A generator runs once per row; a plain column would be parsed again by every later filter.
     parsed = lines.withColumn("_parsed", F.explode(F.array(parse(log_schema(LOG_FIELDS)))))
-    checked = parsed.select(*lines.columns, event.alias("event"), reason.alias("reason"))
+    checked = parsed.withColumns({"event": F.struct(*fields), "reason": reason}).drop("_parsed")
     return checked.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 

@@ -59,7 +59,7 @@ CASES = {
             -1: datetime(1969, 12, 31, 23, 59, 59),
             4102444800: datetime(2100, 1, 1),
             at("2024-03-10 02:30"): datetime(2024, 3, 10, 2, 30),
-            2**63 - 1: None,
+            None: None,
         },
     ),
     "wall clock across a change to summer time": (
@@ -133,3 +133,34 @@ def test_lines_are_judged_as_a_strict_json_parser_would(spark, lines):
 
     found = {lines[row.line_id]: row.reason for row in check_lines(numbered).collect()}
     assert found == {line: reason_by_python(line) for line in lines}
+
+
+def test_a_payload_cannot_pass_for_another_by_closing_its_wrapper(spark):
+    # A made-up hostile line.
+    payload = '{"id":1,"timecreated":5}],"items":[{"id":2,"timecreated":5}'
+    lines = spark.createDataFrame([(payload,)], ["payload"])
+
+    assert check_lines(lines).first().reason == "malformed"
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    texts = {
+        "1719446400.25": "1719446400.25",
+        " -0.123456789012345678901234567890": "-0.123456789012345678901234567890",
+        "1e400": "1e400",
+        '{"z": [1.50, 2, "3.5, 4.50\\""], "a": -1E-2}': '{"z":[1.50,2,"3.5, 4.50\\""],"a":-1E-2}',
+        '"plain: 1.50"': "plain: 1.50",
+        f"[{'1, ' * 50_000}0.10]": f"[{'1,' * 50_000}0.10]",
+    }
+    lines = [(value, f'{{"id":1,"other":{value},"timecreated":5}}') for value in texts]
+    checked = check_lines(spark.createDataFrame(lines, ["value", "payload"]))
+
+    assert dict(checked.where("reason IS NULL").select("value", "event.other").collect()) == texts
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Madrid"])
+def test_a_time_that_no_timestamp_can_hold_fails_with_its_name(spark, zone):
+    values = spark.createDataFrame([(2**63 - 1,)], "timeend long")
+
+    with pytest.raises(Exception, match="timeend is too far from 1970"):
+        values.select(epochs.local_time("timeend", zone)).collect()

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemart import Platform, models
-from coursemart.models.segments import TOOLS
+from coursemart.models.dropout import early_profiles, train_dropout_model
+from coursemart.models.segments import TOOLS, fit_centres, tool_shares
+from coursemart.operators.networks import propagate_labels
 from coursemart.sources.platform import LOG, WEEKLY_COUNTERS
 from coursemart.sources.store import Store
 from tests.support import ask, assert_rows, assert_same_rows, at, bag, dataset, table
@@ -50,7 +52,7 @@ FORECAST_FACTS = """
 
 
 def quality(spark, target, job):
-    return Store(spark, target).table(f"{job}_quality").read().first()
+    return Store(spark, target).mart(f"{job}_quality").read().first()
 
 
 def area_under_curve(scores, outcomes):
@@ -107,7 +109,7 @@ def test_segments_are_tighter_than_grouping_by_the_most_used_tool(spark, target)
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert cost(users.segment) <= cost(shares.idxmax(axis=1))
     assert (nearest == users.segment).mean() >= 0.95
-    sizes = Store(spark, target).table("segments").read()
+    sizes = Store(spark, target).mart("segments").read()
     assert_rows(sizes, "segment users", *users.segment.value_counts().to_dict().items())
 
 
@@ -240,3 +242,14 @@ def test_scripted_and_shared_accounts_stand_out(spark, source):
         list(bag(scores.where("unusual"), "user_id account_state reason")),
         [(50, "unknown", "peak_hour_events"), (51, "deleted", "networks")],
     )
+
+
+def test_a_loop_that_reaches_its_pass_limit_is_an_error(spark, sources):
+    log = Platform(spark, sources["generated"]).log
+    pair = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "source long, target long, weight long")
+    profiles = early_profiles(log, date(2024, 6, 29))
+    loops = {propagate_labels: pair, fit_centres: tool_shares(log), train_dropout_model: profiles}
+
+    for loop, rows in loops.items():
+        with pytest.raises(ArithmeticError, match="did not settle in 1 passes"):
+            loop(rows, max_passes=1)
