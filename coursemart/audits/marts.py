@@ -5,27 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF
 from coursemart.functions.columns import total
-from coursemart.functions.epochs import DAY, utc_time
+from coursemart.functions.epochs import utc_time
 from coursemart.marts.activity import ACTIVITY, activity_rows
 from coursemart.marts.catalog import CATALOG, CATALOG_V2, catalog_rows
 from coursemart.marts.events import EVENTS, event_rows
 from coursemart.marts.refresh import read_mart
 from coursemart.marts.roster import ROSTER, roster_rows
 from coursemart.operators.joins import count_copies, stack
+from coursemart.plans.erasure import as_storable
 from coursemart.plans.membership import active_users
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.store import Store, Target
 
 
 def mart_drift_audit(
-    spark: SparkSession, source: Source, target: Target, *, as_of: date = AS_OF, zone: str = "UTC"
+    spark: SparkSession, source: Source, target: Target, *, as_of: date, zone: str = "UTC"
 ) -> DataFrame:
     """Count the rows that each of the five stored marts lacks or has too many; change nothing.
 
-    A row with a stale value counts as one of each. This also shows whether marts that other tools
-    loaded would come out the same here.
+    Each is compared with what a load from the source would give now, in the columns that the stored
+    mart has. A row with a stale value counts as one of each.
     """
     platform, store = Platform(spark, source), Store(spark, target)
     catalog = catalog_rows(platform, levels=2)
@@ -34,12 +34,13 @@ def mart_drift_audit(
         CATALOG_V2: catalog_rows(platform, levels=3),
         ROSTER: roster_rows(platform),
         ACTIVITY: activity_rows(platform, catalog, as_of),
-        EVENTS: event_rows(platform, zone),
+        EVENTS: as_storable(store, event_rows(platform, zone)),
     }
     return stack(
-        count_copies(_due=rows, _stored=read_mart(store, mart)).agg(
+        count_copies(_stored=read_mart(store, mart), _due=rows).agg(
             F.lit(mart).alias("mart"),
             total("_stored").alias("stored_rows"),
+            total("_due").alias("expected_rows"),
             total(F.expr("greatest(_due - _stored, 0)")).alias("missing_rows"),
             total(F.expr("greatest(_stored - _due, 0)")).alias("surplus_rows"),
         )
@@ -47,10 +48,11 @@ def mart_drift_audit(
     )
 
 
-def access_time_audit(spark: SparkSession, source: Source, *, tolerance: int = DAY) -> DataFrame:
+def access_time_audit(spark: SparkSession, source: Source, *, tolerance: int = 0) -> DataFrame:
     """List the users whose last access in the roster is older than their last event in the log.
 
     Tutors who go by the roster would take these users for absent, or for never having come.
+    `tolerance` leaves out those who are at most so many seconds behind.
     """
     platform = Platform(spark, source)
     logged = platform.log.groupBy(F.col("userid").alias("id")).agg(

@@ -6,6 +6,7 @@ from coursemart.courses.categories import (
     top_courses_per_category,
 )
 from coursemart.courses.combinations import course_bundles, course_co_enrolment
+from coursemart.courses.coursework import coursework_funnel
 from coursemart.courses.staffing import course_staffing, teacher_response_time, teacher_workload
 from coursemart.courses.trends import course_activity_outliers, course_weekly_trend, dormant_courses
 from coursemart.courses.uptake import (
@@ -23,6 +24,7 @@ __all__ = [
     "course_participation",
     "course_staffing",
     "course_weekly_trend",
+    "coursework_funnel",
     "daily_enrolment_headcount",
     "dormant_courses",
     "first_access_delay",

@@ -1,6 +1,6 @@
 """Who teaches whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.functions.codes import CONTEXT_LEVELS, is_action
@@ -10,12 +10,15 @@ from coursemart.operators.joins import join_totals
 from coursemart.operators.timeline import Timeline, event_mark
 from coursemart.plans.events import component_log
 from coursemart.plans.membership import MEMBER_KEY, by_member, course_members
+from coursemart.session import shuffle_partitions
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 
 # The tools in which students hand something in.
 CONTRIBUTION_COMPONENTS = ("mod_forum", "mod_assign")
 
+KINDS_PER_LANE = 1000
+
 
 def course_staffing(spark: SparkSession, source: Source) -> DataFrame:
     """Count each course's members by role, and flag the courses with students but no teacher."""
@@ -39,16 +42,55 @@ def course_staffing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _course_set() -> Column:
+    """An aggregate that tells sets of distinct courses apart by 128 bits, without listing them."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "course_id")).alias(seed) for seed in "ab")
+    return F.struct(*hashes).alias("course_set")
+
+
+def _further_students(course_sets: DataFrame, students: DataFrame) -> DataFrame:
+    """Per `course_set`, how many students its other courses add to its `largest_id`.
+
+    Students who take the same of the courses in question are one `kind` with a weight. What is
+    left of a course's pairs of sets and kinds is dealt over lanes of bounded size.
+    """
+    in_question = course_sets.select("course_id").distinct()
+    seats = join_totals(students, in_question, "course_id", "left_semi")
+    kinds = materialize(
+        seats.groupBy("user_id")
+        .agg(_course_set())
+        .groupBy("course_set")
+        .agg(F.min("user_id").alias("user_id"), F.count("*").alias("weight"))
+        .join(seats, "user_id")
+        .selectExpr("course_id", "user_id AS kind", "weight")
+    )
+    lanes = kinds.groupBy("course_id").agg(F.ceil(F.count("*") / KINDS_PER_LANE).alias("lanes"))
+    lane, tasks = ["course_id", "lane"], shuffle_partitions(students.sparkSession)
+    dealt = join_totals(kinds, lanes, "course_id").selectExpr(
+        "course_id", "pmod(xxhash64(kind), lanes) AS lane", "kind", "weight"
+    )
+    return (
+        join_totals(course_sets.where("course_id <> largest_id"), lanes, "course_id")
+        .withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        .repartition(tasks, *lane)
+        .join(dealt.repartition(tasks, *lane), lane)
+        .join(kinds.selectExpr("course_id AS largest_id", "kind"), ["largest_id", "kind"], "anti")
+        .select("course_set", "kind", "weight")
+        .distinct()
+        .groupBy("course_set")
+        .agg(F.sum("weight").alias("further"))
+    )
+
+
 def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Show each teacher's courses, seats, distinct students and conference meetings opened.
 
-    Pairing all teachers of a huge course with all its students would be quadratic. So a teacher's
-    largest course enters by its size alone, and only the students whom their other courses add to
-    it are looked at one by one.
+    Pairing all teachers of a huge course with all its students would be quadratic. So students are
+    counted once per distinct set of taught courses, whose largest course enters by its size alone.
     """
     platform = Platform(spark, source)
     members = materialize(course_members(platform))
-    students = members.where("studies").selectExpr("course_id", "user_id AS student")
+    students, taught = (members.where(role).select(*MEMBER_KEY) for role in ("studies", "teaches"))
     sizes = students.groupBy("course_id").agg(F.count("*").alias("seats"))
     meetings = (
         by_member(component_log(platform.log))
@@ -56,7 +98,6 @@ def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*MEMBER_KEY)
         .agg(F.count("*").alias("meetings"))
     )
-    taught = members.where("teaches").select(*MEMBER_KEY)
     teachers = materialize(
         join_totals(taught, sizes, "course_id", "left")
         .join(meetings, MEMBER_KEY, "left")
@@ -66,20 +107,19 @@ def teacher_workload(spark: SparkSession, source: Source) -> DataFrame:
             total("seats").alias("seats"),
             total("meetings").alias("meetings"),
             F.max(F.struct(or_zero("seats").alias("seats"), "course_id")).alias("largest"),
+            _course_set(),
         )
     )
-
-    in_largest = students.withColumnRenamed("course_id", "largest_id")
-    further = (
-        taught.join(teachers.selectExpr("user_id", "largest.course_id AS largest_id"), "user_id")
-        .where("course_id <> largest_id")
-        .join(students, "course_id")
-        .join(in_largest, ["largest_id", "student"], "left_anti")
-        .groupBy("user_id")
-        .agg(F.count_distinct("student").alias("further"))
+    course_sets = (
+        teachers.where("seats > largest.seats")
+        .groupBy("course_set", F.col("largest.course_id").alias("largest_id"))
+        .agg(F.min("user_id").alias("user_id"))
+        .join(taught, "user_id")
+        .drop("user_id")
     )
+    further = _further_students(materialize(course_sets), students)
     distinct_students = F.col("largest.seats") + or_zero("further")
-    return teachers.join(further, "user_id", "left").select(
+    return join_totals(teachers, further, "course_set", "left").select(
         "user_id", "courses", "seats", distinct_students.alias("students"), "meetings"
     )
 

@@ -15,7 +15,8 @@ from coursemart.marts.events import (
     load_new_events,
 )
 from coursemart.marts.exports import database_mart_load, export_delimited, sort_by_reads
-from coursemart.marts.refresh import refresh_all_marts
+from coursemart.marts.refresh import publish_marts, refresh_all_marts
+from coursemart.marts.research import pseudonymised_log_export
 from coursemart.marts.roster import enrolment_roster
 
 __all__ = [
@@ -33,6 +34,8 @@ __all__ = [
     "export_delimited",
     "flatten_hierarchy",
     "load_new_events",
+    "pseudonymised_log_export",
+    "publish_marts",
     "refresh_all_marts",
     "sort_by_reads",
 ]

@@ -1,9 +1,10 @@
-"""One run that loads all five marts and can be started again wherever it stopped."""
+"""Runs that load several marts, and can be started again wherever they stopped."""
 
 import logging
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,13 @@ from coursemart.marts.roster import ROSTER, enrolment_roster
 from coursemart.operators.joins import stack
 from coursemart.sources.files import Location
 from coursemart.sources.platform import Source
+from coursemart.sources.scratch import materialize
 from coursemart.sources.store import Store, Target
 
 logger = logging.getLogger(__name__)
 
+_COURSE_COLUMNS = {CATALOG: "id", CATALOG_V2: "id", ROSTER: "enrol_courseid", ACTIVITY: "courseid"}
+
 
 def read_mart(store: Store, mart: str) -> DataFrame:
     """The stored rows of one of the five marts."""
@@ -27,10 +31,21 @@ def read_mart(store: Store, mart: str) -> DataFrame:
     return table.read()
 
 
+def _replacing_loads(as_of: date) -> dict[str, Callable[..., DataFrame]]:
+    """The activity mart reads the catalog, so the catalog comes first."""
+    return {
+        CATALOG: course_catalog,
+        CATALOG_V2: course_catalog_v2,
+        ROSTER: enrolment_roster,
+        ACTIVITY: partial(course_activity, as_of=as_of),
+    }
+
+
 class RefreshRun:
-    """The five loads for one reporting date, with a journal of their starts and successes.
+    """One run of the five loads, with a journal of their starts and successes.
 
-    The journal is a folder of small files, by default inside the target.
+    The journal has a folder of small files per run, by default inside the target. If its last run
+    is for the same date and unfinished, this is that run; otherwise it is the next one.
     """
 
     def __init__(
@@ -38,15 +53,14 @@ class RefreshRun:
     ) -> None:
         self._store = store
         self._source = source
-        self._journal = Location(store.spark, journal or store.folder("_journal")) / str(as_of)
-        # The activity mart reads the catalog, so the catalog comes first.
-        self._loads: dict[str, Callable[..., DataFrame]] = {
-            CATALOG: course_catalog,
-            CATALOG_V2: course_catalog_v2,
-            ROSTER: enrolment_roster,
-            ACTIVITY: partial(course_activity, as_of=as_of),
-            EVENTS: partial(conference_events, zone=zone, only_missing=True),
-        }
+        self._loads = _replacing_loads(as_of)
+        self._loads[EVENTS] = partial(conference_events, zone=zone, only_missing=True)
+        runs = Location(store.spark, journal or store.folder("_journal"))
+        last = runs.last_match("run-*")
+        number = int(basename(last.uri).split("-")[1]) if last else 0
+        self._journal = runs / f"run-{number:08d}-{as_of}"
+        if not (self._journal.exists() and self.remaining()):
+            self._journal = runs / f"run-{number + 1:08d}-{as_of}"
 
     def remaining(self) -> list[str]:
         """The marts that this run has not loaded yet, in load order."""
@@ -86,11 +100,36 @@ def refresh_all_marts(
     """Load both catalogs, the roster, the activity and the events; return each mart's row count.
 
     The run stops once the catalogs are published, and starts again from its journal alone for the
-    other marts. That is also how a later call finishes a run that failed: loads that succeeded for
-    this date are skipped, and events are never appended twice. A database target needs `journal`.
+    other marts. That is also how a later call finishes a run that failed. After a finished run, the
+    next call reads the source afresh. Events are never appended twice. A database target needs
+    `journal`.
     """
     store = Store(spark, target)
     RefreshRun(store, source, as_of, zone, journal).proceed(stop_after=CATALOG_V2)
     resumed = RefreshRun(store, source, as_of, zone, journal)
     resumed.proceed()
     return resumed.row_counts()
+
+
+def publish_marts(
+    spark: SparkSession, source: Source, target: Target, *, as_of: date
+) -> DataFrame:
+    """Replace both catalogs, the roster and the activity as of a date, and describe each.
+
+    A mart is plain Parquet in `<target>/<mart>/data`, or a table of the database, and keeps no row
+    of an earlier run. Every run reads the source afresh, which also finishes a stopped one.
+    """
+    summaries = []
+    for mart, load in _replacing_loads(as_of).items():
+        rows = load(spark, source, target)
+        oldest = F.min("timeend") if mart == ACTIVITY else F.lit(None)
+        summary = rows.agg(
+            F.lit(as_of).alias("run_date"),
+            F.lit(mart).alias("mart"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.count_distinct(_COURSE_COLUMNS[mart]).alias("courses"),
+            oldest.cast("timestamp_ntz").alias("oldest_period"),
+        )
+        summaries.append(summary)
+    return materialize(stack(summaries))

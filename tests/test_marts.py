@@ -1,19 +1,30 @@
 """The marts on cases worked out by hand, and how their loads behave on reruns and after stops."""
 
 from datetime import date, datetime
+from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from coursemart import Platform, audits, marts
+from coursemart import Platform, audits, marts, stages
 from coursemart.marts.refresh import RefreshRun
 from coursemart.operators.layout import LayoutError
 from coursemart.sources.platform import COURSES, NEXT_COURSES
 from coursemart.sources.store import Store
 from tests.awkward import CONFERENCE
-from tests.support import assert_matches_sql, assert_rows, at, bag, parquet_files, stopped_at, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bag,
+    parquet_files,
+    physical_plan,
+    stopped_at,
+    table,
+)
 
 CATEGORIES = table(
     "id name path",
@@ -51,7 +62,7 @@ def test_the_catalog_lists_strict_ancestors_and_keeps_epoch_zero(spark, source):
 
 def test_the_wide_hierarchy_has_a_column_pair_per_level(spark, source, target):
     marts.flatten_hierarchy(spark, source(categories=CATEGORIES[:3]), target)
-    wide = Store(spark, target).table("category_levels")
+    wide = Store(spark, target).mart("category_levels")
     assert_rows(
         wide.read(),
         "*",
@@ -71,7 +82,7 @@ def test_a_new_column_named_like_a_time_stops_the_load(spark, source, target):
     with pytest.raises(LayoutError, match="updatecount"):
         marts.catalog_schema_drift(spark, upgraded, target)
 
-    assert Store(spark, target).table("course_columns").read().count() == 4
+    assert Store(spark, target).mart("course_columns").read().count() == 4
 
 
 def test_the_roster_keeps_unenrolled_users_and_reads_zero_as_never(spark, source):
@@ -152,7 +163,7 @@ def test_a_stopped_refresh_is_finished_by_the_next_start(spark, sources, target,
     counts = marts.refresh_all_marts(spark, folder, target)
 
     assert_matches_sql(counts, marts.refresh_all_marts, folder)
-    journal = Path(target, "_journal", "2024-06-29")
+    (journal,) = Path(target, "_journal").iterdir()
     assert len(list(journal.glob("*.succeeded-*Z"))) == 5
     assert len(list(journal.glob("*.started-*Z"))) == 5 + records_written % 2
 
@@ -165,13 +176,13 @@ def test_drift_from_the_source_is_counted_per_mart(spark, source, target):
     )
 
     assert_rows(
-        audits.mart_drift_audit(spark, moved_on, target),
-        "mart stored_rows missing_rows surplus_rows",
-        ("course_catalog", 4, 1, 2),
-        ("course_catalog_v2", 4, 1, 2),
-        ("enrolment_roster", 0, 0, 0),
-        ("course_activity", 0, 0, 0),
-        ("conference_events", 1, 1, 0),
+        audits.mart_drift_audit(spark, moved_on, target, as_of=date(2024, 6, 29)),
+        "mart stored_rows expected_rows missing_rows surplus_rows",
+        ("course_catalog", 4, 3, 1, 2),
+        ("course_catalog_v2", 4, 3, 1, 2),
+        ("enrolment_roster", 0, 0, 0, 0),
+        ("course_activity", 0, 0, 0, 0),
+        ("conference_events", 1, 2, 1, 0),
     )
 
 
@@ -199,3 +210,64 @@ def test_sorted_files_read_in_name_order_ascend_by_reads(spark, sources, target,
     assert [row["position"] for row in rows] == list(range(1, len(rows) + 1))
     assert reads == sorted(reads)
     assert bag(delivered.select(totals.columns)) == bag(totals)
+
+
+def test_a_refresh_after_a_finished_one_reads_the_source_afresh(spark, source, target):
+    marts.refresh_all_marts(spark, source(courses=COURSE_ROWS[:1], log=events((1, 100, 7))), target)
+    grown = source(courses=COURSE_ROWS[:2], log=events((1, 100, 7), (2, 100, 7)))
+
+    for _ in range(2):
+        counts = dict(marts.refresh_all_marts(spark, grown, target).collect())
+        assert (counts["course_catalog"], counts["conference_events"]) == (2, 2)
+
+
+def test_published_marts_follow_the_date_and_keep_nothing_of_an_earlier_run(spark, source, target):
+    def publish(day, email):
+        users = [{"deleted": 0, "suspended": 0, "email": email}]
+        weekly = table("timeend", (at("2024-01-08"),), (at("2024-01-22"),), courseid=3)
+        return marts.publish_marts(spark, source(users=users, weekly=weekly), target, as_of=day)
+
+    # The addresses are made up for the test.
+    first = publish(date(2024, 6, 29), "gone@example.org")
+    second = publish(date(2024, 7, 6), "new@example.org")
+
+    assert_rows(
+        first.union(second).where("mart = 'course_activity'"),
+        "run_date row_count column_count courses oldest_period",
+        (date(2024, 6, 29), 2, 11, 1, datetime(2024, 1, 8)),
+        (date(2024, 7, 6), 1, 11, 1, datetime(2024, 1, 22)),
+    )
+    rows = [row for file in parquet_files(Path(target)) for row in pq.read_table(file).to_pylist()]
+    assert {row.get("email") for row in rows} == {None, "new@example.org"}
+
+
+def test_a_table_without_a_time_can_be_appended(spark, source, target):
+    for _ in range(2):
+        copy = stages.append_table(spark, source(methods=[{"id": 4}]), target, table="mdl_enrol")
+
+    assert_rows(copy, "id", (4,), (4,))
+
+
+def test_period_ends_in_milliseconds_stay_apart(spark, source):
+    weekly = table("timeend", (at("2024-03-04") * 1000,), (at("2024-03-11") * 1000,))
+    activity = marts.course_activity(spark, source(weekly=weekly))
+
+    assert_rows(activity.selectExpr("year(date(timeend))"), "*", (56142,), (56161,))
+
+
+def test_a_release_withholds_deleted_accounts_and_small_groups(spark, source, store, target):
+    monday, secret = at("2024-03-04"), "made-up-for-the-test"
+    seen = [(user, monday + 3599) for user in (1, 1, 2, 3, 4, 5, 9)]
+    seen += [(user, monday - 1) for user in (1, 2, 3, 4, 9)]
+    log = table("userid timecreated", *seen, courseid=7)
+    folder = source(log=log, users=[{"id": 9, "deleted": 1}])
+
+    with pytest.raises(ValueError, match="needs a secret"):
+        marts.pseudonymised_log_export(spark, folder, target)
+    with patch.object(Store, "publish", autospec=True, side_effect=Store.publish) as publish:
+        release = marts.pseudonymised_log_export(spark, folder, target, secret=secret)
+
+    learners = [sha256(f"{secret}:{user}".encode()).hexdigest() for user in (1, 1, 2, 3, 4, 5)]
+    assert_rows(release, "learner hour_start", *((name, datetime(2024, 3, 4)) for name in learners))
+    assert_rows(store.mart("research_log_withheld").read(), "deleted_accounts small_groups", (2, 4))
+    assert not any(secret in physical_plan(call.args[2]) for call in publish.call_args_list)

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from coursemart.jobs import JOBS, sql_of
 from tests.support import assert_matches_sql, physical_plan
@@ -16,19 +17,25 @@ SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 def comparisons(request, spark, sources):
     """The selected comparisons, run side by side: jobs this small mostly wait for Spark."""
 
+    def vetted(frame: DataFrame) -> DataFrame:
+        assert not SLOW_OPERATORS.search(physical_plan(frame))
+        return frame
+
     def compare(name: str, data: str) -> None:
-        result = JOBS[name](spark, sources[data])
-        assert_matches_sql(result, JOBS[name], sources[data])
-        assert not SLOW_OPERATORS.search(physical_plan(result))
+        assert_matches_sql(vetted(JOBS[name](spark, sources[data])), JOBS[name], sources[data])
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
         if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        # A job that stores its result returns a bare scan, so all that it writes is vetted too.
+        writer = property(lambda frame: DataFrameWriter(vetted(frame)))
+        patch.setattr(type(spark.range(0)), "write", writer)
+        pool = ThreadPoolExecutor(6)
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["generated", "awkward", "empty"])
