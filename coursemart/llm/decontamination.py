@@ -74,7 +74,7 @@ def find_contamination(
     slack: int = 0,
     index: PositionalIndex | None = None,
 ) -> DataFrame:
-    """Per row of `docs`, which of its words lie in a window of a benchmark item (`item_id`, `text`).
+    """Per row, which of its words lie in a window of a benchmark item (`item_id`, `text`).
 
     Returns `doc_id`, `n_words`, `n_hit`, `contaminated`, the `spans` of hit words (from 0, the end
     excluded) and the sorted `item_ids` as text. `slack` also admits proximity matches, which count

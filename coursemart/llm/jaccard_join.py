@@ -51,8 +51,8 @@ def _verify_tile(n: int, threshold: float, tile: pa.Table) -> pa.Table:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` of every `bucket` that has several, with the bucket's `low` node."""
     postings = nodes.select("node", F.explode("buckets").alias("bucket"))
-    extremes = postings.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("top"))
-    return join_totals(postings, extremes.where("low < top").drop("top"), "bucket")
+    sizes = postings.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("n"))
+    return join_totals(postings, sizes.where("n > 1").drop("n"), "bucket")
 
 
 def _components(members: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ TAGS = [
 
 # Sentences from the texts of licences.
 CLAUSES = [
-    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining"),
     ("mit", "substantial", r"shall be included in all copies or substantial portions of the \S+"),
     ("ofl", "font", r"granted free of charge to any person obtaining a copy of the font software"),
     ("bsl-1.0", "organization", r"free of charge to any person or organization obtaining a copy"),
@@ -108,7 +108,7 @@ CLAUSES = [
     ("unicode", "unicode", r"obtaining a copy of the unicode data files"),
     ("ijg", "jpeg", r"based in part on the work of the independent jpeg group"),
     ("ogl-uk", "sector", r"contains public sector information licensed under"),
-    ("us-government", "government", r"work of the (?:u s|us|united states) (?:federal )?government"),
+    ("us-government", "government", r"work of the (?:u ?s|united states) (?:federal )?government"),
     ("proprietary", "copying", r"unauthori[sz]ed copying (?:\S+ ){0,8}is (?:strictly )?prohibited"),
     ("proprietary", "reproduced", r"no part of this \S+ may be reproduced"),
     ("proprietary", "rewritten", r"may not be published broadcast rewritten or redistributed"),
@@ -315,7 +315,7 @@ NOTICES = [
     ("public-domain", "domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "domain", r"(?:is|are) in the public domain"),
     ("public-domain", "restrictions", r"no known copyright restrictions"),
-    ("proprietary", "proprietary", r"(?:proprietary and confidential|confidential and proprietary)"),
+    ("proprietary", "proprietary", r"proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", rf"end user {_LICENSE} agreement"),
     ("proprietary", "internal", r"for internal use only"),
     ("non-commercial", "only", rf"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),

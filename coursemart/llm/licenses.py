@@ -14,7 +14,7 @@ from coursemart.sources.scratch import materialize
 _RULE_FIELDS = "priority: int, label: string, confidence: double, base: boolean, pattern: string"
 
 # The only character beyond ASCII whose lower case is an ASCII letter and nothing else.
-_KELVIN_SIGN = "K"
+_KELVIN_SIGN = "\N{KELVIN SIGN}"
 
 
 def _rules_by_keyword(rules: Sequence[Rule]) -> Column:
@@ -42,12 +42,12 @@ def _match_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.transform(matches, _words_in).alias("length"),
         )
 
+    lowered = F.lower(F.replace("text", F.lit(_KELVIN_SIGN), F.lit("\N{REPLACEMENT CHARACTER}")))
     keywords = F.array_intersect("words", F.map_keys(gated))
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     matching = F.filter("gated", lambda rule: F.regexp_like(line, rule["pattern"]))
     return (
-        docs.select("doc_id", F.replace("text", F.lit(_KELVIN_SIGN), F.lit("�")).alias("text"))
-        .select("doc_id", raw_words(F.lower("text")).alias("words"))
+        docs.select("doc_id", raw_words(lowered).alias("words"))
         .withColumn("gated", F.flatten(F.transform(keywords, lambda keyword: gated[keyword])))
         .withColumn("line", F.when(F.size("gated") > 0, spaced))
         .select(

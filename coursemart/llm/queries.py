@@ -63,7 +63,10 @@ def token_counts(spark: SparkSession, source: Source, tokenizers: str | None = N
     """Count every document's bytes and tokens, and flag those beyond a context of 512 tokens."""
     docs = Platform(spark, source).table("documents")
     return count_tokens(docs, vocabulary_file("byte_bpe_50k.json", tokenizers)).selectExpr(
-        "doc_id", "nvl(octet_length(text), 0L) AS n_bytes", "n_tokens", "n_tokens > 512 AS over_limit"
+        "doc_id",
+        "nvl(octet_length(text), 0L) AS n_bytes",
+        "n_tokens",
+        "n_tokens > 512 AS over_limit",
     )
 
 
@@ -108,7 +111,7 @@ def license_findings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every document its class of near copies, and the number that it is directly linked to."""
+    """Give every document its class of near copies, and its number of direct links."""
     return JaccardJoin(Platform(spark, source).table("documents")).classes()
 
 

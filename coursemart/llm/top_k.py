@@ -49,7 +49,7 @@ class _Leaders:
         self._kth_id = np.zeros((queries, 1), np.int64)
         self.hits = np.empty((3, 0), np.int64)
 
-    def beaten(self, queries: np.ndarray | slice, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    def beaten(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         kth = self._kth_score[queries]
         return (scores > kth) | ((scores == kth) & (ids < self._kth_id[queries]))
 
@@ -87,7 +87,7 @@ class BlockIndex:
         bounds = bounds.astype(np.int64)
         order = np.argsort(-bounds, axis=1, kind="stable")
         bounds = np.take_along_axis(bounds, order, axis=1)
-        leaders, done, everyone = _Leaders(len(queries), k), 0, slice(None)
+        leaders, done, everyone = _Leaders(len(queries), k), 0, np.arange(len(queries))
         while leaders.beaten(everyone, bounds[:, done : done + 1], self._least_ids.min()).any():
             wave = slice(done, done + min(done + 1, _MOST_BLOCKS_PER_WAVE))
             promising = leaders.beaten(everyone, bounds[:, wave], self._least_ids[order[:, wave]])

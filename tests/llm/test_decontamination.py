@@ -9,9 +9,8 @@ import pytest
 from coursemart.llm import positional_index, queries
 from coursemart.llm.decontamination import find_contamination
 from coursemart.llm.positional_index import PositionalIndex
-from coursemart.session import overridden
 from tests.llm.corpus import ODD_TEXTS, frame, generated, prose, words
-from tests.support import assert_rows
+from tests.support import assert_rows, overridden
 
 COLUMNS = "doc_id n_words n_hit n_items items_sha256 contaminated"
 

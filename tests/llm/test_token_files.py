@@ -13,9 +13,8 @@ from coursemart.llm import queries
 from coursemart.llm.chunks import vocabulary_file
 from coursemart.llm.seekable import CorruptFile, FrameReader, FrameWriter
 from coursemart.llm.token_files import DocumentEncoder, read_token_files, write_token_files
-from coursemart.session import overridden
 from tests.llm.corpus import frame, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, overridden
 
 RECORDS = [b"first" * 50, b"", b"third"]
 TEXTS = {doc_id: prose(doc_id, 20) for doc_id in range(60, 0, -2)}

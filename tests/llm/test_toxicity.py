@@ -47,7 +47,8 @@ def test_categories_can_be_labelled_directly(spark):
     chain = ClassifierChain.fit(frame(spark, TEXTS), labels, ["rude", "menace", "bad"])
     scored = score_toxicity(frame(spark, enumerate([*ENDINGS[:2], "kalo"])), chain)
     flags = scored.selectExpr("doc_id", "p_rude > 0.5", "p_menace > 0.5", "p_bad > 0.5")
-    assert_rows(flags, "*", (0, True, False, True), (1, False, True, True), (2, False, False, False))
+    expected = [(0, True, False, True), (1, False, True, True), (2, False, False, False)]
+    assert_rows(flags, "*", *expected)
 
 
 def test_the_fit_reaches_the_known_optimum():
