@@ -5,13 +5,13 @@ import inspect
 import logging
 import tomllib
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemart.jobs import JOBS
+from coursemart.jobs import JOBS, Job
 from coursemart.session import build_session
 from coursemart.sources.database import Database
 from coursemart.sources.store import Store
@@ -41,16 +41,17 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's own signature and docstring."""
     parser = argparse.ArgumentParser(prog="coursemart", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
         parameters = inspect.signature(job).parameters
+        command.set_defaults(function=job)
         command.add_argument("--source", type=_place, required=True, help=_PLACE_HELP)
         command.add_argument(
             "--target", type=_place, required="target" in parameters, help=_PLACE_HELP
@@ -66,7 +67,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. A report is stored under its name if there is a target."""
     options = vars(arguments).copy()
     name, source, target, save_as = map(options.pop, ("job", "source", "target", "save_as"))
-    job = JOBS[name]
+    job = options.pop("function")
     if "target" in inspect.signature(job).parameters:
         result = job(spark, source, target, **options)
     else:
@@ -74,9 +75,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return Store(spark, target).publish(save_as, result) if target and save_as else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("coursemart").setLevel(logging.INFO)
     run(build_session(), arguments).show(truncate=40)

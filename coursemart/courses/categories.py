@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF
+from coursemart.defaults import reporting_date
 from coursemart.functions.columns import total
 from coursemart.functions.epochs import utc_time
 from coursemart.functions.paths import ancestor_pieces
@@ -18,12 +18,13 @@ from coursemart.sources.platform import Platform, Source
 
 
 def category_activity_rollup(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF
+    spark: SparkSession, source: Source, *, as_of: date | None = None
 ) -> DataFrame:
     """Total each period's work by main category, by principal category and for the platform.
 
     `level` tells a subtotal from the group of courses whose category is unknown.
     """
+    as_of = reporting_date(as_of)
     platform = Platform(spark, source)
     period = ["type_stat", "timeend"]
     sums = [total(measure).alias(measure) for measure in ("statsreads", "statswrites")]
@@ -82,9 +83,10 @@ def category_subtree_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_courses_per_category(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, places: int = 5
+    spark: SparkSession, source: Source, *, as_of: date | None = None, places: int = 5
 ) -> DataFrame:
     """List each principal category's most-read courses per month, with their share of its reads."""
+    as_of = reporting_date(as_of)
     platform = Platform(spark, source)
     group = ["timeend", "principal_category"]
     per_course = (

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF, WINDOW_DAYS
+from coursemart.defaults import WINDOW_DAYS, reporting_date
 from coursemart.functions.columns import or_zero, total
 from coursemart.functions.epochs import monday_after, utc_time, window_start
 from coursemart.plans.counters import course_work, weekly_reads
@@ -14,11 +14,14 @@ from coursemart.plans.membership import with_method
 from coursemart.sources.platform import Platform, Source
 
 
-def course_weekly_trend(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def course_weekly_trend(
+    spark: SparkSession, source: Source, *, as_of: date | None = None
+) -> DataFrame:
     """Give every course that was used in the window an unbroken weekly series of its reads.
 
     Each week also has its change, a four-week moving average and the running total.
     """
+    as_of = reporting_date(as_of)
     first = monday_after(as_of - timedelta(days=WINDOW_DAYS))
     last = monday_after(as_of - timedelta(days=1))
     weeks = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))
@@ -68,9 +71,10 @@ def course_activity_outliers(
 
 
 def dormant_courses(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, days: int = WINDOW_DAYS
+    spark: SparkSession, source: Source, *, as_of: date | None = None, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """List the older courses that nobody has used for `days`, as candidates for archiving."""
+    as_of = reporting_date(as_of)
     platform = Platform(spark, source)
     last_use = (
         user_events(platform.log)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF, WINDOW_DAYS
+from coursemart.defaults import WINDOW_DAYS, reporting_date
 from coursemart.functions.columns import or_zero
 from coursemart.functions.epochs import DAY, date_of_day, midnight, utc_time
 from coursemart.operators.intervals import merge_intervals, open_end
@@ -17,8 +17,11 @@ from coursemart.sources.platform import Platform, Source
 from coursemart.sources.scratch import materialize
 
 
-def course_participation(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def course_participation(
+    spark: SparkSession, source: Source, *, as_of: date | None = None
+) -> DataFrame:
     """Give the share of each course's students who read or wrote in each month of the window."""
+    as_of = reporting_date(as_of)
     platform = Platform(spark, source)
     students = course_students(platform)
     per_user = (
@@ -48,13 +51,14 @@ def course_participation(spark: SparkSession, source: Source, *, as_of: date = A
 
 
 def daily_enrolment_headcount(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, days: int = WINDOW_DAYS
+    spark: SparkSession, source: Source, *, as_of: date | None = None, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Count the users with an active enrolment in each course at 00:00 UTC of each recent day.
 
     Enrolments are not expanded into days. Each user's are merged into runs of days, and a running
     sum over the runs' starts and ends gives the course's count.
     """
+    as_of = reporting_date(as_of)
     last_day = midnight(as_of) // DAY
     runs = (
         course_enrolments(Platform(spark, source))

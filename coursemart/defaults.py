@@ -2,10 +2,6 @@
 
 from datetime import date
 
-# The reporting date. No result depends on the clock, so a rerun gives the same rows; the command
-# line passes today's date.
-AS_OF = date(2024, 6, 29)
-
 # How far back from the reporting date the activity reports look.
 WINDOW_DAYS = 180
 
@@ -14,3 +10,19 @@ CAMPUS_ZONE = "America/Bogota"
 
 # The longest pause, in seconds, that still continues a sitting.
 SESSION_GAP = 1800
+
+_reporting_date: date | None = None
+
+
+def set_reporting_date(day: date | None) -> None:
+    """Name the date once for all jobs of this process, instead of passing `as_of` to each."""
+    global _reporting_date
+    _reporting_date = day
+
+
+def reporting_date(as_of: date | None) -> date:
+    """The date that a job reports on. It has no default: a fixed one would go stale unnoticed."""
+    day = as_of or _reporting_date
+    if day is None:
+        raise ValueError("pass as_of, or call set_reporting_date first")
+    return day

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF
+from coursemart.defaults import reporting_date
 from coursemart.functions.epochs import DAY, midnight, utc_date, utc_month
 from coursemart.operators.joins import repeat_rows
 from coursemart.operators.running import with_position
@@ -84,7 +84,7 @@ def approx_category_reach(
     source: Source,
     target: str | None = None,
     *,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     ranges: Sequence[int] = (7, 30, 180),
     day: date | None = None,
 ) -> DataFrame:
@@ -93,6 +93,7 @@ def approx_category_reach(
     The answer comes from the stored `daily_audiences`, which this job renews first: all of them, or
     only those of `day`.
     """
+    as_of = reporting_date(as_of)
     summaries = Store(spark, target).table("daily_audiences", partition=F.col("day"))
     summarise_days(Platform(spark, source), summaries, day)
     return reach_before(summaries, as_of, ranges)

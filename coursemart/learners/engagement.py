@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF
+from coursemart.defaults import reporting_date
 from coursemart.functions.codes import CONFERENCE_COMPONENT, is_action
 from coursemart.functions.columns import floor_div, or_zero, total
 from coursemart.functions.epochs import DAY, day_number, midnight, utc_time, window_start
@@ -26,12 +26,13 @@ from coursemart.sources.scratch import materialize
 
 
 def inactive_students(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, days: int = 30
+    spark: SparkSession, source: Source, *, as_of: date | None = None, days: int = 30
 ) -> DataFrame:
     """List the students who have not been in a running course for `days`, for tutors to contact.
 
     A course counts once it has been running for that long.
     """
+    as_of = reporting_date(as_of)
     platform = Platform(spark, source)
     now, cutoff = midnight(as_of), window_start(as_of, days)
     running = platform.courses.where((F.col("startdate") <= cutoff) & (open_end("enddate") > now))
@@ -57,12 +58,13 @@ def inactive_students(
 
 
 def student_engagement_rank(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF
+    spark: SparkSession, source: Source, *, as_of: date | None = None
 ) -> DataFrame:
     """Rank every student against their classmates by reads and writes in the window.
 
     Places come from counts per number of actions, so no class is sorted in one task.
     """
+    as_of = reporting_date(as_of)
     platform = Platform(spark, source)
     work = (
         by_member(course_work(recent(platform.weekly, as_of)))
@@ -119,12 +121,13 @@ def learner_summary(spark: SparkSession, source: Source) -> DataFrame:
     return profile.fillna(0, ["courses", "events", "active_days", "conference_joins"])
 
 
-def study_streaks(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def study_streaks(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Give each user's longest run of consecutive days of course work, to tell habit from cramming.
 
     `current_days` is the run that reaches the day before the reporting date. Events are reduced to
     days first, so the calendar bounds a user's rows.
     """
+    as_of = reporting_date(as_of)
     now = midnight(as_of)
     run = F.col("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
     runs = (

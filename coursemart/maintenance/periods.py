@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF, WINDOW_DAYS
+from coursemart.defaults import WINDOW_DAYS, reporting_date
 from coursemart.functions.epochs import DAY, midnight, month_end, utc_date, week_end
 from coursemart.marts.activity import MEASURES, activity_totals
 from coursemart.plans.counters import GRAINS, PERIOD_KEY, both_grains
@@ -42,13 +42,14 @@ class ActivityWindow:
 
 
 def activity_window_advance(
-    spark: SparkSession, source: Source, target: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession, source: Source, target: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
     """Move the stored 180-day totals forward to a date, without rewriting the periods that stay.
 
     A missing table is first loaded with the periods that had ended by the last day of the previous
     month. Expired periods leave the table at once; `Table.retired_folders` lists their files.
     """
+    as_of = reporting_date(as_of)
     counters = both_grains(Platform(spark, source))
     window = ActivityWindow(Store(spark, target))
     if not window.table.exists():

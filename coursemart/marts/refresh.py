@@ -9,7 +9,7 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF
+from coursemart.defaults import reporting_date
 from coursemart.marts.activity import ACTIVITY, course_activity
 from coursemart.marts.catalog import CATALOG, CATALOG_V2, course_catalog, course_catalog_v2
 from coursemart.marts.events import EVENTS, conference_events
@@ -93,7 +93,7 @@ def refresh_all_marts(
     source: Source,
     target: Target = None,
     *,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     zone: str = "UTC",
     journal: str | None = None,
 ) -> DataFrame:
@@ -104,6 +104,7 @@ def refresh_all_marts(
     next call reads the source afresh. Events are never appended twice. A database target needs
     `journal`.
     """
+    as_of = reporting_date(as_of)
     store = Store(spark, target)
     RefreshRun(store, source, as_of, zone, journal).proceed(stop_after=CATALOG_V2)
     resumed = RefreshRun(store, source, as_of, zone, journal)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF
+from coursemart.defaults import reporting_date
 from coursemart.functions.codes import CONFERENCE_COMPONENT, is_write
 from coursemart.functions.columns import floor_div
 from coursemart.functions.epochs import DAY, week_start, window_start
@@ -109,7 +109,7 @@ def dropout_risk(
     source: Source,
     target: str | None = None,
     *,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     retrain: bool = True,
 ) -> DataFrame:
     """Predict from a user's first four weeks in a course that they will miss the next eight.
@@ -117,6 +117,7 @@ def dropout_risk(
     The model is stored as `dropout_model`; without `retrain` it is loaded from there. Its held-out
     area under the ROC curve is reported beside that of simply counting early events.
     """
+    as_of = reporting_date(as_of)
     store = Store(spark, target)
     profiles = materialize(early_profiles(Platform(spark, source).log, as_of))
     folder = store.folder("dropout_model")

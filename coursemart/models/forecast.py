@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF
+from coursemart.defaults import reporting_date
 from coursemart.functions.columns import or_zero, total
 from coursemart.models.quality import report_quality
 from coursemart.plans.counters import weekly_reads
@@ -79,13 +79,14 @@ def _best_settings(examples: DataFrame) -> DataFrame:
 
 
 def course_activity_forecast(
-    spark: SparkSession, source: Source, target: Target = None, *, as_of: date = AS_OF
+    spark: SparkSession, source: Source, target: Target = None, *, as_of: date | None = None
 ) -> DataFrame:
     """Forecast each running course's reads for the last four full weeks, from the weeks before.
 
     One smoothing model is learned across all courses, from earlier weeks only. Its error is
     reported beside that of repeating the last known week.
     """
+    as_of = reporting_date(as_of)
     last = as_of - timedelta(days=as_of.weekday())
     origin = last - timedelta(weeks=HORIZON_WEEKS)
     earlier = [origin - timedelta(weeks=back) for back in range(1, TRAINING_WEEKS + 1)]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.defaults import AS_OF, WINDOW_DAYS
+from coursemart.defaults import WINDOW_DAYS, reporting_date
 from coursemart.functions.epochs import window_start
 from coursemart.marts.activity import catalog_names, with_catalog_names
 from coursemart.marts.catalog import catalog_rows
@@ -27,8 +27,9 @@ def union_grains(spark: SparkSession, source: Source) -> DataFrame:
     return both_grains(Platform(spark, source))
 
 
-def trailing_cutoff(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def trailing_cutoff(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Show every period's number of counters, and whether it ends after the window's cutoff."""
+    as_of = reporting_date(as_of)
     return (
         union_grains(spark, source)
         .groupBy("type_stat", "timeend")
@@ -38,8 +39,11 @@ def trailing_cutoff(spark: SparkSession, source: Source, *, as_of: date = AS_OF)
     )
 
 
-def filter_trailing_days(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def filter_trailing_days(
+    spark: SparkSession, source: Source, *, as_of: date | None = None
+) -> DataFrame:
     """Show the counters that lie in the window."""
+    as_of = reporting_date(as_of)
     return recent(union_grains(spark, source), as_of)
 
 

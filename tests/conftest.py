@@ -1,10 +1,11 @@
 """The Spark session and the source builder that all tests share."""
 
+from datetime import date
 from itertools import count
 
 import pytest
 
-from coursemart import build_session
+from coursemart import build_session, set_reporting_date
 from coursemart.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import dataset, write_source
@@ -21,6 +22,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    # The day on which the generated tables were extracted.
+    set_reporting_date(date(2024, 6, 29))
     return session
 
 

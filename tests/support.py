@@ -72,8 +72,8 @@ def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the source's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES.values():
-        connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+    for file in Path(source).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from coursemart import Platform, audits, marts, stages
+from coursemart import Platform, audits, defaults, marts, stages
 from coursemart.marts.refresh import RefreshRun
 from coursemart.operators.layout import LayoutError
 from coursemart.sources.platform import COURSES, NEXT_COURSES
@@ -271,3 +271,10 @@ def test_a_release_withholds_deleted_accounts_and_small_groups(spark, source, st
     assert_rows(release, "learner hour_start", *((name, datetime(2024, 3, 4)) for name in learners))
     assert_rows(store.mart("research_log_withheld").read(), "deleted_accounts small_groups", (2, 4))
     assert not any(secret in physical_plan(call.args[2]) for call in publish.call_args_list)
+
+
+def test_the_reporting_date_has_no_default(spark, source, monkeypatch):
+    monkeypatch.setattr(defaults, "_reporting_date", None)
+
+    with pytest.raises(ValueError, match="pass as_of"):
+        marts.refresh_all_marts(spark, source())
