@@ -59,7 +59,9 @@ def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def token_counts(spark: SparkSession, source: Source, tokenizers: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, source: Source, *, tokenizers: str | None = None
+) -> DataFrame:
     """Count every document's bytes and tokens, and flag those beyond a context of 512 tokens."""
     docs = Platform(spark, source).table("documents")
     return count_tokens(docs, vocabulary_file("byte_bpe_50k.json", tokenizers)).selectExpr(
@@ -71,7 +73,7 @@ def token_counts(spark: SparkSession, source: Source, tokenizers: str | None = N
 
 
 def encoding_digests(
-    spark: SparkSession, source: Source, tokenizers: str | None = None
+    spark: SparkSession, source: Source, *, tokenizers: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give the SHA-256 of its ids and of their bytes."""
     docs = Platform(spark, source).table("documents")
@@ -85,7 +87,7 @@ def encoding_digests(
 
 
 def token_file_checksums(
-    spark: SparkSession, source: Source, tokenizers: str | None = None
+    spark: SparkSession, source: Source, *, tokenizers: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and CRC-32."""
     file, folder = vocabulary_file("word_bpe_49k.json", tokenizers), scratch_folder(spark)
@@ -127,3 +129,20 @@ def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
         *(f"p_{category}" for category in CATEGORY_SEEDS),
         held_out.alias("held_out"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_overlap,
+        document_languages,
+        encoding_digests,
+        license_findings,
+        near_duplicate_classes,
+        nearest_embeddings,
+        quality_scores,
+        token_counts,
+        token_file_checksums,
+        toxicity_scores,
+    )
+}
