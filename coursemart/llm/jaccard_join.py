@@ -2,20 +2,20 @@
 
 1. Equal texts become one node, so a million copies cost what one does.
 2. Nodes are shuffled on their band hashes. Buckets that share a node form a cluster.
-3. A cluster's texts are fetched once, in blocks of bounded size. Each block is a tile with itself
-   and with every block that it shares a bucket with.
-4. A tile verifies its pairs on their full n-gram sets. It returns one row per text, with a count
-   of links and one link that keeps the classes connected, so pairs never leave a task.
+3. A cluster is dealt into blocks of bounded size. Each block is verified, on full n-gram sets,
+   with itself and with every block that it shares a bucket with.
+
+Step 3 would be quadratic in a hot bucket, so two exact linear passes first thin out every cluster
+of several blocks. Texts that only share a passage go, because too many of their n-grams are their
+own. Near copies close to the cluster's centre form its core, whose pairs need no verification,
+because the Jaccard distance obeys the triangle inequality.
 """
 
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.llm.batches import Terms
 from coursemart.llm.documents import (
     identity,
     one_of_each,
@@ -23,36 +23,21 @@ from coursemart.llm.documents import (
     possibly_listed,
     without_listed,
 )
-from coursemart.llm.minhash import Banding, least_connected, similar_pairs
+from coursemart.llm.minhash import Banding
+from coursemart.llm.tiles import count_own_ngrams, deal_ngrams, verify_tile
 from coursemart.llm.workers import model_column
-from coursemart.operators.joins import join_totals
+from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.networks import connected_components
-from coursemart.sources.scratch import materialize
+from coursemart.sources.scratch import materialize, staged
 
 BLOCK_BYTES = 3 << 20
 
 
-def _verify_tile(n: int, threshold: float, tile: pa.Table) -> pa.Table:
-    """For each linked `node`: the documents that it `links` to, and a `low` node of its class."""
-    tile = tile.sort_by("node")
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    sides = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
-    texts = tile["text"].combine_chunks()
-    sets = [Terms.words(texts.take(side)).ngrams(n).distinct() for side in sides]
-    left, right = similar_pairs(sets[0], sets[-1], threshold)
-    ends, others = sides[0][left], sides[-1][right]
-    if len(sides) > 1:
-        ends, others = np.concatenate([ends, others]), np.concatenate([others, ends])
-    links = np.bincount(ends, copies[others] * (ends != others), len(nodes)).astype(np.int64)
-    low = nodes[least_connected(len(nodes), ends, others)]
-    return pa.table({"node": nodes, "links": links, "low": low}).filter(links > 0)
-
-
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each `node` of every `bucket` that has several, with the bucket's `low` node."""
+    """Each `node` of every `bucket` that has several, with their number `n` and the `low` one."""
     postings = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("n"))
-    return join_totals(postings, sizes.where("n > 1").drop("n"), "bucket")
+    return join_totals(postings, sizes.where("n > 1"), "bucket")
 
 
 def _components(members: DataFrame) -> DataFrame:
@@ -62,31 +47,43 @@ def _components(members: DataFrame) -> DataFrame:
     return stars.selectExpr("explode(array(high, low)) AS node", "low AS root").distinct()
 
 
-def _blocks(nodes: DataFrame, members: DataFrame, block_texts: int) -> DataFrame:
-    """Deal each cluster's nodes into as many blocks as its texts and bytes need."""
-    clustered = _components(members).join(nodes.drop("buckets"), "node")
-    needed = F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_BYTES)
-    counts = clustered.groupBy("root").agg(F.ceil(needed).alias("blocks"))
-    return join_totals(clustered, counts, "root").selectExpr(
-        "node", "doc", "copies", "root", "blocks", "pmod(xxhash64(digest), blocks) AS block"
-    )
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each node's `text`, shuffling hardly any others."""
+    texts = possibly_listed(docs, nodes).select(identity(), F.make_valid_utf8("text"))
+    return texts.toDF("doc", "text").dropDuplicates(["doc"]).join(nodes, "doc")
 
 
 def _visits(placed: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to each node the `partners`: its own block, and all that have one of its buckets."""
-    spread = members.join(placed.where("blocks > 1").select("node", "block"), "node")
-    meetings = spread.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("met"))
+    """One row per node and block that it must be `met` with. Cores do not meet cores."""
+    spread = members.join(placed.where("split").select("node", "block", "core"), "node")
+    meetings = (
+        spread.withColumn("core", F.expr("explode(if(core, array(false), array(false, true)))"))
+        .groupBy("bucket", "core")
+        .agg(F.sort_array(F.collect_set("block")).alias("met"))
+    )
     partners = (
-        join_totals(spread, meetings.where("size(met) > 1"), "bucket")
+        join_totals(spread, meetings, ["bucket", "core"])
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("met")))).alias("met"))
     )
-    visits = placed.join(partners, "node", "left")
-    return visits.withColumn("partners", F.coalesce("partners", F.array("block")))
+    return partners.union(placed.where("NOT split").select("node", "block"))
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """What verifying all pairs within each core would give."""
+    cores = placed.where("core")
+    totals = cores.groupBy("root").agg(F.min("node").alias("low"), F.sum("copies").alias("total"))
+    return join_totals(cores, totals, "root").selectExpr("node", "total - copies AS links", "low")
+
+
+def _leaders(linked: DataFrame) -> DataFrame:
+    first = F.expr("min_by(doc, struct(doc.doc_id IS NULL, doc)) AS leader")
+    return linked.groupBy("root").agg(first)
 
 
+@dataclass(frozen=True)
 class JaccardJoin:
-    """The classes of documents that links of at least `threshold` connect. Making it runs the job.
+    """Finds the classes of documents that links of at least `threshold` connect.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
     pair exactly at the threshold is a link and is found with the chance `recall`; closer pairs are
@@ -98,46 +95,61 @@ class JaccardJoin:
     Only `doc_id` and `text` are read.
     """
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        *,
-        n: int = 5,
-        threshold: float = 0.8,
-        recall: float = 0.999,
-        max_hashes: int = 160,
-        block_texts: int = 1024,
-    ) -> None:
-        banding = Banding.for_recall(n, threshold, recall, max_hashes)
-        sketch = model_column(docs.sparkSession, banding, "buckets array<long>")
-        self._docs = docs
-        self._rows = materialize(
-            docs.select(
-                identity().alias("doc"),
-                F.unhex(F.md5("text")).alias("digest"),
-                F.octet_length("text").alias("size"),
-                sketch["buckets"].alias("buckets"),
+    n: int = 5
+    threshold: float = 0.8
+    recall: float = 0.999
+    max_hashes: int = 160
+    block_texts: int = 1024
+
+    def classes(self, docs: DataFrame) -> DataFrame:
+        """Per row: `doc_id`, `class_id`, which is its class's least id, and `n_links` to others."""
+        rows = self._sketched(docs)
+        linked = self._linked(docs, rows, core_similarity=(1 + self.threshold) / 2)
+        return (
+            rows.select("doc")
+            .join(join_totals(linked, _leaders(linked), "root"), "doc", "left")
+            .selectExpr(
+                "doc.doc_id",
+                "coalesce(leader.doc_id, doc.doc_id) AS class_id",
+                "nvl(n_links, 0) AS n_links",
             )
         )
-        alike = [F.first(name).alias(name) for name in ("size", "buckets")]
+
+    def representatives(self, docs: DataFrame) -> DataFrame:
+        """One row of each class, unchanged: that with the least id, where null comes last."""
+        # Links are not counted here, so one link to the centre is enough for a place in the core.
+        linked = self._linked(docs, self._sketched(docs), core_similarity=self.threshold)
+        leaders = materialize(_leaders(linked).select(F.col("leader").alias("doc")))
+        return without_listed(docs, linked).union(one_of_each(only_listed(docs, leaders)))
+
+    def _sketched(self, docs: DataFrame) -> DataFrame:
+        banding = Banding.for_recall(self.n, self.threshold, self.recall, self.max_hashes)
+        sketch = model_column(docs.sparkSession, banding, "n_grams long, buckets array<long>")
+        rows = docs.select(
+            identity().alias("doc"),
+            F.unhex(F.md5("text")).alias("digest"),
+            F.octet_length("text").alias("size"),
+            sketch.alias("sketch"),
+        )
+        return materialize(rows.select("doc", "digest", "size", "sketch.*"))
+
+    def _linked(self, docs: DataFrame, rows: DataFrame, core_similarity: float) -> DataFrame:
+        """Each `doc` that has links, with their number and the `root` of its class."""
+        alike = [F.first(name).alias(name) for name in ("size", "n_grams", "buckets")]
         nodes = materialize(
-            self._rows.where("digest IS NOT NULL")
+            rows.where("digest IS NOT NULL")
             .groupBy("digest")
             .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *alike)
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = materialize(_shared_buckets(nodes))
-        placed = materialize(_blocks(nodes, members, block_texts))
-        verify = partial(_verify_tile, n, threshold)
-        verified = materialize(
-            possibly_listed(docs, placed)
-            .select(identity().alias("doc"), F.make_valid_utf8("text").alias("text"))
-            .dropDuplicates(["doc"])
-            .join(_visits(placed, members), "doc")
-            .select("root", "node", "copies", "block", "text", F.explode("partners").alias("met"))
-            .groupBy("root", F.least("block", "met"), F.greatest("block", "met"))
-            .applyInArrow(lambda tile: verify(tile), "node long, links long, low long")
-        )
+        clustered = _components(members).join(nodes.drop("buckets"), "node")
+        placed = self._dealt(clustered.withColumn("core", F.lit(False)))
+        if not placed.where("split").isEmpty():
+            placed = self._thinned(placed, members, docs, core_similarity)
+        tiles = _with_texts(placed, docs).join(_visits(placed, members), "node")
+        verified = materialize(self._verified(tiles, self.threshold).union(_core_links(placed)))
+
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         related = (
             nodes.join(links, "node", "left")
@@ -147,29 +159,58 @@ class JaccardJoin:
             )
             .where("n_links > 0")
         )
-        self._linked = materialize(
-            self._rows.select("doc", "digest").distinct().join(related, "digest").drop("digest")
-        )
+        linked = rows.select("doc", "digest").distinct().join(related, "digest")
+        return materialize(linked.drop("digest"))
+
+    def _dealt(self, nodes: DataFrame) -> DataFrame:
+        """Deal each cluster into the `blocks` that it needs. A core's are numbered below 0."""
+        needed = F.greatest(F.count("*") / self.block_texts, F.sum("size") / BLOCK_BYTES)
+        counts = nodes.groupBy("root", "core").agg(F.ceil(needed).alias("blocks"))
+        crowded = F.col("split") if "split" in nodes.columns else F.col("blocks") > 1
+        block = F.expr("pmod(xxhash64(digest), blocks) - if(core, blocks, 0)")
+        dealt = join_totals(nodes.drop("blocks"), counts, ["root", "core"])
+        return materialize(dealt.withColumns({"block": block, "split": crowded}))
+
+    def _thinned(
+        self, placed: DataFrame, members: DataFrame, docs: DataFrame, core_similarity: float
+    ) -> DataFrame:
+        """Deal again, without the nodes that can have no link, and with the cores apart."""
+        with staged(_with_texts(placed.where("split"), docs)) as crowds:
+            own = (
+                crowds.groupBy("root", "block")
+                .applyInArrow(
+                    lambda block: deal_ngrams(block, self.n),
+                    "root long, lane long, grams array<long>, nodes array<long>",
+                )
+                .groupBy("root", "lane")
+                .applyInArrow(count_own_ngrams, "node long, own long")
+                .groupBy("node")
+                .agg(F.sum("own").alias("own"))
+            )
+            centres = (
+                crowds.join(members.groupBy("node").agg(F.sum("n").alias("company")), "node")
+                .groupBy("root")
+                .agg(F.expr("max_by(node, struct(company, digest)) AS node"))
+                .join(crowds, ["root", "node"])
+                .withColumn("met", F.expr("explode(sequence(0, blocks - 1))"))
+                .withColumn("block", F.lit(-1))
+            )
+            tiles = stack([centres, crowds.withColumn("met", F.lit(-1))])
+            cores = self._verified(tiles, core_similarity).selectExpr("node", "true AS core")
+            return self._dealt(
+                placed.drop("core")
+                .join(own, "node", "left")
+                .where(F.expr("(n_grams - nvl(own, 0)) / n_grams") >= self.threshold)
+                .join(cores.distinct(), "node", "left")
+                .fillna({"core": False})
+                .transform(materialize)
+            )
 
-    def classes(self) -> DataFrame:
-        """Per row: `doc_id`, `class_id`, which is its class's least id, and `n_links` to others."""
-        named = join_totals(self._linked, self._leaders(), "root")
+    def _verified(self, visits: DataFrame, threshold: float) -> DataFrame:
         return (
-            self._rows.select("doc")
-            .join(named, "doc", "left")
-            .selectExpr(
-                "doc.doc_id",
-                "coalesce(leader.doc_id, doc.doc_id) AS class_id",
-                "nvl(n_links, 0) AS n_links",
+            visits.select("root", "node", "copies", "block", "met", "text")
+            .groupBy("root", F.least("block", "met"), F.greatest("block", "met"))
+            .applyInArrow(
+                lambda tile: verify_tile(tile, self.n, threshold), "node long, links long, low long"
             )
         )
-
-    def representatives(self) -> DataFrame:
-        """One row of each class, unchanged: that with the least id, where null comes last."""
-        leaders = materialize(self._leaders().select(F.col("leader").alias("doc")))
-        unlinked = without_listed(self._docs, self._linked)
-        return unlinked.union(one_of_each(only_listed(self._docs, leaders)))
-
-    def _leaders(self) -> DataFrame:
-        first = F.expr("min_by(doc, struct(doc.doc_id IS NULL, doc)) AS leader")
-        return self._linked.groupBy("root").agg(first)

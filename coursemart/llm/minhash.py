@@ -37,13 +37,14 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def __call__(self, texts: pa.Array) -> dict:
-        grams = Terms.words(texts).ngrams(self.n)
+        grams = Terms.words(texts).ngrams(self.n).distinct()
         signatures = self._signatures(grams).reshape(self.rows, self.bands, -1)
         hashes = np.arange(self.bands, dtype=np.uint64)[:, None]
         for row in signatures:
             hashes = mix(mix(hashes) + row)
         offsets = offsets_of(self.bands * (grams.counts > 0))
-        return {"buckets": as_lists(hashes.T.ravel().view(np.int64), offsets)}
+        buckets = as_lists(hashes.T.ravel().view(np.int64), offsets)
+        return {"n_grams": grams.counts, "buckets": buckets}
 
     def _signatures(self, grams: Terms) -> np.ndarray:
         """Per permutation, the minimum of every text that has n-grams."""

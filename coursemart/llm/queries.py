@@ -114,7 +114,7 @@ def license_findings(spark: SparkSession, source: Source) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Give every document its class of near copies, and its number of direct links."""
-    return JaccardJoin(Platform(spark, source).table("documents")).classes()
+    return JaccardJoin().classes(Platform(spark, source).table("documents"))
 
 
 def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:

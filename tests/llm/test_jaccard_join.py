@@ -61,10 +61,28 @@ def test_large_groups_chains_and_shared_passages_split_into_blocks(spark):
         *(edited(base, seed, 1 + seed % 5) for seed in range(150)),
         *(numbered(first, first + 100) for first in range(0, 480, 6)),
         *(f"{prose(1, 80)} {prose(seed, 25)}" for seed in range(10, 110)),
+        *(f"{prose(1, 80)} {prose(seed, 27)}" for seed in range(10, 50)),
     ]
     documents = list(enumerate(random.Random(0).sample(texts, len(texts))))
-    join = JaccardJoin(frame(spark, documents), block_texts=40)
-    assert_rows(join.classes(), COLUMNS, *compared(documents))
+    join, docs, expected = JaccardJoin(block_texts=20), frame(spark, documents), compared(documents)
+    assert_rows(join.classes(docs), COLUMNS, *expected)
+    assert_rows(join.representatives(docs), "doc_id", *{row[1:2] for row in expected})
+
+
+def test_hot_buckets_of_close_copies_or_one_passage_need_no_tiles(spark, monkeypatch):
+    copies = [edited(prose(0, 400), seed, 1) for seed in range(1500)]
+    quoting = [f"{prose(1, 150)} {prose(seed, 50)}" for seed in range(10, 1510)]
+    verified, shipped = JaccardJoin._verified, []
+
+    def counted(self, visits, threshold):
+        shipped.append(visits.count())
+        return verified(self, visits, threshold)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
+    result = JaccardJoin(block_texts=50).classes(frame(spark, enumerate(copies + quoting)))
+
+    assert_rows(result, COLUMNS, *((n, 0, 1499) if n < 1500 else (n, n, 0) for n in range(3000)))
+    assert sum(shipped) < 3200
 
 
 def test_the_threshold_itself_links_and_one_row_of_each_class_stays(spark):
@@ -82,11 +100,11 @@ def test_the_threshold_itself_links_and_one_row_of_each_class_stays(spark):
         (9, None),
         (10, None),
     ]
-    join = JaccardJoin(frame(spark, documents))
+    join, docs = JaccardJoin(), frame(spark, documents)
     linked = [(1, 1, 1), (2, 1, 1), (None, 6, 2), (6, 6, 2), (6, 6, 2), (7, 7, 1), (8, 7, 1)]
-    assert_rows(join.classes(), COLUMNS, *linked, *((n, n, 0) for n in (2, 3, 4, 9, 10)))
+    assert_rows(join.classes(docs), COLUMNS, *linked, *((n, n, 0) for n in (2, 3, 4, 9, 10)))
     kept = (documents[n] for n in (0, 2, 3, 5, 7, 8, 10, 11))
-    assert_rows(join.representatives(), "doc_id text", *kept)
+    assert_rows(join.representatives(docs), "doc_id text", *kept)
 
 
 def test_banding_reaches_its_recall_at_the_threshold():
