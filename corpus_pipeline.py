@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Empty texts are copies of each other, and null texts all stay.
     """
-    return JaccardJoin(docs).representatives()
+    return JaccardJoin().representatives(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
