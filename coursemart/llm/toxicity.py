@@ -28,7 +28,7 @@ CATEGORY_SEEDS = {
 }
 
 # Stems let one inflection of a word speak for the others.
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 _MAX_SWEEPS = 2000
 _TOLERANCE = 0.05
 
