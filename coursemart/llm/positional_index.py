@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.columns import total
 from coursemart.llm.documents import fold_case, identity, possibly_listed, raw_words
-from coursemart.operators.joins import join_totals
 from coursemart.sources.scratch import materialize, scratch_folder
 
 # Phrases up to this size are broadcast to the postings; beyond it, both are shuffled by term.
 BROADCAST_BYTES = 64 << 20
 
 _ROW_BYTES = 48
+_SKIPPING_TERMS = 10
 _WRITE_OPTIONS = {
     # Keeps the terms of a whole row group dictionary-encoded.
     "parquet.dictionary.page.size": str(16 << 20),
@@ -27,26 +27,36 @@ def _doc() -> Column:
 
 
 class PositionalIndex:
-    """One posting (`term`, `doc_id`, `text_hash`, `position`) for every word of a corpus.
+    """A posting for every word of a corpus, and a `lexicon` with the `frequency` of every term.
 
-    Results name a document by `doc`, the struct of `documents.identity`.
+    Each file of `postings` covers some documents and is ordered by `term_hash`, so a term's list
+    lies in one stretch of it. Results name a document by `doc`, the struct of `documents.identity`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.postings = spark.read.parquet(folder)
+        self.postings = spark.read.parquet(f"{folder}/postings")
+        self.lexicon = spark.read.parquet(f"{folder}/lexicon")
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> "PositionalIndex":
-        """Index whole texts without a shuffle, in a new folder or else for this application."""
-        folder = folder or f"{scratch_folder(docs.sparkSession)}/postings"
+        """Index whole texts, in a new folder or else for this application.
+
+        Every task inverts its own documents, so no posting is shuffled and no term is hot.
+        """
+        spark = docs.sparkSession
+        folder = folder or scratch_folder(spark)
         (
             docs.select(identity().alias("doc"), "text")
             .select("doc", F.posexplode(raw_words("text")).alias("position", "word"))
             .select(fold_case(F.col("word")).alias("term"), "doc.*", "position")
+            .withColumn("term_hash", F.hash("term"))
+            .sortWithinPartitions("term_hash")
             .write.options(**_WRITE_OPTIONS)
-            .parquet(folder)
+            .parquet(f"{folder}/postings")
         )
-        return cls(docs.sparkSession, folder)
+        terms = spark.read.parquet(f"{folder}/postings").groupBy("term")
+        terms.agg(F.count("*").alias("frequency")).write.parquet(f"{folder}/lexicon")
+        return cls(spark, folder)
 
     def lengths(self) -> DataFrame:
         """`n_words` of every `doc` that has any."""
@@ -65,9 +75,10 @@ class PositionalIndex:
         """
         places, as_side = self._places(phrases, slack)
         keys = ["start", "phrase_id", "doc", "n_terms"]
-        anchors = as_side(places.where("rarity < 2"))
+        anchors = places.where("rarity < 2")
         starts = materialize(
-            self.postings.join(anchors, "term")
+            self._lists_of(anchors)
+            .join(as_side(anchors), "term")
             .withColumns({"start": F.col("position") - F.col("offset"), "doc": _doc()})
             .where("start >= 0")
             .groupBy(*keys)
@@ -87,6 +98,13 @@ class PositionalIndex:
         columns = ["doc", "phrase_id", "start"]
         return confirmed.select(columns).union(starts.where("n_terms <= 2").select(columns))
 
+    def _lists_of(self, terms: DataFrame) -> DataFrame:
+        """Postings that include these terms' lists. For a few terms, other pages are skipped."""
+        hashes = terms.select(F.hash("term")).distinct().take(_SKIPPING_TERMS + 1)
+        if len(hashes) > _SKIPPING_TERMS:
+            return self.postings
+        return self.postings.where(F.col("term_hash").isin([row[0] for row in hashes]))
+
     def _places(
         self, phrases: DataFrame, slack: int
     ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
@@ -103,14 +121,9 @@ class PositionalIndex:
         )
         size = terms.agg(total(F.octet_length("term") + _ROW_BYTES)).first()[0] * (slack + 1)
         as_side = F.broadcast if size <= BROADCAST_BYTES else lambda rows: rows
-        frequencies = (
-            self.postings.join(as_side(terms.select("term")), "term", "left_semi")
-            .groupBy("term")
-            .agg(F.count("*").alias("frequency"))
-        )
         # A phrase with a term that the corpus lacks loses that row, and is dropped as incomplete.
         places = (
-            join_totals(terms, frequencies, "term")
+            self.lexicon.join(as_side(terms), "term")
             .groupBy("phrase_id", "n_terms")
             .agg(F.expr("sort_array(collect_list(struct(frequency, offset, term))) AS ranked"))
             .where("size(ranked) = n_terms")
