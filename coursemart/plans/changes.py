@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.operators.joins import count_copies
 from coursemart.operators.merges import replace_keys, stored_beside
 from coursemart.operators.running import one_per_key
 from coursemart.sources.scratch import staged
@@ -31,6 +32,10 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return one_per_key(changes, "id", F.max_by, "change_id")
 
 
+def _as_states(extract: DataFrame) -> DataFrame:
+    return extract.withColumns({"change_id": F.lit(EXTRACT_CHANGE_ID), "deleted": F.lit(False)})
+
+
 class EnrolmentStates:
     """Some columns of every enrolment, with the `change_id` that set them, in ranges of `id`.
 
@@ -42,13 +47,21 @@ class EnrolmentStates:
         self._table = table
         self._columns = extract.columns
         if not table.exists():
-            marks = {"change_id": F.lit(EXTRACT_CHANGE_ID), "deleted": F.lit(False)}
-            table.replace(extract.withColumns(marks))
+            table.replace(_as_states(extract))
 
     def current(self) -> DataFrame:
         """The enrolments that are not deleted."""
         return self._table.read().where("NOT deleted").select(self._columns)
 
+    def rebase(self, extract: DataFrame) -> None:
+        """Let a newer extract decide the enrolments that no change has touched."""
+        stored, unchanged = self._table.read(), F.col("change_id") == EXTRACT_CHANGE_ID
+        due = _as_states(extract).join(stored.where(~unchanged), "id", "left_anti")
+        copies = count_copies(_stored=stored.where(unchanged), _due=due)
+        with staged(copies.where("_stored <> _due")) as differing:
+            rows = differing.where("_due > 0").select(stored.columns)
+            replace_keys(self._table, differing.select("id"), rows)
+
     @contextmanager
     def applying(self, changes: DataFrame) -> Iterator[DataFrame]:
         """Yield the new states that changes bring, each with the one `before`; then store them.

@@ -88,13 +88,14 @@ class Location:
 class OwnFolder:
     """A uniquely named folder made by this run, and so the only kind that it may remove.
 
-    Unless removed earlier, it goes when the Spark application ends.
+    Unless it is `lasting` or removed earlier, it goes when the Spark application ends.
     """
 
-    def __init__(self, parent: Location, purpose: str) -> None:
+    def __init__(self, parent: Location, purpose: str, lasting: bool = False) -> None:
         self.location = parent / f"{purpose}-{uuid4().hex}"
         self.location.create_folder()
-        self.location._file_system.deleteOnExit(self.location._path)
+        if not lasting:
+            self.location._file_system.deleteOnExit(self.location._path)
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""

@@ -12,10 +12,13 @@ from coursemart.plans.changes import CHANGE_SCHEMA, EnrolmentStates
 from coursemart.plans.membership import with_method
 from coursemart.sources.platform import Platform, Source
 from coursemart.sources.store import Store
+from coursemart.sources.tables import RangedTable
 from coursemart.streaming.runner import Backfill, Feed
 
 ENROLMENT_COUNTS = "live_enrolment_counts"
 
+_STATE = ("id", "enrolid", "status")
+
 
 def _course_counts(states: DataFrame, methods: DataFrame) -> DataFrame:
     """Add up enrolment states, each with its `weight`; an unknown course counts as course 0."""
@@ -30,21 +33,33 @@ def _course_counts(states: DataFrame, methods: DataFrame) -> DataFrame:
     )
 
 
+def _tables(store: Store, platform: Platform) -> tuple[RangedTable, EnrolmentStates]:
+    extract = platform.enrolments.select(*_STATE)
+    states = EnrolmentStates(store.ranged_table("live_enrolment_states", "id"), extract)
+    return store.ranged_table(ENROLMENT_COUNTS, "course_id"), states
+
+
+def _count_all(counts: RangedTable, states: EnrolmentStates, platform: Platform) -> None:
+    weighted = states.current().withColumn("weight", F.lit(1))
+    counts.replace(_course_counts(weighted, platform.methods))
+
+
+def recount(store: Store, platform: Platform) -> None:
+    """After the stream has ended, take over a newer extract of the enrolments and methods."""
+    counts, states = _tables(store, platform)
+    states.rebase(platform.enrolments.select(*_STATE))
+    _count_all(counts, states, platform)
+
+
 def follow_enrolment_changes(feed: Feed, store: Store, platform: Platform) -> StreamingQuery:
     """Keep `live_enrolment_counts` current from arriving changes to the platform's extract.
 
     A change takes back what its enrolment counted for so far, and adds what it counts for now. The
-    first start copies the extract to `live_enrolment_states`. Every start must be given the same
-    courses for the methods that it already knew.
+    first start copies the extract to `live_enrolment_states`; use `recount` for a newer one.
     """
-    counts = store.ranged_table(ENROLMENT_COUNTS, "course_id")
-    states = EnrolmentStates(
-        store.ranged_table("live_enrolment_states", "id"),
-        platform.enrolments.select("id", "enrolid", "status"),
-    )
+    counts, states = _tables(store, platform)
     if not counts.exists():
-        extracted = states.current().withColumn("weight", F.lit(1))
-        counts.replace(_course_counts(extracted, platform.methods))
+        _count_all(counts, states, platform)
 
     def apply_changes(changes: DataFrame, batch_id: int) -> None:
         with states.applying(changes) as newer:
@@ -54,7 +69,7 @@ def follow_enrolment_changes(feed: Feed, store: Store, platform: Platform) -> St
             ).where("NOT deleted")
             add_batch(counts, _course_counts(moves, platform.methods), batch_id, ["course_id"])
 
-    changes = feed.read(store, CHANGE_SCHEMA).select("id", "change_id", "op", "enrolid", "status")
+    changes = feed.read(store, CHANGE_SCHEMA).select(*_STATE, "change_id", "op")
     return feed.for_each_batch(changes, store, ENROLMENT_COUNTS, apply_changes)
 
 
@@ -63,6 +78,9 @@ def stream_enrolment_counts(
 ) -> DataFrame:
     """Stream the change feed into each course's numbers of active and suspended enrolments."""
     platform, store = Platform(spark, source), Store(spark, target)
+    is_rerun = store.table(ENROLMENT_COUNTS).exists()
     backfill = Backfill(store, ENROLMENT_COUNTS, platform.enrolment_changes, "change_id")
     backfill.replay(partial(follow_enrolment_changes, platform=platform))
+    if is_rerun:
+        recount(store, platform)
     return store.table(ENROLMENT_COUNTS).read()

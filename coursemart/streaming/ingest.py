@@ -29,7 +29,6 @@ from coursemart.streaming.runner import (
     PERIOD,
     Backfill,
     Feed,
-    drain,
     in_ascending_order,
     run_until_stopped,
 )
@@ -106,14 +105,7 @@ def live_event_feed(
         run_until_stopped(start, Feed(inbox, every), store)
     else:
         lines = Backfill(store, FED_EVENTS, platform.log_lines, "line_id", in_ascending_order)
-        lines.inbox.create_folder()
-        deliveries, running = lines.deliveries(), start(Feed(lines.inbox.uri, "0 seconds"), store)
-        try:
-            next(deliveries)
-        finally:
-            drain(running)
-        if list(deliveries):
-            start(Feed(lines.inbox.uri), store).awaitTermination()
+        lines.replay_live(start)
     return store.ledger(FED_EVENTS, F.col("time")).read()
 
 

@@ -7,7 +7,9 @@ the partitions that it touches, and adaptive execution stays on to split its hot
 
 import logging
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,36 +143,62 @@ class Backfill:
     key: str = "id"
     deal: Callable[[DataFrame, str], Column] = in_any_order
 
-    @property
-    def inbox(self) -> Location:
-        """Holds every delivery made so far, and so is also the record of what is new."""
-        return Location(self.store.spark, self.store.folder(f"_inbox/{self.name}"))
-
-    def deliveries(self) -> Iterator[int]:
-        """Move the new rows in, one whole delivery per step. There is always at least one step."""
-        spark, inbox, new = self.store.spark, self.inbox, self.rows
-        inbox.create_folder()
-        if made := len(inbox.matches("delivery*")):
-            delivered = spark.read.option("recursiveFileLookup", True).parquet(inbox.uri)
-            new = new.join(delivered.select(self.key), self.key, "left_anti").select(new.columns)
-        outbox = OwnFolder(Location(spark, self.store.folder("_outbox")), self.name)
-        waiting = outbox.location
+    def replay(self, start: Start, period: str = PERIOD) -> None:
+        """Run the stream on each delivery; it stops after one, and resumes for the next."""
+        with self._deliveries() as steps:
+            for deliver in steps:
+                deliver()
+                start(Feed(self._place("_inbox").uri, period=period), self.store).awaitTermination()
+
+    def replay_live(self, start: Start) -> None:
+        """Make the first delivery while the stream runs, and the others while it is stopped."""
+        with self._deliveries() as (first, *others):
+            inbox = self._place("_inbox").uri
+            running = start(Feed(inbox, every="0 seconds"), self.store)
+            try:
+                first()
+            finally:
+                drain(running)
+            for deliver in others:
+                deliver()
+            start(Feed(inbox), self.store).awaitTermination()
+
+    @contextmanager
+    def _deliveries(self) -> Iterator[list[Callable[[], None]]]:
+        """At least one step, each of which moves a whole delivery of new rows into the inbox.
+
+        Once the stream has taken them all, only their keys are kept.
+        """
+        spark, record = self.store.spark, self._place("_delivered")
+        arrived = OwnFolder(self._place("_inbox"), "run", lasting=True)
+        outbox = OwnFolder(self._place("_outbox"), "run")
         try:
+            new, waiting = self._new_rows(), outbox.location
             dealt = new.withColumn("delivery", self.deal(new, self.key))
             dealt.write.mode("append").partitionBy("delivery").parquet(waiting.uri)
-            if not (made or waiting.matches("delivery=*")):
-                # An empty batch makes the stream create its tables.
+            if not waiting.matches("delivery=*"):
                 new.limit(0).write.parquet((waiting / "delivery=0").uri)
-            folders = waiting.matches("delivery=*")
-            for step, folder in enumerate(folders):
-                Location(spark, folder).move_to(inbox / f"delivery-{made + step:08d}")
-                yield step
-            if not folders:
-                yield 0
+            yield [
+                partial(Location(spark, folder).move_to, arrived.location / f"delivery-{step}")
+                for step, folder in enumerate(waiting.matches("delivery=*"))
+            ]
+            self._keys_in([arrived.location.uri]).write.mode("append").parquet(record.uri)
+            arrived.remove()
         finally:
             outbox.remove()
 
-    def replay(self, start: Start, period: str = PERIOD) -> None:
-        """Run the stream on each delivery; it stops after one, and resumes for the next."""
-        for _ in self.deliveries():
-            start(Feed(self.inbox.uri, period=period), self.store).awaitTermination()
+    def _new_rows(self) -> DataFrame:
+        """The rows that are neither recorded nor left in the inbox by a run that stopped."""
+        folders = self._place("_inbox").matches("*/delivery-*")
+        if (record := self._place("_delivered")).exists():
+            folders.append(record.uri)
+        if not folders:
+            return self.rows
+        return self.rows.join(self._keys_in(folders), self.key, "anti").select(self.rows.columns)
+
+    def _keys_in(self, folders: list[str]) -> DataFrame:
+        reader = self.store.spark.read.schema(self.rows.select(self.key).schema)
+        return reader.option("recursiveFileLookup", True).parquet(*folders)
+
+    def _place(self, purpose: str) -> Location:
+        return Location(self.store.spark, self.store.folder(f"{purpose}/{self.name}"))

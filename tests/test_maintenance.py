@@ -235,10 +235,10 @@ def test_erased_values_survive_neither_a_killed_load_nor_later_loads(spark, sour
     for load in (marts.refresh_all_marts, streaming.stream_component_events, marts.load_new_events):
         load(spark, later, target)
 
-    files = Path(target).glob("*conference_events/**/*.parquet")
+    files = Path(target).glob("**/*conference_events/**/*.parquet")
     stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
-    assert {row["ip_address"] for row in stored} == {None, "192.0.2.2"}
-    assert {row["user_id"] for row in stored} == {None, 42, "42"}
+    assert {row.get("ip_address") or row.get("ip") for row in stored} == {None, "192.0.2.2"}
+    assert {row.get("user_id") or row.get("userid") for row in stored} == {None, 42, "42"}
     assert bag(spark.read.parquet(str(data)), "user_id") == {(None,): 2, ("42",): 1}
 
 

@@ -106,9 +106,8 @@ def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
 
 def test_a_second_run_takes_what_the_source_has_gained(spark, sources, source, tmp_path):
     tables = awkward_tables()
-    growing = {alias: tables[alias][: len(tables[alias]) // 2] for alias in ("lines", "changes")}
-    growing["log"] = [row for row in tables["log"] if row["id"] % 2]
-    earlier = source(**tables | growing)
+    halves = {alias: rows[: len(rows) // 2] for alias, rows in tables.items()}
+    earlier = source(**halves | {"log": [row for row in tables["log"] if row["id"] % 2]})
 
     def grow_and_rerun(name):
         job, target = getattr(streaming, name), str(tmp_path / name)
