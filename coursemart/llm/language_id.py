@@ -1,8 +1,8 @@
 """Language identification by cross parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. Naming a
-phrase takes log2(reference length) bits, so phrases times that factor estimate the cross entropy,
-and the language that needs the fewest bits wins. A suffix automaton finds the matches.
+A text is cut greedily into the longest phrases that occur in a specimen of a language's labelled
+text. Naming a phrase takes log2(specimen length) bits, so phrases times that factor estimate the
+cross entropy, and the language that needs the fewest bits wins. Suffix automata find the matches.
 """
 
 from array import array
@@ -61,18 +61,18 @@ def suffix_automaton(symbols: bytes, alphabet: int) -> np.ndarray:
 
 
 class CrossParser:
-    """Counts greedy phrases against one reference text, with one table lookup per byte.
+    """Counts greedy phrases against one specimen, with one table lookup per byte.
 
     The table is the suffix automaton behind one opening state per symbol. Where a match cannot be
     extended, the symbol leads to its opening state, so every visit to one is a new phrase.
     """
 
-    def __init__(self, reference: bytes) -> None:
-        seen = sorted(set(reference))
+    def __init__(self, specimen: bytes) -> None:
+        seen = sorted(set(specimen))
         self._alphabet = alphabet = len(seen) + 2
         self._symbols = np.full(256, _UNSEEN, np.uint8)
         self._symbols[[0, *seen]] = [_PADDING, *range(2, alphabet)]
-        moves = suffix_automaton(reference.translate(self._symbols.tobytes()), alphabet)
+        moves = suffix_automaton(specimen.translate(self._symbols.tobytes()), alphabet)
         table = np.concatenate([moves[moves[0]], moves])
         # After an unseen symbol, and at rest in the root, every symbol opens a phrase.
         table[[_UNSEEN, alphabet]] = 0
@@ -93,12 +93,12 @@ class CrossParser:
 
 
 class LanguageModel:
-    """A reference text per language. Each worker builds the automata from them once."""
+    """A specimen per language. Each worker builds the automata from them once."""
 
-    def __init__(self, references: Mapping[str, str]) -> None:
-        self.languages = sorted(references)
-        texts = pa.array([references[language] for language in self.languages], pa.string())
-        self._references = normalize(texts)
+    def __init__(self, specimens: Mapping[str, str]) -> None:
+        self.languages = sorted(specimens)
+        texts = pa.array([specimens[language] for language in self.languages], pa.string())
+        self._specimens = normalize(texts)
 
     @classmethod
     def fit(
@@ -141,8 +141,8 @@ class LanguageModel:
         padded = b"".join(text.ljust(n * BLOCK_BYTES, b"\0") for text, n in zip(letters, blocks))
         steps = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.copy()
         phrases = [run_sums(parser.phrases(steps), offsets_of(blocks)) for parser in self._parsers]
-        # A phrase is a place in the reference or a literal byte, so a tiny reference is not cheap.
-        return np.transpose(phrases) * np.log2([len(text) + 256 for text in self._references])
+        # A phrase is a place in the specimen or a literal byte, so a tiny specimen is not cheap.
+        return np.transpose(phrases) * np.log2([len(text) + 256 for text in self._specimens])
 
     def __call__(self, texts: pa.Array) -> dict:
         if not self.languages:
@@ -162,7 +162,7 @@ class LanguageModel:
 
     @cached_property
     def _parsers(self) -> list[CrossParser]:
-        return [CrossParser(reference) for reference in self._references]
+        return [CrossParser(specimen) for specimen in self._specimens]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -26,13 +26,13 @@ def held_out(doc_id: int | None) -> bool:
 
 
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
-def test_phrases_are_those_of_a_plain_greedy_parse(reference, text):
+def test_phrases_are_those_of_a_plain_greedy_parse(specimen, text):
     phrases, start = 0, 0
     while start < len(text):
-        ends = [end for end in range(start, len(text) + 1) if text[start:end] in reference]
+        ends = [end for end in range(start, len(text) + 1) if text[start:end] in specimen]
         phrases, start = phrases + 1, max(*ends, start + 1)
     steps = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert CrossParser(reference.encode()).phrases(steps).tolist() == [phrases]
+    assert CrossParser(specimen.encode()).phrases(steps).tolist() == [phrases]
 
 
 def test_held_out_documents_are_identified_and_teach_nothing(spark, corpus):
