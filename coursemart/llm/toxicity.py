@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.columns import or_zero
-from coursemart.llm.batches import Terms, as_lists
+from coursemart.llm.batches import Terms, as_lists, flat_lists, owners_of
 from coursemart.llm.documents import labelled_sample, raw_words
 from coursemart.llm.workers import model_column, with_fields
 from coursemart.sources.scratch import staged
@@ -114,12 +114,15 @@ def fit_links(
 
 
 def _telling_terms(examples: DataFrame, categories: Sequence[str], limit: int) -> list[int]:
-    """The terms that occur most significantly more often in some category than by chance."""
+    """Of the terms that at least double the odds of some category, the most significant."""
+
+    def surprise(name: str, rate: float) -> Column:
+        found, texts = F.sum(name), F.count(name)
+        deviations = F.try_divide(found - texts * rate, F.sqrt(texts * rate * (1 - rate)))
+        return F.when(found * (1 - rate) >= 2 * (texts - found) * rate, deviations)
+
     rates = examples.agg(*(or_zero(F.avg(name)) for name in categories)).first()
-    surprises = [
-        F.try_divide(F.sum(name) - F.count(name) * rate, F.sqrt(F.count(name) * rate * (1 - rate)))
-        for name, rate in zip(categories, rates, strict=True)
-    ]
+    surprises = map(surprise, categories, rates)
     ranked = (
         examples.select(F.explode("terms").alias("term"), *categories)
         .groupBy("term")
@@ -169,13 +172,15 @@ class ClassifierChain:
         with staged(with_fields(sample, term_sets).select("terms", *chain)) as examples:
             terms = np.array(_telling_terms(examples, chain, max_terms), np.int64)
             telling = F.from_json(F.lit(str(terms.tolist())), "array<long>")
-            reduced = [F.xxhash64("terms", *chain), F.array_intersect("terms", telling), *chain]
-            rows = sorted(examples.select(reduced).collect(), key=lambda row: row[0])
+            rows = examples.select(
+                F.xxhash64("*").alias("order"), F.array_intersect("terms", telling), *chain
+            ).toArrow()
+        _, held, *columns = (column.combine_chunks() for column in rows.sort_by("order").columns)
+        values, offsets = flat_lists(held)
         present = np.zeros((len(terms), len(rows)), bool)
-        for number, row in enumerate(rows):
-            present[terms.searchsorted(row[1]), number] = True
+        present[terms.searchsorted(values.to_numpy()), owners_of(offsets)] = True
         features = [(found, np.ones(len(found))) for found in map(np.flatnonzero, present)]
-        targets = np.array([row[2:] for row in rows], float).reshape(-1, len(chain))
+        targets = np.column_stack([column.fill_null(np.nan) for column in columns])
         links = fit_links(features, targets, folds, penalty)
         unused = np.flatnonzero(~np.any([link[1 : len(terms) + 1] for link in links], axis=0))
         return cls(chain, np.delete(terms, unused), [np.delete(link, unused + 1) for link in links])
