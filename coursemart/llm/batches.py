@@ -174,12 +174,22 @@ class Terms:
         whole[self.offsets[:-1][self.counts > 0]] = True
         return Terms(mix(hashes[whole]), offsets_of(whole)[self.offsets])
 
-    def distinct(self) -> "Terms":
-        """Each text's set of terms, in ascending order."""
+    def doubled(self) -> np.ndarray:
+        """Whether each term is the same as the one before it in its text."""
+        same = np.zeros(len(self.hashes) + 1, bool)
+        same[1:-1] = self.hashes[1:] == self.hashes[:-1]
+        same[self.offsets] = False
+        return same[:-1]
+
+    def ordered(self) -> "Terms":
+        """Each text's terms in ascending order."""
         hashes = self.hashes.copy()
         for run in np.split(hashes, self.offsets[1:-1]):
             run.sort()
-        first = np.ones(len(hashes) + 1, bool)
-        first[1:-1] = hashes[1:] != hashes[:-1]
-        first[self.offsets] = True
-        return Terms(hashes[first[:-1]], offsets_of(first)[self.offsets])
+        return Terms(hashes, self.offsets)
+
+    def distinct(self) -> "Terms":
+        """Each text's set of terms, in ascending order."""
+        ordered = self.ordered()
+        first = ~ordered.doubled()
+        return Terms(ordered.hashes[first], offsets_of(first)[self.offsets])

@@ -39,11 +39,9 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     """
     words = Terms.words(texts)
     shapes = Terms.between_spaces(Bytes.of(texts).translate(_SHAPES).squeeze(b"Aa0"))
-    doubled = words.hashes == np.roll(words.hashes, 1)
-    doubled[words.offsets[:-1][words.counts > 0]] = False
     triples = words.ngrams(3)
     marks = [
-        run_sums(doubled, words.offsets) / words.counts.clip(1),
+        run_sums(words.doubled(), words.offsets) / words.counts.clip(1),
         (triples.counts - triples.distinct().counts) / triples.counts.clip(1),
         words.counts == 0,
     ]

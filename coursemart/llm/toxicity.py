@@ -37,7 +37,9 @@ Feature = tuple[np.ndarray, np.ndarray]
 
 
 def _terms(texts: pa.Array) -> Terms:
-    return Terms.words_and_stems(texts, _STEM_BYTES)
+    """Words and stems. Using one again is a term of its own: once may be chance."""
+    terms = Terms.words_and_stems(texts, _STEM_BYTES).ordered()
+    return Terms(np.where(terms.doubled(), ~terms.hashes, terms.hashes), terms.offsets)
 
 
 def _term_sets(texts: pa.Array) -> dict:
@@ -204,8 +206,8 @@ class ClassifierChain:
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """Add each whole text's probability of every category, as `p_<category>`.
 
-    A text that is null or has no words gets 0. A term counts once however often it occurs, so
-    length alone raises no score. A category without any label gets 0.5. Every row keeps its place,
+    A text that is null or has no words gets 0. A term counts at most twice, and is not diluted
+    by a long text. A category without any label gets 0.5. Every row keeps its place,
     repeated rows and null ids included, so an empty table stays empty. Existing columns of these
     names are replaced.
     """
