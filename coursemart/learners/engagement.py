@@ -96,19 +96,20 @@ def learner_summary(spark: SparkSession, source: Source) -> DataFrame:
     platform = Platform(spark, source)
     log = by_member(platform.log)
     joined = (F.col("component") == CONFERENCE_COMPONENT) & is_action("joined")
-    activity = log.groupBy("user_id").agg(
-        F.count("*").alias("events"),
-        F.count_distinct(day_number("timecreated")).alias("active_days"),
-        F.count_if(joined).alias("conference_joins"),
-        utc_time(F.min("timecreated")).alias("first_seen"),
-        utc_time(F.max("timecreated")).alias("last_seen"),
+    by_tool = log.groupBy("user_id", "component").agg(
+        F.count("*").alias("uses"),
+        F.collect_set(day_number("timecreated")).alias("days"),
+        F.count_if(joined).alias("joins"),
+        F.min("timecreated").alias("first"),
+        F.max("timecreated").alias("last"),
     )
-    favourites = (
-        log.where("component IS NOT NULL")
-        .groupBy("user_id", "component")
-        .count()
-        .groupBy("user_id")
-        .agg(F.expr("min_by(component, struct(-count, component)) AS top_component"))
+    activity = by_tool.groupBy("user_id").agg(
+        F.sum("uses").alias("events"),
+        F.expr("bigint(size(array_distinct(flatten(collect_set(days))))) AS active_days"),
+        F.sum("joins").alias("conference_joins"),
+        utc_time(F.min("first")).alias("first_seen"),
+        utc_time(F.max("last")).alias("last_seen"),
+        F.expr("min_by(component, struct(component IS NULL, -uses, component)) AS top_component"),
     )
     courses = (
         course_enrolments(platform)
@@ -116,7 +117,7 @@ def learner_summary(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count_distinct("course_id").alias("courses"))
     )
     profile = active_users(platform.users).selectExpr("id AS user_id", "username")
-    for part in (courses, activity, favourites):
+    for part in (courses, activity):
         profile = profile.join(part, "user_id", "left")
     return profile.fillna(0, ["courses", "events", "active_days", "conference_joins"])
 

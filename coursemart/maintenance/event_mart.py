@@ -125,10 +125,10 @@ def compact_events(
     mart: str = KEYED_EVENTS,
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
-    """Merge the small files that appends leave in a keyed event mart, without changing any row.
+    """Merge the small files that appends leave in an event mart, without changing any row.
 
-    Returns each month's events, users and range of ids, and its files before and after. The source
-    is not read.
+    Returns each month's events, users and range of ids, if the mart has ids, and its files before
+    and after. The source is not read.
     """
     ledger = Store(spark, target).ledger(mart, F.col("time"))
     before = ledger.file_sizes()
@@ -137,14 +137,15 @@ def compact_events(
         [(month, len(before[month]), len(sizes)) for month, sizes in ledger.file_sizes().items()],
         "label string, files_before long, files_after long",
     )
+    events = ledger.read()
+    key = "id" if "id" in events.columns else F.lit(None).cast("long")
     return (
-        ledger.read()
-        .groupBy(month_of("time").alias("month"))
+        events.groupBy(month_of("time").alias("month"))
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("user_id").alias("users"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
+            F.min(key).alias("first_id"),
+            F.max(key).alias("last_id"),
         )
         .join(files, F.expr("month <=> try_cast(label AS date)"))
         .drop("label")
