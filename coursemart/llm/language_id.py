@@ -21,9 +21,12 @@ from coursemart.operators.running import top_rows
 
 UNDETERMINED = "und"
 
-# A text is parsed as blocks of this many bytes, side by side. No phrase spans two blocks.
+# Texts are parsed as blocks of this many bytes, side by side.
 BLOCK_BYTES = 256
 
+# Two greedy parses of the same bytes nearly always fall into step within this many.
+_RUN_UP_BYTES = 64
+
 _LETTER = r"\p{L}"
 _PASSAGE = r"(?s)\p{L}.{0,127}"
 _LETTERS = byte_table(lambda char: char if char.isalpha() else " ")
@@ -60,6 +63,18 @@ def suffix_automaton(symbols: bytes, alphabet: int) -> np.ndarray:
     return np.frombuffer(b"".join(moves), np.int32).reshape(-1, alphabet)
 
 
+class Blocks:
+    """Texts cut into blocks, which are the columns of `steps`. Zeros pad each text's last one."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        counts = [-(-len(text) // BLOCK_BYTES) for text in texts]
+        padded = b"".join(text.ljust(n * BLOCK_BYTES, b"\0") for text, n in zip(texts, counts))
+        self.steps = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.copy()
+        self.offsets = offsets_of(counts)
+        self.continues = np.ones(self.offsets[-1] + 1, bool)
+        self.continues[self.offsets] = False
+
+
 class CrossParser:
     """Counts greedy phrases against one specimen, with one table lookup per byte.
 
@@ -69,7 +84,8 @@ class CrossParser:
 
     def __init__(self, specimen: bytes) -> None:
         seen = sorted(set(specimen))
-        self._alphabet = alphabet = len(seen) + 2
+        alphabet = len(seen) + 2
+        self._at_rest = alphabet**2
         self._symbols = np.full(256, _UNSEEN, np.uint8)
         self._symbols[[0, *seen]] = [_PADDING, *range(2, alphabet)]
         moves = suffix_automaton(specimen.translate(self._symbols.tobytes()), alphabet)
@@ -81,15 +97,36 @@ class CrossParser:
         table *= alphabet
         self._table = table.ravel()
 
-    def phrases(self, steps: np.ndarray) -> np.ndarray:
-        """The phrases of each block. `steps` has one column per block, padded with zeros."""
-        at_rest = self._alphabet**2
-        states = np.full(steps.shape[1], at_rest, np.int32)
-        phrases = np.zeros(steps.shape[1], np.int16)
+    def phrases(self, blocks: Blocks) -> np.ndarray:
+        """The exact number of phrases of each text.
+
+        Every block starts from a state that is guessed from the end of the block before it. The few
+        whose guess proves wrong are parsed again, in order.
+        """
+        at_rest = np.full(blocks.steps.shape[1], self._at_rest, np.int32)
+        run_ups, _ = self._parse_all(at_rest, blocks.steps[-_RUN_UP_BYTES:])
+        starts = np.where(blocks.continues[:-1], np.roll(run_ups, 1), at_rest)
+        ends, phrases = self._parse_all(starts, blocks.steps)
+        for block in np.flatnonzero(blocks.continues[:-1] & (starts != np.roll(ends, 1))).tolist():
+            while blocks.continues[block] and starts[block] != ends[block - 1]:
+                starts[block] = ends[block - 1]
+                ends[block], phrases[block] = self._parse(starts[block], blocks.steps[:, block])
+                block += 1
+        return run_sums(phrases, blocks.offsets)
+
+    def _parse_all(self, states: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int16)
         for step in steps:
             states = self._table.take(states + self._symbols.take(step))
-            phrases += states < at_rest
-        return phrases
+            phrases += states < self._at_rest
+        return states, phrases
+
+    def _parse(self, state: int, block: np.ndarray) -> tuple[int, int]:
+        table, at_rest, phrases = self._table.data, self._at_rest, 0
+        for symbol in self._symbols.take(block).tolist():
+            state = table[state + symbol]
+            phrases += state < at_rest
+        return state, phrases
 
 
 class LanguageModel:
@@ -136,11 +173,8 @@ class LanguageModel:
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """The cost of each text (rows) in each language (columns)."""
-        letters = normalize(texts)
-        blocks = [-(-len(text) // BLOCK_BYTES) for text in letters]
-        padded = b"".join(text.ljust(n * BLOCK_BYTES, b"\0") for text, n in zip(letters, blocks))
-        steps = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.copy()
-        phrases = [run_sums(parser.phrases(steps), offsets_of(blocks)) for parser in self._parsers]
+        blocks = Blocks(normalize(texts))
+        phrases = [parser.phrases(blocks) for parser in self._parsers]
         # A phrase is a place in the specimen or a literal byte, so a tiny specimen is not cheap.
         return np.transpose(phrases) * np.log2([len(text) + 256 for text in self._specimens])
 

@@ -5,11 +5,11 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from coursemart.llm import queries
-from coursemart.llm.language_id import CrossParser, LanguageModel, keep_identified
+from coursemart.llm.language_id import Blocks, CrossParser, LanguageModel, keep_identified
 from tests.llm.corpus import frame, generated, odd_documents, prose
 from tests.support import assert_rows, bag
 
@@ -25,14 +25,23 @@ def held_out(doc_id: int | None) -> bool:
     return doc_id is not None and crc32(str(doc_id).encode()) % 5 == 0
 
 
-@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
-def test_phrases_are_those_of_a_plain_greedy_parse(specimen, text):
-    phrases, start = 0, 0
-    while start < len(text):
-        ends = [end for end in range(start, len(text) + 1) if text[start:end] in specimen]
-        phrases, start = phrases + 1, max(*ends, start + 1)
-    steps = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert CrossParser(specimen.encode()).phrases(steps).tolist() == [phrases]
+def greedy_phrases(specimen: str, text: str) -> int:
+    phrases, phrase = 0, None
+    for letter in text:
+        extends = phrase is not None and phrase + letter in specimen
+        phrases, phrase = (phrases, phrase + letter) if extends else (phrases + 1, letter)
+    return phrases
+
+
+@settings(deadline=None)
+@given(
+    st.builds(str.__mul__, st.text("abc", min_size=1, max_size=60), st.sampled_from([1, 3, 200])),
+    st.lists(st.builds(str.__mul__, st.text("aaabbcd", max_size=60), st.integers(1, 300))),
+)
+@example("abcab" * 3, ["abcab" * 500, "", "d" * 256, "ab" * 256])
+def test_phrases_are_those_of_a_plain_greedy_parse(specimen, texts):
+    phrases = CrossParser(specimen.encode()).phrases(Blocks([text.encode() for text in texts]))
+    assert phrases.tolist() == [greedy_phrases(specimen, text) for text in texts]
 
 
 def test_held_out_documents_are_identified_and_teach_nothing(spark, corpus):
