@@ -36,6 +36,7 @@ class SegmentTrees:
 
     def __init__(self, ranks: np.ndarray) -> None:
         self._width = width = ranks.shape[1]
+        self._levels = np.arange(width.bit_length())[:, None]
         self._nodes = nodes = np.empty((len(ranks), 2 * width), np.int64)
         nodes[:, width:] = ranks << _PLACE_BITS | np.arange(width)
         while width > 1:
@@ -48,12 +49,10 @@ class SegmentTrees:
         return np.divmod(self._nodes[trees, 1], 1 << _PLACE_BITS)
 
     def update(self, trees: np.ndarray, places: np.ndarray, ranks: np.ndarray) -> None:
-        """Set some leaves, and mend the paths from them to their roots."""
-        nodes, first, node = self._nodes.ravel(), trees * 2 * self._width, places + self._width
-        nodes[first + node] = ranks << _PLACE_BITS | places
-        for _ in range(self._width.bit_length() - 1):
-            child, node = first + node, node >> 1
-            nodes[first + node] = np.minimum(nodes[child], nodes[child ^ 1])
+        """Set one leaf in each of some trees. Its path gets the running minimum of its siblings."""
+        path = trees * (2 * self._width) + ((places + self._width) >> self._levels)
+        nodes, leaves = self._nodes.ravel(), ranks << _PLACE_BITS | places
+        nodes[path] = np.minimum.accumulate(np.concatenate([leaves[None], nodes[path[:-1] ^ 1]]))
 
 
 def merge_pieces(ids: np.ndarray, rank_of: PairRanks) -> np.ndarray:
@@ -81,7 +80,8 @@ def merge_pieces(ids: np.ndarray, rank_of: PairRanks) -> np.ndarray:
         following[rows, left], preceding[rows, after] = after, left
         changed = np.array([np.maximum(before, 0), left, right])
         ranks = rank_of(ids[rows, changed], ids[rows, following[rows, changed]])
-        trees.update(rows, changed, ranks)
+        for places, new_ranks in zip(changed, ranks):
+            trees.update(rows, places, new_ranks)
 
 
 class ByteCodec:
