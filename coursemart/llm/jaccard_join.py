@@ -24,10 +24,11 @@ from coursemart.llm.documents import (
     without_listed,
 )
 from coursemart.llm.minhash import Banding
-from coursemart.llm.tiles import count_own_ngrams, deal_ngrams, verify_tile
+from coursemart.llm.tiles import count_own_ngrams, deal_ngrams, join_tiles, verify_tile
 from coursemart.llm.workers import model_column
 from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.networks import connected_components
+from coursemart.operators.running import one_per_key
 from coursemart.sources.scratch import materialize, staged
 
 BLOCK_BYTES = 3 << 20
@@ -40,11 +41,45 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return join_totals(postings, sizes.where("n > 1"), "bucket")
 
 
-def _components(members: DataFrame) -> DataFrame:
-    """Each `node` with the `root` of its component, from rows that tie it to a `low` node."""
-    edges = members.where("node > low").selectExpr("node AS high", "low").distinct()
-    stars = connected_components(edges)
-    return stars.selectExpr("explode(array(high, low)) AS node", "low AS root").distinct()
+def _clusters(members: DataFrame) -> DataFrame:
+    """Each `node` with the `root` of its cluster and the `company` that it has in its buckets.
+
+    A node has at most one bucket per band, and ties the low nodes of those together. So the
+    components are sought among the low nodes only, and most clusters need no search at all.
+    """
+    tied = materialize(
+        members.groupBy("node").agg(
+            F.collect_set("low").alias("lows"),
+            F.min("low").alias("low"),
+            F.sum("n").alias("company"),
+        )
+    )
+    edges = tied.selectExpr("explode(lows) AS high", "low").where("high > low")
+    roots = connected_components(edges).toDF("low", "root")
+    return tied.join(roots, "low", "left").selectExpr("node", "company", "nvl(root, low) AS root")
+
+
+def _classes(verified: DataFrame, task_results: int) -> DataFrame:
+    """Each linked `node` with its `links` and the `root` of its class, from the tiles' results.
+
+    Classes never span clusters. One task joins up the tiles of a cluster with up to
+    `task_results` rows; those of larger clusters are joined by passes over all tasks.
+    """
+    counts = verified.where("split").groupBy("root").count()
+    huge = materialize(counts.where(F.col("count") > task_results).select("root"))
+    joined = (
+        verified.where("split")
+        .join(huge, "root", "left_anti")
+        .groupBy("root")
+        .applyInArrow(join_tiles, "node long, links long, low long")
+    )
+    parts = [verified.where("NOT split"), joined]
+    if not huge.isEmpty():
+        rest = verified.join(huge, "root", "left_semi")
+        edges = rest.where("node > low").selectExpr("node AS high", "low")
+        parts += [rest, connected_components(edges).toDF("node", "low")]
+    by_node = stack(parts).groupBy("node")
+    return by_node.agg(F.sum("links").alias("links"), F.min("low").alias("root"))
 
 
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -53,27 +88,28 @@ def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.toDF("doc", "text").dropDuplicates(["doc"]).join(nodes, "doc")
 
 
-def _visits(placed: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per node and block that it must be `met` with. Cores do not meet cores."""
-    spread = members.join(placed.where("split").select("node", "block", "core"), "node")
+def _partners(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Per `doc` of a split cluster, the blocks that it must meet. Cores do not meet cores."""
+    spread = members.join(placed.where("split").select("node", "doc", "block", "core"), "node")
     meetings = (
         spread.withColumn("core", F.expr("explode(if(core, array(false), array(false, true)))"))
         .groupBy("bucket", "core")
         .agg(F.sort_array(F.collect_set("block")).alias("met"))
     )
-    partners = (
+    return (
         join_totals(spread, meetings, ["bucket", "core"])
-        .groupBy("node")
-        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("met")))).alias("met"))
+        .groupBy("doc")
+        .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
     )
-    return partners.union(placed.where("NOT split").select("node", "block"))
 
 
 def _core_links(placed: DataFrame) -> DataFrame:
     """What verifying all pairs within each core would give."""
     cores = placed.where("core")
     totals = cores.groupBy("root").agg(F.min("node").alias("low"), F.sum("copies").alias("total"))
-    return join_totals(cores, totals, "root").selectExpr("node", "total - copies AS links", "low")
+    return join_totals(cores, totals, "root").selectExpr(
+        "root", "split", "node", "total - copies AS links", "low"
+    )
 
 
 def _leaders(linked: DataFrame) -> DataFrame:
@@ -100,6 +136,7 @@ class JaccardJoin:
     recall: float = 0.999
     max_hashes: int = 160
     block_texts: int = 1024
+    task_results: int = 1_000_000
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `class_id`, which is its class's least id, and `n_links` to others."""
@@ -143,17 +180,19 @@ class JaccardJoin:
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = materialize(_shared_buckets(nodes))
-        clustered = _components(members).join(nodes.drop("buckets"), "node")
+        clustered = materialize(_clusters(members).join(nodes.drop("buckets"), "node"))
         placed = self._dealt(clustered.withColumn("core", F.lit(False)))
         if not placed.where("split").isEmpty():
             placed = self._thinned(placed, members, docs, core_similarity)
-        tiles = _with_texts(placed, docs).join(_visits(placed, members), "node")
+        tiles = (
+            _with_texts(placed, docs)
+            .join(_partners(placed, members), "doc", "left")
+            .withColumn("met", F.expr("explode(if(split, partners, array(block)))"))
+        )
         verified = materialize(self._verified(tiles, self.threshold).union(_core_links(placed)))
 
-        links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         related = (
-            nodes.join(links, "node", "left")
-            .join(_components(verified), "node", "left")
+            nodes.join(_classes(verified, self.task_results), "node", "left")
             .selectExpr(
                 "digest", "coalesce(root, node) AS root", "nvl(links, 0) + copies - 1 AS n_links"
             )
@@ -184,33 +223,33 @@ class JaccardJoin:
                 )
                 .groupBy("root", "lane")
                 .applyInArrow(count_own_ngrams, "node long, own long")
-                .groupBy("node")
-                .agg(F.sum("own").alias("own"))
             )
             centres = (
-                crowds.join(members.groupBy("node").agg(F.sum("n").alias("company")), "node")
-                .groupBy("root")
-                .agg(F.expr("max_by(node, struct(company, digest)) AS node"))
-                .join(crowds, ["root", "node"])
+                one_per_key(crowds, "root", F.max_by, F.struct("company", "digest"))
                 .withColumn("met", F.expr("explode(sequence(0, blocks - 1))"))
                 .withColumn("block", F.lit(-1))
             )
             tiles = stack([centres, crowds.withColumn("met", F.lit(-1))])
             cores = self._verified(tiles, core_similarity).selectExpr("node", "true AS core")
-            return self._dealt(
+            findings = (
+                stack([own, cores])
+                .groupBy("node")
+                .agg(F.sum("own").alias("own"), F.bool_or("core").alias("core"))
+            )
+            remaining = (
                 placed.drop("core")
-                .join(own, "node", "left")
-                .where(F.expr("(n_grams - nvl(own, 0)) / n_grams") >= self.threshold)
-                .join(cores.distinct(), "node", "left")
-                .fillna({"core": False})
-                .transform(materialize)
+                .join(findings, "node", "left")
+                .fillna({"own": 0, "core": False})
+                .where(F.expr("(n_grams - own) / n_grams") >= self.threshold)
             )
+            return self._dealt(materialize(remaining))
 
     def _verified(self, visits: DataFrame, threshold: float) -> DataFrame:
         return (
-            visits.select("root", "node", "copies", "block", "met", "text")
+            visits.select("root", "split", "node", "copies", "block", "met", "text")
             .groupBy("root", F.least("block", "met"), F.greatest("block", "met"))
             .applyInArrow(
-                lambda tile: verify_tile(tile, self.n, threshold), "node long, links long, low long"
+                lambda tile: verify_tile(tile, self.n, threshold),
+                "root long, split boolean, node long, links long, low long",
             )
         )

@@ -29,7 +29,16 @@ def verify_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
         ends, others = np.concatenate([ends, others]), np.concatenate([others, ends])
     links = np.bincount(ends, copies[others] * (ends != others), len(nodes)).astype(np.int64)
     low = nodes[least_connected(len(nodes), ends, others)]
-    return pa.table({"node": nodes, "links": links, "low": low}).filter(links > 0)
+    results = tile.select(["root", "split", "node"]).append_column("links", [links])
+    return results.append_column("low", [low]).filter(links > 0)
+
+
+def join_tiles(results: pa.Table) -> pa.Table:
+    """The results of all tiles of a cluster, with the lowest node of each class as its `low`."""
+    ends = np.array([results["node"], results["low"]])
+    nodes, places = np.unique(ends, return_inverse=True)
+    least = least_connected(len(nodes), places.ravel(), places[::-1].ravel())
+    return results.select(["node", "links"]).append_column("low", [nodes[least[places[0]]]])
 
 
 def deal_ngrams(block: pa.Table, n: int) -> pa.Table:

@@ -54,7 +54,8 @@ def test_classes_are_those_of_all_pairs(spark, corpus, documents):
     assert_rows(result, COLUMNS, *compared(documents))
 
 
-def test_large_groups_chains_and_shared_passages_split_into_blocks(spark):
+@pytest.mark.parametrize("task_results", [100, 10**6])
+def test_large_groups_chains_and_shared_passages_split_into_blocks(spark, task_results):
     base = prose(0, 200)
     texts = [
         *[base] * 100,
@@ -64,7 +65,8 @@ def test_large_groups_chains_and_shared_passages_split_into_blocks(spark):
         *(f"{prose(1, 80)} {prose(seed, 27)}" for seed in range(10, 50)),
     ]
     documents = list(enumerate(random.Random(0).sample(texts, len(texts))))
-    join, docs, expected = JaccardJoin(block_texts=20), frame(spark, documents), compared(documents)
+    join = JaccardJoin(block_texts=20, task_results=task_results)
+    docs, expected = frame(spark, documents), compared(documents)
     assert_rows(join.classes(docs), COLUMNS, *expected)
     assert_rows(join.representatives(docs), "doc_id", *{row[1:2] for row in expected})
 
