@@ -1,5 +1,7 @@
 """Texts of one Arrow batch as flat arrays, so that tasks need no Python loop over words."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +15,14 @@ SLICE_BYTES = 2 << 20
 
 # The least that a value counts for in a slice, which bounds the rows of one.
 _ROW_BYTES = 1024
+_C_LIBRARY = ctypes.CDLL(None) if sys.platform == "linux" else None
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, so that an idle worker leaves it to the executor."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):
+        _C_LIBRARY.malloc_trim(0)
 
 
 def byte_table(translate: Callable[[str], str], beyond_ascii: str | None = None) -> bytes:

@@ -24,7 +24,7 @@ from coursemart.llm.documents import (
     without_listed,
 )
 from coursemart.llm.minhash import Banding
-from coursemart.llm.tiles import count_own_ngrams, deal_ngrams, join_tiles, verify_tile
+from coursemart.llm.tiles import as_task, count_own_ngrams, deal_ngrams, join_tiles, verify_tile
 from coursemart.llm.workers import model_column
 from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.networks import connected_components
@@ -71,7 +71,7 @@ def _classes(verified: DataFrame, task_results: int) -> DataFrame:
         verified.where("split")
         .join(huge, "root", "left_anti")
         .groupBy("root")
-        .applyInArrow(join_tiles, "node long, links long, low long")
+        .applyInArrow(as_task(join_tiles), "node long, links long, low long")
     )
     parts = [verified.where("NOT split"), joined]
     if not huge.isEmpty():
@@ -218,11 +218,11 @@ class JaccardJoin:
             own = (
                 crowds.groupBy("root", "block")
                 .applyInArrow(
-                    lambda block: deal_ngrams(block, self.n),
+                    as_task(deal_ngrams, self.n),
                     "root long, lane long, grams array<long>, nodes array<long>",
                 )
                 .groupBy("root", "lane")
-                .applyInArrow(count_own_ngrams, "node long, own long")
+                .applyInArrow(as_task(count_own_ngrams), "node long, own long")
             )
             centres = (
                 one_per_key(crowds, "root", F.max_by, F.struct("company", "digest"))
@@ -249,7 +249,7 @@ class JaccardJoin:
             visits.select("root", "split", "node", "copies", "block", "met", "text")
             .groupBy("root", F.least("block", "met"), F.greatest("block", "met"))
             .applyInArrow(
-                lambda tile: verify_tile(tile, self.n, threshold),
+                as_task(verify_tile, self.n, threshold),
                 "root long, split boolean, node long, links long, low long",
             )
         )

@@ -18,7 +18,6 @@ _WRITE_OPTIONS = {
     # Keeps the terms of a whole row group dictionary-encoded.
     "parquet.dictionary.page.size": str(16 << 20),
     "parquet.block.size": str(64 << 20),
-    "compression": "zstd",
 }
 
 

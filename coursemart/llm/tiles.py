@@ -1,14 +1,28 @@
 """What one task of the Jaccard join does with a bounded number of a cluster's texts."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
-from coursemart.llm.batches import Terms, as_lists
+from coursemart.llm.batches import SLICE_BYTES, Terms, as_lists, release_memory
 from coursemart.llm.minhash import least_connected, similar_pairs
 
 _SEVERAL = -1
 
 
+def as_task(step: Callable[..., pa.Table], *options) -> Callable[[pa.Table], pa.Table]:
+    """A step with its options, for `applyInArrow`. It gives back the memory of a large group."""
+
+    def run(group):
+        result = step(group, *options)
+        if group.get_total_buffer_size() > SLICE_BYTES // 8:
+            release_memory()
+        return result
+
+    return run
+
+
 def _sets(texts: pa.ChunkedArray, n: int) -> Terms:
     return Terms.words(texts.combine_chunks()).ngrams(n).distinct()
 

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coursemart.functions.columns import floor_div, or_zero
-from coursemart.llm.batches import SLICE_BYTES, as_lists, flat_lists, offsets_of, slices
+from coursemart.llm.batches import (
+    SLICE_BYTES,
+    as_lists,
+    flat_lists,
+    offsets_of,
+    release_memory,
+    slices,
+)
 from coursemart.llm.byte_bpe import pack_ids
 from coursemart.llm.chunks import MEMO_SLICE_BYTES, Memo, whole_texts, word_chunks
 from coursemart.llm.seekable import FrameReader, FrameWriter
@@ -117,7 +124,7 @@ def _write_shards(
             if shard.n_tokens >= shard_tokens:
                 yield shard.finish()
                 shard, number = None, number + 1
-        pa.default_memory_pool().release_unused()
+        release_memory()
     if shard:
         yield shard.finish()
 

@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.llm.batches import SLICE_BYTES, slices
+from coursemart.llm.batches import SLICE_BYTES, release_memory, slices
 from coursemart.sources.files import Location
 from coursemart.sources.scratch import scratch_folder
 
@@ -62,7 +62,9 @@ def model_column(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.record_batch(shared.value(batch[part])).to_struct_array()
-            pa.default_memory_pool().release_unused()
+            del batch
+            release_memory()
+        release_memory()
 
     # Keeps the optimizer from copying the call into a filter, which would run the model twice.
     once = F.arrow_udf(apply, fields).asNondeterministic()
