@@ -11,6 +11,7 @@ own. Near copies close to the cluster's centre form its core, whose pairs need n
 because the Jaccard distance obeys the triangle inequality.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,10 +30,13 @@ from coursemart.llm.workers import model_column
 from coursemart.operators.joins import join_totals, stack
 from coursemart.operators.networks import connected_components
 from coursemart.operators.running import one_per_key
+from coursemart.session import shuffle_partitions
 from coursemart.sources.scratch import materialize, staged
 
 BLOCK_BYTES = 3 << 20
 
+_FEWEST_BLOCK_TEXTS = 128
+
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` of every `bucket` that has several, with their number `n` and the `low` one."""
@@ -181,7 +185,7 @@ class JaccardJoin:
         )
         members = materialize(_shared_buckets(nodes))
         clustered = materialize(_clusters(members).join(nodes.drop("buckets"), "node"))
-        placed = self._dealt(clustered.withColumn("core", F.lit(False)))
+        placed = self._dealt(clustered.withColumns({"core": F.lit(False), "split": F.lit(False)}))
         if not placed.where("split").isEmpty():
             placed = self._thinned(placed, members, docs, core_similarity)
         tiles = (
@@ -202,10 +206,15 @@ class JaccardJoin:
         return materialize(linked.drop("digest"))
 
     def _dealt(self, nodes: DataFrame) -> DataFrame:
-        """Deal each cluster into the `blocks` that it needs. A core's are numbered below 0."""
-        needed = F.greatest(F.count("*") / self.block_texts, F.sum("size") / BLOCK_BYTES)
+        """Deal each cluster into the `blocks` that it needs. A core's are numbered below 0.
+
+        A cluster that is known to be `split` gets more if its tiles would leave tasks without work.
+        """
+        for_all_tasks = math.sqrt(2 * shuffle_partitions(nodes.sparkSession))
+        useful = F.least(F.count_if("split") / _FEWEST_BLOCK_TEXTS, F.lit(for_all_tasks))
+        needed = F.greatest(F.count("*") / self.block_texts, F.sum("size") / BLOCK_BYTES, useful)
         counts = nodes.groupBy("root", "core").agg(F.ceil(needed).alias("blocks"))
-        crowded = F.col("split") if "split" in nodes.columns else F.col("blocks") > 1
+        crowded = F.expr("split OR blocks > 1")
         block = F.expr("pmod(xxhash64(digest), blocks) - if(core, blocks, 0)")
         dealt = join_totals(nodes.drop("blocks"), counts, ["root", "core"])
         return materialize(dealt.withColumns({"block": block, "split": crowded}))
