@@ -82,7 +82,9 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str, slice_width:
     return counts.withColumn("below", or_zero("below"))
 
 
-def one_per_key(rows: DataFrame, key: str, choose: Callable[..., Column], by: str) -> DataFrame:
+def one_per_key(
+    rows: DataFrame, key: str, choose: Callable[..., Column], by: ColumnOrName
+) -> DataFrame:
     """The row of each key that `F.min_by` or `F.max_by` chooses, reduced before the shuffle."""
     rest = F.struct(*(column for column in rows.columns if column != key))
     return rows.groupBy(key).agg(choose(rest, by).alias("_chosen")).select(key, "_chosen.*")
