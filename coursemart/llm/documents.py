@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from coursemart.functions.columns import ColumnOrName, as_column
 from coursemart.operators.joins import join_totals
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed
+# one by one, because Java then tests them with one table lookup and not range after range.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # The bitmap of `_screen` has at most this many rows of 64 bits.
 _BITMAP_ROWS = 1 << 20

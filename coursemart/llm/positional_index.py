@@ -5,14 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.columns import total
 from coursemart.llm.documents import fold_case, identity, possibly_listed, raw_words
 from coursemart.sources.scratch import materialize, scratch_folder
 
 # Phrases up to this size are broadcast to the postings; beyond it, both are shuffled by term.
 BROADCAST_BYTES = 64 << 20
 
-_ROW_BYTES = 48
+_ROW_BYTES = 56
 _SKIPPING_TERMS = 10
 _WRITE_OPTIONS = {
     # Keeps the terms of a whole row group dictionary-encoded.
@@ -28,8 +27,9 @@ def _doc() -> Column:
 class PositionalIndex:
     """A posting for every word of a corpus, and a `lexicon` with the `frequency` of every term.
 
-    Each file of `postings` covers some documents and is ordered by `term_hash`, so a term's list
-    lies in one stretch of it. Results name a document by `doc`, the struct of `documents.identity`.
+    A `term` is the 64-bit hash of a word, so postings have a fixed width and are sorted and joined
+    as integers. Each file of `postings` covers some documents and is ordered by term, so a term's
+    list lies in one stretch of it. Results name a document by `doc`, its `documents.identity`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -47,9 +47,8 @@ class PositionalIndex:
         (
             docs.select(identity().alias("doc"), "text")
             .select("doc", F.posexplode(raw_words("text")).alias("position", "word"))
-            .select(fold_case(F.col("word")).alias("term"), "doc.*", "position")
-            .withColumn("term_hash", F.hash("term"))
-            .sortWithinPartitions("term_hash")
+            .select(F.xxhash64(fold_case(F.col("word"))).alias("term"), "doc.*", "position")
+            .sortWithinPartitions("term")
             .write.options(**_WRITE_OPTIONS)
             .parquet(f"{folder}/postings")
         )
@@ -99,10 +98,10 @@ class PositionalIndex:
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
         """Postings that include these terms' lists. For a few terms, other pages are skipped."""
-        hashes = terms.select(F.hash("term")).distinct().take(_SKIPPING_TERMS + 1)
-        if len(hashes) > _SKIPPING_TERMS:
+        wanted = terms.select("term").distinct().take(_SKIPPING_TERMS + 1)
+        if len(wanted) > _SKIPPING_TERMS:
             return self.postings
-        return self.postings.where(F.col("term_hash").isin([row[0] for row in hashes]))
+        return self.postings.where(F.col("term").isin([row.term for row in wanted]))
 
     def _places(
         self, phrases: DataFrame, slack: int
@@ -116,9 +115,9 @@ class PositionalIndex:
                 "phrase_id",
                 F.size("terms").alias("n_terms"),
                 F.posexplode("terms").alias("offset", "term"),
-            )
+            ).withColumn("term", F.xxhash64("term"))
         )
-        size = terms.agg(total(F.octet_length("term") + _ROW_BYTES)).first()[0] * (slack + 1)
+        size = terms.count() * _ROW_BYTES * (slack + 1)
         as_side = F.broadcast if size <= BROADCAST_BYTES else lambda rows: rows
         # A phrase with a term that the corpus lacks loses that row, and is dropped as incomplete.
         places = (
