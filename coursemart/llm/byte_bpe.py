@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, with a segment tree that finds each next merge."""
 
 from base64 import b64decode
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import cached_property, partial
 from pathlib import Path
 
@@ -25,7 +25,32 @@ _NONE = 2**31 - 1
 _PLACE_BITS = 32
 _LEAVES_AT_ONCE = 1 << 17
 
-PairRanks = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# With fewer unfinished pieces than this, a step over arrays costs more than a loop over them.
+_FEWEST_IN_STEP = 16
+
+
+class PairRanks:
+    """The token that two adjacent tokens merge into, for arrays of pairs or `by_key` for one."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        pairs = sorted(
+            (ranks[token[:cut]] << _PLACE_BITS | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        pairs.append((_NONE << _PLACE_BITS | _NONE, _NONE))
+        self._keys, self._ranks = np.array(pairs).T.copy()
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << _PLACE_BITS | right
+        found = self._keys.searchsorted(keys)
+        return np.where(self._keys[found] == keys, self._ranks[found], _NONE)
+
+    @cached_property
+    def by_key(self) -> dict[int, int]:
+        """Ranks by a key that has the left token in its high bits and the right one in its low."""
+        return dict(zip(self._keys.tolist(), self._ranks.tolist(), strict=True))
 
 
 class SegmentTrees:
@@ -54,12 +79,40 @@ class SegmentTrees:
         nodes, leaves = self._nodes.ravel(), ranks << _PLACE_BITS | places
         nodes[path] = np.minimum.accumulate(np.concatenate([leaves[None], nodes[path[:-1] ^ 1]]))
 
+    def nodes_of(self, tree: int) -> memoryview:
+        """One tree's nodes: the root is 1, and node n has the children 2n and 2n + 1."""
+        return self._nodes[tree].data
+
+
+def _finish_piece(
+    nodes: memoryview, ids: memoryview, following: memoryview, preceding: memoryview, ranks: dict
+) -> None:
+    """Make one piece's remaining merges. An update stops at the first node that stays the same."""
+    width = len(nodes) // 2
+    while True:
+        merged, left = divmod(nodes[1], 1 << _PLACE_BITS)
+        if merged == _NONE:
+            return
+        before, right = preceding[left], following[left]
+        after = following[right]
+        ids[left], ids[right] = merged, _NONE
+        following[left], preceding[after] = after, left
+        for place in (right, max(before, 0), left):
+            rank = ranks.get(ids[place] << _PLACE_BITS | ids[following[place]], _NONE)
+            node, least = width + place, rank << _PLACE_BITS | place
+            while node and nodes[node] != least:
+                nodes[node] = least
+                if (sibling := nodes[node ^ 1]) < least:
+                    least = sibling
+                node >>= 1
+
 
 def merge_pieces(ids: np.ndarray, rank_of: PairRanks) -> np.ndarray:
     """Merge each row of byte ids as far as it goes. Padding and merged-away places hold `_NONE`.
 
     All rows take their next merge together. It changes three leaves: the merged pair's own two,
-    and that of the live neighbour before it. The width must be a power of two.
+    and that of the live neighbour before it. The last few rows, such as a single very long piece,
+    are finished one after the other. The width must be a power of two.
     """
     count, width = ids.shape
     # The extra column is both the place after a row's last symbol and, as -1, before its first.
@@ -71,9 +124,12 @@ def merge_pieces(ids: np.ndarray, rank_of: PairRanks) -> np.ndarray:
     while True:
         merged, left = trees.lowest(rows)
         busy = merged != _NONE
-        if not busy.any():
-            return ids[:, :-1]
         rows, merged, left = rows[busy], merged[busy], left[busy]
+        if len(rows) < _FEWEST_IN_STEP:
+            for row in rows:
+                symbols = ids[row].data, following[row].data, preceding[row].data
+                _finish_piece(trees.nodes_of(row), *symbols, rank_of.by_key)
+            return ids[:, :-1]
         before, right = preceding[rows, left], following[rows, left]
         after = following[rows, right]
         ids[rows, left], ids[rows, right] = merged, _NONE
@@ -91,15 +147,8 @@ class ByteCodec:
         fields = Path(ranks_file).read_bytes().split()
         ranks = dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
         tokens = {rank: token for token, rank in ranks.items()}
-        pairs = sorted(
-            (ranks[token[:cut]] << _PLACE_BITS | ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        )
-        pairs.append((_NONE << _PLACE_BITS | _NONE, _NONE))
         self._pattern = pattern
-        self._pairs, self._pair_ranks = np.array(pairs).T.copy()
+        self._rank_of = PairRanks(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
@@ -120,11 +169,6 @@ class ByteCodec:
     def _memo(self) -> Memo:
         return Memo(self._encode_chunks)
 
-    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << _PLACE_BITS | right
-        found = self._pairs.searchsorted(pairs)
-        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NONE)
-
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         split = Split(Regex(self._pattern), "removed", invert=True).pre_tokenize_str
         pieces, per_chunk = [], [0]

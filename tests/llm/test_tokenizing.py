@@ -13,12 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from coursemart.llm import queries
+from coursemart.llm import byte_bpe, queries
 from coursemart.llm.byte_bpe import SPLIT_PATTERN, ByteCodec, decode, encode
 from coursemart.llm.chunks import Memo, vocabulary_file
 from coursemart.llm.token_counts import TokenCounter, count_merges, count_tokens
 from coursemart.llm.token_files import DocumentEncoder
-from tests.llm.corpus import ODD_TEXTS, frame
+from tests.llm.corpus import ODD_TEXTS, frame, prose
 from tests.support import assert_rows, physical_plan
 
 FRAGMENTS = [*" \n\t\r\u00a0\u2003\u0085'.,!-|<>sta1é\u0301日Σ", "'ll", "the", "<|endoftext|>"]
@@ -101,6 +101,20 @@ def test_one_huge_piece_is_counted_in_full():
     assert count == len(tokenizer("byte_bpe_50k.json").encode(text))
 
 
+def test_one_huge_piece_is_encoded_in_full():
+    text = "".join(random.Random(0).choices("etaoin", k=60_000))
+    ids = own(ByteCodec, "byte_bpe_50k.tiktoken").encode(pa.array([text]))
+    assert ids.to_pylist() == [ranked().encode_ordinary(text)]
+
+
+@pytest.mark.parametrize("fewest", [1, 16, 10**6])
+def test_pieces_merge_alike_in_step_and_alone(monkeypatch, fewest):
+    monkeypatch.setattr(byte_bpe, "_FEWEST_IN_STEP", fewest)
+    texts = [*ODD_TEXTS[1:], prose(0, 2000)]
+    ids = ByteCodec(vocabulary_file("byte_bpe_50k.tiktoken")).encode(pa.array(texts))
+    assert ids.to_pylist() == [ranked().encode_ordinary(text) for text in texts]
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(vocabulary_file("word_bpe_49k.json"))
