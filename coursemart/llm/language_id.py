@@ -171,28 +171,28 @@ class LanguageModel:
         joined = F.array_join(F.sort_array(F.collect_list("passage")), " ")
         return cls(dict(chosen.groupBy("lang").agg(joined).collect()))
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The cost of each text (rows) in each language (columns)."""
-        blocks = Blocks(normalize(texts))
-        phrases = [parser.phrases(blocks) for parser in self._parsers]
-        # A phrase is a place in the specimen or a literal byte, so a tiny specimen is not cheap.
-        return np.transpose(phrases) * np.log2([len(text) + 256 for text in self._specimens])
-
     def __call__(self, texts: pa.Array) -> dict:
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        bits = self.bits(texts)
+            zeros = np.zeros(len(texts))
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": zeros, "fit": zeros}
+        normalized = normalize(texts)
+        blocks, sizes = Blocks(normalized), np.array([*map(len, normalized)])
+        phrases = np.transpose([parser.phrases(blocks) for parser in self._parsers])
+        # A phrase is a place in the specimen or a literal byte, so a tiny specimen is not cheap.
+        bits = phrases * np.log2([len(text) + 256 for text in self._specimens])
+        breaks = phrases[np.arange(len(texts)), bits.argmin(axis=1)] - 1
         share = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         best = pa.array(self.languages).take(bits.argmin(axis=1))
         return {
             "lang_pred": pc.if_else(lettered, best, UNDETERMINED),
             "score": pc.if_else(lettered, share, 0.0),
+            "fit": pc.if_else(lettered, 1 - breaks / sizes.clip(1), 0.0),
         }
 
     def column(self, spark: SparkSession) -> Column:
-        """The prediction for the column `text`, as a struct of `lang_pred` and `score`."""
-        return model_column(spark, self, "lang_pred string, score double")
+        """The prediction for the column `text`, as a struct of `lang_pred`, `score` and `fit`."""
+        return model_column(spark, self, "lang_pred string, score double, fit double")
 
     @cached_property
     def _parsers(self) -> list[CrossParser]:
@@ -202,18 +202,26 @@ class LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the cheapest language for the whole text, and its probability as `score`.
 
-    A text that is null or has no letter is 'und' with score 0, as is every text if no language was
-    learned. A tie goes to the language whose name sorts first. Every row keeps its place, repeated
-    rows and null ids included, so an empty table stays empty. Columns of these names are replaced.
+    The score compares the learned languages only. `fit` says how well the winner matches at all:
+    it is the share of bytes at which no phrase breaks off, and near 0 for an unknown script.
+
+    A text that is null or has no letter is 'und' with score and fit 0, as is every text if no
+    language was learned. A tie goes to the language whose name sorts first. Every row keeps its
+    place, repeated rows and null ids included, so an empty table stays empty. Columns of these
+    names are replaced.
     """
     return with_fields(docs, model.column(docs.sparkSession))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose best language has a score above `min_score`.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_fit: float = 0.25
+) -> DataFrame:
+    """The rows, unchanged, whose best language scores above `min_score` and fits above `min_fit`.
 
     A model that knows no language rejects only the texts that have no letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    return docs.where(model.column(docs.sparkSession)["score"] > min_score)
+    # As the element of an array, the prediction is computed once for both comparisons.
+    predictions = F.array(model.column(docs.sparkSession))
+    return docs.where(F.exists(predictions, lambda it: (it.score > min_score) & (it.fit > min_fit)))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from coursemart.llm import queries
 from coursemart.llm.language_id import Blocks, CrossParser, LanguageModel, keep_identified
 from tests.llm.corpus import frame, generated, odd_documents, prose
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, physical_plan
 
 SYLLABLES = {"north": "sk rn fj øl th gr av", "south": "ma ña lo ri ca do ci"}
 LABELLED = [
@@ -87,6 +87,17 @@ def test_a_tie_goes_to_the_first_name_and_is_not_kept(spark):
     assert_rows(keep_identified(frame(spark, [(1, "same"), (2, "bbb")]), model), "doc_id", (2,))
 
 
+def test_a_script_that_no_language_has_is_not_kept(spark):
+    model = LanguageModel({"long": prose(1, 900), "short": prose(2, 300)})
+    texts = ["日本語のテキスト" * 50, "это совсем другой язык " * 50, "q" * 500, prose(3, 40), "K"]
+    predicted = model(pa.array(texts))
+    assert min(predicted["score"].to_pylist()) > 0.5
+    assert [fit > 0.1 for fit in predicted["fit"].to_pylist()] == [False] * 3 + [True] * 2
+    kept = keep_identified(frame(spark, enumerate(texts)), model)
+    assert physical_plan(kept).count(") ArrowEvalPython") == 1
+    assert_rows(kept, "doc_id", (3,), (4,))
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1 values"):
         LanguageModel.fit(frame(spark, LABELLED), max_languages=1)
