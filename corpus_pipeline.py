@@ -21,8 +21,9 @@ from coursemart.sources.scratch import materialize
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that clearly read as one of the languages named in their column `lang`.
 
-    Null texts, texts without letters and ties between languages go. A null `lang` does not matter,
-    but if no row has one, there is nothing to judge by and only texts without letters go.
+    Null texts, texts without letters, texts unlike every language and ties between languages go. A
+    null `lang` does not matter, but if no row has one, there is nothing to judge by and only texts
+    without letters go.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 
