@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.defaults import SESSION_GAP
-from coursemart.functions.columns import floor_div, or_zero, total
+from coursemart.functions.columns import floor_div, total
 from coursemart.functions.epochs import utc_date, utc_time, week_start
 from coursemart.operators.intervals import with_span_start
 from coursemart.operators.timeline import event_mark
@@ -20,38 +20,35 @@ def user_sessions(spark: SparkSession, source: Source, *, gap: int = SESSION_GAP
     Events within one cell of `gap` seconds always share a session, so the log is reduced to such
     cells before anything is sorted. The calendar, not the traffic, then bounds a user's rows.
     """
-    events = by_member(user_events(Platform(spark, source).log)).withColumn(
-        "cell", floor_div("timecreated", gap)
-    )
+    course = F.when(F.col("course_id") > 0, F.col("course_id")).alias("course_id")
     mark = event_mark("component")
-    cells = (
-        events.groupBy("user_id", "cell")
+    pieces = materialize(
+        by_member(user_events(Platform(spark, source).log))
+        .groupBy("user_id", floor_div("timecreated", gap).alias("cell"), course)
         .agg(F.min(mark).alias("entry"), F.max(mark).alias("exit"), F.count("*").alias("events"))
-        .withColumns({"start": F.col("entry.timecreated"), "end": F.col("exit.timecreated")})
     )
-    number = F.dense_rank().over(Window.partitionBy("user_id").orderBy("span_start"))
-    cells = materialize(
-        with_span_start(cells, ["user_id"], gap).withColumn("session_number", number)
+    cell, session = ["user_id", "cell"], ["user_id", "session_number"]
+    cells = pieces.groupBy(*cell).agg(
+        F.min("entry.timecreated").alias("start"), F.max("exit.timecreated").alias("end")
     )
-
-    session = ["user_id", "session_number"]
-    courses = (
-        events.where("course_id > 0")
-        .select("user_id", "cell", "course_id")
-        .distinct()
-        .join(cells, ["user_id", "cell"])
+    number = F.dense_rank().over(Window.partitionBy("user_id").orderBy("span_start"))
+    numbers = with_span_start(cells, ["user_id"], gap).select(*cell, number.alias("session_number"))
+    sessions = (
+        pieces.join(numbers, cell)
         .groupBy(*session)
-        .agg(F.count_distinct("course_id").alias("courses"))
-    )
-    sessions = cells.groupBy(*session).agg(
-        F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.sum("events").alias("events")
+        .agg(
+            F.min("entry").alias("entry"),
+            F.max("exit").alias("exit"),
+            F.sum("events").alias("events"),
+            F.count_distinct("course_id").alias("courses"),
+        )
     )
-    return sessions.join(courses, session, "left").select(
+    return sessions.select(
         *session,
         utc_time("entry.timecreated").alias("started"),
         utc_time("exit.timecreated").alias("ended"),
         "events",
-        or_zero("courses").alias("courses"),
+        "courses",
         F.col("entry.component").alias("entry_component"),
         F.col("exit.component").alias("exit_component"),
     )

@@ -32,32 +32,42 @@ _QUARTILE_SPAN = 1.349
 
 
 def account_traits(log: DataFrame, zone: str) -> DataFrame:
-    """Per `user_id`: when, how fast and from where the account is used."""
-    events = by_member(user_events(log))
+    """Per `user_id`: when, how fast and from where the account is used.
+
+    One pass over the log gives a row per active hour and a row per address. Hours are then
+    reduced to days, and addresses to networks, side by side.
+    """
+    uses = (
+        by_member(user_events(log))
+        .withColumns({"hour": floor_div("timecreated", HOUR), "failed": is_failed_login()})
+        .groupingSets([["user_id", "hour"], ["user_id", "ip"]], "user_id", "hour", "ip")
+        .agg(F.count("*").alias("rows"), F.count_if("failed").alias("failures"))
+    )
+    hourly = F.col("hour").isNotNull()
+    rows = F.when(hourly, F.col("rows"))
     at_night = hour_of_day(local_seconds(F.col("hour") * HOUR, zone)).between(*NIGHT_HOURS)
-    days = F.count_distinct(floor_div("hour", 24))
-    rhythm = (
-        events.groupBy("user_id", floor_div("timecreated", HOUR).alias("hour"))
-        .agg(F.count("*").alias("rows"), F.count_if(is_failed_login()).alias("failures"))
+    return (
+        uses.groupBy("user_id", floor_div("hour", 24).alias("day"), network_of("ip"))
+        .agg(
+            F.sum(rows).alias("events"),
+            F.sum(at_night.cast("int") * rows).alias("at_night"),
+            F.count("hour").alias("hours"),
+            F.max(rows).alias("peak"),
+            F.sum(F.when(hourly, F.col("failures"))).alias("failures"),
+            F.count("ip").alias("seen"),
+        )
         .groupBy("user_id")
         .agg(
-            F.sum("rows").alias("events"),
-            (F.sum(at_night.cast("int") * F.col("rows")) / F.sum("rows")).alias("night_share"),
-            (F.count("*") / days).alias("hours_per_day"),
-            (F.sum("rows") / days).alias("events_per_day"),
-            F.max("rows").alias("peak_hour_events"),
+            F.sum("events").alias("events"),
+            (F.sum("at_night") / F.sum("events")).alias("night_share"),
+            (F.sum("hours") / F.count("day")).alias("hours_per_day"),
+            (F.sum("events") / F.count("day")).alias("events_per_day"),
+            F.max("peak").alias("peak_hour_events"),
             F.sum("failures").alias("failed_logins"),
+            F.sum("seen").alias("addresses"),
+            F.expr("count_if(seen > 0) AS networks"),
         )
     )
-    places = (
-        events.select("user_id", "ip")
-        .distinct()
-        .groupBy("user_id", network_of("ip"))
-        .agg(F.count("ip").alias("seen"))
-        .groupBy("user_id")
-        .agg(F.sum("seen").alias("addresses"), F.expr("count_if(seen > 0) AS networks"))
-    )
-    return rhythm.join(places, "user_id")
 
 
 def unusual_accounts(

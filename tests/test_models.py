@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemart import Platform, models
+from coursemart.models.anomalies import account_traits
 from coursemart.models.dropout import early_profiles, train_dropout_model
 from coursemart.models.segments import TOOLS, fit_centres, tool_shares
 from coursemart.operators.networks import propagate_labels
@@ -253,3 +254,22 @@ def test_a_loop_that_reaches_its_pass_limit_is_an_error(spark, sources):
     for loop, rows in loops.items():
         with pytest.raises(ArithmeticError, match="did not settle in 1 passes"):
             loop(rows, max_passes=1)
+
+
+def test_account_traits_count_hours_and_addresses_apart(spark):
+    events = [
+        (1, 10, "10.0.0.1", "viewed", "course"),
+        (1, 20, "10.0.0.2", "failed", "user_login"),
+        (1, 6 * 3600, None, "viewed", "course"),
+        (1, 36 * 3600, "172.16.0.1", None, None),
+        (2, 12 * 3600, None, "viewed", "course"),
+        (0, 10, "10.0.0.1", "failed", "user_login"),
+    ]
+    columns = "userid long, timecreated long, ip string, action string, target string"
+
+    traits = account_traits(spark.createDataFrame(events, columns), "UTC")
+
+    assert sorted(traits.collect()) == [
+        (1, 4, 0.5, 1.5, 2.0, 2, 1, 3, 2),
+        (2, 1, 0.0, 1.0, 1.0, 1, 0, 0, 0),
+    ]

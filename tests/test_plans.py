@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coursemart import Platform, courses, learners, marts
 from coursemart.marts.catalog import catalog_rows
 from coursemart.marts.roster import roster_rows
+from coursemart.models.anomalies import account_traits
 from coursemart.operators.joins import join_details, join_totals, reduce_joined, unseen
 from tests.support import physical_plan
 
@@ -62,6 +63,17 @@ def test_study_time_reads_four_columns_and_orders_them_in_one_shuffle(spark, fol
     assert shuffles(weeks) == 2
 
 
+def test_account_traits_take_one_scan_of_the_log_and_no_join(spark, folder):
+    traits = account_traits(Platform(spark, folder).log, "UTC")
+
+    assert scanned(traits).count("ReadSchema") == 1
+    assert "Join" not in physical_plan(traits)
+
+
+def test_sessions_do_not_return_to_the_log_once_it_is_reduced(spark, folder):
+    assert "userid" not in scanned(learners.user_sessions(spark, folder))
+
+
 def test_the_lowest_offered_key_reaches_the_scan_of_the_history(spark, folder):
     fresh = unseen(spark.range(10**6, 10**6 + 5), Platform(spark, folder).log, "id")
 
