@@ -25,6 +25,7 @@ from coursemart.llm.batches import (
     flat_lists,
     offsets_of,
     release_memory,
+    run_sums,
     slices,
 )
 from coursemart.llm.byte_bpe import pack_ids
@@ -43,7 +44,51 @@ _SHARD_SCHEMA = pa.schema(
     (name, pa.string() if kind == "string" else pa.int64())
     for name, kind in map(str.split, _SHARD_FIELDS.split(","))
 )
-_CHUNKS_PER_CALL = 2048
+_CHUNKS_PER_CALL = 256
+_WORDS_PER_LINE = 64
+
+
+class _ChunkEncoder:
+    """Two ways to get the same ids for chunks of text from a tokenizer."""
+
+    def __init__(self, spec: str, id_type: str) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_str(spec)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._id_type = id_type
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[*vocabulary.values()]] = [each.endswith(suffix) for each in vocabulary]
+
+    def one_by_one(self, chunks: list[str]) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks[first : first + _CHUNKS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                offsets.append(len(ids))
+        return as_lists(np.array(ids, self._id_type), offsets)
+
+    def in_lines(self, chunks: list[str]) -> pa.ListArray:
+        """Encode plain words many to a line, and part their ids at the tokens that end a word.
+
+        Most of a short text's cost is per text. A line has more word ends than words only if the
+        tokenizer split one of them; its words are then encoded one by one, like all other chunks.
+        """
+        if not self._ends_word.any():
+            return self.one_by_one(chunks)
+        texts = np.array(chunks, object)
+        words = np.flatnonzero([chunk.lstrip(" \t\n\r").isalpha() for chunk in chunks])
+        lines = np.split(texts[words], range(_WORDS_PER_LINE, len(words), _WORDS_PER_LINE))
+        encoded, sizes = self.one_by_one([*map(" ".join, lines)]), [*map(len, lines)]
+        ids, offsets = flat_lists(encoded)
+        regular = run_sums(self._ends_word[ids.to_numpy()], offsets) == sizes
+        ids, done = encoded.filter(regular).flatten().to_numpy(), words[np.repeat(regular, sizes)]
+        parted = as_lists(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+        rest = np.delete(np.arange(len(chunks)), done)
+        both = pa.concat_arrays([parted, self.one_by_one(texts[rest].tolist())])
+        return both.take(np.argsort(np.concatenate([done, rest])))
 
 
 class DocumentEncoder:
@@ -70,19 +115,8 @@ class DocumentEncoder:
 
     @cached_property
     def _memo(self) -> Memo:
-        tokenizer = Tokenizer.from_str(self._spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return Memo(partial(self._encode_chunks, tokenizer))
-
-    def _encode_chunks(self, tokenizer: Tokenizer, chunks: list[str]) -> pa.ListArray:
-        ids, offsets = [], [0]
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                offsets.append(len(ids))
-        return as_lists(np.array(ids, f"<u{self.id_bytes}"), offsets)
+        encoder = _ChunkEncoder(self._spec, f"<u{self.id_bytes}")
+        return Memo(encoder.in_lines if self._cut is word_chunks else encoder.one_by_one)
 
 
 class _Shard:

@@ -32,6 +32,15 @@ def test_documents_are_stored_in_order_of_id(spark, corpus, documents):
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows)][:-1]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_that_the_tokenizer_splits_does_not_shift_its_neighbours(name):
+    texts = [prose(0, 300), "İstanbul J\u030cal it's 42", prose(1, 300), "", "İİ\nİİ"]
+    tokenizer = Tokenizer.from_file(str(vocabulary_file(name)))
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    records = DocumentEncoder(vocabulary_file(name), 1, by_word=True).records(pa.array(texts))
+    assert records == [struct.pack(f"<{len(ids)}H", *ids) for ids in expected]
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     """A dataset of many small shards, written by a tokenizer that is given whole texts."""
