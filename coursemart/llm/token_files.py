@@ -183,8 +183,9 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(encoder)
     written = (
         docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-        .withColumn("text_hash", F.xxhash64("text"))
-        .repartitionByRange(*order)
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        # Repeats of one row may stand in any order, so their origin can spread them over tasks.
+        .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_write_shards, shared, shards.full_uri(), shard_tokens), _SHARD_FIELDS)
     )

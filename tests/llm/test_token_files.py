@@ -66,6 +66,17 @@ def test_requested_documents_come_with_their_place_among_all(spark, stored):
     assert read_token_files(spark, str(stored), []).count() == 0
 
 
+def test_repeats_of_one_row_are_spread_over_tasks(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=8).selectExpr("greatest(id, 3000) doc_id", "'a' text")
+    encoder = DocumentEncoder(vocabulary_file("byte_bpe_50k.json"), end_id=0)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, str(tmp_path), encoder)
+    shards = spark.read.parquet(str(tmp_path / "manifest")).collect()
+    assert max(shard.n_docs for shard in shards) <= 1500
+    rows = sorted(read_token_files(spark, str(tmp_path)).select("start", "doc_id").collect())
+    assert rows == [(2 * n, max(n, 3000)) for n in range(4000)]
+
+
 def test_the_file_of_a_lost_task_is_ignored(spark, stored):
     (stored / "shards" / "tokens-000000-0000-lost.zst").write_bytes(b"half a shard")
     assert read_token_files(spark, str(stored)).count() == len(TEXTS)
