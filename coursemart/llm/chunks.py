@@ -44,6 +44,8 @@ def word_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     roles = content.translate(_ROLE_TABLE).data
     cuts = np.zeros(len(roles) + 1, bool)
     cuts[:-2] = np.logical_and(roles[:-1] & _BLANK, roles[1:] & _VISIBLE)
+    # A blank that ends a text does not stand in front of the next text's first word.
+    cuts[content.offsets - 1] = False
     cuts[1:-1] |= np.logical_and(roles[:-1] & _LETTER, roles[1:] & _STOP)
     cuts[content.offsets] = True
     starts = np.flatnonzero(cuts)

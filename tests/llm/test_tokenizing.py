@@ -9,7 +9,7 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -66,6 +66,7 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, corpus, docu
 
 @settings(deadline=None, max_examples=150)
 @given(TEXTS)
+@example(["\n\n", "0", "the end.\n\n", "", "next", "a.", " ", "b"])
 def test_any_text_is_tokenized_as_by_the_libraries(texts):
     batch = pa.array(texts, pa.string())
     counts = own(TokenCounter, "byte_bpe_50k.json")(batch)["n_tokens"]
