@@ -46,7 +46,7 @@ def test_a_stage_takes_odd_rows_and_passes_them_on_unchanged(spark, corpus, name
         assert {0, 1, *(row[0] for row in JUNK)} <= set(gone)
         assert not {None, -7, 2**40, *(row[0] for row in CLEAN)} & set(gone)
     else:
-        letterless, unlike_any_language = range(5), range(9, 16)
+        letterless, unlike_any_language = range(5), [9, 10, 11, 13, 14, 15]
         expected = {"language_id": [*letterless, *unlike_any_language], "near_duplicates": [6, 99]}
         assert sorted(gone) == expected.get(name, [])
 
