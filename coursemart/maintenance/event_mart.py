@@ -113,8 +113,9 @@ def merge_small_files(mart: Ledger, file_bytes: int = FILE_BYTES) -> None:
         for month, sizes in mart.file_sizes().items()
         if sum(2 * size < file_bytes for size in sizes) > 1
     }:
-        rows = stack(mart.read([month]).repartition(files) for month, files in merged_files.items())
-        mart.replace_months(rows, check=partial(_require_same_rows, mart.read(merged_files)))
+        rows = stack(mart.read([month]).withColumn("month", F.lit(month)) for month in merged_files)
+        check = partial(_require_same_rows, mart.read(merged_files))
+        mart.replace_months(rows, check, files=merged_files)
 
 
 def compact_events(

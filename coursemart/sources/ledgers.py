@@ -6,7 +6,7 @@ skip the months it does not need. A ledger takes one writer at a time.
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from secrets import randbelow
 
@@ -30,6 +30,18 @@ def _months_in(folder: Location) -> list[str]:
     return [uri.rpartition("month=")[2] for uri in folder.matches("month=*")]
 
 
+def _for_each_month(work: Callable[[str], None], months: Iterable[str]) -> None:
+    with ThreadPoolExecutor(_MONTHS_AT_ONCE) as pool:
+        list(pool.map(work, months))
+
+
+def _in_files(rows: DataFrame, files: int) -> DataFrame:
+    """One partition of like size per file. Without a key, `repartition` would sort its input."""
+    if files == 1:
+        return rows.coalesce(1)
+    return rows.repartition(files, F.monotonically_increasing_id())
+
+
 class Ledger:
     """An append-only table whose rows are filed under the month of `time`."""
 
@@ -89,20 +101,31 @@ class Ledger:
         self._overwrite(rows, _ALL_MONTHS)
 
     def replace_months(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        files: Mapping[str, int] | None = None,
     ) -> None:
         """Overwrite the months that have any of these rows, leaving no trace of their old ones.
 
-        `check` sees the new files' rows before anything is replaced, and may raise.
+        `check` sees the new files' rows before anything is replaced, and may raise. `files` says
+        how many files each of the months gets; the rows then name theirs in a column `month`.
         """
-        self._overwrite(rows, _SOME_MONTHS, check)
+        self._overwrite(rows, _SOME_MONTHS, check, files)
 
     def _overwrite(
-        self, rows: DataFrame, extent: str, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        extent: str,
+        check: Callable[[DataFrame], None] | None = None,
+        files: Mapping[str, int] | None = None,
     ) -> None:
         """Save the rows beside the table first, so that its next use can finish after a stop."""
         self._finish_rewrite()
-        self._write_all(rows, self._rewrite / "rows")
+        if files:
+            self._write_months(rows, self._rewrite / "rows", files)
+        else:
+            self._write_all(rows, self._rewrite / "rows")
         if check:
             check(self._scan(self._rewrite / "rows"))
         number = len(self._rewrite.matches("*.ready")) + 1
@@ -125,8 +148,7 @@ class Ledger:
         if ready.read_text() == _ALL_MONTHS:
             self._write_all(self._scan(saved), self._data)
         else:
-            with ThreadPoolExecutor(_MONTHS_AT_ONCE) as pool:
-                list(pool.map(put_in_place, _months_in(saved)))
+            _for_each_month(put_in_place, _months_in(saved))
         done.create_text("")
         self._write_all(self._scan(saved, []), saved)
 
@@ -134,6 +156,20 @@ class Ledger:
         by_month = rows.withColumn("month", self._month)
         by_month.write.mode("overwrite").partitionBy("month").parquet(folder.uri)
 
+    def _write_months(self, rows: DataFrame, folder: Location, files: Mapping[str, int]) -> None:
+        """Overwrite the folder with one write per month, whose tasks stream their rows.
+
+        A partitioned write would sort each task's rows, which take many times their file's size,
+        and Spark gives a whole union of single partitions to one task.
+        """
+
+        def write(month: str) -> None:
+            own = rows.where(F.col("month") == month).drop("month")
+            _in_files(own, files[month]).write.parquet((folder / f"month={month}").uri)
+
+        self._write_all(self._scan(folder, []), folder)
+        _for_each_month(write, files)
+
     def _scan(self, folder: Location, months: Iterable[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._schema.read_text()))
         places = [folder] if months is None else [folder / f"month={month}" for month in months]

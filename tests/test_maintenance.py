@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coursemart import Platform, audits, graphs, maintenance, marts, streaming
 from coursemart.maintenance import event_mart
 from coursemart.plans import changes as feed
+from coursemart.sources.files import Location
 from coursemart.sources.ledgers import Ledger
 from coursemart.sources.store import Store
 from coursemart.sources.tables import Table
@@ -319,3 +320,65 @@ def test_compaction_merges_only_what_is_small_and_survives_a_stop(
     maintenance.compact_events(spark, {}, target)
     assert parquet_files(Path(target)) == before
     assert_rows(marts.load_new_events(spark, source(log=log), target), "id", *zip(range(1, 5)))
+
+
+def scattered_events(spark, store, *times, events=60):
+    """A mart in which the month of each of these times has its events in six files."""
+    mart = store.ledger("events", F.col("time"))
+    time = F.explode(F.array(*map(F.lit, times)).cast("array<timestamp_ntz>"))
+    rows = spark.range(events, numPartitions=6).withColumn("time", time)
+    mart.append(rows.withColumn("detail", F.sha1(F.col("id").cast("string"))))
+    return mart
+
+
+def test_no_task_of_a_compaction_takes_more_than_one_month(spark, store, monkeypatch):
+    mart = scattered_events(spark, store, "2024-01-05", "2024-02-05", None)
+    before, check, merged = bag(mart.read()), event_mart._require_same_rows, []
+
+    def note_files(old, new):
+        merged.extend(new.inputFiles())
+        check(old, new)
+
+    monkeypatch.setattr(event_mart, "_require_same_rows", note_files)
+    event_mart.merge_small_files(mart)
+
+    # Spark names a file after the job and the task that wrote it.
+    assert len({Path(file).name for file in merged}) == len(merged) == 3
+    assert [len(sizes) for sizes in mart.file_sizes().values()] == [1, 1, 1]
+    assert bag(mart.read()) == before
+
+
+def test_a_month_above_the_target_size_is_merged_into_like_files(spark, store):
+    mart = scattered_events(spark, store, "2024-01-05", events=30_000)
+    before, file_bytes = bag(mart.read()), sum(mart.file_sizes()["2024-01-01"]) * 2 // 5
+
+    event_mart.merge_small_files(mart, file_bytes)
+
+    sizes = mart.file_sizes()["2024-01-01"]
+    assert len(sizes) == 3 and all(file_bytes / 2 < size < file_bytes for size in sizes)
+    assert bag(mart.read()) == before
+
+
+def test_compaction_publishes_nothing_that_a_stopped_rewrite_saved(spark, store):
+    mart = scattered_events(spark, store, "2024-01-05")
+    before = bag(mart.read())
+    with stopped_at(Location, "create_text"):
+        mart.replace_months(mart.read().withColumn("time", F.expr("time + INTERVAL 1 MONTH")))
+
+    event_mart.merge_small_files(mart)
+
+    assert [len(sizes) for sizes in mart.file_sizes().values()] == [1]
+    assert bag(mart.read()) == before
+
+
+@pytest.mark.parametrize("writes", [2, 4])
+def test_a_compaction_stopped_between_two_months_is_finished_by_a_rerun(spark, store, writes):
+    mart = scattered_events(spark, store, "2024-01-05", "2024-02-05")
+    before = bag(mart.read())
+    with stopped_at(DataFrameWriter, "parquet", after=writes):
+        event_mart.merge_small_files(mart)
+
+    event_mart.merge_small_files(mart)
+
+    assert [len(sizes) for sizes in mart.file_sizes().values()] == [1, 1]
+    assert bag(mart.read()) == before
